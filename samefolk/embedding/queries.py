@@ -1,13 +1,11 @@
 """Embedding jobs, each over a folder of input tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.embedding.embedder import Embedder
 from samefolk.embedding.job import refresh_embeddings, store_embeddings, with_change
-from samefolk.embedding.sentence_model import OnnxEncoder, SentenceModel
+from samefolk.embedding.sentence_model import onnx_model
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.embedding.word_vectors import WordVectors
 from samefolk.functions.times import before
@@ -34,7 +32,7 @@ def embed_with_neural_model(
     spark: SparkSession, sf_dir: str, model_folder: str, dimensions: int, window: int = 256
 ) -> DataFrame:
     """Embed every profile with an ONNX sentence model, marking the rows that it fails on."""
-    model = SentenceModel(partial(OnnxEncoder, model_folder, window), dimensions)
+    model = onnx_model(spark, model_folder, dimensions, window)
     status = (
         F.when(F.col("error").isNotNull(), "failed")
         .when(F.col("embedding").isNull(), "no_text")

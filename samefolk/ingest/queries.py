@@ -15,6 +15,13 @@ def ingest_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.store_profiles(Warehouse.for_job(spark, "ingest_profiles"), entities, payloads)
 
 
+def clean_profile_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show every profile payload as the parser sees it, to find out why one was refused."""
+    payloads = read_table(spark, sf_dir, "profile_payloads").distinct()
+    cleaned = profile_payloads.cleaned("payload").alias("cleaned")
+    return payloads.select("payload_id", "figure", "attempt", cleaned)
+
+
 def profile_payload_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say of every profile payload whether it is valid, incomplete, malformed or empty."""
     judged = profile_payloads.judge(read_table(spark, sf_dir, "profile_payloads"))
@@ -26,11 +33,15 @@ def payload_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile_payloads.missing_keys(read_table(spark, sf_dir, "profile_payloads")).distinct()
 
 
+def first_valid_attempt(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name the payload that each person's profiles come from; null where the fallback applies."""
+    entities, payloads = read_tables(spark, sf_dir, "entities", "profile_payloads")
+    return profile_payloads.first_valid(entities, profile_payloads.judge(payloads)).drop("members")
+
+
 def attempt_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, per field of expertise, the persons served on each attempt and those not at all."""
-    entities, payloads = read_tables(spark, sf_dir, "entities", "profile_payloads")
-    outcomes = profile_payloads.first_valid(entities, profile_payloads.judge(payloads))
-    return profile_payloads.outcomes_by_field(outcomes)
+    return profile_payloads.outcomes_by_field(first_valid_attempt(spark, sf_dir))
 
 
 def ingest_posts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -78,6 +78,12 @@ def vector_search(
     )
 
 
+def master_winners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List each master id's winner on every platform as flat rows: the master table's crosswalk."""
+    winners = masters.master_winners(read_records(spark, sf_dir))
+    return winners.select("master_id", "match_platform", "match_id", "distance")
+
+
 def similar_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every pair of records close enough to be one person, on one platform or two."""
     band = F.when(F.col("distance") < LINK_DISTANCE, "High").otherwise("Medium")

@@ -115,6 +115,17 @@ def with_activities(profiles: DataFrame, nested: DataFrame) -> DataFrame:
     )
 
 
+def flat_entries(profiles: DataFrame, activity: DataFrame) -> DataFrame:
+    """The left join of profile rows to their posts, without nesting.
+
+    Spark cannot split the right side of a left join, where the prolific accounts are. So this is
+    an inner join, which it can split on either side, plus the idle profiles.
+    """
+    rows = profiles.select(*PROFILE)
+    idle = rows.join(activity.select(*ACCOUNT).distinct(), list(ACCOUNT), "anti")
+    return attach(rows, activity, ACCOUNT, "inner").unionByName(idle, allowMissingColumns=True)
+
+
 def _nest(posts: DataFrame, *within: str) -> DataFrame:
     def stored_order(entry: Column) -> Column:
         return F.struct(*(entry[field].alias(field) for field in POST_FIELDS))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefolk.model import PROFILE
+from samefolk.model import PLATFORMS, PROFILE
 from samefolk.profiles import updates, views
-from samefolk.profiles.nesting import NestedPosts, distinct_profiles, with_activities
+from samefolk.profiles.nesting import NestedPosts, distinct_profiles, flat_entries, with_activities
 from samefolk.sources.inputs import read_table, read_tables
 from samefolk.sources.warehouse import Warehouse
 
@@ -21,6 +21,18 @@ def unified_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.publish_combined_view(_whole_profiles(spark, sf_dir)).drop("activities")
 
 
+def union_platforms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stack the five published views, whatever they call their fields, into one table."""
+    views.publish_platform_views(_whole_profiles(spark, sf_dir))
+    return views.stack_views({name: spark.table(views.view_name(name)) for name in PLATFORMS})
+
+
+def join_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List every profile row with each of its posts: the views' content for tools without arrays."""
+    profiles, activity = read_tables(spark, sf_dir, "profiles", "activity")
+    return flat_entries(profiles, activity)
+
+
 def activity_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nest every account's posts in pages of bounded size, however many posts it has."""
     return NestedPosts.of(read_table(spark, sf_dir, "activity")).paged()

@@ -33,12 +33,12 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, folder: str, name: str, text: str) -> None:
+    def publish(self, folder: str, name: str, content: bytes) -> None:
         """Create a new small file so that readers see all of it or nothing."""
         draft, target = self._path(f"{folder}/_{uuid4().hex}"), self._path(f"{folder}/{name}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

@@ -37,7 +37,7 @@ class Versions:
         if number is None:
             number = max(self.numbers(), default=-1) + 1
         marker = json.dumps({"folder": folder.rpartition("/")[2], **details})
-        self._files.publish_text(self._markers, str(number), marker)
+        self._files.publish(self._markers, str(number), marker.encode())
 
     def write(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
