@@ -11,6 +11,7 @@ from samefolk.functions.matrices import TICKS, ticks_between
 from samefolk.operators.scoring import all_ticks
 from samefolk.operators.skew import platform_sizes
 from samefolk.operators.tiles import Tile, Tiling
+from samefolk.sources.literals import literal_table
 
 BUCKETS_PER_UNIT = 20
 PERCENTS = (1, 5, 25, 50, 95)
@@ -62,7 +63,8 @@ def quantiles(records: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFra
     sizes = platform_sizes(records)
     plans = [_plan(a, b, sizes[a], sizes[b]) for a, b in combinations(sizes, 2)]
     pair = "platform_a string, platform_b string, n_pairs bigint"
-    sides = records.sparkSession.createDataFrame(
+    sides = literal_table(
+        records.sparkSession,
         [(platform, *plan) for plan in plans for platform in plan[:2]],
         f"platform string, {pair}, blocks bigint, stride bigint",
     )
@@ -86,12 +88,12 @@ def quantiles(records: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFra
     )
     estimates = F.percentile_approx("distance", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
-        Tiling.among(dealt, "block")
+        Tiling.among_in_blocks(dealt, "block")
         .map(sample, f"{pair}, distances array<double>")
         .withColumn("distance", F.explode("distances"))
         .groupBy("platform_a", "platform_b", "n_pairs")
         .agg(F.lit(list(percents)).alias("percent"), estimates.alias("distance"))
-        .select("platform_a", "platform_b", "n_pairs", F.inline(F.arrays_zip("percent", "distance")))
+        .selectExpr("platform_a", "platform_b", "n_pairs", "inline(arrays_zip(percent, distance))")
         .select("platform_a", "platform_b", "percent", "n_pairs", "distance")
     )
 

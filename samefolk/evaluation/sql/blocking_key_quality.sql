@@ -8,7 +8,8 @@ WITH listed AS (
     FROM listed UNPIVOT (value FOR attribute IN (alias, email, region, city))
 ), blocks AS (
     SELECT attribute, count(*) AS n_blocks, max(size) AS largest
-    FROM (SELECT attribute, count(*) AS size FROM cells WHERE key IS NOT NULL GROUP BY attribute, key)
+    FROM (SELECT attribute, count(*) AS size FROM cells
+        WHERE key IS NOT NULL GROUP BY attribute, key)
     GROUP BY attribute
 ), pairs AS (
     SELECT attribute, count(*) AS left_over,

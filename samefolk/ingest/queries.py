@@ -4,38 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.ingest import lines, post_payloads, profile_payloads, stand_ins, tables
 from samefolk.model import POST_FIELDS
-from samefolk.sources.inputs import read_table, read_tables
-from samefolk.sources.scratch import checkpoint
+from samefolk.sources.inputs import read_spread, read_table, read_tables
 from samefolk.sources.warehouse import Warehouse
 
 
 def ingest_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a profile per person and platform from their first valid payload, or a fallback."""
-    entities, payloads = read_tables(spark, sf_dir, "entities", "profile_payloads")
+    entities = read_table(spark, sf_dir, "entities")
+    payloads = read_spread(spark, sf_dir, "profile_payloads")
     return tables.store_profiles(Warehouse.for_job(spark, "ingest_profiles"), entities, payloads)
 
 
 def clean_profile_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show every profile payload as the parser sees it, to find out why one was refused."""
-    payloads = read_table(spark, sf_dir, "profile_payloads").distinct()
+    payloads = read_spread(spark, sf_dir, "profile_payloads").distinct()
     cleaned = profile_payloads.cleaned("payload").alias("cleaned")
     return payloads.select("payload_id", "figure", "attempt", cleaned)
 
 
 def profile_payload_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say of every profile payload whether it is valid, incomplete, malformed or empty."""
-    judged = profile_payloads.judge(read_table(spark, sf_dir, "profile_payloads"))
+    judged = profile_payloads.judge(read_spread(spark, sf_dir, "profile_payloads"))
     return judged.select("payload_id", "figure", "attempt", "status").distinct()
 
 
 def payload_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the required keys that each incomplete profile payload lacks."""
-    return profile_payloads.missing_keys(read_table(spark, sf_dir, "profile_payloads")).distinct()
+    return profile_payloads.missing_keys(read_spread(spark, sf_dir, "profile_payloads")).distinct()
 
 
 def first_valid_attempt(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name the payload that each person's profiles come from; null where the fallback applies."""
-    entities, payloads = read_tables(spark, sf_dir, "entities", "profile_payloads")
+    entities = read_table(spark, sf_dir, "entities")
+    payloads = read_spread(spark, sf_dir, "profile_payloads")
     return profile_payloads.first_valid(entities, profile_payloads.judge(payloads)).drop("members")
 
 
@@ -46,25 +47,25 @@ def attempt_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the post of every usable payload once, by platform, and set the rest aside."""
-    payloads = read_table(spark, sf_dir, "post_payloads")
+    payloads = read_spread(spark, sf_dir, "post_payloads")
     return post_payloads.store_posts(Warehouse.for_job(spark, "ingest_posts"), payloads)
 
 
 def post_payload_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account for all post payloads by platform and month: kept, or dropped and why."""
-    return post_payloads.outcomes_by_month(read_table(spark, sf_dir, "post_payloads"))
+    return post_payloads.outcomes_by_month(read_spread(spark, sf_dir, "post_payloads"))
 
 
 def load_dimension_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load JSON profile lines into the dimension tables, and report every line's fate."""
     warehouse = Warehouse.for_job(spark, "load_dimension_rows")
-    return lines.load(warehouse, read_table(spark, sf_dir, "load_lines"), "dimension")
+    return lines.load(warehouse, read_spread(spark, sf_dir, "load_lines"), "dimension")
 
 
 def load_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load JSON post lines into the fact tables, and report every line's fate."""
     warehouse = Warehouse.for_job(spark, "load_fact_rows")
-    return lines.load(warehouse, read_table(spark, sf_dir, "load_lines"), "fact")
+    return lines.load(warehouse, read_spread(spark, sf_dir, "load_lines"), "fact")
 
 
 def route_by_platform(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,6 +84,5 @@ def expand_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assign_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Complete the usable posts to fact rows with repeatable stand-in counts and dates."""
-    judged = checkpoint(post_payloads.judge(read_table(spark, sf_dir, "post_payloads").distinct()))
-    facts = stand_ins.with_engagement(judged.filter("outcome = 'kept'"))
-    return facts.select("payload_id", "platform", "alias", *POST_FIELDS)
+    posts = post_payloads.usable_posts(read_spread(spark, sf_dir, "post_payloads"))
+    return stand_ins.with_engagement(posts).select("payload_id", "platform", "alias", *POST_FIELDS)

@@ -6,7 +6,8 @@ WITH checked AS (
              WHEN key IN ('likes', 'shares', 'comments')
                  THEN type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(value AS BIGINT) IS NOT NULL
              WHEN key = 'date' THEN type = 'VARCHAR'
-                 AND regexp_full_match(value, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?')
+                 AND regexp_full_match(
+                     value, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?')
                  AND coalesce(year(TRY_CAST(value AS TIMESTAMP)) > 0, false) END AS fits
     FROM line_members
     WHERE kind = 'fact'

@@ -28,6 +28,9 @@ def calibrated(reviews: DataFrame, records: DataFrame) -> DataFrame:
         F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")
     )
     curve = IsotonicRegression(
-        featuresCol="distance", weightCol="weight", predictionCol="match_probability", isotonic=False
+        featuresCol="distance",
+        weightCol="weight",
+        predictionCol="match_probability",
+        isotonic=False,
     ).fit(points)
     return curve.transform(observations).drop("label")

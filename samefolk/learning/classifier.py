@@ -47,7 +47,8 @@ def with_features(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     ).withColumn("distance", cosine_distance("a.embedding", "b.embedding"))
     a, b = F.col("a"), F.col("b")
     values = (
-        {"constant": F.lit(1), "has_vectors": F.isnotnull("distance"), "distance": F.col("distance")}
+        {"constant": F.lit(1), "has_vectors": F.isnotnull("distance")}
+        | {"distance": F.col("distance")}
         | {f"same_{name}": a[name] == b[name] for name in ("platform", "email", "region", "city")}
         | {f"{name}_overlap": jaccard(a[name], b[name]) for name in ("alias", "mailbox", "bio")}
     )

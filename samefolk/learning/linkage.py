@@ -1,7 +1,6 @@
 """Fellegi-Sunter agreement weights, estimated without labels by expectation-maximisation."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +8,7 @@ from samefolk.functions.text import comparable, shingles
 from samefolk.functions.vectors import cosine_distance
 from samefolk.learning.pairs import usable_embedding, with_sides
 from samefolk.model import MATCH_DISTANCE
+from samefolk.sources.literals import literal_table
 
 SIGNALS = ("alias", "email", "city", "embedding")
 ALIAS_RUN = 6
@@ -44,12 +44,12 @@ def linkage_weights(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     The pattern counts are all that the estimate depends on, so the pairs are read only once.
     """
     patterns = np.array(sorted(agreement_patterns(pairs, vectors).collect()), dtype=float)
-    estimates = {"signal": [], "m": [], "u": [], "match_share": []}
+    estimates = []
     if len(patterns):
         m, u, share = _maximise(patterns[:, :-1] > 0, patterns[:, -1])
-        estimates = {"signal": SIGNALS, "m": m, "u": u, "match_share": [share] * len(SIGNALS)}
+        estimates = [(*weights, share) for weights in zip(SIGNALS, m, u)]
     schema = "signal string, m double, u double, match_share double"
-    return pairs.sparkSession.createDataFrame(pa.table(estimates), schema)
+    return literal_table(pairs.sparkSession, estimates, schema)
 
 
 def _maximise(agrees: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

@@ -12,7 +12,7 @@ from samefolk.learning.linkage import linkage_weights
 from samefolk.matching.records import read_records
 from samefolk.profiles.labels import with_label
 from samefolk.resolution.persons import unordered_pairs
-from samefolk.sources.inputs import read_table, read_tables
+from samefolk.sources.inputs import read_spread, read_table, read_tables
 from samefolk.sources.scratch import checkpoint
 from samefolk.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def learn_match_classifier(
 ) -> DataFrame:
     """Learn from earlier verdicts whether two profiles are one person, and score later pairs."""
     warehouse = Warehouse.for_job(spark, "learn_match_classifier")
-    reviews, vectors = read_tables(spark, sf_dir, "match_reviews", "profile_vectors")
+    reviews, vectors = _reviews_and_vectors(spark, sf_dir)
     pairs, earlier = checkpoint(with_features(reviews, vectors)), before("logged_at", train_until)
     MatchClassifier.fit(pairs.filter(earlier).dropna(subset=["is_match"])).store(warehouse)
     probability = MatchClassifier.load(warehouse).probability().alias("match_probability")
@@ -36,7 +36,7 @@ def select_pairs_for_review(
     spark: SparkSession, sf_dir: str, batches: int = 3, batch_size: int = 20, neighbours: int = 5
 ) -> DataFrame:
     """Queue, batch after batch, the unreviewed pairs that would teach the classifier most."""
-    reviews, vectors = read_tables(spark, sf_dir, "match_reviews", "profile_vectors")
+    reviews, vectors = _reviews_and_vectors(spark, sf_dir)
     candidates = review_queue.unreviewed_neighbours(vectors, reviews, neighbours)
     return review_queue.most_informative(candidates, vectors, reviews, batches, batch_size)
 
@@ -48,7 +48,7 @@ def calibrate_match_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def learn_linkage_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate without labels how strongly agreement on each signal speaks for one person."""
-    reviews, vectors = read_tables(spark, sf_dir, "match_reviews", "profile_vectors")
+    reviews, vectors = _reviews_and_vectors(spark, sf_dir)
     pairs = unordered_pairs(reviews).select("record_a", "record_b").distinct()
     return linkage_weights(pairs, vectors)
 
@@ -97,3 +97,7 @@ def predict_field(spark: SparkSession, sf_dir: str, train_until: str = TRAIN_UNT
     fields.train(warehouse, with_label(records.filter(earlier), profiles).join(known, "label"))
     predicted = fields.predict(warehouse, records.filter(~earlier))
     return predicted.select("record_id", "predicted_field", "probability")
+
+
+def _reviews_and_vectors(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    return [read_spread(spark, sf_dir, name) for name in ("match_reviews", "profile_vectors")]

@@ -12,6 +12,7 @@ from samefolk.learning.classifier import FEATURES, PRIOR_STRENGTH, MatchClassifi
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.records import usable_records
 from samefolk.operators.moments import moments, whitening
+from samefolk.operators.tiles import task_count
 from samefolk.resolution.persons import unordered_pairs
 from samefolk.sources.scratch import checkpoint
 
@@ -23,7 +24,8 @@ def unreviewed_neighbours(vectors: DataFrame, reviews: DataFrame, neighbours: in
     index = VectorIndex.build(usable_records(vectors).select("record_id", "embedding"))
     proposed = index.nearest_others(neighbours).select("record_id", "match_id").toDF(*PAIR)
     asked = unordered_pairs(reviews).select(*PAIR).distinct()
-    return unordered_pairs(proposed).distinct().join(asked, PAIR, "anti")
+    spread = unordered_pairs(proposed).repartition(task_count(proposed), *PAIR)
+    return spread.distinct().join(asked, PAIR, "anti")
 
 
 def most_informative(

@@ -3,19 +3,23 @@
 Every word starts as a random vector. An account is sketched as the TF-IDF sum of its words, and
 a word then becomes the sum of the accounts that use it, so words that the same people favour
 end up alike (Cohen, Schvaneveldt and Widdows, 2010). Whitening removes what all words share,
-and each word is finally scaled by its rarity. Training is a few aggregations and one join, and
-the vocabulary never has to fit one machine.
+and each word is finally scaled by its rarity. Training is a few aggregations and joins, and the
+vocabulary never has to fit one machine.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.embedding.word_vectors import WordVectors
+from samefolk.functions.matrices import sum_rows_by, to_vectors
 from samefolk.functions.vectors import is_usable, scaled, unit_vector, vector_sum
-from samefolk.matching.signals import token_weights
-from samefolk.model import ACCOUNT
+from samefolk.matching.vocabulary import weighted_bags
 from samefolk.operators.moments import moments, shrunk, whitening
-from samefolk.operators.skew import attach
 from samefolk.sources.scratch import checkpoint
 from samefolk.sources.warehouse import Warehouse
 
@@ -26,25 +30,18 @@ SHRINKAGE = 0.1
 
 
 def train(activity: DataFrame) -> DataFrame:
-    """A table of ``token`` and ``weights``, learnt from which words occur together."""
-    weights = token_weights(activity)
-    signed = ", ".join(f"sum(weight * (2 * getbit(bits, {bit}) - 1))" for bit in range(DIMENSIONS))
-    sketches = (
-        weights.withColumn("bits", F.xxhash64("token"))
-        .groupBy(*ACCOUNT)
-        .agg(F.expr(f"array({signed}) AS sketch"), F.expr("sum(weight * weight) AS mass"))
-        .filter("mass > 0")
-    )
-    # Dividing by the mass gives every account the same say, however much it posts.
-    reflected = checkpoint(
-        attach(weights, sketches, ACCOUNT, "inner")
-        .withColumn("say", F.expr("weight / mass"))
-        .groupBy("token", "idf")
-        .agg(vector_sum("sketch", DIMENSIONS, weight="say").alias("context"))
+    """A table of ``token`` and ``weights`` for the words that at least two accounts use."""
+    bags, vocabulary = weighted_bags(activity)
+    contexts = checkpoint(
+        bags.select("terms", "weights")
+        .mapInArrow(_reflect, "term bigint, context array<double>")
+        .groupBy("term")
+        .agg(vector_sum("context", DIMENSIONS).alias("context"))
     ).filter(is_usable("context", DIMENSIONS))
-    spread = moments(reflected, unit_vector("context"), DIMENSIONS)
+    spread = moments(contexts, unit_vector("context"), DIMENSIONS)
     whitened = unit_vector("context", axes=whitening(shrunk(spread.scatter, SHRINKAGE)))
-    return reflected.select("token", scaled(unit_vector(whitened), F.col("idf")).alias("weights"))
+    weights = scaled(unit_vector(whitened), F.col("idf")).alias("weights")
+    return contexts.join(vocabulary, "term").select("token", weights)
 
 
 def store(warehouse: Warehouse, activity: DataFrame) -> None:
@@ -55,3 +52,15 @@ def store(warehouse: Warehouse, activity: DataFrame) -> None:
 def load(warehouse: Warehouse) -> WordVectors:
     """The stored word vectors, as an embedder for any text."""
     return WordVectors(warehouse.read(MODEL_TABLE), DIMENSIONS)
+
+
+def _reflect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch of accounts, what their sketches add to the context of each term."""
+    for bags in batches:
+        owners = pc.list_parent_indices(bags["terms"]).to_numpy()
+        weights = bags["weights"].flatten().to_numpy()
+        terms, words = np.unique(bags["terms"].flatten().to_numpy(), return_inverse=True)
+        signs = 2.0 * (terms[:, None] >> np.arange(DIMENSIONS) & 1) - 1.0
+        sketches = sum_rows_by(owners, words, weights, signs, bags.num_rows)
+        contexts = sum_rows_by(words, owners, weights, sketches, len(terms))
+        yield pa.record_batch({"term": terms, "context": to_vectors(contexts)})

@@ -34,7 +34,7 @@ TASK_ROWS = Limit("spark.samefolk.taskRows", 500_000)
 PAGE_BYTES = Limit("spark.samefolk.pageBytes", 8 << 20)
 
 # Rows of a table that may be broadcast.
-BROADCAST_ROWS = Limit("spark.samefolk.broadcastRows", 200_000)
+BROADCAST_ROWS = Limit("spark.samefolk.broadcastRows", 50_000)
 
 # Bytes of a model that may be sent to every task.
 BROADCAST_BYTES = Limit("spark.samefolk.broadcastBytes", 64 << 20)

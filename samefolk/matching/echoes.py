@@ -26,7 +26,7 @@ def in_slots(posts: DataFrame) -> DataFrame:
 
 
 def echoes(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per account pair, ``n_echoes`` and ``first_date`` of the echoes that involve a new posting."""
+    """Per account pair, ``n_echoes`` and ``first_date`` of the echoes with a new posting."""
     postings = new.withColumn("is_new", F.lit(True)).unionByName(
         earlier.withColumn("is_new", F.lit(False))
     )
@@ -52,7 +52,8 @@ def echoes(new: DataFrame, earlier: DataFrame) -> DataFrame:
         a.filter("platform_a < platform_b")
         .join(b, [*place, "platform_a", "platform_b"])
         .filter("(new_a OR new_b) AND NOT (away_a AND away_b)")
-        .withColumns({"of_a": _answered("times_a", "times_b"), "of_b": _answered("times_b", "times_a")})
+        .withColumn("of_a", _answered("times_a", "times_b"))
+        .withColumn("of_b", _answered("times_b", "times_a"))
     )
     first = from_microseconds(F.least("of_a.first", "of_b.first")).alias("first_date")
     counted = met.select(*ACCOUNT_PAIR, F.col("of_a.pairs").alias("n_echoes"), first)

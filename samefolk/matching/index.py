@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.identity import master_id
 from samefolk.functions.vectors import cosine_distance
+from samefolk.limits import COMPONENT_ROWS
 from samefolk.matching.masters import grade_columns
 from samefolk.model import MATCH_DISTANCE, SERVICE_DIMENSIONS
-from samefolk.operators.components import spanning_links
+from samefolk.operators.components import forests
+from samefolk.operators.copies import first_copies, links_to_originals
 from samefolk.operators.hashing import DirectionHash
 from samefolk.operators.neighbours import Scope, Search, keep_nearest
-from samefolk.operators.skew import attach
+from samefolk.operators.skew import attach, hot_groups
+from samefolk.operators.tiles import Tiling
 from samefolk.sources.scratch import checkpoint
 from samefolk.sources.warehouse import Warehouse
 
@@ -24,7 +27,7 @@ class VectorIndex:
     """Records with their hash ``buckets``. Searches compare only records that share a bucket.
 
     Every reported distance is the true one; the index can miss a pair but never invents one.
-    A crowded bucket is split into tiles and searched in full.
+    Copies of a vector are searched once, and a crowded bucket is split and searched in full.
     """
 
     hashing: DirectionHash
@@ -59,14 +62,20 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, search: Search) -> DataFrame:
         """The indexed neighbours of outside records."""
-        asking = queries.withColumn("bucket", F.explode(self.hashing.buckets("embedding")))
-        asking = checkpoint(asking)
-        offered = self._by_bucket().join(asking.select("bucket").distinct(), "bucket", "semi")
-        return search.run(asking, offered, "bucket")
+        hashed = first_copies(queries, search.per).withColumn(
+            "buckets", self.hashing.buckets("embedding")
+        )
+        asking = _by_bucket(checkpoint(hashed))
+        base = search.contenders(self.entries) if self._has_crowds() else self.entries
+        offered = _by_bucket(base).join(asking.select("bucket").distinct(), "bucket", "semi")
+        return search.extend_to_copies(search.run_in_blocks(asking, offered, "bucket"), queries)
 
     def neighbours(self, search: Search) -> DataFrame:
         """The indexed neighbours of the indexed records, each itself included."""
-        return search.among(self._by_bucket(), "bucket")
+        if not self._has_crowds():
+            return search.among_in_blocks(_by_bucket(self.entries), "bucket")
+        found = search.among_in_blocks(_by_bucket(search.contenders(self.entries)), "bucket")
+        return search.extend_to_copies(found, self.entries)
 
     def nearest_others(self, k: int) -> DataFrame:
         """Up to ``k`` neighbours of each indexed record, without the record itself."""
@@ -75,10 +84,19 @@ class VectorIndex:
 
     def links(self, below: float) -> DataFrame:
         """``spanning_links`` over the pairs that the index finds."""
-        return spanning_links(self._by_bucket(), below, "bucket").distinct()
 
-    def _by_bucket(self) -> DataFrame:
-        return self.entries.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        def found_among(entries: DataFrame) -> DataFrame:
+            rows = _by_bucket(entries).select("record_id", "embedding", "bucket")
+            return forests(Tiling.among_in_blocks(rows, "bucket"), below).distinct()
+
+        if not self._has_crowds():
+            return found_among(self.entries)
+        return found_among(first_copies(self.entries)).union(links_to_originals(self.entries))
+
+    def _has_crowds(self) -> bool:
+        """Whether some vector has so many copies that they, which no hash parts, fill buckets."""
+        vectors = self.entries.select(F.xxhash64("embedding").alias("vector"))
+        return hot_groups(vectors, ["vector"], COMPONENT_ROWS.of(vectors) // 16) is not None
 
 
 def approximate_masters(records: DataFrame, dimensions: int = SERVICE_DIMENSIONS) -> DataFrame:
@@ -107,3 +125,7 @@ def approximate_masters(records: DataFrame, dimensions: int = SERVICE_DIMENSIONS
         .groupBy("master_id")
         .agg(*grade_columns())
     )
+
+
+def _by_bucket(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("bucket", F.explode("buckets")).drop("buckets")

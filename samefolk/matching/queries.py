@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.identity import master_id
 from samefolk.functions.times import before
-from samefolk.matching import incremental, lookup, masters, signals, variants
+from samefolk.matching import incremental, lookup, masters, signals, variants, vocabulary
 from samefolk.matching.index import VectorIndex, approximate_masters
 from samefolk.matching.records import read_records
 from samefolk.model import LINK_DISTANCE, MATCH_DISTANCE
@@ -163,4 +163,4 @@ def cross_posted_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weighted_token_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match accounts across platforms by the rare words of their posts."""
-    return signals.similar_vocabulary(read_table(spark, sf_dir, "activity"))
+    return vocabulary.similar_vocabulary(read_table(spark, sf_dir, "activity"))

@@ -1,13 +1,11 @@
-"""Linking accounts without vectors: by email, by alias and by what they post."""
+"""Linking accounts without vectors: by email, by alias and by identical posts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.functions.identity import digest
-from samefolk.functions.text import bare_name, email_address, tokens, trimmed
-from samefolk.model import ACCOUNT, MATCH_DISTANCE
-from samefolk.operators.skew import attach
-from samefolk.operators.sparse import nearest_on_other_platforms
+from samefolk.functions.text import bare_name, email_address, trimmed
+from samefolk.model import ACCOUNT
 from samefolk.operators.strings import near_spellings
 from samefolk.sources.scratch import checkpoint
 
@@ -71,38 +69,3 @@ def shared_texts(activity: DataFrame, max_authors: int = MAX_AUTHORS) -> DataFra
         .groupBy(*ACCOUNT_PAIR)
         .agg(F.count("*").alias("shared_texts"))
     )
-
-
-def token_weights(activity: DataFrame) -> DataFrame:
-    """Per account and ``token`` of its posts, the token's ``idf`` and its TF-IDF ``weight``."""
-    counts = checkpoint(
-        activity.dropna(subset=["alias"])
-        .select(*ACCOUNT, F.explode(tokens("post")).alias("token"))
-        .groupBy(*ACCOUNT, "token")
-        .count()
-    )
-    accounts = counts.select(*ACCOUNT).distinct().count()
-    rarity = counts.groupBy("token").agg(F.log(accounts / F.count("*")).alias("idf"))
-    weighted = attach(counts, rarity, ["token"], "inner")
-    return weighted.select(*ACCOUNT, "token", "idf", F.expr("count * idf AS weight"))
-
-
-def similar_vocabulary(activity: DataFrame, below: float = MATCH_DISTANCE) -> DataFrame:
-    """Each account's nearest on every other platform by TF-IDF cosine, where that is close."""
-    entry = F.struct(F.xxhash64("token").alias("term"), "weight")
-    bags = (
-        token_weights(activity)
-        .filter("weight > 0")
-        .repartition(*ACCOUNT)
-        .groupBy(*ACCOUNT)
-        .agg(F.collect_list(entry).alias("bag"), F.expr("sqrt(sum(weight * weight)) AS length"))
-        .selectExpr(
-            "platform",
-            "alias AS record_id",
-            "bag.term AS terms",
-            "transform(bag, entry -> entry.weight / length) AS weights",
-        )
-    )
-    return nearest_on_other_platforms(bags, below).withColumnsRenamed(
-        {"record_id": "alias", "match_id": "match_alias"}
-    )

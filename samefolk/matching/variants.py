@@ -8,6 +8,7 @@ from samefolk.functions.text import comparable, jaccard, tokens
 from samefolk.functions.vectors import norm, unit_vector, vector_sum
 from samefolk.matching.masters import MASTER_NEIGHBOURS, in_platform_order, mean_distance
 from samefolk.model import MATCH_DISTANCE, SERVICE_DIMENSIONS, UNKNOWN_REGION
+from samefolk.operators.copies import Census
 from samefolk.operators.neighbours import Scope, Search
 from samefolk.operators.skew import attach
 from samefolk.sources.scratch import checkpoint
@@ -158,5 +159,10 @@ def regional_matches(records: DataFrame) -> DataFrame:
     """Best matches on other platforms among the records of the same known region."""
     blocked = records.withColumn("block", comparable("region"))
     located = blocked.filter(F.col("block") != UNKNOWN_REGION.lower())
-    found = Search(scope=Scope.OTHER_PLATFORMS, keep=["block"]).among(located, "block")
+    search = Search(scope=Scope.OTHER_PLATFORMS, keep=["block"])
+    if Census.of(located).many_copies:
+        found = search.among_in_blocks(search.contenders(located, "block"), "block")
+        found = search.extend_to_copies(found, located, "block")
+    else:
+        found = search.among_in_blocks(located, "block")
     return found.selectExpr(*_MATCH[:2], "block", *_MATCH[2:])

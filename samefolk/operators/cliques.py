@@ -67,7 +67,7 @@ def _fitting_groups(batch: DataFrame, placed: DataFrame, below: float) -> DataFr
 
     key = id_type(batch)
     close = (
-        Tiling.between(batch, placed, "component")
+        Tiling.between_in_blocks(batch, placed, "component")
         .map(count_close, f"record_id {key}, group_id {key}, n bigint")
         .groupBy("record_id", "group_id")
         .agg(F.sum("n").alias("n"))

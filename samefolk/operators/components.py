@@ -7,34 +7,65 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samefolk.limits import TASK_ROWS
+from samefolk.operators.copies import Census, first_copies, links_to_originals
 from samefolk.operators.neighbours import close_in_tile, id_type
 from samefolk.operators.skew import attach
-from samefolk.operators.tiles import Part, Tile, Tiling, assembler, task_count
+from samefolk.operators.tiles import Part, Tile, Tiling, task_count
 from samefolk.sources.scratch import checkpoint, spill
 
 LINKS_PER_MERGE = 1_000_000
 BUNDLE_ROWS = 1_024
 
 
-def spanning_links(
-    records: DataFrame, below: float, block: str | None = None, vetoed: DataFrame | None = None
-) -> DataFrame:
+def spanning_links(records: DataFrame, below: float) -> DataFrame:
     """Links (``record_a``, ``record_b``) that connect what the pairs under a distance connect.
 
     Each tile gives a spanning forest and not its pairs, so a crowd of near-identical records
-    costs one link per record and tile. The ``vetoed`` pairs do not count as close.
+    costs one link per record and tile.
     """
-    rows = records.select("record_id", "embedding", *filter(None, [block]))
-    return _forests(Tiling.among(rows, block, vetoed), below, id_type(records))
+    rows, census = records.select("record_id", "embedding"), Census.of(records)
+    if census.many_copies:
+        return forests(Tiling.among(first_copies(rows)), below).union(links_to_originals(rows))
+    return forests(Tiling.among(rows, census.rows), below)
+
+
+def spanning_links_except(records: DataFrame, below: float, vetoed: DataFrame) -> DataFrame:
+    """As ``spanning_links``, where the ``vetoed`` pairs do not count as close."""
+    rows, census = records.select("record_id", "embedding"), Census.of(records)
+    if not census.many_copies:
+        return forests(Tiling.among(rows, census.rows, vetoed), below)
+    # A copy that is named in a veto is no longer interchangeable with the others.
+    named = vetoed.selectExpr("explode(array(record_a, record_b)) AS record_id").distinct()
+    plain = rows.join(named, "record_id", "anti")
+    searched = first_copies(plain).union(rows.join(named, "record_id", "semi"))
+    return forests(Tiling.among(searched, pairs=vetoed), below).union(links_to_originals(plain))
 
 
 def spanning_links_between(some: DataFrame, others: DataFrame, below: float) -> DataFrame:
     """As ``spanning_links``, for the pairs with one record from each table."""
     sides = (rows.select("record_id", "embedding") for rows in (some, others))
-    return _forests(Tiling.between(*sides), below, id_type(some))
+    return forests(Tiling.between(*sides), below)
+
+
+def forests(tiling: Tiling, below: float) -> DataFrame:
+    """The links of a spanning forest of each tile's close pairs, less the pairs delivered to it."""
+
+    def kernel(tile: Tile) -> Iterator[dict]:
+        ids, offset = tile.left.values("record_id"), 0
+        if not tile.mirrored:
+            ids, offset = np.concatenate([ids, tile.right.values("record_id")]), len(ids)
+        close = close_in_tile(tile, below, spanning=tile.pairs is None)
+        links = ((left, right + offset) for left, right, _ in close)
+        roots = _roots(len(ids), links if tile.pairs is None else _without(links, tile.pairs, ids))
+        linked = roots != np.arange(len(ids))
+        yield {"record_a": ids[roots[linked]], "record_b": ids[linked]}
+
+    key = id_type(tiling.placed)
+    return tiling.map(kernel, f"record_a {key}, record_b {key}")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -78,14 +109,14 @@ def map_components(
 
     ``solve`` gets a bundle of records and the stretch of each component in it, in id order.
     """
-    assemble = assembler(StructType.fromDDL(schema))
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(table: pa.Table) -> pa.Table:
         bundle = Part(table.sort_by([(name, "ascending") for name in (*keys, "record_id")]))
         names = [bundle.values(key) for key in keys]
         starts = 1 + np.flatnonzero(np.any([name[1:] != name[:-1] for name in names], axis=0))
         stretches = list(map(slice, [0, *starts], [*starts, len(bundle)]))
-        return assemble([solve(bundle, stretches)])
+        return pa.table(solve(bundle, stretches), schema=layout)
 
     bundles = records.count() // BUNDLE_ROWS + 1
     bundled = records.withColumn("_bundle", F.pmod(F.xxhash64(*keys), F.lit(bundles)))
@@ -93,21 +124,6 @@ def map_components(
     return spread.groupBy("_bundle").applyInArrow(run, schema)
 
 
-def _forests(tiling: Tiling, below: float, key: str) -> DataFrame:
-    def kernel(tile: Tile) -> Iterator[dict]:
-        ids, offset = tile.left.values("record_id"), 0
-        if not tile.mirrored:
-            ids, offset = np.concatenate([ids, tile.right.values("record_id")]), len(ids)
-        links = ((left, right + offset) for left, right, _ in close_in_tile(tile, below))
-        if tile.pairs.num_rows:
-            links = _without(links, tile.pairs, ids)
-        roots = _roots(len(ids), links)
-        linked = roots != np.arange(len(ids))
-        yield {"record_a": ids[roots[linked]], "record_b": ids[linked]}
-
-    return tiling.map(kernel, f"record_a {key}, record_b {key}")
-
-
 def _without(links: Iterable[tuple], vetoed: pa.Table, ids: np.ndarray) -> Iterator[tuple]:
     one, other = (
         pc.index_in(vetoed[end], pa.array(ids)).fill_null(len(ids)).to_numpy().astype(np.int64)

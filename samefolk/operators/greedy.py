@@ -153,7 +153,7 @@ def _merge_mutual_choices(records: DataFrame, below: float) -> DataFrame:
     named = records.withColumn("taken", F.array_join(F.sort_array("taken"), "\0"))
     pair = f"ticks bigint, record_a {key}, record_b {key}"
     choices = (
-        Tiling.among(named.drop("platform", "distance"), "arena")
+        Tiling.among_in_blocks(named.drop("platform", "distance"), "arena")
         .map(offers, f"arena string, group_id {key}, {pair}")
         .groupBy(*group)
         .agg(F.min(F.struct("ticks", "record_a", "record_b")).alias("choice"))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from samefolk.functions.matrices import TICKS, to_ticks
+from samefolk.operators.copies import Census, first_copies, with_original
 from samefolk.operators.scoring import close_rows, nearest_rows
+from samefolk.operators.skew import attach
 from samefolk.operators.tiles import Part, Tile, Tiling
 
 
@@ -40,48 +42,61 @@ class Search:
     keep: Sequence[str] = ()
     fetch: Sequence[str] = ()
 
-    def run(self, queries: DataFrame, base: DataFrame, block: str | None = None) -> DataFrame:
-        """Each query's neighbours in the base, or in the base rows of its own ``block``."""
-        query_side, base_side = self._narrow(queries, self.keep), self._narrow(base, self.fetch)
-        schema = self._schema(query_side, base_side)
-        if block is not None:
-            query_side, base_side = (
-                self._narrow(queries, [block, *self.keep]),
-                self._narrow(base, [block, *self.fetch]),
-            )
-        tiling = Tiling.between(query_side, base_side, block)
-        found = tiling.map(lambda tile: self._in_tile(tile.left, tile.right), schema)
-        return found if tiling.one_tile_per_query else self._merge(found, block is not None)
-
-    def among(self, records: DataFrame, block: str | None = None) -> DataFrame:
-        """Each record's neighbours among the records themselves, itself included.
-
-        A record may be listed under several blocks; it then meets the records of all of them.
-        """
-        rows = self._narrow(records, [*filter(None, [block]), *self.keep, *self.fetch])
-        schema = self._schema(rows, rows)
-        if block is None:
-            tiling = Tiling.between(rows, rows)
-            found = tiling.map(lambda tile: self._in_tile(tile.left, tile.right), schema)
-            return found if tiling.one_tile_per_query else self._merge(found, repeats=False)
+    def run(self, queries: DataFrame, base: DataFrame) -> DataFrame:
+        """Each query's neighbours in the base."""
+        asking = Census.of(queries)
+        offered = asking if base is queries else Census.of(base)
+        if not (asking.many_copies or offered.many_copies):
+            return self._in_tiles(queries, base, (asking.rows, offered.rows))
+        originals = first_copies(self._narrow(queries, self.keep), self.per)
+        return self.extend_to_copies(self._in_tiles(originals, self.contenders(base)), queries)
+
+    def among(self, records: DataFrame) -> DataFrame:
+        """Each record's neighbours among the records themselves, itself included."""
+        return self.run(records, records)
+
+    def run_in_blocks(self, queries: DataFrame, base: DataFrame, block: str) -> DataFrame:
+        """As ``run``, within blocks. A row listed under several blocks meets the rows of all."""
+        sides = self._narrow(queries, [block, *self.keep]), self._narrow(base, [block, *self.fetch])
+        tiling = Tiling.between_in_blocks(*sides, block)
+        found = tiling.map(lambda tile: self._in_tile(tile.left, tile.right), self._schema(*sides))
+        return self._merge(found, repeats=True)
+
+    def among_in_blocks(self, records: DataFrame, block: str) -> DataFrame:
+        """As ``run_in_blocks`` of the records with themselves, at half the shuffle."""
 
         def both_ways(tile: Tile) -> Iterator[dict]:
             for queries, base in tile.both_ways():
                 yield from self._in_tile(queries, base)
 
-        return self._merge(Tiling.among(rows, block).map(both_ways, schema), repeats=True)
+        rows = self._narrow(records, [block, *self.keep, *self.fetch])
+        found = Tiling.among_in_blocks(rows, block).map(both_ways, self._schema(rows, rows))
+        return self._merge(found, repeats=True)
+
+    def contenders(self, base: DataFrame, *keys: str) -> DataFrame:
+        """The base without those copies of a vector, with equal ``keys``, that can never win."""
+        return first_copies(base, [*self.per, *keys], self.k)
+
+    def extend_to_copies(self, found: DataFrame, queries: DataFrame, *keys: str) -> DataFrame:
+        """The results of all queries, from those ``found`` for the first copy of each vector."""
+        # Spark guesses a search's output from its input, and might broadcast k times as much.
+        answers = found.drop(*self.keep).withColumnRenamed("record_id", "original").hint("merge")
+        askers = with_original(queries, [*self.per, *keys])
+        asked = askers.select("original", "record_id", *self.keep)
+        return attach(asked, answers, ["original"], "inner").drop("original")
 
     @property
-    def _platform(self) -> list[str]:
+    def per(self) -> list[str]:
+        """The columns for each value of which the search is held separately."""
         return [] if self.scope is Scope.OVERALL else ["platform"]
 
     @property
     def _match_names(self) -> dict[str, str]:
-        others = {name: f"match_{name}" for name in (*self._platform, *self.fetch)}
+        others = {name: f"match_{name}" for name in (*self.per, *self.fetch)}
         return {"record_id": "match_id"} | others
 
     def _narrow(self, rows: DataFrame, extra: Sequence[str]) -> DataFrame:
-        return rows.select(*dict.fromkeys(["record_id", "embedding", *self._platform, *extra]))
+        return rows.select(*dict.fromkeys(["record_id", "embedding", *self.per, *extra]))
 
     def _schema(self, queries: DataFrame, base: DataFrame) -> StructType:
         kept = [queries.schema[name] for name in ("record_id", *self.keep)]
@@ -91,6 +106,14 @@ class Search:
         ]
         return StructType(kept + fetched).add("distance", "double").add("rank", "long")
 
+    def _in_tiles(
+        self, queries: DataFrame, base: DataFrame, sizes: tuple[int, int] | None = None
+    ) -> DataFrame:
+        sides = self._narrow(queries, self.keep), self._narrow(base, self.fetch)
+        tiling = Tiling.between(*sides, sizes)
+        found = tiling.map(lambda tile: self._in_tile(tile.left, tile.right), self._schema(*sides))
+        return found if tiling.one_tile_per_query else self._merge(found, repeats=False)
+
     def _in_tile(self, queries: Part, base: Part) -> Iterator[dict]:
         everyone, found = np.arange(len(queries)), []
         for asking, offered in self._contests(queries, base):
@@ -114,7 +137,7 @@ class Search:
         return [(own != name if skip_own else slice(None), offered == name) for name in {*offered}]
 
     def _merge(self, found: DataFrame, repeats: bool) -> DataFrame:
-        contest = ["record_id", *(f"match_{name}" for name in self._platform)]
+        contest = ["record_id", *(f"match_{name}" for name in self.per)]
         if repeats and self.k > 1:
             found = found.drop("rank").distinct()
         return keep_nearest(found, contest, self.k)
@@ -130,22 +153,20 @@ def keep_nearest(candidates: DataFrame, by: Sequence[str], k: int = 1) -> DataFr
     return ranked.withColumn("rank", F.col("rank").cast("bigint"))
 
 
-def close_in_tile(tile: Tile, below: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (left position, right position, ticks) for the tile's pairs under a distance."""
+def close_in_tile(tile: Tile, below: float, spanning: bool = False) -> Iterator[tuple]:
+    """``close_rows`` of a tile: batches of left positions, right positions and ticks."""
     right = None if tile.mirrored else tile.right.unit
-    return close_rows(tile.left.unit, right, to_ticks(below))
+    return close_rows(tile.left.unit, right, to_ticks(below), spanning)
 
 
-def close_pairs(records: DataFrame, below: float, block: str | None = None) -> DataFrame:
-    """Every pair of different records under a distance, once per block that they share.
+def close_pairs(records: DataFrame, below: float) -> DataFrame:
+    """Every pair of different records under a distance, once.
 
     Columns: ``record_a`` (the smaller id), ``record_b``, ``distance`` and ``same_platform``.
     """
 
     def kernel(tile: Tile) -> Iterator[dict]:
-        batches = list(close_in_tile(tile, below))
-        if batches:
-            left, right, ticks = map(np.concatenate, zip(*batches))
+        for left, right, ticks in close_in_tile(tile, below):
             one, other = tile.left.values("record_id")[left], tile.right.values("record_id")[right]
             same = tile.left.values("platform")[left] == tile.right.values("platform")[right]
             yield {
@@ -155,10 +176,10 @@ def close_pairs(records: DataFrame, below: float, block: str | None = None) -> D
                 "same_platform": same,
             }
 
-    rows = records.select("record_id", "platform", "embedding", *filter(None, [block]))
+    rows = records.select("record_id", "platform", "embedding")
     key = id_type(records)
     schema = f"record_a {key}, record_b {key}, distance double, same_platform boolean"
-    return Tiling.among(rows, block).map(kernel, schema)
+    return Tiling.among(rows).map(kernel, schema)
 
 
 def overall_rank(matches: DataFrame, base: DataFrame) -> DataFrame:

@@ -36,12 +36,12 @@ def nearest_rows(queries: np.ndarray, base: np.ndarray, k: int) -> tuple[np.ndar
 
 
 def close_rows(
-    queries: np.ndarray, base: np.ndarray | None, below: int | np.ndarray
+    queries: np.ndarray, base: np.ndarray | None, below: int | np.ndarray, spanning: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batches of (query position, base position, ticks) for the pairs under ``below`` ticks.
 
     ``below`` is one bound or one per query. Without a base, each pair of different queries is
-    given once, the earlier first.
+    given once, the earlier first. With ``spanning``, pairs that connect nothing new may be omitted.
     """
     mirrored = base is None
     base = queries if mirrored else base
@@ -55,6 +55,8 @@ def close_rows(
             close = ticks < below[rows, None]
             if mirrored:
                 close &= rows[:, None] < columns
+            if spanning and len(rows) > PANEL:
+                close = _spanning(close)
             row, column = np.nonzero(close)
             yield rows[row], columns[column], ticks[close]
 
@@ -85,6 +87,14 @@ def _peaks(queries: np.ndarray, base: np.ndarray, upper_half: bool = False) -> n
     return peaks
 
 
+def _spanning(close: np.ndarray) -> np.ndarray:
+    """Of the rows that are close to the same columns, all but one keep just their first link."""
+    _, examples = np.unique(close @ (1 << np.arange(close.shape[1])), return_index=True)
+    kept = np.arange(close.shape[1]) == close.argmax(axis=1)[:, None]
+    kept[examples] = True
+    return close & kept
+
+
 def _kth_largest(peaks: np.ndarray, k: int) -> np.ndarray:
     """For each query a cosine that at least ``k`` base rows reach."""
     if k > len(peaks):

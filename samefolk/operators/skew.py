@@ -9,6 +9,7 @@ from samefolk.limits import BROADCAST_ROWS
 from samefolk.sources.scratch import checkpoint
 
 MAX_PLATFORMS = 1_000
+ASKERS_PER_COPY = 16
 
 
 def hot_keys(sizes: DataFrame, limit: int) -> DataFrame | None:
@@ -17,11 +18,13 @@ def hot_keys(sizes: DataFrame, limit: int) -> DataFrame | None:
     The result is marked for broadcast only after its rows have been counted; beyond the bound
     it joins by shuffle like any other table.
     """
-    hot = checkpoint(sizes.filter(F.col("size") > limit))
-    count = hot.count()
-    if count == 0:
+    hot, bound = sizes.filter(F.col("size") > limit), BROADCAST_ROWS.of(sizes)
+    found = hot.limit(bound + 1).toArrow()
+    if found.num_rows == 0:
         return None
-    return F.broadcast(hot) if count <= BROADCAST_ROWS.of(sizes) else hot
+    if found.num_rows > bound:
+        return checkpoint(hot)
+    return F.broadcast(sizes.sparkSession.createDataFrame(found, hot.schema))
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
@@ -41,6 +44,25 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def attach_bulky(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """A left join to large lookup rows, some of which very many ``rows`` ask for.
+
+    Adaptive execution judges skew by what enters a join, and so misses that one input row here
+    can become gigabytes of output. A lookup row in demand is therefore copied to several tasks,
+    among which its askers are dealt by ``spread_by``.
+    """
+    ways = F.ceil(F.sqrt(F.count("*") / ASKERS_PER_COPY)).alias("_ways")
+    in_demand = rows.groupBy(*keys).agg(ways).filter("_ways > 1")
+    count = F.coalesce("_ways", F.lit(1))
+    asking = attach(rows, in_demand, keys).withColumn("_way", F.pmod(F.xxhash64(spread_by), count))
+    offered = lookup.join(in_demand, list(keys), "left").withColumn(
+        "_way", F.explode(F.sequence(F.lit(0), count - 1))
+    )
+    return attach(asking.drop("_ways"), offered.drop("_ways"), [*keys, "_way"]).drop("_way")
+
+
 def platform_sizes(rows: DataFrame) -> dict[str, int]:
     """The number of rows on each platform, in name order."""
     sizes = rows.groupBy("platform").count().orderBy("platform").limit(MAX_PLATFORMS + 1).collect()

@@ -22,6 +22,7 @@ from samefolk.operators.tiles import Part, Tile, Tiling
 from samefolk.sources.scratch import checkpoint
 
 TERMS_AT_ONCE = 4_096
+ROUNDING_MARGIN = 1e-6
 # Head terms are hashed to one block per this many vectors, which saves calls on tiny groups.
 VECTORS_PER_BLOCK = 16
 # A sparse vector spreads over far more columns than a dense one, so fewer fit a tile.
@@ -32,7 +33,8 @@ def nearest_on_other_platforms(vectors: DataFrame, below: float) -> DataFrame:
     """Each vector's nearest on every other platform, where that lies under a distance below 1.
 
     ``vectors`` has ``record_id``, ``platform``, and parallel arrays of 64-bit ``terms`` and of
-    ``weights`` with length 1. An id need only be unique on its platform; ties go to the smaller.
+    ``weights`` with length 1; terms that no other vector has may be left out. An id need only be
+    unique on its platform, and ties go to the smaller.
     Columns: ``platform``, ``record_id``, ``match_platform``, ``match_id`` and ``distance``.
     """
 
@@ -58,7 +60,7 @@ def nearest_on_other_platforms(vectors: DataFrame, below: float) -> DataFrame:
     own_blocks = F.array_distinct(F.transform("head", lambda term: F.pmod(term, F.lit(blocks))))
     rows = headed.withColumn("block", F.explode(own_blocks)).drop("head")
     key, part_rows = id_type(vectors), math.ceil(TILE_ROWS.of(vectors) / WIDTH_FACTOR)
-    found = Tiling.among(rows, "block", block_part_rows=part_rows).map(
+    found = Tiling.among_in_blocks(rows, "block", part_rows).map(
         kernel,
         f"platform string, record_id {key}, match_platform string, match_id {key}, distance double",
     )
@@ -66,14 +68,14 @@ def nearest_on_other_platforms(vectors: DataFrame, below: float) -> DataFrame:
 
 
 def _head(below: float) -> Column:
-    tail_mass = math.sin(math.asin(1.0 - below) / 2) ** 2
+    tail_mass = math.sin(math.asin(1.0 - below) / 2) ** 2 - ROUNDING_MARGIN
 
     @F.arrow_udf("array<bigint>")
     def heaviest(terms: pa.Array, weights: pa.Array) -> pa.Array:
         owner, mass = np.asarray(pc.list_parent_indices(terms)), np.square(weights.flatten())
         lightest_first = np.lexsort((mass, owner))
-        # Every vector's mass is 1, so the running total less the row number is the vector's own.
-        needed = np.cumsum(mass[lightest_first]) - owner > tail_mass - 1e-6
+        running = np.cumulative_sum(mass[lightest_first], include_initial=True)
+        needed = running[1:] - running[np.searchsorted(owner, owner)] > tail_mass
         offsets = np.searchsorted(owner[needed], np.arange(len(terms) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, terms.flatten().take(lightest_first[needed]))
 
@@ -82,7 +84,8 @@ def _head(below: float) -> Column:
 
 def _entries(part: Part) -> tuple[np.ndarray, ...]:
     terms, weights = part.table["terms"].combine_chunks(), part.table["weights"].combine_chunks()
-    return tuple(map(np.asarray, (pc.list_parent_indices(terms), terms.flatten(), weights.flatten())))
+    columns = pc.list_parent_indices(terms), terms.flatten(), weights.flatten()
+    return tuple(map(np.asarray, columns))
 
 
 def _cosines(tile: Tile) -> np.ndarray:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.operators.skew import attach
+from samefolk.operators.tiles import task_count
 
 MAX_EDITS = 2
 # Names longer than this are matched by their thirds, as they have too many deletion variants.
@@ -17,15 +18,32 @@ def near_spellings(names: DataFrame) -> DataFrame:
     Such names always share a *signature*, and other names seldom do, so only those are compared.
     Columns: ``name_a``, ``name_b`` (the greater) and ``edits``.
     """
-    signed = _deletion_variants(names).union(_thirds(names)).repartition("signature").distinct()
-    candidates = signed.toDF("name_a", "signature").join(
-        signed.toDF("name_b", "signature").hint("shuffle_hash"), "signature"
+    spread = names.repartition(task_count(names))
+    # A name has some hundred signatures, so they travel with its hash in place of its text.
+    signed = (
+        _deletion_variants(spread)
+        .union(_thirds(spread))
+        .select(F.xxhash64("name").alias("key"), "signature")
+        .repartition("signature")
     )
+    candidates = (
+        signed.toDF("key_a", "signature")
+        .join(signed.toDF("key_b", "signature").hint("merge"), "signature")
+        .filter("key_a <= key_b")
+        .select("key_a", "key_b")
+        .distinct()
+    )
+    keyed = names.select(F.xxhash64("name"), "name")
     return (
-        candidates.filter("name_a < name_b")
-        .select("name_a", "name_b", F.levenshtein("name_a", "name_b", MAX_EDITS).alias("edits"))
+        candidates.join(keyed.toDF("key_a", "one"), "key_a")
+        .join(keyed.toDF("key_b", "other"), "key_b")
+        .filter("key_a < key_b OR one < other")
+        .select(
+            F.least("one", "other").alias("name_a"),
+            F.greatest("one", "other").alias("name_b"),
+            F.levenshtein("one", "other", MAX_EDITS).alias("edits"),
+        )
         .filter("edits >= 0")
-        .distinct()
     )
 
 
@@ -33,10 +51,13 @@ def _deletion_variants(names: DataFrame) -> DataFrame:
     """Two names within two edits become equal when each loses at most two characters."""
     # Positions past the end delete nothing, which covers the variants that lose fewer.
     variant = "concat(left(name, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1))"
+    # Within a run of one character it makes no difference which is lost, so only the first is.
     return (
         names.filter(F.length("name") <= LONG_NAME + MAX_EDITS)
         .selectExpr("name", "explode(sequence(1, length(name) + 1)) AS i")
+        .filter("i = 1 OR substr(name, i, 1) != substr(name, i - 1, 1)")
         .selectExpr("name", "i", "explode(sequence(i + 1, greatest(length(name), i) + 1)) AS j")
+        .filter("j = i + 1 OR substr(name, j, 1) != substr(name, j - 1, 1)")
         .selectExpr("name", f"xxhash64({variant}) AS signature")
     )
 

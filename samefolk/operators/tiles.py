@@ -5,12 +5,12 @@ hash ignores content, so tiles are even however the vectors or platforms are ske
 reduces its tile to what the caller needs, such as winners or counts: only vectors and these
 results are shuffled, never the pairs.
 
-With a ``block`` column, only rows of one block meet. Most blocks then make a single tile, and
-just the oversized ones are dealt into parts.
+With blocks, only the rows of one block meet. Most blocks then make a single tile, and just
+the oversized ones are dealt into parts.
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,10 +29,13 @@ from samefolk.operators.skew import hot_groups
 # Below this many pairs, starting another task costs more than it saves.
 MIN_TILE_PAIRS = 4_000_000
 MAX_TASKS = 200_000
+OUTPUT_BATCH_ROWS = 50_000
+# A further copy of a query costs this many base rows, as it also brings candidates to merge.
+QUERY_COST = 5
 # Parts of a split block are kept small, to stay comparable with the blocks that are not split.
 BLOCK_PARTS_PER_TILE = 8
 
-_LEFT, _RIGHT, _PAIR = range(3)
+_LEFT, _RIGHT, _BOTH, _PAIR = range(4)
 
 
 class Part:
@@ -40,6 +43,7 @@ class Part:
 
     def __init__(self, table: pa.Table):
         self.table = table
+        self._values: dict[str, np.ndarray] = {}
 
     def __len__(self) -> int:
         return self.table.num_rows
@@ -51,7 +55,9 @@ class Part:
 
     def values(self, column: str) -> np.ndarray:
         """A column as a NumPy array."""
-        return self.table[column].to_numpy()
+        if column not in self._values:
+            self._values[column] = self.table[column].to_numpy()
+        return self._values[column]
 
     def split(self, column: str) -> dict[object, "Part"]:
         """The part's rows for each value of a non-null column."""
@@ -65,7 +71,7 @@ class Tile:
 
     left: Part
     right: Part
-    pairs: pa.Table
+    pairs: pa.Table | None
 
     @property
     def mirrored(self) -> bool:
@@ -92,95 +98,63 @@ class Tiling:
     one_tile_per_query: bool = False
 
     @classmethod
-    def between(cls, queries: DataFrame, base: DataFrame, block: str | None = None) -> "Tiling":
-        """Tiles in which every query (left) meets every base row (right) exactly once."""
-        left_columns, right_columns, whole_base = queries.columns, base.columns, False
-        if block is None:
-            query_rows = queries.count()
-            base_rows = query_rows if base is queries else base.count()
-            down, across = _grid(queries, query_rows, base_rows)
-            tiles, whole_base = down * across, across == 1
-            down, across = F.lit(down), F.lit(across)
-        else:
-            blocks = queries.select(block).union(base.select(block))
-            with_parts, tiles = _block_parts(blocks, block, None)
-            queries, base = with_parts(queries), with_parts(base)
-            down = across = F.col("_parts")
-        left = _copies(queries, across).withColumns(
-            {"_tile": _part(down) * across + F.col("_copy"), "_side": F.lit(_LEFT)}
-        )
-        right = _copies(base, down).withColumns(
-            {"_tile": F.col("_copy") * across + _part(across), "_side": F.lit(_RIGHT)}
-        )
-        rows = left.unionByName(right, allowMissingColumns=True)
-        placed, keys = _shuffle(rows.withColumn("_mirrored", F.lit(False)), block, tiles)
-        return cls(placed, keys, left_columns, right_columns, whole_base)
+    def between(
+        cls, queries: DataFrame, base: DataFrame, sizes: tuple[int, int] | None = None
+    ) -> "Tiling":
+        """Tiles in which every query (left) meets every base row (right) exactly once.
+
+        ``sizes`` are the two row counts, if the caller knows them.
+        """
+        down, across = _grid(queries, *(sizes or (queries.count(), base.count())))
+        rows = _in_rectangle(queries, base, F.lit(down), F.lit(across))
+        return cls(*_by_tile(rows, down * across), queries.columns, base.columns, across == 1)
 
     @classmethod
     def among(
-        cls,
-        rows: DataFrame,
-        block: str | None = None,
-        pairs: DataFrame | None = None,
-        block_part_rows: int | None = None,
+        cls, rows: DataFrame, size: int | None = None, pairs: DataFrame | None = None
     ) -> "Tiling":
         """Tiles in which every two rows meet exactly once: half the work of ``between``.
 
-        Each of ``pairs`` (``record_a``, ``record_b``) is delivered to the tile in which its two
-        rows meet; they cannot be combined with blocks.
+        Each of ``pairs`` (``record_a``, ``record_b``) is delivered to the tile where its rows meet.
         """
-        columns = rows.columns
-        if block is None:
-            count = _triangle(rows, rows.count())
-            parts, tiles = F.lit(count), count * (count + 1) // 2
-        elif pairs is None:
-            with_parts, tiles = _block_parts(rows, block, block_part_rows)
-            rows, parts = with_parts(rows), F.col("_parts")
-        else:
-            raise ValueError("pairs cannot be delivered to blocked tiles")
-        own, other = _part(parts), F.col("_copy")
-        placed = _copies(rows, parts).withColumns(
-            {
-                "_tile": _triangle_tile(own, other),
-                "_side": F.when(own <= other, _LEFT).otherwise(_RIGHT),
-                "_mirrored": own == other,
-            }
-        )
+        count = _triangle(rows, rows.count() if size is None else size)
+        parts = F.lit(count)
+        placed = _in_triangle(rows, parts)
         if pairs is not None:
             tile = _triangle_tile(_part(parts, "record_a"), _part(parts, "record_b"))
-            notes = pairs.select(
-                "record_a", "record_b", tile.alias("_tile"), F.lit(_PAIR).alias("_side")
-            )
+            notes = pairs.withColumns({"_tile": tile, "_side": F.lit(_PAIR)})
             placed = placed.unionByName(notes, allowMissingColumns=True)
-        return cls(*_shuffle(placed, block, tiles), columns, columns)
+        return cls(*_by_tile(placed, count * (count + 1) // 2), rows.columns, rows.columns)
 
-    def map(self, kernel: Kernel, schema: StructType | str) -> DataFrame:
-        """Run the kernel on each tile with rows on both sides; it yields batches of columns."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        assemble = assembler(schema)
-        left_columns, right_columns = self.left_columns, self.right_columns
-
-        def run(table: pa.Table) -> pa.Table:
-            left, right, pairs = (
-                table.filter(pc.equal(table["_side"], side)) for side in (_LEFT, _RIGHT, _PAIR)
-            )
-            first = Part(left.select(left_columns).sort_by("record_id"))
-            second = Part(right.select(right_columns).sort_by("record_id"))
-            tile = Tile(first, first if pc.any(left["_mirrored"]).as_py() else second, pairs)
-            return assemble(kernel(tile) if len(tile.left) and len(tile.right) else [])
+    @classmethod
+    def between_in_blocks(cls, queries: DataFrame, base: DataFrame, block: str) -> "Tiling":
+        """As ``between``, for the rows of each value of a non-null column."""
+        sizes = _BlockSizes.of(queries.select(block).union(base.select(block)), block)
+        parts = F.col("_parts")
+        rows = _in_rectangle(sizes.with_parts(queries), sizes.with_parts(base), parts, parts)
+        return cls(*sizes.by_tile(rows), queries.columns, base.columns)
 
-        return self.placed.groupBy(*self.keys).applyInArrow(run, schema.toNullable())
+    @classmethod
+    def among_in_blocks(cls, rows: DataFrame, block: str, part_rows: int | None = None) -> "Tiling":
+        """As ``among``, for the rows of each value of a non-null column."""
+        sizes = _BlockSizes.of(rows, block, part_rows)
+        placed = _in_triangle(sizes.with_parts(rows), F.col("_parts"))
+        return cls(*sizes.by_tile(placed), rows.columns, rows.columns)
 
+    def map(self, kernel: Kernel, schema: StructType | str) -> DataFrame:
+        """Run the kernel on each tile with rows on both sides.
 
-def assembler(schema: StructType) -> Callable[[Iterable[dict]], pa.Table]:
-    """A function that joins batches of named columns into one Arrow table of ``schema``."""
-    layout = to_arrow_schema(schema.toNullable())
+        It yields batches of named columns, which are passed on as they come.
+        """
+        schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        layout, columns = to_arrow_schema(schema), (self.left_columns, self.right_columns)
 
-    def assemble(batches: Iterable[dict]) -> pa.Table:
-        tables = [pa.table(batch, schema=layout) for batch in batches]
-        return pa.concat_tables([layout.empty_table(), *tables]).combine_chunks()
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = _unpack(pa.Table.from_batches(batches), *columns)
+            if len(tile.left) and len(tile.right):
+                yield from _joined_up(pa.table(found, schema=layout) for found in kernel(tile))
 
-    return assemble
+        return self.placed.groupBy(*self.keys).applyInArrow(run, schema)
 
 
 def task_count(rows: DataFrame, at_least: int = 0) -> int:
@@ -190,16 +164,46 @@ def task_count(rows: DataFrame, at_least: int = 0) -> int:
     return min(MAX_TASKS, max(configured, spark.sparkContext.defaultParallelism, at_least))
 
 
+def _unpack(table: pa.Table, left_columns: list[str], right_columns: list[str]) -> Tile:
+    sides = table["_side"].to_numpy()
+
+    def part(side: int, columns: list[str]) -> Part:
+        rows = np.flatnonzero(sides == side)
+        in_order = rows[pc.sort_indices(table["record_id"].take(rows)).to_numpy()]
+        return Part(table.select(columns).take(in_order))
+
+    if _BOTH in sides:
+        left = right = part(_BOTH, left_columns)
+    else:
+        left, right = part(_LEFT, left_columns), part(_RIGHT, right_columns)
+    return Tile(left, right, table.filter(sides == _PAIR) if _PAIR in sides else None)
+
+
+def _joined_up(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    waiting, rows = [], 0
+    for table in tables:
+        waiting.append(table)
+        rows += table.num_rows
+        if rows >= OUTPUT_BATCH_ROWS:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+            waiting, rows = [], 0
+    if rows:
+        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+
+
 def _worthwhile_tiles(rows: DataFrame, pairs: int) -> int:
     return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, pairs // MIN_TILE_PAIRS))
 
 
 def _grid(rows: DataFrame, query_rows: int, base_rows: int) -> tuple[int, int]:
-    """Parts per side. The base gets as few as fit, since each adds candidates to merge."""
-    limit = TILE_ROWS.of(rows)
-    across = max(1, math.ceil(base_rows / limit))
-    for_all_cores = math.ceil(_worthwhile_tiles(rows, query_rows * base_rows) / across)
-    return max(math.ceil(query_rows / limit), for_all_cores), across
+    """The parts per side that fit, keep all cores busy, and shuffle least."""
+    limit, tiles = TILE_ROWS.of(rows), _worthwhile_tiles(rows, query_rows * base_rows)
+    fewest_down, fewest_across = (max(1, math.ceil(n / limit)) for n in (query_rows, base_rows))
+    grids = [
+        (max(fewest_down, math.ceil(tiles / across)), across)
+        for across in range(fewest_across, max(fewest_across, tiles) + 1)
+    ]
+    return min(grids, key=lambda grid: grid[0] * base_rows + grid[1] * query_rows * QUERY_COST)
 
 
 def _triangle(rows: DataFrame, count: int) -> int:
@@ -207,18 +211,51 @@ def _triangle(rows: DataFrame, count: int) -> int:
     return max(math.ceil(count / TILE_ROWS.of(rows)), for_all_cores)
 
 
-def _block_parts(rows: DataFrame, block: str, part_rows: int | None):
-    """A function that adds each row's number of ``_parts``, and the tiles of the split blocks."""
-    limit = part_rows or math.ceil(TILE_ROWS.of(rows) / BLOCK_PARTS_PER_TILE)
-    hot = hot_groups(rows, [block], limit)
-    if hot is None:
-        return lambda side: side.withColumn("_parts", F.lit(1)), 0
-    parts = F.coalesce(F.ceil(F.col("size") / limit), F.lit(1))
+@dataclass(frozen=True)
+class _BlockSizes:
+    """The blocks that are too large for one part."""
+
+    block: str
+    part_rows: int
+    oversized: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, block: str, part_rows: int | None = None) -> "_BlockSizes":
+        part_rows = part_rows or math.ceil(TILE_ROWS.of(rows) / BLOCK_PARTS_PER_TILE)
+        return cls(block, part_rows, hot_groups(rows, [block], part_rows))
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        if self.oversized is None:
+            return rows.withColumn("_parts", F.lit(1))
+        sized = rows.join(self.oversized, self.block, "left")
+        return sized.withColumn("_parts", self._parts()).drop("size")
+
+    def by_tile(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        tiles = 0
+        if self.oversized is not None:
+            tiles = self.oversized.agg(F.sum(self._parts() * self._parts())).first()[0]
+        keys, tasks = [self.block, "_tile"], task_count(rows, tiles // BLOCK_PARTS_PER_TILE**2)
+        return rows.drop("_parts").repartition(tasks, *keys), keys
+
+    def _parts(self) -> Column:
+        return F.coalesce(F.ceil(F.col("size") / self.part_rows), F.lit(1))
+
+
+def _in_rectangle(queries: DataFrame, base: DataFrame, down: Column, across: Column) -> DataFrame:
+    left = _copies(queries, across).withColumns(
+        {"_tile": _part(down) * across + F.col("_copy"), "_side": F.lit(_LEFT)}
+    )
+    right = _copies(base, down).withColumns(
+        {"_tile": F.col("_copy") * across + _part(across), "_side": F.lit(_RIGHT)}
+    )
+    return left.unionByName(right, allowMissingColumns=True).drop("_copy")
 
-    def with_parts(side: DataFrame) -> DataFrame:
-        return side.join(hot, block, "left").withColumn("_parts", parts).drop("size")
 
-    return with_parts, hot.agg(F.sum(parts * parts)).first()[0] // BLOCK_PARTS_PER_TILE**2
+def _in_triangle(rows: DataFrame, parts: Column) -> DataFrame:
+    own, other = _part(parts), F.col("_copy")
+    side = F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH)
+    placed = _copies(rows, parts).withColumns({"_tile": _triangle_tile(own, other), "_side": side})
+    return placed.drop("_copy")
 
 
 def _part(parts: Column, column: str = "record_id") -> Column:
@@ -234,10 +271,7 @@ def _triangle_tile(one: Column, other: Column) -> Column:
     return F.shiftright(high * (high + 1), 1) + F.least(one, other)
 
 
-def _shuffle(rows: DataFrame, block: str | None, tiles: int) -> tuple[DataFrame, list[str]]:
-    rows = rows.drop("_copy", "_parts")
-    if block is not None:
-        return rows.repartition(task_count(rows, tiles), block, "_tile"), [block, "_tile"]
+def _by_tile(rows: DataFrame, tiles: int) -> tuple[DataFrame, list[str]]:
     if tiles > MAX_TASKS:
         return rows.repartition(MAX_TASKS, "_tile"), ["_tile"]
     # One tile per task; hashing so few keys would double up some tasks and leave others idle.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.plans.refresh import rebuild, refresh
-from samefolk.sources.inputs import read_tables
+from samefolk.sources.inputs import read_spread, read_tables
 from samefolk.sources.warehouse import Warehouse
 
 _DETAIL = ("platform_records", "winner_ids", "post_count")
@@ -11,7 +11,8 @@ _DETAIL = ("platform_records", "winner_ids", "post_count")
 
 def full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from the roster and raw payloads to dimension, fact, embedding and master tables."""
-    inputs = read_tables(spark, sf_dir, "entities", "profile_payloads", "post_payloads")
+    names = ("entities", "profile_payloads", "post_payloads")
+    inputs = [read_spread(spark, sf_dir, name) for name in names]
     return refresh(Warehouse.for_job(spark, "full_refresh"), *inputs).drop(*_DETAIL)
 
 

@@ -97,22 +97,23 @@ class NestedPosts:
 
 
 def with_activities(profiles: DataFrame, nested: DataFrame) -> DataFrame:
-    """Give each of the ``distinct_profiles`` its account's ``activities``, once per copy.
-
-    A profile without posts has a single entry of nulls, as a left join followed by nesting gives.
-    """
+    """Give each of the ``distinct_profiles`` its account's ``activities``, once per copy."""
+    copies = F.col("copies")
     repeated = F.flatten(
-        F.transform("activities", lambda entry: F.array_repeat(entry, F.col("copies").cast("int")))
+        F.transform("activities", lambda entry: F.array_repeat(entry, copies.cast("int")))
     )
+    multiplied = {
+        "activities": F.when(copies == 1, F.col("activities")).otherwise(repeated),
+        "n_entries": F.col("n_entries") * copies,
+    }
+    return with_idle_entry(attach(profiles, nested, ACCOUNT).withColumns(multiplied))
+
+
+def with_idle_entry(joined: DataFrame) -> DataFrame:
+    """Give the rows that found no posts one entry of nulls, as nesting a left join would."""
     idle = F.expr(f"array(cast(struct(null, null, null, null, null) AS {ENTRY_TYPE}))")
-    activities = (
-        F.when(F.col("n_entries").isNull(), idle)
-        .when(F.col("copies") == 1, F.col("activities"))
-        .otherwise(repeated)
-    )
-    return attach(profiles, nested, ACCOUNT).withColumns(
-        {"activities": activities, "n_entries": F.coalesce("n_entries", F.lit(0)) * F.col("copies")}
-    )
+    activities = F.when(F.col("n_entries").isNull(), idle).otherwise(F.col("activities"))
+    return joined.withColumn("activities", activities).fillna({"n_entries": 0})
 
 
 def flat_entries(profiles: DataFrame, activity: DataFrame) -> DataFrame:

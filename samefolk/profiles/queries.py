@@ -28,7 +28,7 @@ def union_platforms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def join_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List every profile row with each of its posts: the views' content for tools without arrays."""
+    """List every profile row with each of its posts, for tools that cannot read arrays."""
     profiles, activity = read_tables(spark, sf_dir, "profiles", "activity")
     return flat_entries(profiles, activity)
 

@@ -1,7 +1,8 @@
 -- Every profile with its posts nested in date order.
 SELECT platform, alias, bio, email, region, city,
     list(struct_pack(post, likes, shares, comments, date) ORDER BY date NULLS FIRST,
-        post NULLS FIRST, likes NULLS FIRST, shares NULLS FIRST, comments NULLS FIRST) AS activities,
+        post NULLS FIRST, likes NULLS FIRST, shares NULLS FIRST, comments NULLS FIRST
+    ) AS activities,
     CASE platform WHEN 'GitHub' THEN 'repository,stars,forks,issues,date'
                   WHEN 'Instagram' THEN 'caption,likes,saves,comments,date'
                   ELSE 'post,likes,shares,comments,date' END AS activity_fields

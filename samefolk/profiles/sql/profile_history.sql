@@ -6,7 +6,8 @@ WITH moments AS (
     QUALIFY row_number() OVER (PARTITION BY platform, alias, changed_at ORDER BY update_id DESC) = 1
 ), changes AS (
     SELECT * FROM moments
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY platform, alias ORDER BY changed_at)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (
+        PARTITION BY platform, alias ORDER BY changed_at)
 )
 SELECT platform, alias, count(state) OVER account AS version, bio, email, region, city,
     changed_at AS valid_from, lead(changed_at) OVER account AS valid_to

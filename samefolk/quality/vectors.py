@@ -37,7 +37,7 @@ def audit(vectors: DataFrame, dimensions: int = SERVICE_DIMENSIONS) -> DataFrame
 def backlog(
     profiles: DataFrame, vectors: DataFrame, dimensions: int = SERVICE_DIMENSIONS
 ) -> DataFrame:
-    """Profiles that are ``missing`` a vector or whose vectors all ``failed``, and ``stale`` rows."""
+    """Profiles ``missing`` a vector, those whose vectors all ``failed``, and ``stale`` rows."""
     wanted = profiles.select(*PROFILE, F.lit(True).alias("wanted"))
     held = vectors.select(*PROFILE, "record_id", is_usable("embedding", dimensions).alias("usable"))
     state = (

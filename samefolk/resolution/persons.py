@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from samefolk.functions.text import email_address
 from samefolk.matching.records import usable_records
 from samefolk.model import LINK_DISTANCE, MATCH_DISTANCE
-from samefolk.operators.components import spanning_links, spanning_links_between, with_component
+from samefolk.operators.components import (
+    spanning_links,
+    spanning_links_between,
+    spanning_links_except,
+    with_component,
+)
 from samefolk.operators.neighbours import Search
 from samefolk.operators.skew import attach
 from samefolk.operators.traversal import breadth_first
@@ -68,7 +73,7 @@ def resolve_with_verdicts(records: DataFrame, reviews: DataFrame) -> DataFrame:
     verdicts = checkpoint(standing_verdicts(reviews, records))
     confirmed = verdicts.filter("is_match").drop("is_match")
     refuted = verdicts.filter("NOT is_match").drop("is_match")
-    links = spanning_links(records, LINK_DISTANCE, vetoed=refuted).unionByName(confirmed)
+    links = spanning_links_except(records, LINK_DISTANCE, refuted).unionByName(confirmed)
     members = resolve(records, links)
     person = members.select("record_id", "person_id")
     conflicts = (

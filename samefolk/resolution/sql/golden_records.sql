@@ -12,7 +12,8 @@ WITH cells AS (
     FROM ballots
     GROUP BY person_id, attribute
 )
-SELECT person_id, count(DISTINCT record_id) AS n_records, count(DISTINCT platform) AS platform_count,
+SELECT person_id, count(DISTINCT record_id) AS n_records,
+    count(DISTINCT platform) AS platform_count,
     max(value) FILTER (attribute = 'alias') AS alias,
     max(value) FILTER (attribute = 'bio') AS bio,
     max(value) FILTER (attribute = 'email') AS email,

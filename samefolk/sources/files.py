@@ -20,6 +20,10 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def size(self) -> int:
+        """The bytes of the root file, or of all files under the root folder."""
+        return self._system.getContentSummary(self._path(self.root)).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder unless it exists."""
         if not self._system.exists(self._path(folder)):

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samefolk.sources.files import Files
+
+MIN_TASK_BYTES = 100_000
+SPLIT_BYTES = 64 << 20
+
 _ATTRIBUTES = "alias string, bio string, email string, region string, city string"
 
 SCHEMAS = {
@@ -51,6 +56,19 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for costly work per row, on a table whose first column is an id.
+
+    A table too small to give every core a split of its own is dealt out among them by that id.
+    """
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    size = Files(spark, f"{folder}/{name}.parquet").size()
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if tasks < 2 or size >= cores * SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, rows.columns[0])
+
+
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:

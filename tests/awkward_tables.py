@@ -59,7 +59,8 @@ def _profiles(chance: random.Random) -> list[tuple]:
         for platform in chance.sample(PLATFORMS, chance.randint(2, 5)):
             alias = chance.choice(["@", "", "Dr "]) + figure + chance.choice(["", "7", "_🌱", "xy"])
             email = chance.choice([*EMAILS, *[f"{figure[:3]}@x.example"] * 8])
-            label, bio = chance.choice([figure] * 4 + [None]), _sentence(chance, _favourites(figure))
+            label = chance.choice([figure] * 4 + [None])
+            bio = _sentence(chance, _favourites(figure))
             rows.append((platform, alias, bio, label, email, *chance.choices(PLACES, k=2)))
     first, second = rows[0], rows[5]
     return rows + [
@@ -156,7 +157,8 @@ def _vectors(chance: random.Random, profiles: list[tuple]) -> list[tuple]:
 def _turned(unit: np.ndarray, noise: np.random.Generator, distance: float) -> np.ndarray:
     aside = noise.normal(size=len(unit))
     aside -= unit * (unit @ aside)
-    return (1 - distance) * unit + math.sqrt(1 - (1 - distance) ** 2) * aside / np.linalg.norm(aside)
+    cosine = 1 - distance
+    return cosine * unit + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
 
 
 def _profile_payloads(chance: random.Random) -> list[tuple]:
@@ -227,7 +229,8 @@ def _load_lines() -> list[tuple]:
     days += ["2024-01-01T00:00:60", "2024-01-01T00:00:00Z", "0000-01-01T00:00:00"]
     days += ["2024-01-01T00:00:00\\n", "0001-01-01T00:00:00", "9999-12-31T23:59:59.999999"]
     facts = [f'{{"likes": {number}}}' for number in numbers] + [f'{{"date": "{d}"}}' for d in days]
-    facts += ['{"platform": "GitHub", "post": " p ", "shares": 1, "comments": 2}', '{"platform": 1}']
+    facts += ['{"platform": "GitHub", "post": " p ", "shares": 1, "comments": 2}']
+    facts += ['{"platform": 1}']
     lines = [("dimension", line) for line in [*common, profile, profile, profile, facts[-1]]]
     lines += [("fact", line) for line in [*common, *facts, '{"date": 20240101}']] + [("note", "{}")]
     platforms = ["Twitter", "GitHub", "Myspace"]

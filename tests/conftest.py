@@ -5,22 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from samefolk import limits
 from samefolk.session import build_session
 from samefolk.sources.inputs import SCHEMAS
 from samefolk.sources.warehouse import Warehouse
 from tests import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import TIGHT_LIMITS, settings, write_tables
 
-# Bounds so low that a few hundred rows take the paths meant for very large inputs.
-TIGHT_LIMITS = {
-    limits.TILE_ROWS.setting: 60,
-    limits.COMPONENT_ROWS.setting: 30,
-    limits.TASK_ROWS.setting: 40,
-    limits.PAGE_BYTES.setting: 2_000,
-    limits.BROADCAST_ROWS.setting: 2,
-    limits.BROADCAST_BYTES.setting: 100,
-}
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +20,9 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs run faster without the optimising compiler.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),

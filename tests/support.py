@@ -11,9 +11,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from samefolk import plain_sql
+from samefolk import limits, plain_sql
 from samefolk.sources.inputs import SCHEMAS
 
+# Bounds so low that a few hundred rows take the paths meant for very large inputs.
+TIGHT_LIMITS = {
+    limits.TILE_ROWS.setting: 60,
+    limits.COMPONENT_ROWS.setting: 30,
+    limits.TASK_ROWS.setting: 40,
+    limits.PAGE_BYTES.setting: 2_000,
+    limits.BROADCAST_ROWS.setting: 2,
+    limits.BROADCAST_BYTES.setting: 100,
+}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -27,8 +27,8 @@ def test_every_account_gets_10_to_45_slots_without_gaps(spark, folder):
     slots = defaultdict(list)
     for platform, alias, slot in sorted(tuples(expand_activity(spark, folder))):
         slots[platform, alias].append(slot)
-    rows = read_rows(folder, "profiles")
-    assert set(slots) == {(row["platform"], row["alias"]) for row in rows if row["alias"] is not None}
+    named = [row for row in read_rows(folder, "profiles") if row["alias"] is not None]
+    assert set(slots) == {(row["platform"], row["alias"]) for row in named}
     assert all(10 <= len(own) <= 45 and own == [*range(1, len(own) + 1)] for own in slots.values())
 
 

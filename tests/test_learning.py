@@ -47,7 +47,8 @@ def test_classifier_scores_every_later_review(spark, folder):
 def test_classifier_is_accurate_on_held_out_verdicts(spark, sample):
     verdict = {row["review_id"]: row["is_match"] for row in read_rows(sample, "match_reviews")}
     scored = tuples(queries.learn_match_classifier(spark, sample))
-    chances, truths = zip(*((row[1], verdict[row[0]]) for row in scored if verdict[row[0]] is not None))
+    decided = [(row[1], verdict[row[0]]) for row in scored if verdict[row[0]] is not None]
+    chances, truths = zip(*decided)
     assert area_under_curve(chances, truths) >= 0.92
     assert np.mean((np.array(chances) >= 0.5) == truths) >= 0.85
 
@@ -191,7 +192,7 @@ def test_nothing_is_learnt_from_no_vectors(spark, empty, job):
 
 @on_inputs("awkward", "empty", "tight")
 def test_learnt_embedder_gives_every_author_a_finite_vector(spark, folder):
-    posts = [row for row in read_rows(folder, "activity") if None not in (row["alias"], row["post"])]
+    posts = [p for p in read_rows(folder, "activity") if None not in (p["alias"], p["post"])]
     rows = tuples(queries.learn_text_embedder(spark, folder))
     assert {row[:2]: row[2] for row in rows} == Counter((p["platform"], p["alias"]) for p in posts)
     assert all(len(row[3]) == 64 and np.isfinite(row[3]).all() for row in rows)
@@ -210,7 +211,8 @@ def test_learnt_embedder_brings_a_persons_accounts_together(spark, sample):
 
 def test_stored_word_vectors_embed_new_text_in_any_case(spark, awkward, warehouse):
     word_model.store(warehouse, read_table(spark, awkward, "activity"))
-    texts = spark.createDataFrame([*enumerate(["price bad", "BAD Price", "qqq"])], "n int, text string")
+    numbered = list(enumerate(["price bad", "BAD Price", "qqq"]))
+    texts = spark.createDataFrame(numbered, "n int, text string")
     lower, upper, unknown = word_model.load(warehouse).encode(texts, ["n"]).orderBy("n").collect()
     assert lower.encoded == upper.encoded and any(lower.encoded.total)
     assert unknown.encoded.tokens == 0

@@ -52,7 +52,8 @@ def fan(tmp_path_factory):
 
 
 def test_lookup_lists_each_platforms_closest_nearest_first(spark, fan):
-    found = [row.closest_match_alias for row in queries.lookup_matches(spark, fan, "ADAL").collect()]
+    rows = queries.lookup_matches(spark, fan, "ADAL").collect()
+    found = [row.closest_match_alias for row in rows]
     assert found == ["AdaL", "ada_t", "ada_li", "bob_gh", "bob_ig"]
     assert queries.lookup_matches(spark, fan, "adal", top_k=3).count() == 2
     assert queries.lookup_matches(spark, fan, "a%l").isEmpty()
@@ -125,7 +126,8 @@ def test_approximate_search_is_truthful_and_finds_most_close_neighbours(spark, f
     hits = []
     for at, query in enumerate(records.ids):
         assert [row[2] for row in sorted(found[query])] == [1, 2, 3, 4, 5][: len(found[query])]
-        nearest = sorted(pair for pair in zip(records.distance[at], records.ids) if pair[1] != query)
+        everyone = zip(records.distance[at], records.ids)
+        nearest = sorted(pair for pair in everyone if pair[1] != query)
         returned = {row[1] for row in found[query]}
         assert len(returned) == len(found[query])
         hits += [other in returned for distance, other in nearest[:5] if distance < 0.3]
@@ -155,9 +157,9 @@ def test_a_stored_index_finds_pairs_at_its_design_distance(spark, warehouse):
     noise = np.random.default_rng(2)
     base, aside = np.linalg.qr(noise.normal(size=(1_500, 64, 2))).Q.transpose(2, 0, 1)
     probes = 0.7 * base + np.sqrt(1 - 0.7**2) * aside
+    schema = "record_id long, embedding array<double>"
     stored, asked = (
-        spark.createDataFrame([*enumerate(rows.tolist())], "record_id long, embedding array<double>")
-        for rows in (base, probes)
+        spark.createDataFrame([*enumerate(rows.tolist())], schema) for rows in (base, probes)
     )
     VectorIndex.build(stored, warehouse)
     found = VectorIndex.load(warehouse).search(asked, Search(k=2))

@@ -38,7 +38,12 @@ def test_tiles_are_bounded_and_hold_every_pair_once(spark, block, mirror):
 
     rows = spark.range(150).selectExpr("id AS record_id", "least(id div 10, 4) AS block")
     with settings(spark, {TILE_ROWS.setting: 200 if block else 25}):
-        tiling = Tiling.among(rows, block) if mirror else Tiling.between(rows, rows, block)
+        if mirror:
+            tiling = Tiling.among_in_blocks(rows, block) if block else Tiling.among(rows)
+        elif block:
+            tiling = Tiling.between_in_blocks(rows, rows, block)
+        else:
+            tiling = Tiling.between(rows, rows)
     met = tuples(tiling.map(every_pair, "a long, b long, size long"))
     ids = range(150)
     expected = [(a, b) for a in ids for b in ids if not block or min(a // 10, 4) == min(b // 10, 4)]

@@ -17,7 +17,8 @@ def test_views_use_each_platforms_words_and_replace_earlier_ones(spark, sample,
         view = spark.table(views.view_name(platform))
         fields = ",".join(view.schema["activities"].dataType.elementType.names)
         assert view.columns == [*ATTRIBUTES, "activities"]
-        assert [fields] * view.count() == [r.activity_fields for r in rows if r.platform == platform]
+        reported = [row.activity_fields for row in rows if row.platform == platform]
+        assert reported == [fields] * view.count()
 
 
 def test_combined_view_carries_the_nested_posts(spark, awkward):

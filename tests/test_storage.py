@@ -52,7 +52,8 @@ def test_loading_again_replaces_the_declared_tables_and_keeps_rejects(spark, awk
         report = lines.load(warehouse, read_table(spark, awkward, "load_lines"), "fact")
     assert_same_rows(report, by_sql(awkward, "load_fact_rows"))
     unused = warehouse.table("facebook_fact")
-    assert unused.isEmpty() and dict(unused.dtypes) == tables.LAYOUTS["fact"] | {"line_id": "bigint"}
+    assert unused.isEmpty()
+    assert dict(unused.dtypes) == tables.LAYOUTS["fact"] | {"line_id": "bigint"}
     text = {row["line_id"]: row["line"] for row in read_rows(awkward, "load_lines")}
     assert all(row.line == text[row.line_id] for row in warehouse.table("rejected_fact").collect())
 
