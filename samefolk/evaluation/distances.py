@@ -20,7 +20,6 @@ SAMPLE_PAIRS = 250_000
 MIN_BLOCK_ROWS = 512
 # A block's sorted distances are passed on at no finer than about this many even steps.
 BLOCK_QUANTILES = 4_000
-QUANTILE_ACCURACY = 10_000
 
 
 def histogram(records: DataFrame) -> DataFrame:
@@ -81,19 +80,22 @@ def quantiles(records: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFra
 
     lot = F.xxhash64("platform_a", "platform_b", "record_id")
     block = F.struct("platform_a", "platform_b", F.pmod(lot, F.col("blocks")).alias("number"))
+    # The bound on the number of platforms keeps the plans small enough to broadcast.
     dealt = (
         records.select("record_id", "platform", "embedding")
         .join(F.broadcast(sides), "platform")
         .withColumns({"block": block, "offset": F.pmod(F.xxhash64(lot), F.col("stride"))})
     )
-    estimates = F.percentile_approx("distance", [p / 100 for p in percents], QUANTILE_ACCURACY)
+    # The strides leave a fixed number of distances per pair of platforms, whatever their size.
+    kept = F.sort_array(F.flatten(F.collect_list("distances"))).alias("kept")
     return (
         Tiling.among_in_blocks(dealt, "block")
         .map(sample, f"{pair}, distances array<double>")
-        .withColumn("distance", F.explode("distances"))
+        .filter(F.size("distances") > 0)
         .groupBy("platform_a", "platform_b", "n_pairs")
-        .agg(F.lit(list(percents)).alias("percent"), estimates.alias("distance"))
-        .selectExpr("platform_a", "platform_b", "n_pairs", "inline(arrays_zip(percent, distance))")
+        .agg(kept)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("distance", F.expr("element_at(kept, int(ceil(size(kept) * percent / 100)))"))
         .select("platform_a", "platform_b", "percent", "n_pairs", "distance")
     )
 

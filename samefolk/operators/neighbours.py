@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from samefolk.functions.matrices import TICKS, to_ticks
 from samefolk.operators.copies import Census, first_copies, with_original
 from samefolk.operators.scoring import close_rows, nearest_rows
-from samefolk.operators.skew import attach
+from samefolk.operators.skew import attach, never_broadcast
 from samefolk.operators.tiles import Part, Tile, Tiling
 
 
@@ -79,8 +79,7 @@ class Search:
 
     def extend_to_copies(self, found: DataFrame, queries: DataFrame, *keys: str) -> DataFrame:
         """The results of all queries, from those ``found`` for the first copy of each vector."""
-        # Spark guesses a search's output from its input, and might broadcast k times as much.
-        answers = found.drop(*self.keep).withColumnRenamed("record_id", "original").hint("merge")
+        answers = never_broadcast(found.drop(*self.keep).withColumnRenamed("record_id", "original"))
         askers = with_original(queries, [*self.per, *keys])
         asked = askers.select("original", "record_id", *self.keep)
         return attach(asked, answers, ["original"], "inner").drop("original")

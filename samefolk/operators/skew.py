@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from samefolk.limits import BROADCAST_ROWS
 from samefolk.sources.scratch import checkpoint
 
-MAX_PLATFORMS = 1_000
+MAX_PLATFORMS = 200
 ASKERS_PER_COPY = 16
 
 
@@ -32,6 +32,11 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame |
     return hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("size")), limit)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side whose size Spark would underrate, such as nested text or search results."""
+    return rows.hint("merge")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left equi-join whose hot keys adaptive execution is able to split.
 
@@ -60,7 +65,8 @@ def attach_bulky(
     offered = lookup.join(in_demand, list(keys), "left").withColumn(
         "_way", F.explode(F.sequence(F.lit(0), count - 1))
     )
-    return attach(asking.drop("_ways"), offered.drop("_ways"), [*keys, "_way"]).drop("_way")
+    joined = attach(asking, never_broadcast(offered.drop("_ways")), [*keys, "_way"])
+    return joined.drop("_way", "_ways")
 
 
 def platform_sizes(rows: DataFrame) -> dict[str, int]:

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samefolk.embedding.job import store_embeddings
+from samefolk.embedding.word_hashing import WordHashing
+from samefolk.matching.lookup import LOOKUP_NEIGHBOURS, SAMPLE_SEARCH, look_up
+from samefolk.matching.records import usable_records
 from samefolk.plans.refresh import rebuild, refresh
 from samefolk.sources.inputs import read_spread, read_tables
 from samefolk.sources.warehouse import Warehouse
@@ -20,3 +24,16 @@ def rebuild_master_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild all that follows the loaded tables: views, embeddings and both master tables."""
     inputs = read_tables(spark, sf_dir, "profiles", "activity")
     return rebuild(Warehouse.for_job(spark, "rebuild_master_tables"), *inputs).drop(*_DETAIL)
+
+
+def embed_and_look_up(
+    spark: SparkSession,
+    sf_dir: str,
+    search_text: str = SAMPLE_SEARCH,
+    top_k: int = LOOKUP_NEIGHBOURS,
+) -> DataFrame:
+    """Find one person's profile on each platform from the loaded tables, with no outside model."""
+    warehouse, embedder = Warehouse.for_job(spark, "embed_and_look_up"), WordHashing()
+    profiles, activity = read_tables(spark, sf_dir, "profiles", "activity")
+    embedded = store_embeddings(warehouse, profiles, activity, embedder)
+    return look_up(usable_records(embedded, embedder.dimensions), search_text, top_k)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from samefolk.limits import PAGE_BYTES
 from samefolk.model import ACCOUNT, POST_FIELDS, PROFILE
 from samefolk.operators.ordered import OrderedGroups
-from samefolk.operators.skew import attach, hot_keys
+from samefolk.operators.skew import attach, hot_keys, never_broadcast
 from samefolk.sources.scratch import spill
 from samefolk.sources.warehouse import Warehouse
 
@@ -106,7 +106,8 @@ def with_activities(profiles: DataFrame, nested: DataFrame) -> DataFrame:
         "activities": F.when(copies == 1, F.col("activities")).otherwise(repeated),
         "n_entries": F.col("n_entries") * copies,
     }
-    return with_idle_entry(attach(profiles, nested, ACCOUNT).withColumns(multiplied))
+    joined = attach(profiles, never_broadcast(nested), ACCOUNT)
+    return with_idle_entry(joined.withColumns(multiplied))
 
 
 def with_idle_entry(joined: DataFrame) -> DataFrame:
@@ -123,7 +124,8 @@ def flat_entries(profiles: DataFrame, activity: DataFrame) -> DataFrame:
     an inner join, which it can split on either side, plus the idle profiles.
     """
     rows = profiles.select(*PROFILE)
-    idle = rows.join(activity.select(*ACCOUNT).distinct(), list(ACCOUNT), "anti")
+    counted = attach(rows, activity.groupBy(*ACCOUNT).count(), ACCOUNT)
+    idle = counted.filter("count IS NULL").drop("count")
     return attach(rows, activity, ACCOUNT, "inner").unionByName(idle, allowMissingColumns=True)
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.text import email_address
+from samefolk.matching.index import VectorIndex
 from samefolk.matching.records import usable_records
-from samefolk.model import LINK_DISTANCE, MATCH_DISTANCE
+from samefolk.model import LINK_DISTANCE, MATCH_DISTANCE, SERVICE_DIMENSIONS
 from samefolk.operators.components import (
     spanning_links,
     spanning_links_between,
@@ -19,6 +20,8 @@ from samefolk.sources.scratch import checkpoint
 
 # An address on more rows than this is a shared mailbox and links nobody.
 MAX_ROWS_PER_ADDRESS = 10
+# How surely the index finds a pair right at the link distance.
+LINK_RECALL = 0.995
 
 
 def resolve(records: DataFrame, links: DataFrame | None = None) -> DataFrame:
@@ -28,6 +31,13 @@ def resolve(records: DataFrame, links: DataFrame | None = None) -> DataFrame:
     return with_component(records, links, "person_id")
 
 
+def resolve_by_index(records: DataFrame, dimensions: int = SERVICE_DIMENSIONS) -> DataFrame:
+    """``resolve`` from the links that a vector index finds: all true, and nearly all there are."""
+    vectors = records.select("record_id", "embedding")
+    index = VectorIndex.build(vectors, None, LINK_DISTANCE, LINK_RECALL, dimensions)
+    return resolve(records, index.links(LINK_DISTANCE))
+
+
 def with_person_size(members: DataFrame, *more: Column) -> DataFrame:
     """Add ``person_size`` and any further aggregates over the rows of each person."""
     totals = members.groupBy("person_id").agg(F.count("*").alias("person_size"), *more)

@@ -1,19 +1,21 @@
-"""Person resolution jobs, each over a folder of input tables."""
+"""Person resolution jobs, each over a folder of input tables.
+
+Jobs that take ``links`` find them by an ``exact`` search, or through the vector ``index``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.functions.times import before
-from samefolk.matching.index import VectorIndex
 from samefolk.matching.records import read_records
-from samefolk.model import ATTRIBUTES, LINK_DISTANCE, MATCH_DISTANCE
+from samefolk.model import ATTRIBUTES, MATCH_DISTANCE
 from samefolk.operators.cliques import first_fit_cliques
 from samefolk.profiles.labels import with_label
 from samefolk.resolution import exclusive, persons, portraits
 from samefolk.sources.inputs import read_table
 from samefolk.sources.warehouse import Warehouse
 
-LINK_RECALL = 0.995
+RESOLVERS = {"exact": persons.resolve, "index": persons.resolve_by_index}
 
 
 def identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,9 +28,7 @@ def identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resolve persons through a vector index: never a wrong merge, seldom a missed one."""
-    records = read_records(spark, sf_dir).select("record_id", "embedding")
-    index = VectorIndex.build(records, distance=LINK_DISTANCE, recall=LINK_RECALL)
-    return persons.resolve(records, index.links(LINK_DISTANCE)).drop("embedding")
+    return _members(spark, sf_dir, "index").select("record_id", "person_id")
 
 
 def multi_signal_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,27 +82,31 @@ def one_to_one_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exclusive.one_to_one(read_records(spark, sf_dir))
 
 
-def golden_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def golden_records(spark: SparkSession, sf_dir: str, links: str = "exact") -> DataFrame:
     """Store one merged profile per person, with the record that supplied each value."""
-    golden = portraits.golden(_members(spark, sf_dir))
+    golden = portraits.golden(_members(spark, sf_dir, links))
     stored = Warehouse.for_job(spark, "golden_records").replace("golden_records", golden)
     return stored.drop(*(f"{name}_source" for name in ATTRIBUTES))
 
 
-def person_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
+def person_engagement(spark: SparkSession, sf_dir: str, links: str = "exact") -> DataFrame:
     """Total each person's posts and engagement over all platforms."""
-    return portraits.engagement(_members(spark, sf_dir), read_table(spark, sf_dir, "activity"))
+    activity = read_table(spark, sf_dir, "activity")
+    return portraits.engagement(_members(spark, sf_dir, links), activity)
 
 
-def person_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+def person_timeline(spark: SparkSession, sf_dir: str, links: str = "exact") -> DataFrame:
     """Merge each person's posts from all platforms into one ordered timeline."""
-    return portraits.timeline(_members(spark, sf_dir), read_table(spark, sf_dir, "activity"))
+    activity = read_table(spark, sf_dir, "activity")
+    return portraits.timeline(_members(spark, sf_dir, links), activity)
 
 
-def platform_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def platform_overlap(spark: SparkSession, sf_dir: str, links: str = "exact") -> DataFrame:
     """Count the persons that every two platforms have in common."""
-    return portraits.overlap(_members(spark, sf_dir))
+    return portraits.overlap(_members(spark, sf_dir, links))
 
 
-def _members(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return persons.resolve(read_records(spark, sf_dir))
+def _members(spark: SparkSession, sf_dir: str, links: str = "exact") -> DataFrame:
+    if links not in RESOLVERS:
+        raise ValueError(f"links must be one of {', '.join(RESOLVERS)}, not {links!r}")
+    return RESOLVERS[links](read_records(spark, sf_dir))

@@ -29,6 +29,10 @@ class Files:
         if not self._system.exists(self._path(folder)):
             self._system.mkdirs(self._path(folder))
 
+    def remove_at_exit(self) -> None:
+        """Have the root removed when the application ends; only for folders that it made."""
+        self._system.deleteOnExit(self._path(self.root))
+
     def read_text(self, file: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(file))

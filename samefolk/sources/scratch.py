@@ -24,13 +24,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table.
+    """Like ``checkpoint``, but as a Parquet table that lasts until the application ends.
 
-    Loops use this: a checkpoint inherits the size estimate of its plan, which every further
-    join multiplies, whereas a written table is planned by its true size.
+    It suits large results, and loops: a checkpoint inherits the size estimate of its plan, which
+    every further join multiplies, whereas a written table is planned by its true size.
     """
     folder = new_folder(rows.sparkSession, "spill")
     rows.write.parquet(folder)
+    Files(rows.sparkSession, folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

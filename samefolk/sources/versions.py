@@ -23,40 +23,33 @@ class Versions:
         self._files = Files(spark, root)
         self._root = self._files.root
         self._markers = f"{self._root}/_commits"
+        self._known: dict[int, dict] = {}
 
     def numbers(self) -> list[int]:
         """The committed version numbers, ascending."""
         return sorted(int(name) for name in self._files.names(self._markers) if name.isdigit())
 
-    def new_folder(self) -> str:
-        """Where to write the next version."""
-        return f"{self._root}/{uuid4().hex}"
-
-    def commit(self, folder: str, number: int | None = None, **details) -> None:
-        """Make a fully written folder version ``number``, by default the next one."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
-        marker = json.dumps({"folder": folder.rpartition("/")[2], **details})
-        self._files.publish(self._markers, str(number), marker.encode())
-
     def write(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> str:
-        """Store rows as Parquet, commit them and return their folder."""
-        folder = self.new_folder()
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        self.commit(folder, number, schema=rows.schema.jsonValue())
-        return folder
+        """Store rows as version ``number``, by default the next, and return their folder."""
+        name = uuid4().hex
+        rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{name}")
+        if number is None:
+            number = max(self.numbers(), default=-1) + 1
+        marker = json.dumps({"folder": name, "schema": rows.schema.jsonValue()})
+        self._files.publish(self._markers, str(number), marker.encode())
+        return f"{self._root}/{name}"
 
     def folder(self, number: int | None = None) -> str:
         """The folder of a version, by default the latest."""
         return f"{self._root}/{self._marker(number)['folder']}"
 
-    def read(self, numbers: Sequence[int] = ()) -> DataFrame:
-        """The rows of the given versions together, by default those of the latest."""
-        markers = [self._marker(number) for number in numbers or [None]]
-        reader = self._spark.read.schema(StructType.fromJson(markers[-1]["schema"]))
-        return reader.parquet(*(f"{self._root}/{marker['folder']}" for marker in markers))
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of a version, by default the latest."""
+        marker = self._marker(number)
+        reader = self._spark.read.schema(StructType.fromJson(marker["schema"]))
+        return reader.parquet(f"{self._root}/{marker['folder']}")
 
     def superseded(self) -> list[str]:
         """The folders of all versions but the latest, for a retention job to clear."""
@@ -67,4 +60,6 @@ class Versions:
             number = max(self.numbers(), default=None)
         if number is None:
             raise FileNotFoundError(f"nothing has been stored in {self._root}")
-        return json.loads(self._files.read_text(f"{self._markers}/{number}"))
+        if number not in self._known:
+            self._known[number] = json.loads(self._files.read_text(f"{self._markers}/{number}"))
+        return self._known[number]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from samefolk.embedding.job import embed_accounts
 from samefolk.embedding.word_hashing import WordHashing
@@ -17,15 +18,13 @@ from samefolk.streaming.tables import AppendTable, UpsertTable
 class DailyActivity(StreamJob):
     """Keeps posts, distinct authors and engagement per platform and day; resent rows count once."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         totals = ", ".join(f"{name} bigint" for name in ("n_posts", "n_accounts", *ENGAGEMENT))
         schema = f"platform string, day date, {totals}"
         self._totals = UpsertTable(spark, f"{folder}/totals", schema, ["platform", "day"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         # A row reports two things, a post and an author of the day. One deduplication keeps the
         # first sighting of either, which turns the exact distinct count into a plain count.
         sightings = F.array(row_digest(stream.columns), digest("alias"))
@@ -34,7 +33,7 @@ class DailyActivity(StreamJob):
         def total(name: str) -> Column:
             return F.coalesce(F.sum(F.when(is_post, F.col(name))), F.lit(0)).alias(name)
 
-        return (
+        return self._totals.sink(
             stream.dropna(subset=["date"])
             .select(
                 "platform",
@@ -52,9 +51,6 @@ class DailyActivity(StreamJob):
             )
         )
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        self._totals.merge(batch, number)
-
     def result(self) -> DataFrame:
         return self._totals.read()
 
@@ -67,10 +63,10 @@ class AccountVectors(StreamJob):
         schema = "platform string, alias string, n_posts bigint, embedding array<double>"
         self._vectors = UpsertTable(spark, f"{folder}/vectors", schema, ACCOUNT)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*ACCOUNT, "post").dropna()
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.select(*ACCOUNT, "post").dropna().writeStream.foreachBatch(self._take_in)
 
-    def store(self, batch: DataFrame, number: int) -> None:
+    def _take_in(self, batch: DataFrame, number: int) -> None:
         added = checkpoint(embed_accounts(batch, WordHashing()))
         stored = self._vectors.read(before=number).toDF(*ACCOUNT, "old_posts", "old_embedding")
         touched = stored.join(added.select(*ACCOUNT), list(ACCOUNT), "semi")
@@ -97,11 +93,11 @@ class CrossPosts(StreamJob):
             spark, f"{folder}/echoes", f"{pair}, n_echoes bigint, first_date timestamp_ntz"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         posted = stream.select(*ACCOUNT, "post", "date").dropna().filter(trimmed("post") != "")
-        return in_slots(posted).dropDuplicates()
+        return in_slots(posted).dropDuplicates().writeStream.foreachBatch(self._take_in)
 
-    def store(self, batch: DataFrame, number: int) -> None:
+    def _take_in(self, batch: DataFrame, number: int) -> None:
         self._postings.append(batch, number)
         new = self._postings.batch(number)
         earliest, latest = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from samefolk.functions.identity import master_id
 from samefolk.ingest import post_payloads, profile_payloads
@@ -11,45 +12,41 @@ from samefolk.profiles.updates import deciding_updates
 from samefolk.sources.inputs import SCHEMAS
 from samefolk.sources.warehouse import REJECTED, route
 from samefolk.streaming.job import StreamJob
-from samefolk.streaming.tables import AppendTable, UpsertTable
+from samefolk.streaming.tables import UpsertTable
 
 
 class PostIngest(StreamJob):
     """Appends each post payload once: its post under its platform, or itself to the rejects."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = f"{SCHEMAS['post_payloads']}, post string, outcome string, route string"
-        self._posts = AppendTable(spark, f"{folder}/posts", schema, partition_by=["route"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         judged = post_payloads.judge(stream.dropDuplicates(["payload_id"]))
-        return judged.withColumn("route", route(rejected=F.col("outcome") != "kept"))
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        self._posts.append(batch, number)
+        routed = judged.withColumn("route", route(rejected=F.col("outcome") != "kept"))
+        sink = routed.writeStream.format("parquet").partitionBy("route")
+        return sink.option("path", f"{self.folder}/posts")
 
     def result(self) -> DataFrame:
-        kept = self._posts.read().filter(F.col("route") != REJECTED)
+        kept = self._stored().filter(F.col("route") != REJECTED)
         return kept.select(*post_payloads.POST_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The payloads that gave no post, with the reason."""
-        dropped = self._posts.read().filter(F.col("route") == REJECTED)
+        dropped = self._stored().filter(F.col("route") == REJECTED)
         return dropped.select(*post_payloads.REJECT_COLUMNS)
 
+    def _stored(self) -> DataFrame:
+        schema = f"{SCHEMAS['post_payloads']}, post string, outcome string, route string"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/posts")
+
 
 class ProfileAttempts(StreamJob):
     """Keeps each person's state: accepted, waiting for a retry, or due for the fallback."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "figure string, state string, n_attempts bigint, attempt int, payload_id bigint"
         self._states = UpsertTable(spark, f"{folder}/states", schema, ["figure"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         judged = profile_payloads.judge(stream.filter(profile_payloads.counts_as_attempt()))
         valid = F.when(F.col("status") == "valid", F.struct("attempt", "payload_id"))
         # A bit per attempt counts distinct attempts in a state of fixed size.
@@ -59,15 +56,12 @@ class ProfileAttempts(StreamJob):
             .when(F.col("n_attempts") == MAX_ATTEMPTS, "fallback")
             .otherwise("waiting")
         )
-        return (
+        return self._states.sink(
             judged.groupBy("figure")
             .agg(seen.alias("n_attempts"), F.min(valid).alias("first"))
             .select("figure", state.alias("state"), "n_attempts", "first.*")
         )
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        self._states.merge(batch, number)
-
     def result(self) -> DataFrame:
         return self._states.read()
 
@@ -78,8 +72,6 @@ class ProfileUpserts(StreamJob):
     A delete is remembered like any other change, so a late, older upsert cannot undo it.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = (
@@ -88,11 +80,8 @@ class ProfileUpserts(StreamJob):
         )
         self._profiles = UpsertTable(spark, f"{folder}/profiles", schema, ACCOUNT)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return deciding_updates(stream).withColumn("master_id", master_id())
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        self._profiles.merge(batch, number)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._profiles.sink(deciding_updates(stream).withColumn("master_id", master_id()))
 
     def result(self) -> DataFrame:
         return self._profiles.read().filter("change_type = 'upsert'").drop("change_type")

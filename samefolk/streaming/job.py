@@ -3,29 +3,23 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 class StreamJob(ABC):
     """A stream whose progress, state and output all live under one shared ``folder``.
 
     Started again on the same folder, it resumes where it stopped. Spark then repeats at most the
-    last batch, with the same number and rows, and the output tables ignore a repeated number.
+    last batch, with the same number and rows, and the outputs ignore a repeated number.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, including whatever Spark keeps state for."""
-
-    @abstractmethod
-    def store(self, batch: DataFrame, number: int) -> None:
-        """Bring the output up to date with one prepared batch."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work on the stream, down to its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -33,14 +27,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived, stop, and return the result."""

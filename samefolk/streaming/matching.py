@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from samefolk.matching.incremental import changed_masters, initial_masters
 from samefolk.matching.records import usable_records
@@ -24,10 +25,10 @@ class NewProfileDecisions(StreamJob):
         )
         self._decisions = AppendTable(spark, f"{folder}/decisions", schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_records(stream).select(*_RECORD)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return usable_records(stream).select(*_RECORD).writeStream.foreachBatch(self._take_in)
 
-    def store(self, batch: DataFrame, number: int) -> None:
+    def _take_in(self, batch: DataFrame, number: int) -> None:
         decision = (
             F.when(F.col("distance") < LINK_DISTANCE, "link")
             .when(F.col("distance") < MATCH_DISTANCE, "review")
@@ -54,10 +55,10 @@ class LiveMasters(StreamJob):
         self._records = AppendTable(spark, f"{folder}/records", record)
         self._masters = UpsertTable(spark, f"{folder}/masters", master, ["record_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_records(stream).select(*_RECORD)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return usable_records(stream).select(*_RECORD).writeStream.foreachBatch(self._take_in)
 
-    def store(self, batch: DataFrame, number: int) -> None:
+    def _take_in(self, batch: DataFrame, number: int) -> None:
         self._records.append(batch, number)
         new, old = self._records.batch(number), self._records.read(before=number)
         if number == 0:

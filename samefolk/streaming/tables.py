@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from samefolk.sources.versions import Versions
@@ -13,11 +14,9 @@ from samefolk.sources.versions import Versions
 class AppendTable:
     """The rows of all batches."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._versions = spark, Versions(spark, folder)
-        self._schema, self._partition_by = StructType.fromDDL(schema), partition_by
+        self._schema = StructType.fromDDL(schema)
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Store the rows of a batch, unless that batch is stored already."""
@@ -25,7 +24,7 @@ class AppendTable:
             # A repeated batch must still run in full, for Spark to save the state behind it.
             rows.write.format("noop").mode("append").save()
         else:
-            self._versions.write(rows.select(*self._schema.names), number, self._partition_by)
+            self._versions.write(rows.select(*self._schema.names), number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content now, or as it was before a batch."""
@@ -39,14 +38,9 @@ class AppendTable:
         return [number for number in self._versions.numbers() if before is None or number < before]
 
     def _batches(self, numbers: list[int]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        folders = [self._versions.folder(number) for number in numbers]
-        if not folders:
+        if not numbers:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        if not self._partition_by:
-            return reader.parquet(*folders)
-        # Spark discovers partition columns under one root at a time.
-        return reduce(DataFrame.union, map(reader.parquet, folders))
+        return self._spark.read.schema(self._schema).parquet(*map(self._versions.folder, numbers))
 
 
 class UpsertTable(AppendTable):
@@ -67,6 +61,10 @@ class UpsertTable(AppendTable):
         super().__init__(spark, folder, schema)
         self._key, self._snapshot_every = list(key), snapshot_every
 
+    def sink(self, aggregate: DataFrame) -> DataStreamWriter:
+        """A writer that merges in the rows of a streaming aggregate whenever they change."""
+        return aggregate.writeStream.outputMode("update").foreachBatch(self.merge)
+
     def merge(self, changes: DataFrame, number: int) -> None:
         """Insert or replace the rows of a batch, which has at most one per key."""
         if number > 0 and number % self._snapshot_every == 0:

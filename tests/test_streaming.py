@@ -47,18 +47,35 @@ def die_after_next_write(patch) -> None:
     patch.setattr(AppendTable, "append", append_and_die)
 
 
+def forget_last_batch(state: Path) -> None:
+    """Leave things as if the job had died just before Spark recorded its last batch."""
+    (commits,) = state.glob("*/progress/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 @pytest.mark.parametrize("name", SOURCES)
-def test_shuffled_arrivals_with_a_stop_in_mid_batch(spark, awkward, tmp_path, monkeypatch, name):
+def test_shuffled_arrivals_with_restarts_and_a_repeated_batch(spark, awkward, tmp_path, name):
     job, inbox = getattr(queries, name), tmp_path / "inbox"
     with settings(spark, {WAREHOUSE_SETTING: tmp_path / "state"}):
         for number in deliveries(awkward, SOURCES[name], inbox, 3):
+            assert_same_rows(job(spark, str(inbox)), by_sql(str(inbox), name))
             if number == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    die_after_next_write(patch)
-                    job(spark, str(inbox))
-            else:
-                result = job(spark, str(inbox))
-    assert_same_rows(result, by_sql(awkward, name))
+                forget_last_batch(tmp_path / "state")
+
+
+@pytest.mark.parametrize("name", ["stream_cross_posts", "stream_master_records"])
+def test_a_stop_between_the_two_writes_of_a_batch(spark, awkward, tmp_path, monkeypatch, name):
+    job, inbox = getattr(queries, name), tmp_path / "inbox"
+    arrivals = deliveries(awkward, SOURCES[name], inbox, 2)
+    with settings(spark, {WAREHOUSE_SETTING: tmp_path / "state"}):
+        next(arrivals)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            die_after_next_write(patch)
+            job(spark, str(inbox))
+        next(arrivals)
+        assert_same_rows(job(spark, str(inbox)), by_sql(awkward, name))
 
 
 def test_decisions_are_appended_once_across_a_stop(spark, awkward, tmp_path, monkeypatch):
