@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from enum import Enum
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from samefolk.functions.matrices import TICKS, to_ticks
+from samefolk.limits import TILE_ROWS
 from samefolk.operators.copies import Census, first_copies, with_original
 from samefolk.operators.scoring import close_rows, nearest_rows
 from samefolk.operators.skew import attach, never_broadcast
@@ -49,7 +51,9 @@ class Search:
         if not (asking.many_copies or offered.many_copies):
             return self._in_tiles(queries, base, (asking.rows, offered.rows))
         originals = first_copies(self._narrow(queries, self.keep), self.per)
-        return self.extend_to_copies(self._in_tiles(originals, self.contenders(base)), queries)
+        contenders = self.contenders(self._narrow(base, self.fetch))
+        found = self._in_tiles(originals, contenders, (originals.count(), contenders.count()))
+        return self.extend_to_copies(found, queries)
 
     def among(self, records: DataFrame) -> DataFrame:
         """Each record's neighbours among the records themselves, itself included."""
@@ -58,19 +62,13 @@ class Search:
     def run_in_blocks(self, queries: DataFrame, base: DataFrame, block: str) -> DataFrame:
         """As ``run``, within blocks. A row listed under several blocks meets the rows of all."""
         sides = self._narrow(queries, [block, *self.keep]), self._narrow(base, [block, *self.fetch])
-        tiling = Tiling.between_in_blocks(*sides, block)
-        found = tiling.map(lambda tile: self._in_tile(tile.left, tile.right), self._schema(*sides))
+        found = Tiling.between_in_blocks(*sides, block).map(self._one_way, self._schema(*sides))
         return self._merge(found, repeats=True)
 
     def among_in_blocks(self, records: DataFrame, block: str) -> DataFrame:
         """As ``run_in_blocks`` of the records with themselves, at half the shuffle."""
-
-        def both_ways(tile: Tile) -> Iterator[dict]:
-            for queries, base in tile.both_ways():
-                yield from self._in_tile(queries, base)
-
         rows = self._narrow(records, [block, *self.keep, *self.fetch])
-        found = Tiling.among_in_blocks(rows, block).map(both_ways, self._schema(rows, rows))
+        found = Tiling.among_in_blocks(rows, block).map(self._both_ways, self._schema(rows, rows))
         return self._merge(found, repeats=True)
 
     def contenders(self, base: DataFrame, *keys: str) -> DataFrame:
@@ -105,35 +103,47 @@ class Search:
         ]
         return StructType(kept + fetched).add("distance", "double").add("rank", "long")
 
-    def _in_tiles(
-        self, queries: DataFrame, base: DataFrame, sizes: tuple[int, int] | None = None
-    ) -> DataFrame:
+    def _in_tiles(self, queries: DataFrame, base: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+        if base is queries and sizes[1] > TILE_ROWS.of(base):
+            # Candidates have to be merged anyway, so each tile may as well serve both its parts.
+            rows = self._narrow(base, [*self.keep, *self.fetch])
+            found = Tiling.among(rows, sizes[1]).map(self._both_ways, self._schema(rows, rows))
+            return self._merge(found, repeats=False)
         sides = self._narrow(queries, self.keep), self._narrow(base, self.fetch)
         tiling = Tiling.between(*sides, sizes)
-        found = tiling.map(lambda tile: self._in_tile(tile.left, tile.right), self._schema(*sides))
+        found = tiling.map(self._one_way, self._schema(*sides))
         return found if tiling.one_tile_per_query else self._merge(found, repeats=False)
 
-    def _in_tile(self, queries: Part, base: Part) -> Iterator[dict]:
-        everyone, found = np.arange(len(queries)), []
+    def _one_way(self, tile: Tile) -> Iterator[dict]:
+        yield self._winners(tile.left, tile.right)
+
+    def _both_ways(self, tile: Tile) -> Iterator[dict]:
+        for queries, base in tile.both_ways():
+            yield self._winners(queries, base)
+
+    def _winners(self, queries: Part, base: Part) -> dict:
+        found = []
         for asking, offered in self._contests(queries, base):
             ticks, positions = nearest_rows(queries.unit[asking], base.unit[offered], self.k)
-            asker, rank = np.indices(ticks.shape)
-            winner = np.arange(len(base))[offered][positions]
-            found.append(np.stack([everyone[asking][asker], winner, ticks, rank]).reshape(4, -1))
+            row, rank = np.indices(ticks.shape)
+            found.append(np.stack([asking[row], offered[positions], ticks, rank]).reshape(4, -1))
         asker, winner, ticks, rank = np.hstack(found)
-        yield (
+        return (
             {name: queries.table[name].take(asker) for name in ("record_id", *self.keep)}
             | {alias: base.table[name].take(winner) for name, alias in self._match_names.items()}
             | {"distance": ticks / TICKS, "rank": rank + 1}
         )
 
-    def _contests(self, queries: Part, base: Part) -> list[tuple]:
-        """Which queries compete for which base rows, as pairs of row selectors."""
+    def _contests(self, queries: Part, base: Part) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of some queries, with those of the base rows that they choose among."""
+        everyone = np.arange(len(queries))
         if self.scope is Scope.OVERALL:
-            return [(slice(None), slice(None))]
-        own, offered = queries.values("platform"), base.values("platform")
-        skip_own = self.scope is Scope.OTHER_PLATFORMS
-        return [(own != name if skip_own else slice(None), offered == name) for name in {*offered}]
+            yield everyone, np.arange(len(base))
+            return
+        for platform in base.table["platform"].unique():
+            elsewhere = np.flatnonzero(pc.not_equal(queries.table["platform"], platform))
+            offered = np.flatnonzero(pc.equal(base.table["platform"], platform))
+            yield elsewhere if self.scope is Scope.OTHER_PLATFORMS else everyone, offered
 
     def _merge(self, found: DataFrame, repeats: bool) -> DataFrame:
         contest = ["record_id", *(f"match_{name}" for name in self.per)]

@@ -111,7 +111,7 @@ def with_activities(profiles: DataFrame, nested: DataFrame) -> DataFrame:
 
 
 def with_idle_entry(joined: DataFrame) -> DataFrame:
-    """Give the rows that found no posts one entry of nulls, as nesting a left join would."""
+    """Give the rows that found no posts exactly one entry, of nulls."""
     idle = F.expr(f"array(cast(struct(null, null, null, null, null) AS {ENTRY_TYPE}))")
     activities = F.when(F.col("n_entries").isNull(), idle).otherwise(F.col("activities"))
     return joined.withColumn("activities", activities).fillna({"n_entries": 0})

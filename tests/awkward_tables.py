@@ -74,7 +74,7 @@ def _profiles(chance: random.Random) -> list[tuple]:
         ("GitHub", None, None, None, None, None, None),
         ("GitHub", None, f"word{NBSP}" * 51, "Nameless", "shared@x.example", "Vale", "Vale"),
         ("Facebook", "Mr ATuring", "word " * 50, FIGURES[0], "e", "r", "c"),
-        ("LinkedIn", "100%_idle", "b", None, "e", "r", "c"),
+        *[("LinkedIn", "100%_idle", "b", None, "e", "r", "c")] * 2,
         ("LinkedIn", "mute", "b", None, "e", "r", "c"),
         ("Twitter", "x" + "longname" * 5, "b", None, "e", "r", "c"),
         ("GitHub", "longname" * 5 + "y", "b", None, "e", "r", "c"),

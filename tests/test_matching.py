@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from samefolk.functions.identity import master_id
+from samefolk.limits import TILE_ROWS
 from samefolk.matching import incremental, queries
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.records import read_records
@@ -21,6 +22,7 @@ from tests.support import (
     by_sql,
     on_inputs,
     read_rows,
+    settings,
     tuples,
     write_tables,
 )
@@ -165,3 +167,9 @@ def test_a_stored_index_finds_pairs_at_its_design_distance(spark, warehouse):
     found = VectorIndex.load(warehouse).search(asked, Search(k=2))
     assert found.count() == found.select("record_id", "match_id").distinct().count()
     assert found.filter(F.col("record_id") == F.col("match_id")).count() >= 0.94 * len(base)
+
+
+@pytest.mark.parametrize("name", ["vector_search", "match_hubs"])
+def test_a_table_of_many_tiles_with_few_copies(spark, sample, name):
+    with settings(spark, {TILE_ROWS.setting: 100}):
+        assert_same_rows(getattr(queries, name)(spark, sample), by_sql(sample, name))
