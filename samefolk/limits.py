@@ -27,6 +27,9 @@ TILE_ROWS = Limit("spark.samefolk.tileRows", 65_536)
 # Records of one connected group whose mutual distances a task may hold at once.
 COMPONENT_ROWS = Limit("spark.samefolk.componentRows", 4_096)
 
+# Copies of one vector that may share an index bucket before they are set aside.
+VECTOR_COPIES = Limit("spark.samefolk.vectorCopies", 256)
+
 # Rows of one group, or links of one graph, that a single task may be given.
 TASK_ROWS = Limit("spark.samefolk.taskRows", 500_000)
 

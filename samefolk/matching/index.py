@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.identity import master_id
 from samefolk.functions.vectors import cosine_distance
-from samefolk.limits import COMPONENT_ROWS
+from samefolk.limits import VECTOR_COPIES
 from samefolk.matching.masters import grade_columns
 from samefolk.model import MATCH_DISTANCE, SERVICE_DIMENSIONS
 from samefolk.operators.components import forests
@@ -94,9 +94,9 @@ class VectorIndex:
         return found_among(first_copies(self.entries)).union(links_to_originals(self.entries))
 
     def _has_crowds(self) -> bool:
-        """Whether some vector has so many copies that they, which no hash parts, fill buckets."""
+        """Whether some vector has many copies, which would crowd one bucket of every table."""
         vectors = self.entries.select(F.xxhash64("embedding").alias("vector"))
-        return hot_groups(vectors, ["vector"], COMPONENT_ROWS.of(vectors) // 16) is not None
+        return hot_groups(vectors, ["vector"], VECTOR_COPIES.of(vectors)) is not None
 
 
 def approximate_masters(records: DataFrame, dimensions: int = SERVICE_DIMENSIONS) -> DataFrame:

@@ -40,9 +40,13 @@ def first_copies(records: DataFrame, keys: Sequence[str] = (), count: int = 1) -
 
 def with_original(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``original``: the smallest id among the records with equal ``embedding`` and ``keys``."""
-    hashed, group = records.withColumn("_hash", F.xxhash64("embedding")), ["_hash", "embedding"]
-    originals = hashed.groupBy(*group, *keys).agg(F.min("record_id").alias("original"))
-    return attach(hashed, originals, [*group, *keys]).drop("_hash")
+    hashed = records.withColumn("_hash", F.xxhash64("embedding"))
+    group = ["_hash", "embedding", *keys]
+    originals = hashed.groupBy(*group).agg(
+        F.min("record_id").alias("original"), F.count("*").alias("n")
+    )
+    found = attach(hashed, originals.filter("n > 1").drop("n"), group)
+    return found.withColumn("original", F.coalesce("original", "record_id")).drop("_hash")
 
 
 def links_to_originals(records: DataFrame) -> DataFrame:

@@ -89,10 +89,11 @@ def resolve_with_verdicts(records: DataFrame, reviews: DataFrame) -> DataFrame:
     conflicts = (
         refuted.join(person.toDF("record_a", "person_id"), "record_a")
         .join(person.toDF("record_b", "person_id"), ["record_b", "person_id"])
-        .groupBy("person_id")
-        .agg(F.count("*").alias("n_conflicts"))
+        .groupBy(F.col("record_a").alias("record_id"))
+        .count()
     )
-    return attach(with_person_size(members), conflicts, ["person_id"]).fillna({"n_conflicts": 0})
+    total = F.coalesce(F.sum("count"), F.lit(0)).alias("n_conflicts")
+    return with_person_size(members.join(conflicts, "record_id", "left"), total).drop("count")
 
 
 def extend(old_members: DataFrame, new: DataFrame) -> DataFrame:

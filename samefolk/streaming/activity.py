@@ -12,6 +12,7 @@ from samefolk.matching.echoes import echoes, in_slots, total_echoes
 from samefolk.model import ACCOUNT, ENGAGEMENT
 from samefolk.sources.scratch import checkpoint
 from samefolk.streaming.job import StreamJob
+from samefolk.streaming.repeats import first_sightings
 from samefolk.streaming.tables import AppendTable, UpsertTable
 
 
@@ -33,16 +34,15 @@ class DailyActivity(StreamJob):
         def total(name: str) -> Column:
             return F.coalesce(F.sum(F.when(is_post, F.col(name))), F.lit(0)).alias(name)
 
+        seen = stream.dropna(subset=["date"]).select(
+            "platform",
+            F.col("date").cast("date").alias("day"),
+            *ENGAGEMENT,
+            F.posexplode(sightings).alias("kind", "sighting"),
+        )
+        key = ["platform", "day", "kind", "sighting"]
         return self._totals.sink(
-            stream.dropna(subset=["date"])
-            .select(
-                "platform",
-                F.col("date").cast("date").alias("day"),
-                *ENGAGEMENT,
-                F.posexplode(sightings).alias("kind", "sighting"),
-            )
-            .filter("sighting IS NOT NULL")
-            .dropDuplicates(["platform", "day", "kind", "sighting"])
+            first_sightings(seen.filter("sighting IS NOT NULL"), key)
             .groupBy("platform", "day")
             .agg(
                 F.count_if(is_post).alias("n_posts"),
@@ -95,7 +95,8 @@ class CrossPosts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         posted = stream.select(*ACCOUNT, "post", "date").dropna().filter(trimmed("post") != "")
-        return in_slots(posted).dropDuplicates().writeStream.foreachBatch(self._take_in)
+        postings = in_slots(posted)
+        return first_sightings(postings, postings.columns).writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, batch: DataFrame, number: int) -> None:
         self._postings.append(batch, number)

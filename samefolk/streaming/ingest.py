@@ -12,6 +12,7 @@ from samefolk.profiles.updates import deciding_updates
 from samefolk.sources.inputs import SCHEMAS
 from samefolk.sources.warehouse import REJECTED, route
 from samefolk.streaming.job import StreamJob
+from samefolk.streaming.repeats import first_sightings
 from samefolk.streaming.tables import UpsertTable
 
 
@@ -19,7 +20,7 @@ class PostIngest(StreamJob):
     """Appends each post payload once: its post under its platform, or itself to the rejects."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        judged = post_payloads.judge(stream.dropDuplicates(["payload_id"]))
+        judged = post_payloads.judge(first_sightings(stream, ["payload_id"]))
         routed = judged.withColumn("route", route(rejected=F.col("outcome") != "kept"))
         sink = routed.writeStream.format("parquet").partitionBy("route")
         return sink.option("path", f"{self.folder}/posts")

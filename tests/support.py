@@ -18,6 +18,7 @@ from samefolk.sources.inputs import SCHEMAS
 TIGHT_LIMITS = {
     limits.TILE_ROWS.setting: 60,
     limits.COMPONENT_ROWS.setting: 30,
+    limits.VECTOR_COPIES.setting: 5,
     limits.TASK_ROWS.setting: 40,
     limits.PAGE_BYTES.setting: 2_000,
     limits.BROADCAST_ROWS.setting: 2,
