@@ -1,5 +1,7 @@
 """The end-to-end runs and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from samefolk import cli
@@ -43,9 +45,10 @@ def test_a_failed_stage_is_named_and_a_new_run_leaves_clean_tables(
     assert "ington" in single.master_alias and single.platform_records[0].activities[0].post
 
 
-def test_command_line_lists_every_job(capsys):
+def test_command_line_and_documentation_list_every_job(capsys):
     cli.main(["list"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+    assert set(JOBS) <= set((Path(__file__).parents[1] / "docs" / "jobs.md").read_text().split("`"))
 
 
 def test_command_line_passes_options_to_the_job(spark, awkward, tmp_path, monkeypatch):
