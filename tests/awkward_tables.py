@@ -136,11 +136,11 @@ def _vectors(chance: random.Random, profiles: list[tuple]) -> list[tuple]:
         add(twin + scale * np.sin(np.arange(64)))
     walker = copied / np.linalg.norm(copied)
     for _ in range(5):
-        walker = _turned(walker, noise, 0.15)
+        walker = turned(walker, noise, 0.15)
         add(walker, "GitHub")
     walker = noise.normal(size=64)
     for _ in range(25):
-        walker = _turned(walker / np.linalg.norm(walker), noise, 0.17)
+        walker = turned(walker / np.linalg.norm(walker), noise, 0.17)
         add(walker)
     add(-copied)
     add(noise.normal(size=64), "Friendster")
@@ -154,7 +154,8 @@ def _vectors(chance: random.Random, profiles: list[tuple]) -> list[tuple]:
     ]
 
 
-def _turned(unit: np.ndarray, noise: np.random.Generator, distance: float) -> np.ndarray:
+def turned(unit: np.ndarray, noise: np.random.Generator, distance: float) -> np.ndarray:
+    """A unit vector at the given distance from another, in a random direction."""
     aside = noise.normal(size=len(unit))
     aside -= unit * (unit @ aside)
     cosine = 1 - distance

@@ -3,14 +3,16 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from samefolk.limits import BROADCAST_ROWS, TASK_ROWS, TILE_ROWS
 from samefolk.operators.components import connected_components
+from samefolk.operators.hashing import DirectionHash
 from samefolk.operators.ordered import OrderedGroups
-from samefolk.operators.skew import attach, hot_groups
+from samefolk.operators.skew import attach, attach_bulky, hot_groups
 from samefolk.operators.strings import LONG_NAME, first_containing, near_spellings
 from samefolk.operators.tiles import Tiling
 from tests.brute_force import components, levenshtein
@@ -121,3 +123,21 @@ def test_first_containing_matches_a_scan(spark):
     )
     holders = {needle: [n for n, text in enumerate(texts) if needle in text] for needle in needles}
     assert_same_rows(found, [(needle, ids[0]) for needle, ids in holders.items() if ids])
+
+
+def test_a_hash_for_a_billion_records_keeps_its_recall_and_parts_strangers(spark):
+    hashing = DirectionHash.sized_for(10**9, dimensions=64, distance=0.2, recall=0.95)
+    one, stranger = np.linalg.qr(np.random.default_rng(3).normal(size=(400, 64, 2))).Q.T
+    triples = zip(*(vectors.T.tolist() for vectors in (one, 0.8 * one + 0.6 * stranger, stranger)))
+    rows = spark.createDataFrame(list(triples), ["one", "near", "far"])
+    hashed = rows.withColumns({name: hashing.buckets(name) for name in rows.columns})
+    shares = [f"avg(int(arrays_overlap(one, {other})))" for other in ("near", "far")]
+    near, far = hashed.selectExpr(*shares).first()
+    assert hashing.depth > 1 and near >= 0.9 and far <= 0.01
+
+
+def test_bulky_rows_in_demand_reach_every_asker_once(spark):
+    rows = spark.range(3_000).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 50), 7) AS key")
+    lookup = spark.range(40).selectExpr("id AS key", "repeat('x', int(id)) AS load")
+    expected = rows.join(lookup, "key", "left").select("id", "key", "load")
+    assert_same_rows(attach_bulky(rows, lookup, ["key"], "id"), expected)

@@ -7,8 +7,9 @@ import numpy as np
 
 from samefolk.model import ATTRIBUTES
 from samefolk.resolution import queries
+from tests.awkward_tables import START, turned
 from tests.brute_force import components
-from tests.support import Records, assert_same_rows, on_inputs, tuples
+from tests.support import Records, assert_same_rows, on_inputs, tuples, write_tables
 
 every_input = on_inputs("sample", "awkward", "empty", "tight")
 
@@ -119,3 +120,19 @@ def test_golden_values_name_the_record_that_supplied_them(spark, awkward):
             source = golden[f"{name}_source"]
             supplied = None if source is None else records.rows[records.at[source]][name].strip()
             assert golden[name] == supplied
+
+
+def test_a_chain_of_two_thousand_records_is_one_person(spark, tmp_path):
+    noise, walker, rows = np.random.default_rng(5), np.eye(64)[0], []
+    for number in range(2_000):
+        rows.append((number, "GitHub", *[None] * 5, walker.tolist(), START))
+        walker = turned(walker, noise, 0.199)
+    paths = queries.link_paths(spark, write_tables(tmp_path, {"profile_vectors": rows}))
+    expected = [(number, 0, number) for number in range(2_000)]
+    assert_same_rows(paths.select("record_id", "person_id", "hops"), expected)
+
+
+def test_person_jobs_can_take_their_links_from_the_index(spark, sample):
+    sizes = queries.approx_identity_clusters(spark, sample).groupBy("person_id").count()
+    golden = queries.golden_records(spark, sample, links="index")
+    assert_same_rows(golden.select("person_id", "n_records"), sizes)

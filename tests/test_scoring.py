@@ -1,11 +1,13 @@
 """Screening in single precision never changes what double precision would find."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from samefolk.functions.matrices import ticks_between
 from samefolk.operators.scoring import QUERY_BATCH, close_rows, nearest_rows
+from tests.brute_force import components
 
 
 def crowded(seed: int, size: int, spread: float) -> np.ndarray:
@@ -49,3 +51,16 @@ def test_more_queries_than_one_batch():
     assert np.array_equal(nearest_rows(rows, rows, 3)[0], np.sort(everything, axis=1)[:, :3])
     close = {pair[:2] for pair in pairs_of(close_rows(rows, None, 10**7))}
     assert close == set(map(tuple, np.argwhere(np.triu(everything < 10**7, 1))))
+
+
+@pytest.mark.parametrize("spread", [1e-3, 0.15, 0.25])
+def test_spanning_pairs_connect_what_all_close_pairs_connect(spread):
+    noise = np.random.default_rng(2)
+    rows = noise.choice(noise.normal(size=(2, 16)), 1_200) + spread * noise.normal(size=(1_200, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    full, thinned = (
+        {pair[:2] for pair in pairs_of(close_rows(rows, None, 2 * 10**7, spanning))}
+        for spanning in (False, True)
+    )
+    assert thinned <= full and components(thinned) == components(full)
+    assert spread > 1e-3 or len(thinned) < len(full) / 3
