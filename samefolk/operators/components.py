@@ -60,7 +60,7 @@ def forests(tiling: Tiling, below: float) -> DataFrame:
             ids, offset = np.concatenate([ids, tile.right.values("record_id")]), len(ids)
         close = close_in_tile(tile, below, spanning=tile.pairs is None)
         links = ((left, right + offset) for left, right, _ in close)
-        roots = _roots(len(ids), links if tile.pairs is None else _without(links, tile.pairs, ids))
+        roots = roots_of(len(ids), links if tile.pairs is None else _without(links, tile.pairs, ids))
         linked = roots != np.arange(len(ids))
         yield {"record_a": ids[roots[linked]], "record_b": ids[linked]}
 
@@ -137,7 +137,7 @@ def _without(links: Iterable[tuple], vetoed: pa.Table, ids: np.ndarray) -> Itera
         yield left[allowed], right[allowed]
 
 
-def _roots(size: int, links: Iterable[tuple]) -> np.ndarray:
+def roots_of(size: int, links: Iterable[tuple]) -> np.ndarray:
     """For each position, the smallest position that batches of links connect it to."""
     roots, waiting, count = np.arange(size), [], 0
     for batch in links:
