@@ -1,0 +1,116 @@
+"""Find credentials in texts through a trigram index, with built-in Spark functions only."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from samefolk.llm import trigrams
+from samefolk.llm.frames import let, lookup_table, spare_name, whole_text, with_lookup
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A kind of secret: the leftmost non-overlapping matches of a Java regex, never empty ones.
+
+    A match counts only if its ``group`` has at least ``min_length`` characters.
+    """
+
+    kind: str
+    pattern: str
+    group: int = 0
+    min_length: int = 1
+
+
+BASE_RULES = (
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
+        group=2,
+        min_length=6,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
+)
+
+# The published formats of common tokens and keys.
+FORMAT_RULES = (
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
+    Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    Rule("bearer", r"(?i)authorization: bearer [A-Za-z0-9._~+/-]{16,}=*"),
+    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
+)
+
+RULES = BASE_RULES + FORMAT_RULES
+
+
+def scan(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """Add ``secrets``: an array of (``kind``, ``start``, ``end``), by start and then by rule.
+
+    A span is a whole match, in code points from 0, the end excluded. A rule's regex runs only on
+    the documents whose postings satisfy its trigram query, or on all if it has none. ``index`` is
+    a stored index of these documents (``trigrams.write_index``); by default one is made on the way.
+
+    A null or empty text has no secrets. Rows that share an id, or have none, share their postings
+    and are still verified each on its own text.
+    """
+    queries = {rule: query for rule in rules if (query := trigrams.query_for(rule.pattern))}
+    flags, text = spare_name(docs, "flags"), spare_name(docs, "text")
+    flagged = docs
+    if queries:
+        lists = trigrams.postings(docs) if index is None else index
+        found = trigrams.candidates(lists, list(queries.values())).toDF("doc_id", flags)
+        flagged = with_lookup(docs, F.col("doc_id"), lookup_table(found))
+    due = {rule: F.col(flags)[place] for place, rule in enumerate(queries)}
+    per_rule = (
+        F.when(due.get(rule, F.lit(True)), _verified(F.col(text), rule, place))
+        for place, rule in enumerate(rules)
+    )
+    ordered = F.sort_array(F.flatten(F.array_compact(F.array(*per_rule))))
+    secrets = F.transform(
+        ordered, lambda span: F.struct(*(span[f].alias(f) for f in ("kind", "start", "end")))
+    )
+    return flagged.withColumn(text, whole_text()).withColumn("secrets", secrets).drop(flags, text)
+
+
+def _verified(text: Column, rule: Rule, place: int) -> Column:
+    """The rule's spans, or null. They follow from the lengths of the matches and the gaps."""
+
+    def span(match: Column, end: Column) -> Column:
+        counts = F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match)
+        fields = {
+            "start": end - F.length(match),
+            "place": F.lit(place),
+            "kind": F.lit(rule.kind),
+            "end": end,
+        }
+        return F.when(counts >= rule.min_length, F.struct(*(v.alias(k) for k, v in fields.items())))
+
+    def spans(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        located = F.zip_with(matches, _running_totals(steps), span)
+        return F.when(F.size(matches) > 0, F.array_compact(located))
+
+    return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), spans)
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Prefix sums by doubling, as appending to an array would cost the square of its length."""
+
+    def widen(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+
+    def totals(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values)))), values, widen)
+
+    return let(numbers, totals)
