@@ -115,7 +115,8 @@ def _verified_links(points: DataFrame, min_cosine: float, passes: Passes) -> Dat
     # Vectors with equal bits are shuffled anew in each pass.
     entries = entries.withColumn("key", F.xxhash64("turn", "key"))
     ranked = with_rank(entries, "turn", ("stratum", "code", "key"), "rank")
-    places = ranked.groupBy("record_id").agg(F.collect_list(F.struct("turn", "rank")).alias("places"))
+    ranks = F.collect_list(F.struct("turn", "rank"))
+    places = ranked.groupBy("record_id").agg(ranks.alias("places"))
     placed = spill(points.select("record_id", "stratum", "embedding").join(places, "record_id"))
 
     def link(block: pa.Table) -> pa.Table:
@@ -127,7 +128,8 @@ def _verified_links(points: DataFrame, min_cosine: float, passes: Passes) -> Dat
 
     # A block also gets the first window of the next one, so no window ends at a block's edge.
     size = max(COMPONENT_ROWS.of(points), passes.window)
-    blocks = F.array_distinct(F.expr(f"array(rank DIV {size}, (rank - {passes.window}) DIV {size})"))
+    own, previous = f"rank DIV {size}", f"(rank - {passes.window}) DIV {size}"
+    blocks = F.expr(f"array_distinct(array({own}, greatest({previous}, 0)))")
     waves = []
     for first in range(0, passes.count, PASSES_PER_WAVE):
         wave = placed.select("record_id", "stratum", "embedding", F.inline("places"))

@@ -89,7 +89,8 @@ def _verdict(model: LanguageModel, min_closeness: float) -> Column:
                 own = languages == language
                 usual[own] = np.interp(np.log2(sizes[own]), *model.usual[language])
             rejected = (sizes == 0) | (scores < min_closeness * usual)
-            return {"lang_pred": languages, "score": scores, "rejected": rejected, "n_ngrams": sizes}
+            verdict = {"lang_pred": languages, "score": scores, "rejected": rejected}
+            return verdict | {"n_ngrams": sizes}
 
         return kernel
 
@@ -143,7 +144,8 @@ def _spherical_k_means(vectors: Vectors, count: int) -> np.ndarray:
 
     def centres(clusters: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         cells = vectors.spread(clusters) * BUCKETS + vectors.buckets
-        sums = np.bincount(cells, vectors.values, (count + 1) * BUCKETS).reshape(-1, BUCKETS)[chosen]
+        totals = np.bincount(cells, vectors.values, (count + 1) * BUCKETS)
+        sums = totals.reshape(-1, BUCKETS)[chosen]
         return (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
 
     centroids = centres(np.minimum(np.arange(rows), count), np.arange(min(rows, count)))

@@ -27,7 +27,7 @@ class Vectors:
     @classmethod
     def from_table(cls, table: pa.Table) -> "Vectors":
         """The inverse of ``columns``."""
-        buckets, values = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "values"))
+        buckets, values = (np.asarray(pc.list_flatten(table[n])) for n in ("buckets", "values"))
         offsets = offsets_of(pc.list_value_length(table["buckets"]).to_numpy())
         return cls(offsets, buckets.astype(np.intp), values)
 

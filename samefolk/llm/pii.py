@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def session_key(spark: SparkSession) -> str:
-    """The key in ``spark.samefolk.surrogateSecret``, or else a public one that suits only trials."""
+    """The key in ``spark.samefolk.surrogateSecret``, or a public one that suits only trials."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
         log.warning("%s is not set, so anyone can test guesses at the surrogates", KEY_SETTING)
@@ -63,7 +63,8 @@ def pseudonymise(
         "text", woven(F.col(parts)["gaps"], F.col(new)["surrogate"])
     )
     if length:
-        rewritten = rewritten.withColumn(length, F.length("text").cast(docs.schema[length].dataType))
+        declared = docs.schema[length].dataType
+        rewritten = rewritten.withColumn(length, F.length("text").cast(declared))
     untouched = docs.filter(~affected).withColumn(new, F.array().cast(_REPLACEMENTS))
     result = untouched.unionByName(rewritten.drop(row, parts))
     return (result.withColumn(report, F.col(new)) if report else result).drop(new)

@@ -55,7 +55,7 @@ def fit(measured: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> R
 
 
 def score(measured: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
-    """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``threshold`` on."""
+    """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``threshold``."""
     scored = measured.withColumn("score", model.probability(F.col("statistics")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

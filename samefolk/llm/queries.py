@@ -52,7 +52,7 @@ def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the vectors of each label that have a cosine of 0.98 or more, and pick one per group."""
+    """Group each label's vectors that have a cosine of 0.98 or more, and pick one per group."""
     return embedding_dedup.near_duplicates(read_table(spark, sf_dir, "embeddings"))
 
 
@@ -72,7 +72,8 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and identify those of all."""
     docs = read_documents(spark, sf_dir)
     identified = language.identify(docs, language.fit(docs.filter(~held_out())))
-    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    verdict = ("lang_pred", "score", "rejected")
+    return identified.select("doc_id", held_out().alias("held_out"), *verdict)
 
 
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ class Words:
         self.owners = pc.list_parent_indices(split).to_numpy()[lengths > 0]
 
     def per_text(self, places: np.ndarray | slice, amounts: np.ndarray | None = None) -> np.ndarray:
-        """For each text, the sum of ``amounts``, by default ones, over its words among ``places``."""
+        """Per text, the sum of ``amounts``, by default ones, over its words among ``places``."""
         return np.bincount(self.owners[places], amounts, len(self.texts)).astype(np.int64)
 
 

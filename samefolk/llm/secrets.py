@@ -85,7 +85,8 @@ def _verified(text: Column, rule: Rule, place: int) -> Column:
     """The rule's spans, or null. They follow from the lengths of the matches and the gaps."""
 
     def span(match: Column, end: Column) -> Column:
-        counts = F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match)
+        counted = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
+        counts = F.length(counted)
         fields = {
             "start": end - F.length(match),
             "place": F.lit(place),

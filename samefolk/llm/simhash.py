@@ -46,7 +46,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_columns("hashes").append_column("fingerprint", _majority(batch["hashes"]))
+            voted = _majority(batch["hashes"])
+            yield batch.drop_columns("hashes").append_column("fingerprint", voted)
 
     plain = F.translate(whole_text(), _CAPITALS + "\t\n\v\f\r", _CAPITALS.lower() + " " * 5)
     shingled = let(F.array_remove(F.split(plain, " "), ""), hashes)
@@ -112,7 +113,7 @@ def _identity() -> Column:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """Each row's ``doc_id``, identity ``row`` and ``fingerprint``, and its group's ``first`` row."""
+    """The ``fingerprints`` of all rows, each with the ``first`` row of its group."""
     rows = spill(fingerprints(docs, shingle_words))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     prints = spill(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
@@ -131,7 +132,8 @@ def _segments(max_bits: int) -> Column:
 
     def segment(low: int, end: int) -> Column:
         bits = F.shiftrightunsigned(F.shiftleft("fingerprint", BITS - end), BITS - end + low)
-        return F.struct(F.lit(low).alias("low"), F.lit(end - low).alias("width"), bits.alias("bits"))
+        place = F.lit(low).alias("low"), F.lit(end - low).alias("width")
+        return F.struct(*place, bits.alias("bits"))
 
     edges = (BITS * index // count for index in range(count + 1))
     return F.array(*(segment(low, end) for low, end in pairwise(edges)))
@@ -173,7 +175,8 @@ def _majority(hashes: pa.Array) -> pa.Array:
     edges = edges - edges[0]
     votes = np.zeros((len(hashes), BITS), np.int64)
     for start in range(0, len(values), VOTES_PER_STEP):
-        bits = np.unpackbits(values[start : start + VOTES_PER_STEP].view(np.uint8)).reshape(-1, BITS)
+        voters = values[start : start + VOTES_PER_STEP]
+        bits = np.unpackbits(voters.view(np.uint8)).reshape(-1, BITS)
         first = np.searchsorted(edges, start, "right") - 1
         end = np.searchsorted(edges, start + len(bits))
         # Four 16-bit counters are added as one 64-bit number; a step is too short to overflow them.

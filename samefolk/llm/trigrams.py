@@ -14,6 +14,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samefolk.functions.text import shingles
 from samefolk.llm.frames import whole_text
 
 BLOCK_CHARS = 65_536
@@ -61,9 +62,9 @@ def postings(docs: DataFrame) -> DataFrame:
 
     A very long text is taken in overlapping blocks, each of which lists its trigrams once.
     """
-    overlapping = F.lit(f"(?s)(?=(.{{3,{BLOCK_CHARS + 2}}})).{{1,{BLOCK_CHARS}}}")
+    overlapping = F.lit(f"(?s)(?=(.{{3,{BLOCK_CHARS + 2}}}+)).{{1,{BLOCK_CHARS}}}+")
     blocks = F.explode(F.regexp_extract_all(F.lower(whole_text()), overlapping, 1))
-    trigrams = F.array_distinct(F.regexp_extract_all("block", F.lit("(?s)(?=(...))"), 1))
+    trigrams = F.array_distinct(shingles("block", 3))
     return docs.select("doc_id", blocks.alias("block")).select(
         F.explode(trigrams).alias("trigram"), "doc_id"
     )

@@ -78,4 +78,5 @@ def smallest_reachable(ids: Sequence[int | None], linked) -> list[int | None]:
 
 def runs_python(rows: DataFrame) -> bool:
     """Whether the plan has a step that starts Python workers."""
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|Arrow", plan))

@@ -55,7 +55,8 @@ def test_every_early_character_gets_the_library_ids(name):
 
 
 def test_the_transducer_knows_exactly_its_words(tmp_path):
-    entries = {"tap": [1, 2], "taps": [1, 3], "top": [4], "tops": [4, 5], "é": [6], " ": [], "t": [7]}
+    entries = {"t": [7], "tap": [1, 2], "taps": [1, 3], "top": [4], "tops": [4, 5]}
+    entries |= {"é": [6], " ": []}
     asked = ["tops", "to", "tapss", "", "é", "x", " ", "t", "tap", "taps", "top", "è"]
     known, ids = mapped(tmp_path, entries).look_up(pa.array(asked))
     assert known.tolist() == [word in entries for word in asked]

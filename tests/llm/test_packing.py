@@ -59,7 +59,8 @@ def test_the_plan_fills_sequences_as_one_piece_at_a_time_would(lengths):
 
 
 def test_the_plan_does_not_grow_with_the_counts():
-    assert len(packing.plan({length: 10**10 + length for length in range(1, 1_025)}, 1_024)) < 10_000
+    histogram = {length: 10**10 + length for length in range(1, 1_025)}
+    assert len(packing.plan(histogram, 1_024)) < 10_000
 
 
 def test_sequences_hold_the_ids_of_every_odd_row(spark, tokenizer):

@@ -30,7 +30,7 @@ ROWS = odd_rows(TEXTS) + [(None, TEXTS[6]), (6, TEXTS[6])]
 
 def shape(text):
     """Digits, capitals and small letters as one sign each; a given name may change its length."""
-    text = re.sub(r"\w+", lambda word: "Name" if word[0].lower() in ALL_GIVEN_NAMES else word[0], text)
+    text = re.sub(rf"\b({'|'.join(map(str.title, ALL_GIVEN_NAMES))})\b", "Name", text)
     return [c.isdigit() or (c.isupper(), c.isalpha() or c) for c in text]
 
 

@@ -41,7 +41,7 @@ def test_odd_rows_get_one_place_each_and_are_written_there(spark, tmp_path):
 
 @pytest.mark.parametrize("copies", [[1_000], [200] * 9])
 def test_heavy_groups_of_copies_are_scattered_and_light_ones_are_not(spark, copies):
-    heavy = [prose(-1 - group, 20) + "!" for group, count in enumerate(copies) for _ in range(count)]
+    heavy = [prose(900 + n, 20) for n, count in enumerate(copies) for _ in range(count)]
     texts = heavy + [prose(seed, 20) for seed in range(150)] * 2
     records = measured(documents(spark, list(enumerate(texts))))
     found = ShardMap.plan(records, 8).assign(records).collect()
