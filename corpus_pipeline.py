@@ -21,7 +21,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop texts far from them all."""
+    """Learn the languages that the documents are labelled with, and drop texts far from all."""
     return language.keep_identified(docs, language.fit(docs.filter(~held_out())))
 
 
