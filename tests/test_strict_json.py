@@ -4,10 +4,14 @@ import json
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from samefolk.functions.strict_json import Member, has_other_keys, with_members
-from tests.support import assert_same_rows
+from samefolk.jobs import JOBS
+from samefolk.model import ATTRIBUTES, PLATFORMS
+from tests.awkward_tables import START
+from tests.support import assert_same_rows, tuples, write_tables
 
 # Made-up documents, which the test corrupts at random.
 SEEDS = [
@@ -19,7 +23,8 @@ SEEDS = [
     '"{\\"a\\": 1}"',
     "null",
 ]
-SCRAPS = [*'{}[]",:\\ \n\t\'a0-/', "null", "NaN", '"a":', "\N{NO-BREAK SPACE}", "é", "/**/"]
+SCRAPS = [*'{}[]",:\\ \n\t\'a0-/.e', "null", "NaN", '"a":', "\N{NO-BREAK SPACE}", "é", "/**/"]
+NUMBERS = ["1e400", "-1e999", "7" * 1_200, "12345678.5", "0.10000000000000000001", "-0", "1.0E+2"]
 
 
 def damaged(chance: random.Random) -> str:
@@ -64,3 +69,37 @@ def test_other_values_read_as_compact_json(spark):
     rows = spark.createDataFrame([('{"a": {"z": [1, 2.5, " \\" "], "b": true}}',)], "text string")
     value = with_members(rows, F.col("text")).select(Member("a").text()).first()[0]
     assert value == '{"z":[1,2.5," \\" "],"b":true}'
+
+
+@pytest.fixture(scope="module")
+def extreme_numbers(tmp_path_factory):
+    """Made-up payloads and lines that hold each number where a string, or nothing, is expected."""
+    profile = json.dumps({platform: dict.fromkeys(ATTRIBUTES, "x") for platform in PLATFORMS})
+    profile = profile.replace('"alias": "x"', '"alias": N').replace('"bio": "x"', '"bio": [N, "N"]')
+    lines = [("dimension", '{"alias":N}'), ("fact", '{"post":N}'), ("fact", '{"date":N}')]
+    tables = {name: [] for name in ("entities", "profile_payloads", "post_payloads", "load_lines")}
+    for at, number in enumerate(NUMBERS):
+        tables["entities"].append((number, None))
+        tables["profile_payloads"].append((at, number, 1, profile.replace("N", number), START))
+        for n, payload in enumerate(['{"post":N}', '{"other":N,"post":"N"}'], 2 * at):
+            tables["post_payloads"].append((n, "GitHub", "a", payload.replace("N", number), START))
+        for n, (kind, line) in enumerate(lines, 3 * at):
+            tables["load_lines"].append((n, "GitHub", kind, line.replace("N", number)))
+    return write_tables(tmp_path_factory.mktemp("numbers"), tables)
+
+
+@pytest.mark.parametrize("name", ["ingest_posts", "stream_post_ingest"])
+def test_a_number_is_never_a_post_and_never_spoils_one(spark, extreme_numbers, name):
+    posts = JOBS[name](spark, extreme_numbers).select("payload_id", "post")
+    assert sorted(tuples(posts)) == [(2 * at + 1, number) for at, number in enumerate(NUMBERS)]
+
+
+@pytest.mark.parametrize("name", ["load_dimension_rows", "load_fact_rows"])
+def test_a_number_in_place_of_a_string_is_a_bad_type(spark, extreme_numbers, name):
+    assert {row.status for row in JOBS[name](spark, extreme_numbers).collect()} == {"bad_type"}
+
+
+def test_numbers_in_profiles_keep_their_spelling(spark, extreme_numbers):
+    profiles = JOBS["ingest_profiles"](spark, extreme_numbers)
+    found = set(tuples(profiles.select("original_figure", "alias", "bio")))
+    assert found == {(number, number, f'[{number},"{number}"]') for number in NUMBERS}
