@@ -6,7 +6,8 @@ session, for example with ``--conf spark.samefolk.tileRows=32768``.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -20,10 +21,19 @@ class Limit:
         """The value in force in the session that ``rows`` belongs to."""
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
+    def require(self, rows: DataFrame, size: Column) -> None:
+        """Stop unless ``size``, summed over the rows, is within the bound."""
+        total = rows.agg(F.sum(size)).first()[0] or 0
+        if total > self.of(rows):
+            raise ValueError(f"this input needs {self.setting} to be at least {total}")
+
 
 # Vectors on one side of a search tile.
 TILE_ROWS = Limit("spark.samefolk.tileRows", 65_536)
 
+# Copies of each vector that are shuffled at a time; a search that needs more runs in waves.
+WAVE_COPIES = Limit("spark.samefolk.waveCopies", 32)
+
 # Records of one connected group whose mutual distances a task may hold at once.
 COMPONENT_ROWS = Limit("spark.samefolk.componentRows", 4_096)
 
@@ -33,7 +43,7 @@ VECTOR_COPIES = Limit("spark.samefolk.vectorCopies", 256)
 # Rows of one group, or links of one graph, that a single task may be given.
 TASK_ROWS = Limit("spark.samefolk.taskRows", 500_000)
 
-# Bytes of posts that may be nested in one row.
+# Bytes of a hot account's posts that one task nests or embeds.
 PAGE_BYTES = Limit("spark.samefolk.pageBytes", 8 << 20)
 
 # Rows of a table that may be broadcast.
@@ -41,3 +51,6 @@ BROADCAST_ROWS = Limit("spark.samefolk.broadcastRows", 50_000)
 
 # Bytes of a model that may be sent to every task.
 BROADCAST_BYTES = Limit("spark.samefolk.broadcastBytes", 64 << 20)
+
+# Bytes of a model that is fitted in one piece. A job that would need more stops and says so.
+MODEL_BYTES = Limit("spark.samefolk.modelBytes", 256 << 20)

@@ -33,6 +33,10 @@ class Files:
         """Have the root removed when the application ends; only for folders that it made."""
         self._system.deleteOnExit(self._path(self.root))
 
+    def remove(self) -> None:
+        """Remove the root now; only for folders that this application made."""
+        self._system.delete(self._path(self.root), True)
+
     def read_text(self, file: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(file))

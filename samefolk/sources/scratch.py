@@ -29,10 +29,40 @@ def spill(rows: DataFrame) -> DataFrame:
     It suits large results, and loops: a checkpoint inherits the size estimate of its plan, which
     every further join multiplies, whereas a written table is planned by its true size.
     """
-    folder = new_folder(rows.sparkSession, "spill")
-    rows.write.parquet(folder)
-    Files(rows.sparkSession, folder).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_folder(rows.sparkSession, "spill"))
+
+
+class Rolling:
+    """The state of a loop, spilled at every step; only the latest step takes up space."""
+
+    def __init__(self):
+        self._latest: Files | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Spill the next state. Whatever was derived from the last one can no longer be read."""
+        spark, earlier = rows.sparkSession, self._latest
+        self._latest = Files(spark, new_folder(spark, "rolling"))
+        stored = _written(rows, self._latest.root)
+        if earlier is not None:
+            earlier.remove()
+        return stored
+
+
+class Pile:
+    """Rows that a loop gathers, each of which is written once."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = new_folder(spark, "pile")
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Spill further rows, and return all so far."""
+        return _written(rows, self._folder)
+
+
+def _written(rows: DataFrame, own_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(own_folder)
+    Files(rows.sparkSession, own_folder).remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
