@@ -1,7 +1,6 @@
 """How far apart arbitrary records lie: the background against which a match stands out."""
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,9 +8,8 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.matrices import TICKS, ticks_between
 from samefolk.operators.scoring import all_ticks
-from samefolk.operators.skew import platform_sizes
 from samefolk.operators.tiles import Tile, Tiling
-from samefolk.sources.literals import literal_table
+from samefolk.sources.scratch import spill
 
 BUCKETS_PER_UNIT = 20
 PERCENTS = (1, 5, 25, 50, 95)
@@ -59,14 +57,9 @@ def quantiles(records: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFra
     inside the blocks are scored. Every pair is then equally likely to be, independently of any
     other, and the work grows only linearly. Small platforms make one block and are exact.
     """
-    sizes = platform_sizes(records)
-    plans = [_plan(a, b, sizes[a], sizes[b]) for a, b in combinations(sizes, 2)]
     pair = "platform_a string, platform_b string, n_pairs bigint"
-    sides = literal_table(
-        records.sparkSession,
-        [(platform, *plan) for plan in plans for platform in plan[:2]],
-        f"platform string, {pair}, blocks bigint, stride bigint",
-    )
+    either = F.explode(F.array("platform_a", "platform_b"))
+    sides = spill(_plans(records).withColumn("platform", either))
 
     def sample(tile: Tile) -> Iterator[dict]:
         plan = tile.left.table.slice(0, 1).to_pylist()[0]
@@ -80,10 +73,9 @@ def quantiles(records: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFra
 
     lot = F.xxhash64("platform_a", "platform_b", "record_id")
     block = F.struct("platform_a", "platform_b", F.pmod(lot, F.col("blocks")).alias("number"))
-    # The bound on the number of platforms keeps the plans small enough to broadcast.
     dealt = (
         records.select("record_id", "platform", "embedding")
-        .join(F.broadcast(sides), "platform")
+        .join(sides, "platform")
         .withColumns({"block": block, "offset": F.pmod(F.xxhash64(lot), F.col("stride"))})
     )
     # The strides leave a fixed number of distances per pair of platforms, whatever their size.
@@ -100,9 +92,16 @@ def quantiles(records: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFra
     )
 
 
-def _plan(platform_a: str, platform_b: str, size_a: int, size_b: int) -> tuple:
-    """The number of blocks for two platforms, and the stride at which distances are kept."""
-    pairs = size_a * size_b
-    blocks = max(1, min(pairs // SAMPLE_PAIRS, max(size_a, size_b) // MIN_BLOCK_ROWS))
-    stride = max(1, pairs // blocks // min(SAMPLE_PAIRS, blocks * BLOCK_QUANTILES))
-    return platform_a, platform_b, pairs, blocks, stride
+def _plans(records: DataFrame) -> DataFrame:
+    """For every two platforms, the number of blocks and the stride at which distances are kept."""
+    sizes = records.groupBy("platform").count().agg(F.collect_list(F.struct("*")).alias("sizes"))
+    pairs = sizes.withColumn("a", F.explode("sizes")).withColumn("b", F.explode("sizes"))
+    blocks = f"least(n_pairs DIV {SAMPLE_PAIRS}, greatest(a.count, b.count) DIV {MIN_BLOCK_ROWS})"
+    kept = f"least({SAMPLE_PAIRS}, blocks * {BLOCK_QUANTILES})"
+    return pairs.filter("a.platform < b.platform").selectExpr(
+        "a.platform AS platform_a",
+        "b.platform AS platform_b",
+        "a.count * b.count AS n_pairs",
+        f"greatest(1, {blocks}) AS blocks",
+        f"greatest(1, n_pairs DIV blocks DIV {kept}) AS stride",
+    )

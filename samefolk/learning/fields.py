@@ -11,28 +11,23 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.matrices import to_matrix, to_unit_matrix, to_vectors
 from samefolk.functions.vectors import unit_vector, vector_sum
+from samefolk.limits import MODEL_BYTES
 from samefolk.model import SERVICE_DIMENSIONS
 from samefolk.operators.moments import moments, shrunk
 from samefolk.sources.scratch import checkpoint
 from samefolk.sources.warehouse import Warehouse
 
 MODEL_TABLE = "field_classifier"
-MAX_FIELDS = 10_000
 SHRINKAGE = 0.2
 
 
 def train(warehouse: Warehouse, examples: DataFrame, dimensions: int = SERVICE_DIMENSIONS) -> None:
     """Learn from ``embedding`` and a non-null ``field``, and replace the stored model."""
     units = checkpoint(examples.select("field", unit_vector("embedding").alias("unit")))
-    fields = (
-        units.groupBy("field")
-        .agg(F.count("*").alias("n"), vector_sum("unit", dimensions).alias("total"))
-        .orderBy("field")
-        .limit(MAX_FIELDS + 1)
-        .toArrow()
-    )
-    if fields.num_rows > MAX_FIELDS:
-        raise ValueError(f"cannot tell more than {MAX_FIELDS} fields apart")
+    sums = F.count("*").alias("n"), vector_sum("unit", dimensions).alias("total")
+    per_field = checkpoint(units.groupBy("field").agg(*sums))
+    MODEL_BYTES.require(per_field, F.octet_length("field") + 8 * dimensions)
+    fields = per_field.toArrow().sort_by("field")
     counts = fields["n"].to_numpy()
     means = to_matrix(fields["total"]).reshape(-1, dimensions) / counts[:, None]
     overall = moments(units, "unit", dimensions)
