@@ -60,7 +60,8 @@ def forests(tiling: Tiling, below: float) -> DataFrame:
             ids, offset = np.concatenate([ids, tile.right.values("record_id")]), len(ids)
         close = close_in_tile(tile, below, spanning=tile.pairs is None)
         links = ((left, right + offset) for left, right, _ in close)
-        roots = roots_of(len(ids), links if tile.pairs is None else _without(links, tile.pairs, ids))
+        allowed = links if tile.pairs is None else _without(links, tile.pairs, ids)
+        roots = roots_of(len(ids), allowed)
         linked = roots != np.arange(len(ids))
         yield {"record_a": ids[roots[linked]], "record_b": ids[linked]}
 

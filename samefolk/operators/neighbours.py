@@ -7,19 +7,22 @@ Inputs have a unique ``record_id`` and a usable ``embedding``. Equal distances g
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from samefolk.functions.matrices import TICKS, to_ticks
-from samefolk.limits import TILE_ROWS
+from samefolk.limits import BROADCAST_BYTES, TILE_ROWS
 from samefolk.operators.copies import Census, first_copies, with_original
 from samefolk.operators.scoring import close_rows, nearest_rows
 from samefolk.operators.skew import attach, never_broadcast
-from samefolk.operators.tiles import Part, Tile, Tiling
+from samefolk.operators.tiles import Kernel, Part, Tile, Tiling
 
 
 class Scope(Enum):
@@ -59,17 +62,44 @@ class Search:
         """Each record's neighbours among the records themselves, itself included."""
         return self.run(records, records)
 
+    def across(self, some: DataFrame, others: DataFrame) -> DataFrame:
+        """Each record's neighbours in the other table, from one pass over the pairs."""
+        censuses = Census.of(some), Census.of(others)
+        if any(census.many_copies for census in censuses):
+            return self.run(some, others).unionByName(self.run(others, some))
+        sides = [self._narrow(rows, [*self.keep, *self.fetch]) for rows in (some, others)]
+        tiling = Tiling.between(*sides, tuple(census.rows for census in censuses))
+        return self._best_of(tiling, self._both_ways, self._schema(*sides))
+
+    def run_few(self, queries: DataFrame, base: DataFrame) -> DataFrame:
+        """As ``run``. Queries measured to be few are broadcast, and the base is only scanned."""
+        sides = self._narrow(queries, self.keep), self._narrow(base, self.fetch)
+        numbers = sides[0].agg(F.sum(F.size("embedding"))).first()[0]
+        if not numbers or 8 * numbers > BROADCAST_BYTES.of(base):
+            return self.run(queries, base)
+        shipped = base.sparkSession.sparkContext.broadcast(sides[0].toArrow())
+        schema = self._schema(*sides).toNullable()
+        layout = to_arrow_schema(schema)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asking = Part(shipped.value)
+            for batch in batches:
+                offered = Part(pa.Table.from_batches([batch]).sort_by("record_id"))
+                yield from pa.table(self._winners(asking, offered), schema=layout).to_batches()
+
+        return self._merge(sides[1].mapInArrow(scan, schema), repeats=False)
+
     def run_in_blocks(self, queries: DataFrame, base: DataFrame, block: str) -> DataFrame:
         """As ``run``, within blocks. A row listed under several blocks meets the rows of all."""
         sides = self._narrow(queries, [block, *self.keep]), self._narrow(base, [block, *self.fetch])
-        found = Tiling.between_in_blocks(*sides, block).map(self._one_way, self._schema(*sides))
-        return self._merge(found, repeats=True)
+        tiling = Tiling.between_in_blocks(*sides, block)
+        return self._best_of(tiling, self._one_way, self._schema(*sides), repeats=True)
 
     def among_in_blocks(self, records: DataFrame, block: str) -> DataFrame:
         """As ``run_in_blocks`` of the records with themselves, at half the shuffle."""
         rows = self._narrow(records, [block, *self.keep, *self.fetch])
-        found = Tiling.among_in_blocks(rows, block).map(self._both_ways, self._schema(rows, rows))
-        return self._merge(found, repeats=True)
+        tiling = Tiling.among_in_blocks(rows, block)
+        return self._best_of(tiling, self._both_ways, self._schema(rows, rows), repeats=True)
 
     def contenders(self, base: DataFrame, *keys: str) -> DataFrame:
         """The base without those copies of a vector, with equal ``keys``, that can never win."""
@@ -107,12 +137,19 @@ class Search:
         if base is queries and sizes[1] > TILE_ROWS.of(base):
             # Candidates have to be merged anyway, so each tile may as well serve both its parts.
             rows = self._narrow(base, [*self.keep, *self.fetch])
-            found = Tiling.among(rows, sizes[1]).map(self._both_ways, self._schema(rows, rows))
-            return self._merge(found, repeats=False)
+            tiling = Tiling.among(rows, sizes[1])
+            return self._best_of(tiling, self._both_ways, self._schema(rows, rows))
         sides = self._narrow(queries, self.keep), self._narrow(base, self.fetch)
         tiling = Tiling.between(*sides, sizes)
-        found = tiling.map(self._one_way, self._schema(*sides))
-        return found if tiling.one_tile_per_query else self._merge(found, repeats=False)
+        if tiling.one_tile_per_query:
+            return tiling.map(self._one_way, self._schema(*sides))
+        return self._best_of(tiling, self._one_way, self._schema(*sides))
+
+    def _best_of(
+        self, tiling: Tiling, kernel: Kernel, schema: StructType, repeats: bool = False
+    ) -> DataFrame:
+        merge = partial(self._merge, repeats=repeats)
+        return merge(tiling.map(kernel, schema, thin=merge))
 
     def _one_way(self, tile: Tile) -> Iterator[dict]:
         yield self._winners(tile.left, tile.right)
@@ -196,23 +233,34 @@ def overall_rank(matches: DataFrame, base: DataFrame) -> DataFrame:
 
     ``matches`` has the query's ``record_id`` and ``embedding``, ``match_id`` and ``distance``.
     Counting the rows ahead of a match tells whether it is in the top k for any k at all,
-    without listing k neighbours. Columns: ``record_id``, ``match_id``, ``overall_rank``.
+    without listing k neighbours. A query is scored once for all its few matches.
+    Columns: ``record_id``, ``match_id``, ``overall_rank``.
     """
 
     def kernel(tile: Tile) -> Iterator[dict]:
         queries, ids = tile.left, tile.right.values("record_id")
-        bound, match = to_ticks(queries.values("distance")), queries.values("match_id")
-        ahead = np.zeros(len(queries), np.int64)
-        for query, row, ticks in close_rows(queries.unit, tile.right.unit, bound + 1):
-            earlier = (ticks < bound[query]) | (ids[row] < match[query])
-            np.add.at(ahead, query[earlier & (ids[row] != match[query])], 1)
-        yield {"record_id": queries.values("record_id"), "match_id": match, "ahead": ahead}
+        listed = queries.table["matches"].combine_chunks()
+        distance, match = (np.asarray(field) for field in listed.flatten().flatten())
+        bound, counts = to_ticks(distance), pc.list_value_length(listed).to_numpy()
+        last, ahead = np.cumsum(counts) - 1, np.zeros(len(match), np.int64)
+        for query, row, ticks in close_rows(queries.unit, tile.right.unit, bound[last] + 1):
+            # From each query's farthest match to its nearest, ever fewer rows are still ahead.
+            for back in range(counts.max()):
+                at = last[query] - back
+                earlier = (ticks < bound[at]) | ((ticks == bound[at]) & (ids[row] < match[at]))
+                np.add.at(ahead, at[earlier & (ids[row] != match[at])], 1)
+                still = earlier & (back + 1 < counts[query])
+                query, row, ticks = query[still], row[still], ticks[still]
+        askers = np.repeat(queries.values("record_id"), counts)
+        yield {"record_id": askers, "match_id": match, "ahead": ahead}
 
     key = id_type(base)
-    counts = Tiling.between(
-        matches.select("record_id", "embedding", "match_id", "distance"),
-        base.select("record_id", "embedding"),
-    ).map(kernel, f"record_id {key}, match_id {key}, ahead bigint")
+    per_query = matches.groupBy("record_id").agg(
+        F.first("embedding").alias("embedding"),
+        F.sort_array(F.collect_list(F.struct("distance", "match_id"))).alias("matches"),
+    )
+    tiling = Tiling.between(per_query, base.select("record_id", "embedding"))
+    counts = tiling.map(kernel, f"record_id {key}, match_id {key}, ahead bigint")
     return counts.groupBy("record_id", "match_id").agg((F.sum("ahead") + 1).alias("overall_rank"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from samefolk.limits import BROADCAST_ROWS
 from samefolk.sources.scratch import checkpoint
 
-MAX_PLATFORMS = 200
+IN_DEMAND_ASKERS = 256
 ASKERS_PER_COPY = 16
 
 
@@ -50,28 +50,29 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 def attach_bulky(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *spread_by: str
 ) -> DataFrame:
-    """A left join to large lookup rows, some of which very many ``rows`` ask for.
+    """A left join to large lookup rows, some of which very many ``rows`` may ask for.
 
     Adaptive execution judges skew by what enters a join, and so misses that one input row here
-    can become gigabytes of output. A lookup row in demand is therefore copied to several tasks,
-    among which its askers are dealt by ``spread_by``.
+    can become gigabytes of output. A lookup row measured to be in demand is therefore copied to
+    several tasks, among which its askers are dealt by ``spread_by``.
     """
-    ways = F.ceil(F.sqrt(F.count("*") / ASKERS_PER_COPY)).alias("_ways")
-    in_demand = rows.groupBy(*keys).agg(ways).filter("_ways > 1")
-    count = F.coalesce("_ways", F.lit(1))
-    asking = attach(rows, in_demand, keys).withColumn("_way", F.pmod(F.xxhash64(spread_by), count))
-    offered = lookup.join(in_demand, list(keys), "left").withColumn(
-        "_way", F.explode(F.sequence(F.lit(0), count - 1))
-    )
-    joined = attach(asking, never_broadcast(offered.drop("_ways")), [*keys, "_way"])
-    return joined.drop("_way", "_ways")
-
-
-def platform_sizes(rows: DataFrame) -> dict[str, int]:
-    """The number of rows on each platform, in name order."""
-    sizes = rows.groupBy("platform").count().orderBy("platform").limit(MAX_PLATFORMS + 1).collect()
-    if len(sizes) > MAX_PLATFORMS:
-        raise ValueError(f"the platform column holds more than {MAX_PLATFORMS} different names")
-    return dict(sizes)
+    in_demand = hot_groups(rows, keys, IN_DEMAND_ASKERS)
+    if in_demand is None:
+        return attach(rows, never_broadcast(lookup), keys)
+    ways = F.coalesce(F.ceil(F.sqrt(F.col("size") / ASKERS_PER_COPY)), F.lit(1))
+    asking, offered = (side.join(in_demand, list(keys), "left") for side in (rows, lookup))
+    return attach(
+        asking.select(*rows.columns, F.pmod(F.xxhash64(*spread_by), ways).alias("_way")),
+        never_broadcast(
+            offered.select(*lookup.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_way"))
+        ),
+        [*keys, "_way"],
+    ).drop("_way")
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once, and mark them for broadcast if their count is within the bound."""
+    stored = checkpoint(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS.of(rows) else stored

@@ -7,6 +7,9 @@ results are shuffled, never the pairs.
 
 With blocks, only the rows of one block meet. Most blocks then make a single tile, and just
 the oversized ones are dealt into parts.
+
+A row is copied to every tile of its part. So that the shuffle at any one time stays a bounded
+multiple of the input, many tiles are run in successive *waves*.
 """
 
 import math
@@ -17,14 +20,15 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samefolk.functions.matrices import to_unit_matrix
-from samefolk.limits import TILE_ROWS
+from samefolk.limits import TILE_ROWS, WAVE_COPIES
 from samefolk.operators.skew import hot_groups
+from samefolk.sources.scratch import Pile, Rolling
 
 # Below this many pairs, starting another task costs more than it saves.
 MIN_TILE_PAIRS = 4_000_000
@@ -92,7 +96,7 @@ class Tiling:
     """Rows assigned to their tiles, ready for a kernel."""
 
     placed: DataFrame
-    keys: list[str]
+    waves: "_Waves"
     left_columns: list[str]
     right_columns: list[str]
     one_tile_per_query: bool = False
@@ -107,7 +111,8 @@ class Tiling:
         """
         down, across = _grid(queries, *(sizes or (queries.count(), base.count())))
         rows = _in_rectangle(queries, base, F.lit(down), F.lit(across))
-        return cls(*_by_tile(rows, down * across), queries.columns, base.columns, across == 1)
+        waves = _Waves.of_tiles(rows, down * across, copies=min(down, across))
+        return cls(rows, waves, queries.columns, base.columns, across == 1)
 
     @classmethod
     def among(
@@ -124,7 +129,8 @@ class Tiling:
             tile = _triangle_tile(_part(parts, "record_a"), _part(parts, "record_b"))
             notes = pairs.withColumns({"_tile": tile, "_side": F.lit(_PAIR)})
             placed = placed.unionByName(notes, allowMissingColumns=True)
-        return cls(*_by_tile(placed, count * (count + 1) // 2), rows.columns, rows.columns)
+        waves = _Waves.of_tiles(rows, count * (count + 1) // 2, copies=count)
+        return cls(placed, waves, rows.columns, rows.columns)
 
     @classmethod
     def between_in_blocks(cls, queries: DataFrame, base: DataFrame, block: str) -> "Tiling":
@@ -132,19 +138,25 @@ class Tiling:
         sizes = _BlockSizes.of(queries.select(block).union(base.select(block)), block)
         parts = F.col("_parts")
         rows = _in_rectangle(sizes.with_parts(queries), sizes.with_parts(base), parts, parts)
-        return cls(*sizes.by_tile(rows), queries.columns, base.columns)
+        return cls(rows.drop("_parts"), sizes.waves(rows), queries.columns, base.columns)
 
     @classmethod
     def among_in_blocks(cls, rows: DataFrame, block: str, part_rows: int | None = None) -> "Tiling":
         """As ``among``, for the rows of each value of a non-null column."""
         sizes = _BlockSizes.of(rows, block, part_rows)
         placed = _in_triangle(sizes.with_parts(rows), F.col("_parts"))
-        return cls(*sizes.by_tile(placed), rows.columns, rows.columns)
-
-    def map(self, kernel: Kernel, schema: StructType | str) -> DataFrame:
+        return cls(placed.drop("_parts"), sizes.waves(rows), rows.columns, rows.columns)
+
+    def map(
+        self,
+        kernel: Kernel,
+        schema: StructType | str,
+        thin: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Run the kernel on each tile with rows on both sides.
 
-        It yields batches of named columns, which are passed on as they come.
+        It yields batches of named columns, which are passed on as they come. ``thin`` drops the
+        results that cannot matter any more, and is applied between waves.
         """
         schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         layout, columns = to_arrow_schema(schema), (self.left_columns, self.right_columns)
@@ -154,7 +166,17 @@ class Tiling:
             if len(tile.left) and len(tile.right):
                 yield from _joined_up(pa.table(found, schema=layout) for found in kernel(tile))
 
-        return self.placed.groupBy(*self.keys).applyInArrow(run, schema)
+        results = (tiles.applyInArrow(run, schema) for tiles in self.waves.deal(self.placed))
+        if self.waves.count == 1:
+            return next(results)
+        if thin is None:
+            pile = Pile(self.placed.sparkSession)
+            return [pile.add(found) for found in results][-1]
+        state = Rolling()
+        kept = state.keep(thin(next(results)))
+        for found in results:
+            kept = state.keep(thin(kept.unionByName(found)))
+        return kept
 
 
 def task_count(rows: DataFrame, at_least: int = 0) -> int:
@@ -230,12 +252,13 @@ class _BlockSizes:
         sized = rows.join(self.oversized, self.block, "left")
         return sized.withColumn("_parts", self._parts()).drop("size")
 
-    def by_tile(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        tiles = 0
+    def waves(self, rows: DataFrame) -> "_Waves":
+        tiles, copies, parts = 0, 1, self._parts()
         if self.oversized is not None:
-            tiles = self.oversized.agg(F.sum(self._parts() * self._parts())).first()[0]
-        keys, tasks = [self.block, "_tile"], task_count(rows, tiles // BLOCK_PARTS_PER_TILE**2)
-        return rows.drop("_parts").repartition(tasks, *keys), keys
+            tiles, copies = self.oversized.agg(F.sum(parts * parts), F.max(parts)).first()
+        count = math.ceil(copies / WAVE_COPIES.of(rows))
+        tasks = task_count(rows, tiles // count // BLOCK_PARTS_PER_TILE**2)
+        return _Waves(count, tasks, self.block)
 
     def _parts(self) -> Column:
         return F.coalesce(F.ceil(F.col("size") / self.part_rows), F.lit(1))
@@ -271,9 +294,26 @@ def _triangle_tile(one: Column, other: Column) -> Column:
     return F.shiftright(high * (high + 1), 1) + F.least(one, other)
 
 
-def _by_tile(rows: DataFrame, tiles: int) -> tuple[DataFrame, list[str]]:
-    if tiles > MAX_TASKS:
-        return rows.repartition(MAX_TASKS, "_tile"), ["_tile"]
-    # One tile per task; hashing so few keys would double up some tasks and leave others idle.
-    numbered = rows.withColumn("_tile", F.col("_tile").cast("int"))
-    return numbered.repartitionById(tiles, "_tile"), ["_tile"]
+@dataclass(frozen=True)
+class _Waves:
+    """Tiles dealt in turn into ``count`` waves of so many ``tasks``."""
+
+    count: int
+    tasks: int
+    block: str | None = None
+
+    @classmethod
+    def of_tiles(cls, rows: DataFrame, tiles: int, copies: int) -> "_Waves":
+        count = math.ceil(copies / WAVE_COPIES.of(rows))
+        return cls(count, math.ceil(tiles / count))
+
+    def deal(self, placed: DataFrame) -> Iterator[GroupedData]:
+        keys = [self.block, "_tile"] if self.block else ["_tile"]
+        for wave in range(self.count):
+            rows = placed.filter(F.col("_tile") % self.count == wave) if self.count > 1 else placed
+            if self.block or self.tasks > MAX_TASKS:
+                yield rows.repartition(min(self.tasks, MAX_TASKS), *keys).groupBy(*keys)
+                continue
+            # One tile per task; hashing so few keys would double up some and leave others idle.
+            numbered = rows.withColumn("_tile", F.expr(f"int(_tile DIV {self.count})"))
+            yield numbered.repartitionById(self.tasks, "_tile").groupBy(*keys)
