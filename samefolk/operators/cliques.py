@@ -2,8 +2,9 @@
 
 The rule is first fit: in id order, a record joins the earliest group that it is close to
 throughout, or founds a new one. A founder was refused by every earlier group, so no two groups
-can be united. A component too large for one task is taken in consecutive instalments; which
-existing groups the records of an instalment fit is then worked out over all executors.
+can be united. A component too large for one task stays whole if one pass finds it close
+throughout. Otherwise it is taken in consecutive instalments; which existing groups the records of
+an instalment fit is then worked out over all executors.
 """
 
 from collections import defaultdict
@@ -18,9 +19,10 @@ from samefolk.limits import COMPONENT_ROWS
 from samefolk.operators.components import map_components
 from samefolk.operators.neighbours import id_type
 from samefolk.operators.ordered import OrderedGroups
-from samefolk.operators.skew import attach, hot_groups
+from samefolk.operators.scoring import all_ticks
+from samefolk.operators.skew import attach, broadcast_if_few, hot_groups
 from samefolk.operators.tiles import Part, Tile, Tiling
-from samefolk.sources.scratch import spill
+from samefolk.sources.scratch import Pile, spill
 
 ROWS_AT_ONCE = 64
 
@@ -34,22 +36,38 @@ def first_fit_cliques(records: DataFrame, below: float) -> DataFrame:
     if large is None:
         return _place(records.withColumn("fits", fits_nothing), below)
     small = records.join(large, "component", "anti").withColumn("fits", fits_nothing)
+    crowded = spill(records.join(large, "component", "semi"))
+    loose = broadcast_if_few(_loose_components(crowded, below))
+    tight = crowded.join(loose, "component", "anti").drop("embedding")
+    names = tight.groupBy("component").agg(F.min("record_id").alias("group_id"))
+    settled = _place(small, below).unionByName(attach(tight, names, ["component"]))
     queue = spill(
-        OrderedGroups.of(records.join(large, "component", "semi"), ["component"], ["record_id"])
+        OrderedGroups.of(crowded.join(loose, "component", "semi"), ["component"], ["record_id"])
         .with_running_total("instalment", F.lit(1))
         .rows()
         .withColumn("instalment", F.ceil(F.col("instalment") / limit))
     )
-    placed = None
-    for instalment in range(1, queue.agg(F.max("instalment")).first()[0] + 1):
-        batch = queue.filter(F.col("instalment") == instalment).drop("instalment")
+    pile, placed = Pile(records.sparkSession), None
+    for instalment in range(queue.agg(F.max("instalment")).first()[0] or 0):
+        batch = queue.filter(F.col("instalment") == instalment + 1).drop("instalment")
         if placed is None:
             offered = batch.withColumn("fits", fits_nothing)
         else:
             offered = batch.join(_fitting_groups(batch, placed, below), "record_id", "left")
-        grouped = batch.join(_place(offered, below).drop("component"), "record_id")
-        placed = spill(grouped if placed is None else placed.unionByName(grouped))
-    return _place(small, below).unionByName(placed.drop("embedding"))
+        placed = pile.add(batch.join(_place(offered, below).drop("component"), "record_id"))
+    return settled if placed is None else settled.unionByName(placed.drop("embedding"))
+
+
+def _loose_components(records: DataFrame, below: float) -> DataFrame:
+    """The components with two records that are not close. Any other is a single group."""
+
+    def find_far_pair(tile: Tile) -> Iterator[dict]:
+        bound = to_ticks(below)
+        if any(ticks.max() >= bound for ticks in all_ticks(tile.left.unit, tile.right.unit)):
+            yield {"component": tile.left.values("component")[:1]}
+
+    tiling = Tiling.among_in_blocks(records, "component")
+    return tiling.map(find_far_pair, f"component {id_type(records)}").distinct()
 
 
 def _fitting_groups(batch: DataFrame, placed: DataFrame, below: float) -> DataFrame:

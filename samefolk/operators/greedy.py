@@ -1,28 +1,30 @@
 """Greedy merging, closest pair first, into groups that hold no platform twice.
 
 The rule is sequential, but it never looks beyond a connected component, so components that fit
-a task are solved there. Larger ones are first shrunk over all executors, by two steps that give
-exactly what the sequential rule would: copies of one vector are grouped by counting, and two
-groups that are each other's closest possible partner are merged.
+a task are solved there. Larger ones are first shrunk over all executors, by steps that give exactly
+what the sequential rule would. Copies of one vector are grouped by counting. Two groups that are
+each other's closest possible partner are merged, which thins a wide component everywhere at once.
+And the rule is applied to the next *band*: as many of the closest pairs as one task can take,
+which works through a crowd in which all choose the same few.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefolk.functions.matrices import TICKS, ticks_between, to_ticks
 from samefolk.functions.vectors import unit_vector
-from samefolk.limits import COMPONENT_ROWS
+from samefolk.limits import COMPONENT_ROWS, TASK_ROWS
 from samefolk.operators.components import map_components, spanning_links
 from samefolk.operators.neighbours import id_type
 from samefolk.operators.ordered import OrderedGroups
 from samefolk.operators.scoring import nearest_rows
 from samefolk.operators.skew import hot_groups
 from samefolk.operators.tiles import Part, Tile, Tiling
-from samefolk.sources.scratch import spill
+from samefolk.sources.scratch import Pile, Rolling, spill
 
 PAIRS_AT_ONCE = 4_096
 # Unit vectors equal to this many decimals are at distance 0 from each other, and at more than 0
@@ -30,6 +32,9 @@ PAIRS_AT_ONCE = 4_096
 COPY_DECIMALS = 7
 COPY_CLEARANCE = 1e-8
 
+_PAIR_ORDER = ("ticks", "record_a", "record_b")
+_RESULT = ("arena", "record_id", "platform", "group_id", "distance")
+
 
 def merge_greedily(records: DataFrame, below: float) -> DataFrame:
     """Group the records of each ``arena``, a text naming a set that no close pair leaves.
@@ -39,7 +44,7 @@ def merge_greedily(records: DataFrame, below: float) -> DataFrame:
     ``arena``, ``record_id``, ``platform``, ``group_id`` (the group's smallest id) and the
     ``distance`` of the group's last merge, which is null for a record left alone.
     """
-    limit, finished = COMPONENT_ROWS.of(records), []
+    limit, pile = COMPONENT_ROWS.of(records), Pile(records.sparkSession)
     active = records.select(
         "arena",
         "record_id",
@@ -49,60 +54,126 @@ def merge_greedily(records: DataFrame, below: float) -> DataFrame:
         F.array("platform").alias("taken"),
         F.lit(None).cast("double").alias("distance"),
     )
-    while (large := hot_groups(active, ["arena"], limit)) is not None:
-        crowded = active.join(large, "arena", "semi")
-        if not finished:
-            crowded = spill(_group_copies(crowded))
-        merged = spill(_merge_mutual_choices(crowded, below))
-        finished.append(_inside_tasks(active.join(large, "arena", "anti"), below))
-        finished.append(merged.filter("not has_choice").select(*finished[0].columns))
+    if (large := hot_groups(active, ["arena"], limit)) is None:
+        return _inside_tasks(active, below)
+    state, small = Rolling(), active.join(large, "arena", "anti")
+    active = state.keep(_group_copies(active.join(large, "arena", "semi")))
+    while large is not None:
+        banded = state.keep(_merge_next_band(active, large, below))
+        merged = state.keep(_merge_mutual_choices(banded, below))
+        finished = pile.add(merged.filter("not has_choice").select(*_RESULT))
         active = merged.filter("has_choice").drop("has_choice")
-    return reduce(DataFrame.unionByName, finished, _inside_tasks(active, below))
+        large = hot_groups(active, ["arena"], limit)
+    return _inside_tasks(small.unionByName(active), below).unionByName(finished)
 
 
 def _inside_tasks(records: DataFrame, below: float) -> DataFrame:
     def solve(bundle: Part, arenas: list[slice]) -> dict:
-        names, taken = bundle.values("group_id"), bundle.table["taken"].to_pylist()
-        distances, groups = bundle.table["distance"].to_pylist(), []
-        for at in arenas:
-            groups += _merge_in_order(bundle.unit[at], names[at], taken[at], distances[at], below)
-        return {name: bundle.table[name] for name in ("arena", "record_id", "platform")} | {
-            "group_id": [group.name for group in groups],
-            "distance": [group.distance for group in groups],
-        }
+        names, distances = bundle.values("group_id").copy(), bundle.values("distance").copy()
+        masks = _masks(bundle.table["taken"].to_pylist())
+        for at in (arena for arena in arenas if arena.stop - arena.start > 1):
+            groups, firsts, own = np.unique(names[at], return_index=True, return_inverse=True)
+            ticks = ticks_between(bundle.unit[at], bundle.unit[at])
+            close = np.triu(ticks < to_ticks(below), 1)
+            order = np.argsort(ticks[close], kind="stable")
+            ends = own[np.argwhere(close)[order]]
+            roots, last = _sweep(ends, ticks[close][order], masks[at][firsts])
+            names[at] = groups[roots[own]]
+            distances[at] = np.where(np.isnan(last[own]), distances[at], last[own])
+        found = {"group_id": names, "distance": pa.array(distances, from_pandas=True)}
+        return {name: bundle.table[name] for name in _RESULT} | found
 
     key = id_type(records)
     schema = f"arena string, record_id {key}, platform string, group_id {key}, distance double"
     return map_components(records, solve, schema, keys=("arena",))
 
 
-class _Group:
-    def __init__(self, name, taken: list[str], distance: float | None):
-        self.name, self.taken, self.distance, self.members = name, set(taken), distance, []
-
-
-def _merge_in_order(unit, names, taken, distances, below: float) -> list[_Group]:
-    """The final group of each record of one arena, starting from the groups formed so far."""
-    by_name = {state[0]: _Group(*state) for state in zip(names, taken, distances)}
-    group_of = [by_name[name] for name in names]
-    if len(by_name) == 1:
-        return group_of
-    for position, group in enumerate(group_of):
-        group.members.append(position)
-    ticks = ticks_between(unit, unit)
-    pairs = np.argwhere(np.triu(ticks < to_ticks(below), 1))
-    pairs = pairs[np.argsort(ticks[pairs[:, 0], pairs[:, 1]], kind="stable")]
-    for start in range(0, len(pairs), PAIRS_AT_ONCE):
-        for first, second in pairs[start : start + PAIRS_AT_ONCE].tolist():
-            kept, absorbed = group_of[first], group_of[second]
-            if kept.taken.isdisjoint(absorbed.taken):
-                kept.name = min(kept.name, absorbed.name)
-                kept.distance = ticks[first, second] / TICKS
-                kept.taken |= absorbed.taken
-                kept.members += absorbed.members
-                for member in absorbed.members:
-                    group_of[member] = kept
-    return group_of
+def _masks(taken: Sequence[list[str]]) -> np.ndarray:
+    """Sets of platforms as numbers with one bit for each."""
+    bits = {name: 1 << place for place, name in enumerate(set().union(*taken))}
+    masks = [sum(bits[name] for name in names) for names in taken]
+    return np.array(masks, np.int64 if len(bits) < 64 else object)
+
+
+def _sweep(ends: np.ndarray, ticks: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Apply the rule to pairs of numbered groups, in the order given.
+
+    Returns, for each group, the smallest number that it is merged with and the distance of that
+    union's last merge, or NaN. Pairs that can no longer merge are dropped a chunk at a time.
+    """
+    roots, last, members = np.arange(len(masks)), np.full(len(masks), np.nan), {}
+    for start in range(0, len(ends), PAIRS_AT_ONCE):
+        taken = masks[roots[ends[start : start + PAIRS_AT_ONCE]]]
+        for pair in start + np.flatnonzero((taken[:, 0] & taken[:, 1]) == 0):
+            kept, absorbed = sorted(roots[ends[pair]].tolist())
+            if not masks[kept] & masks[absorbed]:
+                masks[kept] |= masks[absorbed]
+                moved = members.pop(absorbed, [absorbed])
+                members.setdefault(kept, [kept]).extend(moved)
+                roots[moved], last[kept] = kept, ticks[pair] / TICKS
+    return roots, last[roots]
+
+
+def _merge_next_band(records: DataFrame, large: DataFrame, below: float) -> DataFrame:
+    """Apply the rule to the closest pairs that can still merge, in each of the ``large`` arenas.
+
+    Every tile offers its share of them. The band ends where the first tile's offer ran out.
+    """
+
+    def offers(tile: Tile) -> Iterator[dict]:
+        left, right, share = tile.left, tile.right, tile.left.values("share")[0]
+        masks = _masks(left.table["taken"].to_pylist() + right.table["taken"].to_pylist())
+        ticks = ticks_between(left.unit, right.unit)
+        able = ((masks[: len(left), None] & masks[len(left) :]) == 0) & (ticks < to_ticks(below))
+        able = np.triu(able, 1) if tile.mirrored else able
+        if ran_out := np.count_nonzero(able) > share:
+            able &= ticks <= np.partition(ticks[able], share)[share]
+        one, other = np.nonzero(able)
+        ends = left.values("record_id")[one], right.values("record_id")[other]
+        order = dict(zip(_PAIR_ORDER, (ticks[able], np.minimum(*ends), np.maximum(*ends))))
+        first = np.lexsort([order[name] for name in reversed(_PAIR_ORDER)])[:share]
+        sides = (("one", left, one[first]), ("other", right, other[first]))
+        yield (
+            {"arena": pa.repeat(left.table["arena"][0], len(first))}
+            | {name: values[first] for name, values in order.items()}
+            | {side: part.table["group_id"].take(rows) for side, part, rows in sides}
+            | {f"{side}_taken": part.table["taken"].take(rows) for side, part, rows in sides}
+            | {"is_last": ran_out & (np.arange(len(first)) == share - 1)}
+        )
+
+    def merges(band: pa.Table) -> pa.Table:
+        band = band.sort_by([(name, "ascending") for name in _PAIR_ORDER])
+        band = band[: 1 + np.flatnonzero(band["is_last"]).min(initial=len(band))]
+        named = np.concatenate([band["one"].to_numpy(), band["other"].to_numpy()])
+        groups, firsts, ends = np.unique(named, return_index=True, return_inverse=True)
+        taken = pa.chunked_array(band["one_taken"].chunks + band["other_taken"].chunks).take(firsts)
+        ticks, masks = band["ticks"].to_numpy(), _masks(taken.to_pylist())
+        roots, last = _sweep(ends.reshape(2, -1).T, ticks, masks)
+        found = {"group_id": groups, "united": groups[roots], "last": last}
+        arena = pa.repeat(band["arena"][0], len(groups))
+        return pa.table({"arena": arena} | found).filter(~np.isnan(last))
+
+    key, part_rows = id_type(records), COMPONENT_ROWS.of(records) // 2
+    parts = F.ceil(F.col("size") / part_rows)
+    share = F.ceil(2 * TASK_ROWS.of(records) / (parts * (parts + 1))).alias("share")
+    crowded = records.join(large, "arena").select(
+        "arena", "record_id", "embedding", "group_id", "taken", share
+    )
+    pair = f"""ticks bigint, record_a {key}, record_b {key}, one {key}, other {key},
+        one_taken array<string>, other_taken array<string>, is_last boolean"""
+    changes = (
+        Tiling.among_in_blocks(crowded, "arena", part_rows)
+        .map(offers, f"arena string, {pair}")
+        .groupBy("arena")
+        .applyInArrow(merges, f"arena string, group_id {key}, united {key}, last double")
+    )
+    renamed = {
+        "group_id": F.coalesce("united", "group_id"),
+        "distance": F.coalesce("last", "distance"),
+    }
+    taken = F.collect_list("platform").over(Window.partitionBy("arena", "group_id"))
+    changed = records.join(changes, ["arena", "group_id"], "left").withColumns(renamed)
+    return changed.withColumn("taken", taken).drop("united", "last")
 
 
 def _group_copies(records: DataFrame) -> DataFrame:
@@ -151,12 +222,13 @@ def _merge_mutual_choices(records: DataFrame, below: float) -> DataFrame:
 
     key, group = id_type(records), ["arena", "group_id"]
     named = records.withColumn("taken", F.array_join(F.sort_array("taken"), "\0"))
+    named = named.drop("platform", "distance")
     pair = f"ticks bigint, record_a {key}, record_b {key}"
     choices = (
-        Tiling.among_in_blocks(named.drop("platform", "distance"), "arena")
+        Tiling.among_in_blocks(named, "arena", COMPONENT_ROWS.of(records))
         .map(offers, f"arena string, group_id {key}, {pair}")
         .groupBy(*group)
-        .agg(F.min(F.struct("ticks", "record_a", "record_b")).alias("choice"))
+        .agg(F.min(F.struct(*_PAIR_ORDER)).alias("choice"))
     )
     chosen = records.join(choices, group, "left")
     has_choice = F.col("choice").isNotNull()

@@ -6,7 +6,6 @@ long chains cost no extra Spark jobs. Larger ones advance one step per job over
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from samefolk.operators.components import map_components
 from samefolk.operators.neighbours import id_type
 from samefolk.operators.skew import hot_groups
 from samefolk.operators.tiles import Part, Tile, Tiling
-from samefolk.sources.scratch import spill
+from samefolk.sources.scratch import Pile, spill
 
 PAIRS_AT_ONCE = 1_000_000
 
@@ -37,8 +36,8 @@ def breadth_first(records: DataFrame, below: float, via_nearest: bool) -> DataFr
     if large is None:
         return _inside_tasks(records, below, via_nearest)
     small = _inside_tasks(records.join(large, "component", "anti"), below, via_nearest)
-    steps = _step_by_step(records.join(large, "component", "semi"), below, via_nearest)
-    return reduce(DataFrame.unionByName, steps, small)
+    crowded = records.join(large, "component", "semi")
+    return small.unionByName(_step_by_step(crowded, below, via_nearest))
 
 
 def _step(waiting: np.ndarray, frontier: np.ndarray, below: float, via_nearest: bool):
@@ -82,7 +81,9 @@ def _inside_tasks(records: DataFrame, below: float, via_nearest: bool) -> DataFr
     return map_components(records, solve, f"record_id {key}, component {key}, hops int, {path}")
 
 
-def _step_by_step(records: DataFrame, below: float, via_nearest: bool) -> Iterator[DataFrame]:
+def _step_by_step(records: DataFrame, below: float, via_nearest: bool) -> DataFrame:
+    """The vectors are written once; each step adds only the links of the records it reached."""
+
     def offers(tile: Tile) -> Iterator[dict]:
         linked, via, ticks = _step(tile.left.unit, tile.right.unit, below, via_nearest)
         yield {
@@ -96,16 +97,23 @@ def _step_by_step(records: DataFrame, below: float, via_nearest: bool) -> Iterat
     schema = f"record_id {key}, via_id {key}, via_distance double, start_id {key}"
     preference = ["via_distance", "via_id"] if via_nearest else ["via_id", "via_distance"]
     no_link = {"via_id": F.lit(None).cast(key), "via_distance": F.lit(None).cast("double")}
-    start = F.when(F.col("is_start"), F.col("record_id"))
-    state, hops = spill(records.withColumns(no_link | {"start_id": start}).drop("is_start")), 0
-    while not (frontier := state.filter("start_id is not null")).isEmpty():
-        yield frontier.drop("embedding").withColumn("hops", F.lit(hops))
-        waiting = state.filter("start_id is null").select("record_id", "embedding", "component")
+    vectors, pile, hops = spill(records), Pile(records.sparkSession), 0
+    starts = vectors.filter("is_start").select("record_id")
+    links = starts.withColumns(no_link | {"start_id": F.col("record_id")})
+    waiting_rows = vectors.count()
+    while True:
+        reached = pile.add(links.withColumn("hops", F.lit(hops)))
+        latest = reached.filter(F.col("hops") == hops).select("record_id", "start_id")
+        frontier_rows = latest.count()
+        waiting_rows, hops = waiting_rows - frontier_rows, hops + 1
+        if not (frontier_rows and waiting_rows):
+            return reached.join(vectors.select("record_id", "component"), "record_id")
+        searched = vectors.select("record_id", "embedding")
+        sides = searched.join(reached, "record_id", "anti"), searched.join(latest, "record_id")
         links = (
-            Tiling.between(waiting, frontier.select("record_id", "embedding", "start_id"))
+            Tiling.between(*sides, (waiting_rows, frontier_rows))
             .map(offers, schema)
             .groupBy("record_id")
             .agg(F.min(F.struct(*preference, "start_id")).alias("link"))
+            .select("record_id", "link.*")
         )
-        state = spill(waiting.join(links.select("record_id", "link.*"), "record_id", "left"))
-        hops += 1

@@ -5,11 +5,13 @@ from itertools import combinations
 
 import numpy as np
 
-from samefolk.model import ATTRIBUTES
+from samefolk.limits import COMPONENT_ROWS, TASK_ROWS
+from samefolk.model import ATTRIBUTES, PLATFORMS
+from samefolk.operators import greedy
 from samefolk.resolution import queries
 from tests.awkward_tables import START, turned
 from tests.brute_force import components
-from tests.support import Records, assert_same_rows, on_inputs, tuples, write_tables
+from tests.support import Records, assert_same_rows, on_inputs, settings, tuples, write_tables
 
 every_input = on_inputs("sample", "awkward", "empty", "tight")
 
@@ -57,21 +59,37 @@ def test_propagate_identities(spark, folder):
     assert_same_rows(queries.propagate_identities(spark, folder), rows)
 
 
-@every_input
-def test_one_per_platform_clusters(spark, folder):
-    records = Records(folder)
+def merged_pair_by_pair(records: Records) -> list[tuple]:
     group = [[at] for at in range(len(records.ids))]
     for _, a, b in records.pairs(0.3):
         if not {*records.platforms[group[a]]} & {*records.platforms[group[b]]}:
             for at in (merged := group[a] + group[b]):
                 group[at] = merged
-    expected = [
+    return [
         (row["record_id"], row["platform"], records.ids[min(members)], len(members))
         for row, members in zip(records.rows, group)
     ]
+
+
+@every_input
+def test_one_per_platform_clusters(spark, folder):
+    expected = merged_pair_by_pair(Records(folder))
     assert_same_rows(queries.one_per_platform_clusters(spark, folder), expected)
 
 
+def test_a_crowd_in_which_all_choose_the_same_few_takes_few_steps(spark, tmp_path, monkeypatch):
+    noise, steps, band = np.random.default_rng(4), [], greedy._merge_next_band
+    spread = noise.uniform(0.01, 0.2, (500, 1)) * noise.normal(size=(500, 64))
+    vectors = enumerate((noise.normal(size=64) + spread).tolist())
+    rows = [(n, PLATFORMS[n % 5], *[None] * 5, vector, START) for n, vector in vectors]
+    folder = write_tables(tmp_path, {"profile_vectors": rows})
+    monkeypatch.setattr(greedy, "_merge_next_band", lambda *given: steps.append(1) or band(*given))
+    with settings(spark, {COMPONENT_ROWS.setting: 200, TASK_ROWS.setting: 4_000}):
+        found = queries.one_per_platform_clusters(spark, folder)
+    assert_same_rows(found, merged_pair_by_pair(Records(folder)))
+    assert 1 < len(steps) <= 4
+
+
 @every_input
 def test_one_to_one_matching(spark, folder):
     records, candidates, taken, expected = Records(folder), [], set(), []
