@@ -12,7 +12,7 @@ from samefolk.functions.identity import digest
 from samefolk.functions.times import from_microseconds, microseconds
 from samefolk.matching.signals import ACCOUNT_PAIR
 from samefolk.model import ACCOUNT
-from samefolk.operators.skew import attach
+from samefolk.operators.skew import attach, broadcast_if_few
 from samefolk.sources.scratch import checkpoint
 
 WINDOW_MICROSECONDS = 30 * 60 * 1_000_000
@@ -25,6 +25,16 @@ def in_slots(posts: DataFrame) -> DataFrame:
     return timed.withColumn("slot", F.expr(slot))
 
 
+def within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier postings with the text of a new one, in its slot or the next to either side."""
+    first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+    places = new.select("text", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+    # Parquet statistics let the range skip the batches of other periods.
+    nearby = earlier.filter(F.col("slot").between(first, last))
+    wanted = broadcast_if_few(places.toDF("text", "slot").distinct())
+    return nearby.join(wanted, ["text", "slot"], "semi")
+
+
 def echoes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per account pair, ``n_echoes`` and ``first_date`` of the echoes with a new posting."""
     postings = new.withColumn("is_new", F.lit(True)).unionByName(

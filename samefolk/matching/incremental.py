@@ -20,20 +20,24 @@ _WINNER = ("match_platform", "match_id", "distance")
 
 def initial_masters(records: DataFrame, key: str) -> DataFrame:
     """The master table of ``records``, by a full search."""
-    return _graded(_search(key).among(records), key).drop("changed")
+    return _graded(_search(key).among(records), key)
 
 
 def changed_masters(masters: DataFrame, old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The rows that ``new`` records add to, or change in, the master table of the ``old`` ones.
 
-    A stored winner can only be beaten in a pair that involves a new record, so it competes with
-    the new records' search of everything and the old records' search of the new.
+    A stored winner can only be beaten in a pair that involves a new record. Each such pair is
+    scored once, and only the rows in which a winner is beaten or added are graded again.
     """
-    search = _search(key)
-    challengers = (search.run(new, old.unionByName(new)), search.run(old, new))
+    search, contest = _search(key), [key, "match_platform"]
+    found = search.across(new, old).unionByName(search.among(new))
     holders = masters.select(key, F.inline("winners"))
-    candidates = reduce(DataFrame.unionByName, challengers)
-    return _graded(candidates, key, holders).filter("changed").drop("changed")
+    held = holders.select(*contest, F.struct("distance", "match_id").alias("held"))
+    beats = F.col("held").isNull() | (F.struct("distance", "match_id") < F.col("held"))
+    victors = checkpoint(keep_nearest(found, contest).join(held, contest, "left").filter(beats))
+    rivals = holders.join(victors.select(key), key, "semi")
+    candidates = victors.select(*holders.columns).union(rivals)
+    return _graded(candidates, key)
 
 
 def merge_new_records(warehouse: Warehouse, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -59,16 +63,7 @@ def _search(key: str) -> Search:
     return Search(scope=Scope.EACH_PLATFORM, keep=[] if key == "record_id" else [key])
 
 
-def _graded(found: DataFrame, key: str, holders: DataFrame | None = None) -> DataFrame:
-    candidates = found.select(key, *_WINNER, F.lit(True).alias("changed"))
-    if holders is not None:
-        candidates = candidates.unionByName(holders.withColumn("changed", F.lit(False)))
-    return (
-        keep_nearest(candidates, [key, "match_platform"])
-        .groupBy(key)
-        .agg(
-            in_platform_order(F.struct(*_WINNER)).alias("winners"),
-            *grade_columns(),
-            F.bool_or("changed").alias("changed"),
-        )
-    )
+def _graded(candidates: DataFrame, key: str) -> DataFrame:
+    winners = keep_nearest(candidates.select(key, *_WINNER), [key, "match_platform"])
+    nested = in_platform_order(F.struct(*_WINNER)).alias("winners")
+    return winners.groupBy(key).agg(nested, *grade_columns())

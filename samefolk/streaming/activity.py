@@ -8,7 +8,7 @@ from samefolk.embedding.job import embed_accounts
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.functions.identity import digest, row_digest
 from samefolk.functions.text import trimmed
-from samefolk.matching.echoes import echoes, in_slots, total_echoes
+from samefolk.matching.echoes import echoes, in_slots, total_echoes, within_reach
 from samefolk.model import ACCOUNT, ENGAGEMENT
 from samefolk.sources.scratch import checkpoint
 from samefolk.streaming.job import StreamJob
@@ -101,9 +101,7 @@ class CrossPosts(StreamJob):
     def _take_in(self, batch: DataFrame, number: int) -> None:
         self._postings.append(batch, number)
         new = self._postings.batch(number)
-        earliest, latest = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        # Parquet statistics let this skip the batches of other periods.
-        nearby = self._postings.read(before=number).filter(F.col("slot").between(earliest, latest))
+        nearby = within_reach(self._postings.read(before=number), new)
         self._echoes.append(echoes(new, nearby), number)
 
     def result(self) -> DataFrame:

@@ -8,6 +8,7 @@ from samefolk.matching.incremental import changed_masters, initial_masters
 from samefolk.matching.records import usable_records
 from samefolk.model import LINK_DISTANCE, MATCH_DISTANCE
 from samefolk.operators.neighbours import Search
+from samefolk.sources.scratch import spill
 from samefolk.streaming.job import StreamJob
 from samefolk.streaming.tables import AppendTable, UpsertTable
 
@@ -19,7 +20,7 @@ class NewProfileDecisions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame):
         super().__init__(spark, folder)
-        self._base = base
+        self._base = spill(base.select("record_id", "embedding"))
         schema = (
             "record_id bigint, platform string, match_id bigint, distance double, decision string"
         )
@@ -34,7 +35,8 @@ class NewProfileDecisions(StreamJob):
             .when(F.col("distance") < MATCH_DISTANCE, "review")
             .otherwise("new")
         )
-        matched = batch.drop("embedding").join(Search().run(batch, self._base), "record_id", "left")
+        found = Search().run_few(batch, self._base)
+        matched = batch.drop("embedding").join(found, "record_id", "left")
         self._decisions.append(matched.withColumn("decision", decision), number)
 
     def result(self) -> DataFrame:

@@ -12,11 +12,18 @@ from samefolk.sources.versions import Versions
 
 
 class AppendTable:
-    """The rows of all batches."""
+    """The rows of all batches.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    Every ``compact_every`` batches are also stored together in one folder, which readers take in
+    their place.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, compact_every: int | None = 64
+    ):
         self._spark, self._versions = spark, Versions(spark, folder)
         self._schema = StructType.fromDDL(schema)
+        self._compacted, self._compact_every = Versions(spark, f"{folder}/compacted"), compact_every
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Store the rows of a batch, unless that batch is stored already."""
@@ -25,10 +32,16 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
         else:
             self._versions.write(rows.select(*self._schema.names), number)
+        if self._compact_every and (number + 1) % self._compact_every == 0:
+            self._compact(number // self._compact_every)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content now, or as it was before a batch."""
-        return self._batches(self._numbers(before))
+        every = self._compact_every or 1
+        runs = {run for run in self._compacted.numbers() if before is None or run < before // every}
+        single = [number for number in self._numbers(before) if number // every not in runs]
+        folders = [*map(self._compacted.folder, runs), *map(self._versions.folder, single)]
+        return self._rows_in(folders)
 
     def batch(self, number: int) -> DataFrame:
         """The rows that one batch stored."""
@@ -38,9 +51,17 @@ class AppendTable:
         return [number for number in self._versions.numbers() if before is None or number < before]
 
     def _batches(self, numbers: list[int]) -> DataFrame:
-        if not numbers:
+        return self._rows_in([self._versions.folder(number) for number in numbers])
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*map(self._versions.folder, numbers))
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _compact(self, run: int) -> None:
+        if run not in self._compacted.numbers():
+            numbers = [n for n in self._versions.numbers() if n // self._compact_every == run]
+            self._compacted.write(self._batches(numbers).hint("rebalance"), run)
 
 
 class UpsertTable(AppendTable):
@@ -58,7 +79,7 @@ class UpsertTable(AppendTable):
         key: Sequence[str],
         snapshot_every: int = 16,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, compact_every=None)
         self._key, self._snapshot_every = list(key), snapshot_every
 
     def sink(self, aggregate: DataFrame) -> DataStreamWriter:

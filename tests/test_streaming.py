@@ -111,3 +111,12 @@ def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
         expected |= changes
         assert_same_rows(table.read(), [*expected.items()])
         assert_same_rows(table.read(before=number), earlier)
+
+
+def test_compacted_batches_read_the_same_from_fewer_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", compact_every=3)
+    for number in (0, 1, 2, 2, 3, 4, 5, 6):
+        table.append(spark.range(number, number + 1, 1, 1), number)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    for before in (2, 3, 5, 7):
+        assert_same_rows(table.read(before), [(number,) for number in range(before)])
