@@ -1,9 +1,8 @@
 """Choosing the pairs whose verdicts would teach the match classifier most."""
 
-from functools import reduce
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.matrices import to_matrix
@@ -12,11 +11,14 @@ from samefolk.learning.classifier import FEATURES, PRIOR_STRENGTH, MatchClassifi
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.records import usable_records
 from samefolk.operators.moments import moments, whitening
+from samefolk.operators.neighbours import id_type
 from samefolk.operators.tiles import task_count
 from samefolk.resolution.persons import unordered_pairs
+from samefolk.sources.literals import literal_table
 from samefolk.sources.scratch import checkpoint
 
 PAIR = ["record_a", "record_b"]
+SHORT_LIST = 10_000
 
 
 def unreviewed_neighbours(vectors: DataFrame, reviews: DataFrame, neighbours: int) -> DataFrame:
@@ -34,8 +36,11 @@ def most_informative(
     """Successive batches of candidate pairs, each with its ``information_gain`` in nats.
 
     A verdict teaches most where the model is unsure of the pair and has seen few pairs like it
-    (D-optimal design). How much it will teach does not depend on which way it goes, so each
-    batch is chosen as though the earlier ones were already answered, and turns to other cases.
+    (D-optimal design). How much it will teach does not depend on which way it goes, so each pair
+    is chosen as though all before it were already answered, and look-alikes cannot fill a batch.
+
+    Gains only shrink as pairs are chosen. Choosing can therefore go on among a short list of the
+    best, until they fall below where that list ended and the whole pool is scored again.
     """
     examples = checkpoint(with_features(reviews.dropna(subset=["is_match"]), vectors))
     probability = MatchClassifier.fit(examples).probability()
@@ -47,16 +52,33 @@ def most_informative(
     learnt = moments(lessons(examples), "lesson", len(FEATURES)).products
     information = learnt + PRIOR_STRENGTH * np.eye(len(FEATURES))
     pool, queue = checkpoint(lessons(with_features(candidates, vectors)).drop("features")), []
-    order = [F.desc("information_gain"), *PAIR]
-    for number in range(1, batches + 1):
-        novelty = sum(dot("lesson", axis) ** 2 for axis in whitening(information))
-        scored = pool.withColumn("information_gain", F.round(F.log1p(novelty) / 2, 9))
-        chosen = checkpoint(scored.orderBy(*order).limit(batch_size))
-        taught = to_matrix(chosen.toArrow()["lesson"]).reshape(-1, len(FEATURES))
-        information += taught.T @ taught
-        pool = pool.join(F.broadcast(chosen.select(*PAIR)), PAIR, "anti")
-        queue.append(chosen.withColumn("batch", F.lit(number)))
-    position = F.row_number().over(Window.partitionBy("batch").orderBy(*order)).alias("position")
-    return reduce(DataFrame.unionByName, queue).select(
-        "batch", position, *PAIR, "match_probability", "information_gain"
+    wanted = min(batches * batch_size, pool.count())
+    while len(queue) < wanted:
+        novelty = sum(dot("lesson", axis) ** 2 for axis in whitening(information)).alias("novelty")
+        ranked = pool.select("*", novelty).orderBy(F.desc("novelty"), *PAIR)
+        listed = ranked.limit(SHORT_LIST + wanted)
+        _choose_among(listed.toArrow(), information, queue, wanted)
+    key = id_type(pool, "record_a")
+    return literal_table(
+        pool.sparkSession,
+        ((at // batch_size + 1, at % batch_size + 1, *pair) for at, pair in enumerate(queue)),
+        f"""batch int, position int, record_a {key}, record_b {key}, match_probability double,
+            information_gain double""",
     )
+
+
+def _choose_among(listed: pa.Table, information: np.ndarray, queue: list, wanted: int) -> None:
+    """Extend the queue, and the information that it brings, by at least one listed pair."""
+    pairs = list(zip(*(listed[end].to_pylist() for end in PAIR)))
+    lessons = to_matrix(listed["lesson"])
+    queued, floor = {entry[:2] for entry in queue}, -np.inf
+    free = np.array([pair not in queued for pair in pairs])
+    while len(queue) < wanted:
+        novelty = np.where(free, np.square(lessons @ whitening(information).T).sum(axis=1), -1)
+        best = novelty.round(9).argmax()
+        if novelty[best] < floor:
+            return
+        gain = round(float(np.log1p(novelty[best])) / 2, 9)
+        queue.append((*pairs[best], listed["match_probability"][best].as_py(), gain))
+        information += np.outer(lessons[best], lessons[best])
+        free[best], floor = False, listed["novelty"][-1].as_py()

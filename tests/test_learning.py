@@ -2,14 +2,17 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from samefolk.learning import projections, queries, word_model
+from samefolk.learning import projections, queries, review_queue, word_model
 from samefolk.learning.classifier import MatchClassifier, with_features
 from samefolk.matching.records import read_records
 from samefolk.sources.inputs import read_table, read_tables
+from samefolk.sources.scratch import checkpoint
 from tests.awkward_tables import START
 from tests.support import (
     Records,
@@ -72,6 +75,24 @@ def test_review_queue_holds_new_pairs_once_in_order_of_gain(spark, folder):
     assert gains == sorted(gains, reverse=True)
 
 
+def test_queued_pairs_teach_the_classifier_more_than_random_ones(spark, sample):
+    larger = str(Path(sample).with_name("sf0.1"))
+    reviews, vectors = read_tables(spark, larger, "match_reviews", "profile_vectors")
+    decided = reviews.groupBy(*review_queue.PAIR).agg(F.max("is_match").alias("is_match")).dropna()
+    lot = F.pmod(F.xxhash64(*review_queue.PAIR), F.lit(100))
+    examples = checkpoint(with_features(decided, vectors).withColumn("lot", lot).coalesce(1))
+    known, pool, held_out = map(examples.filter, ("lot < 2", "lot BETWEEN 2 AND 59", "lot >= 60"))
+
+    def error_after(answered) -> float:
+        chance = MatchClassifier.fit(known.unionByName(answered).coalesce(1)).probability()
+        return held_out.agg(F.avg((chance - F.col("is_match").cast("int")) ** 2)).first()[0]
+
+    candidates, verdicts = pool.select(*review_queue.PAIR), known.drop("features")
+    queue = review_queue.most_informative(candidates, vectors, verdicts, 3, 20)
+    by_chance = [error_after(pool.orderBy(F.rand(seed)).limit(60)) for seed in range(4)]
+    assert error_after(pool.join(queue, review_queue.PAIR, "semi")) < np.mean(by_chance)
+
+
 @usual_inputs
 def test_calibration_pools_adjacent_violators(spark, folder):
     records, outcomes, pools = Records(folder), defaultdict(list), []
