@@ -39,7 +39,8 @@ def embed_with_neural_model(
         .otherwise("embedded")
     )
     stored = _embed(spark, sf_dir, "embed_with_neural_model", model)
-    return stored.select(*PROFILE, status.alias("status"), "error", "known_tokens", "embedding")
+    n_tokens = F.col("known_tokens").alias("n_tokens")
+    return stored.select(*PROFILE, status.alias("status"), "error", n_tokens, "embedding")
 
 
 def incremental_embeddings(

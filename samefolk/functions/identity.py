@@ -30,6 +30,12 @@ def master_id() -> Column:
     return F.md5(F.concat_ws("", *ATTRIBUTES))
 
 
+def attribute_order() -> Column:
+    """A text that identifies a profile without nulls, and sorts as its five attributes do."""
+    escaped = (F.replace(name, F.lit("\0"), F.lit("\0\1")) for name in (*ATTRIBUTES, "platform"))
+    return F.concat_ws("\0\0", *escaped)
+
+
 def digest(text: Column | str) -> Column:
     """A 32-byte stand-in for a text of any length, to group, join and keep state by."""
     return F.unhex(F.sha2(text, 256))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.strict_json import Member, has_other_keys, with_members
 from samefolk.ingest.tables import LAYOUTS
+from samefolk.model import PLATFORMS
+from samefolk.sources.scratch import checkpoint
 from samefolk.sources.warehouse import Warehouse
 
+REJECT_COLUMNS = ("line_id", "platform", "status", "line")
 # A zone-less ISO time; whether the day exists is left to the cast.
 ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?\z"
 
@@ -51,7 +54,7 @@ def load(warehouse: Warehouse, lines: DataFrame, kind: str) -> DataFrame:
         judge(lines.filter(F.col("kind") == kind).distinct(), layout),
         [*layout, "line_id"],
         rejected=F.col("status") != "loaded",
-        reject_columns=["line_id", "platform", "status", "line"],
+        reject_columns=REJECT_COLUMNS,
     )
     return (
         loaded.withColumn("status", F.lit("loaded"))
@@ -60,6 +63,15 @@ def load(warehouse: Warehouse, lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def append(warehouse: Warehouse, lines: DataFrame, kind: str) -> None:
+    """Add the good lines of a kind to the five platforms' tables; replace ``rejected_<kind>``."""
+    judged = checkpoint(judge(lines.filter(F.col("kind") == kind).distinct(), LAYOUTS[kind]))
+    loaded = F.col("status") == "loaded"
+    warehouse.replace(f"rejected_{kind}", judged.filter(~loaded).select(*REJECT_COLUMNS))
+    good = judged.filter(loaded & F.col("platform").isin(*PLATFORMS))
+    warehouse.append_by_platform(kind, good.select("platform", *_value_columns(LAYOUTS[kind])))
+
+
 def _value_columns(layout: dict[str, str]) -> list[str]:
     return [name for name in layout if name != "platform"]
 

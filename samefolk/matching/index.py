@@ -20,6 +20,7 @@ from samefolk.sources.scratch import checkpoint
 from samefolk.sources.warehouse import Warehouse
 
 RECALL = 0.97
+INDEX_TABLE = "vector_index"
 
 
 @dataclass(frozen=True)
@@ -52,14 +53,25 @@ class VectorIndex:
             return cls(hashing, checkpoint(entries))
         # The shape rides in the schema, so one commit stores it together with the entries.
         described = entries.withMetadata("buckets", asdict(hashing))
-        return cls(hashing, warehouse.replace("vector_index", described))
+        return cls(hashing, warehouse.replace(INDEX_TABLE, described))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "VectorIndex":
         """The index last stored in a warehouse."""
-        entries = warehouse.read("vector_index")
+        entries = warehouse.read(INDEX_TABLE)
         return cls(DirectionHash(**entries.schema["buckets"].metadata), entries)
 
+    @classmethod
+    def stored_for(cls, records: DataFrame, warehouse: Warehouse) -> "VectorIndex":
+        """The warehouse's index, built anew only if it holds none of exactly these records."""
+        checksum = F.sum(F.xxhash64(*records.columns).cast("decimal(38)")).cast("string")
+        stamp = {"checksum": records.agg(checksum).first()[0] or ""}
+        if warehouse.versions(INDEX_TABLE).numbers():
+            stored = cls.load(warehouse)
+            if stored.entries.schema["record_id"].metadata == stamp:
+                return stored
+        return cls.build(records.withMetadata("record_id", stamp), warehouse)
+
     def search(self, queries: DataFrame, search: Search) -> DataFrame:
         """The indexed neighbours of outside records."""
         hashed = first_copies(queries, search.per).withColumn(
@@ -100,7 +112,12 @@ class VectorIndex:
 
 
 def approximate_masters(records: DataFrame, dimensions: int = SERVICE_DIMENSIONS) -> DataFrame:
-    """Graded master records whose winners come from an index.
+    """Graded master records whose winners come from an index."""
+    return approximate_winners(records, dimensions).groupBy("master_id").agg(*grade_columns())
+
+
+def approximate_winners(records: DataFrame, dimensions: int = SERVICE_DIMENSIONS) -> DataFrame:
+    """For each ``master_id`` and platform, the nearest record that an index finds.
 
     Where the index offers nothing on a platform, that platform's first record stands in, just as
     some distant stranger would win an exact search.
@@ -122,8 +139,7 @@ def approximate_masters(records: DataFrame, dimensions: int = SERVICE_DIMENSIONS
         pairs.withColumn("distance", cosine_distance("embedding", "match_embedding"))
         .groupBy("master_id", "match_platform", "match_id")
         .agg(F.min("distance").alias("distance"))
-        .groupBy("master_id")
-        .agg(*grade_columns())
+        .withColumn("rank", F.lit(1).cast("bigint"))
     )
 
 

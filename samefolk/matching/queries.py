@@ -8,6 +8,7 @@ from samefolk.functions.times import before
 from samefolk.matching import incremental, lookup, masters, signals, variants, vocabulary
 from samefolk.matching.index import VectorIndex, approximate_masters
 from samefolk.matching.records import read_records
+from samefolk.matching.vector_lookup import look_up_vectors
 from samefolk.model import LINK_DISTANCE, MATCH_DISTANCE
 from samefolk.operators.neighbours import Search, close_pairs
 from samefolk.sources.inputs import read_table
@@ -146,6 +147,13 @@ def approx_master_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.drop("best_match_distance")
 
 
+def approx_batch_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answer every vector in ``lookup_vectors`` from the stored index, building that if need be."""
+    records = read_records(spark, sf_dir).select("record_id", "platform", "alias", "embedding")
+    index = VectorIndex.stored_for(records, Warehouse.for_job(spark, "approx_batch_lookup"))
+    return look_up_vectors(read_table(spark, sf_dir, "lookup_vectors"), index)
+
+
 def email_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link accounts across platforms by a shared email address."""
     return signals.shared_addresses(read_table(spark, sf_dir, "profiles"))

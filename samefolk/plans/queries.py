@@ -1,29 +1,86 @@
 """End-to-end jobs, each over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from samefolk.embedding.job import store_embeddings
+from samefolk.embedding.job import EMBEDDING_TABLE, store_embeddings, stored_records
+from samefolk.embedding.models import WORD_HASHING, WORD_VECTORS, named_embedder
 from samefolk.embedding.word_hashing import WordHashing
+from samefolk.ingest import lines, tables
 from samefolk.matching.lookup import LOOKUP_NEIGHBOURS, SAMPLE_SEARCH, look_up
-from samefolk.matching.records import usable_records
-from samefolk.plans.refresh import rebuild, refresh
+from samefolk.model import PROFILE
+from samefolk.plans.changes import master_changes, take_in_changes
+from samefolk.plans.refresh import Options, rebuild, rebuild_masters, refresh
+from samefolk.profiles import updates, views
+from samefolk.profiles.nesting import hot_accounts
 from samefolk.sources.inputs import read_spread, read_tables
-from samefolk.sources.warehouse import Warehouse
+from samefolk.sources.warehouse import Warehouse, job_folder
 
 _DETAIL = ("platform_records", "winner_ids", "post_count")
 
 
-def full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    sf_dir: str,
+    model: str = WORD_HASHING,
+    search_text: str = SAMPLE_SEARCH,
+    search: str = "exact",
+) -> DataFrame:
     """Go from the roster and raw payloads to dimension, fact, embedding and master tables."""
+    options = Options(named_embedder(spark, sf_dir, model), search_text, search=search)
     names = ("entities", "profile_payloads", "post_payloads")
     inputs = [read_spread(spark, sf_dir, name) for name in names]
-    return refresh(Warehouse.for_job(spark, "full_refresh"), *inputs).drop(*_DETAIL)
+    return refresh(Warehouse.for_job(spark, "full_refresh"), *inputs, options).drop(*_DETAIL)
 
 
-def rebuild_master_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rebuild_master_tables(
+    spark: SparkSession,
+    sf_dir: str,
+    model: str = WORD_HASHING,
+    search_text: str = SAMPLE_SEARCH,
+    search: str = "exact",
+) -> DataFrame:
     """Rebuild all that follows the loaded tables: views, embeddings and both master tables."""
-    inputs = read_tables(spark, sf_dir, "profiles", "activity")
-    return rebuild(Warehouse.for_job(spark, "rebuild_master_tables"), *inputs).drop(*_DETAIL)
+    masters = _rebuild(spark, sf_dir, "rebuild_master_tables", model, search_text, search)
+    return masters.drop(*_DETAIL)
+
+
+def configured_rebuild(
+    spark: SparkSession,
+    sf_dir: str,
+    model: str = WORD_VECTORS,
+    search_text: str = "zolvenik",
+    search: str = "index",
+) -> DataFrame:
+    """Rebuild a very large input with your own model and the index, and list the stored winners."""
+    masters = _rebuild(spark, sf_dir, "configured_rebuild", model, search_text, search)
+    posts = F.size(F.array_compact("activities.post")).cast("bigint").alias("post_count")
+    winners = masters.select("master_id", "confidence_score", F.inline("platform_records"))
+    return winners.select("master_id", *PROFILE, posts, "distance", "confidence_score")
+
+
+def publish_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the platform tables, publish lasting views, load more lines, and count the views."""
+    profiles, activity = read_tables(spark, sf_dir, "profiles", "activity")
+    warehouse = Warehouse.for_job(spark, "publish_warehouse")
+    tables.route_rows(warehouse, "dimension", profiles)
+    tables.route_rows(warehouse, "fact", activity)
+    loaded = views.LoadedTables(tables.stacked("dimension"), tables.stacked("fact"))
+    nesting = views.nesting_query(warehouse, loaded, hot_accounts(activity, profiles))
+    views.publish_platform_views(warehouse, nesting)
+    views.publish_combined_view(warehouse, nesting)
+    for kind in tables.LAYOUTS:
+        lines.append(warehouse, read_spread(spark, sf_dir, "load_lines"), kind)
+    return views.view_counts(warehouse)
+
+
+def refresh_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the master table, carry the change feed through to it, and tell each record's fate."""
+    profiles, activity, feed = read_tables(spark, sf_dir, "profiles", "activity", "profile_updates")
+    warehouse, embedder = Warehouse.for_job(spark, "refresh_from_changes"), WordHashing()
+    store_embeddings(warehouse, updates.store_target(warehouse, profiles), activity, embedder)
+    before = rebuild_masters(warehouse)
+    return master_changes(take_in_changes(warehouse, feed, activity, embedder), before)
 
 
 def embed_and_look_up(
@@ -33,7 +90,32 @@ def embed_and_look_up(
     top_k: int = LOOKUP_NEIGHBOURS,
 ) -> DataFrame:
     """Find one person's profile on each platform from the loaded tables, with no outside model."""
-    warehouse, embedder = Warehouse.for_job(spark, "embed_and_look_up"), WordHashing()
-    profiles, activity = read_tables(spark, sf_dir, "profiles", "activity")
-    embedded = store_embeddings(warehouse, profiles, activity, embedder)
-    return look_up(usable_records(embedded, embedder.dimensions), search_text, top_k)
+    warehouse = Warehouse.for_job(spark, "embed_and_look_up")
+    store_embeddings(warehouse, *read_tables(spark, sf_dir, "profiles", "activity"), WordHashing())
+    return look_up(stored_records(warehouse), search_text, top_k)
+
+
+def stored_lookup(
+    spark: SparkSession,
+    sf_dir: str,
+    search_text: str = SAMPLE_SEARCH,
+    top_k: int = LOOKUP_NEIGHBOURS,
+    stored_by: str = "rebuild_master_tables",
+) -> DataFrame:
+    """Find one person's profile on each platform in the embeddings that an earlier job stored.
+
+    Only if that job has stored none yet are the input tables embedded, once, in its place.
+    """
+    warehouse = Warehouse(spark, job_folder(spark, stored_by), "samefolk_stored_lookup")
+    if not warehouse.versions(EMBEDDING_TABLE).numbers():
+        inputs = read_tables(spark, sf_dir, "profiles", "activity")
+        store_embeddings(warehouse, *inputs, WordHashing())
+    return look_up(stored_records(warehouse), search_text, top_k)
+
+
+def _rebuild(
+    spark: SparkSession, sf_dir: str, job: str, model: str, search_text: str, search: str
+) -> DataFrame:
+    options = Options(named_embedder(spark, sf_dir, model), search_text, search=search)
+    warehouse = Warehouse.for_job(spark, job)
+    return rebuild(warehouse, views.LoadedTables.linked(warehouse, sf_dir), options)

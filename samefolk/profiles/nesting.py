@@ -1,26 +1,42 @@
-"""Nesting posts under their profiles without letting one account swamp a task.
+"""Nesting posts under the rows that name their account, without letting one account swamp a task.
 
-The posts of an ordinary account make one array. A *prolific* account, whose array would exceed
-``PAGE_BYTES``, is sorted across tasks and cut into consecutive pages of that size. Jobs work on
-the pages; only the published views, whose rows are by definition whole, join them up again.
+The posts of an ordinary account are shuffled once, to the task that nests them and joins them on.
+A *hot* account has very many posts, or very many rows that ask for them. Its posts are sorted
+across tasks into consecutive pages of ``PAGE_BYTES``, which only have to be strung together, and
+its askers are dealt among several tasks. Either way a row gets all its posts in one array.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.limits import PAGE_BYTES
+from samefolk.limits import PAGE_BYTES, TASK_ROWS
 from samefolk.model import ACCOUNT, POST_FIELDS, PROFILE
 from samefolk.operators.ordered import OrderedGroups
-from samefolk.operators.skew import attach, hot_keys, never_broadcast
+from samefolk.operators.skew import attach, attach_bulky, hot_keys, never_broadcast
 from samefolk.sources.scratch import spill
-from samefolk.sources.warehouse import Warehouse
 
 ENTRY_TYPE = "struct<post:string,likes:bigint,shares:bigint,comments:bigint,date:timestamp_ntz>"
 ENTRY_ORDER = ("date", "post", "likes", "shares", "comments")
-# What a nested entry takes beside the text of its post.
+# What a nested entry takes beside the text of its post, and what it usually takes with it.
 ENTRY_OVERHEAD_BYTES = 56
+USUAL_ENTRY_BYTES = 128
+# Spark cannot hold a larger row.
+MAX_ROW_BYTES = 2**31 - 16
+
+# Aggregate: a group's posts in date order.
+SORTED_ENTRIES = f"""transform(sort_array(collect_list(struct({", ".join(ENTRY_ORDER)}))),
+    entry -> struct({", ".join(f"entry.{field} AS {field}" for field in POST_FIELDS)}))"""
+
+# Each of the ``activities``, or else an entry of nulls, once for each of the ``copies``.
+ENTRIES_PER_COPY = f"""CASE
+    WHEN activities IS NULL
+        THEN array_repeat(cast(struct(null, null, null, null, null) AS {ENTRY_TYPE}), int(copies))
+    WHEN copies = 1 THEN activities
+    ELSE flatten(transform(activities, entry -> array_repeat(entry, int(copies)))) END"""
 
 
 def distinct_profiles(profiles: DataFrame) -> DataFrame:
@@ -28,93 +44,91 @@ def distinct_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy(*PROFILE).agg(F.count("*").alias("copies"))
 
 
+def hot_accounts(activity: DataFrame, askers: DataFrame | None = None) -> DataFrame | None:
+    """The accounts with more posts than suit a page, or more entries in all than suit a task.
+
+    Only rows are counted, so no text is read. A null alias counts as one account without posts.
+    """
+    rows = activity.dropna(subset=["alias"]).select(*ACCOUNT, F.lit(True).alias("is_post"))
+    if askers is not None:
+        rows = rows.union(askers.select(*ACCOUNT, F.lit(False)))
+    posts = F.greatest(F.count_if("is_post"), F.lit(1.0))
+    asking = F.greatest(F.count_if(~F.col("is_post")), F.lit(1.0))
+    size = F.greatest(
+        posts * USUAL_ENTRY_BYTES / PAGE_BYTES.of(rows), posts * asking / TASK_ROWS.of(rows)
+    )
+    return hot_keys(rows.groupBy(*ACCOUNT).agg(size.alias("size")), 1)
+
+
+def in_pages(posts: DataFrame) -> DataFrame:
+    """Each account's posts in date order, cut into numbered pages of ``PAGE_BYTES`` and a post."""
+    entry_bytes = F.coalesce(F.octet_length("post"), F.lit(0)) + ENTRY_OVERHEAD_BYTES
+    placed = OrderedGroups.of(posts, ACCOUNT, ENTRY_ORDER).with_running_total("end", entry_bytes)
+    page = F.floor((F.col("end") - entry_bytes) / PAGE_BYTES.of(posts))
+    pages = _nest(placed.rows().withColumn("page", page), "page")
+    return pages.select(*ACCOUNT, "activities", "n_entries", "page")
+
+
 @dataclass(frozen=True)
 class NestedPosts:
     """All accounts' posts, in date order.
 
-    ``ordinary`` has the account, ``activities`` and their number ``n_entries``. ``pages`` has
-    the same for each ``page`` of a prolific account, and is None if no account is prolific.
+    ``ordinary`` has the account, ``activities`` and their number ``n_entries``. ``pages`` has the
+    same, and their ``bytes``, for each ``page`` of the ``hot`` accounts. Both are None without any.
     """
 
     ordinary: DataFrame
-    pages: DataFrame | None
+    hot: DataFrame | None = None
+    pages: DataFrame | None = None
 
     @classmethod
-    def of(cls, activity: DataFrame, profiles: DataFrame | None = None) -> "NestedPosts":
-        """Nest ``activity``. Given ``distinct_profiles``, the bound allows for their copies."""
-        posts, limit = activity.dropna(subset=["alias"]), PAGE_BYTES.of(activity)
-        entry_bytes = F.coalesce(F.octet_length("post"), F.lit(0)) + ENTRY_OVERHEAD_BYTES
-        sizes = posts.select(*ACCOUNT, entry_bytes.alias("bytes"), F.lit(1.0).alias("copies"))
-        if profiles is not None:
-            sizes = sizes.union(profiles.filter("copies > 1").select(*ACCOUNT, F.lit(0), "copies"))
-        size = (F.sum("bytes") * F.max("copies")).alias("size")
-        prolific = hot_keys(sizes.groupBy(*ACCOUNT).agg(size), limit)
-        if prolific is None:
-            return cls(_nest(posts), None)
-        paged = (
-            OrderedGroups.of(posts.join(prolific, list(ACCOUNT), "semi"), ACCOUNT, ENTRY_ORDER)
-            .with_running_total("end", entry_bytes)
-            .rows()
-            .withColumn("page", F.floor((F.col("end") - entry_bytes) / limit))
-        )
-        return cls(_nest(posts.join(prolific, list(ACCOUNT), "anti")), spill(_nest(paged, "page")))
-
-    def bounded(self) -> DataFrame:
-        """One row per account, with null ``activities`` where they are kept in pages."""
-        if self.pages is None:
-            return self.ordinary
-        counts = self.pages.groupBy(*ACCOUNT).agg(F.sum("n_entries").alias("n_entries"))
-        return self.ordinary.unionByName(counts, allowMissingColumns=True)
-
-    def paged(self) -> DataFrame:
-        """One row per account and ``page``; an ordinary account has just page 0."""
-        single = self.ordinary.withColumn("page", F.lit(0).cast("bigint"))
-        return single if self.pages is None else single.unionByName(self.pages)
-
-    def whole(self) -> DataFrame:
-        """One row per account with all its posts, which Spark limits to 2 GB."""
-        if self.pages is None:
-            return self.ordinary
+    def of(cls, activity: DataFrame, askers: DataFrame | None = None) -> "NestedPosts":
+        """Nest ``activity``, for joining to ``askers`` or to their ``distinct_profiles``."""
+        posts, hot = activity.dropna(subset=["alias"]), hot_accounts(activity, askers)
+        if hot is None:
+            return cls(_nest(posts))
+        text_bytes = F.octet_length(F.array_join("activities.post", ""))
+        page_bytes = text_bytes + F.col("n_entries") * ENTRY_OVERHEAD_BYTES
+        pages = in_pages(posts.join(hot, list(ACCOUNT), "semi")).withColumn("bytes", page_bytes)
+        return cls(_nest(posts.join(hot, list(ACCOUNT), "anti")), hot, spill(pages))
+
+    def joined_to(self, rows: DataFrame, key: Sequence[str] = PROFILE) -> DataFrame:
+        """Add ``activities`` and ``n_entries``: the account's posts, once for each of ``copies``.
+
+        A row without posts gets that many entries of nulls. ``key`` tells the rows of an account
+        apart. An account whose posts exceed what Spark can hold in a row is an error.
+        """
+        return reduce(DataFrame.unionByName, self.joined_apart(rows, key))
+
+    def joined_apart(self, rows: DataFrame, key: Sequence[str] = PROFILE) -> list[DataFrame]:
+        """The rows of ``joined_to``: those of ordinary accounts, then those of hot ones if any."""
+        parts = []
+        if self.hot is not None:
+            listed = self.hot.select(F.struct(*ACCOUNT).alias("_account"))
+            hot, rows = (
+                rows.join(listed, F.struct(*ACCOUNT) == F.col("_account"), how)
+                for how in ("semi", "anti")
+            )
+            parts.append(attach_bulky(hot, self._strung_together(), ACCOUNT, *key))
+        parts.insert(0, rows.join(never_broadcast(self.ordinary), list(ACCOUNT), "left"))
+        multiplied = {
+            "activities": F.expr(ENTRIES_PER_COPY),
+            "n_entries": F.coalesce(F.col("n_entries") * F.col("copies"), F.lit(0)),
+        }
+        return [part.withColumns(multiplied) for part in parts]
+
+    def _strung_together(self) -> DataFrame:
+        accounts = self.pages.groupBy(*ACCOUNT)
+        beyond = accounts.agg(F.sum("bytes").alias("bytes")).filter(F.col("bytes") > MAX_ROW_BYTES)
+        if account := beyond.first():
+            raise ValueError(
+                f"the posts of {account.alias} on {account.platform} take {account.bytes} bytes, "
+                "more than Spark can hold in one row; activity_pages gives them in parts"
+            )
         in_order = F.sort_array(F.collect_list(F.struct("page", "activities")))["activities"]
-        joined = self.pages.groupBy(*ACCOUNT).agg(
+        return accounts.agg(
             F.flatten(in_order).alias("activities"), F.sum("n_entries").alias("n_entries")
         )
-        return self.ordinary.unionByName(joined)
-
-    def store_pages(self, warehouse: Warehouse, table: str, only: DataFrame | None = None) -> None:
-        """Replace ``<table>_pages``, where the table's rows with null ``activities`` find them.
-
-        Given ``only`` some accounts, the stored pages of all others are kept.
-        """
-        name = f"{table}_pages"
-        exists = bool(warehouse.versions(name).numbers())
-        if self.pages is None and not exists:
-            return
-        pages = self.paged().limit(0) if self.pages is None else self.pages
-        if exists and only is not None:
-            pages = pages.unionByName(warehouse.read(name).join(only, list(ACCOUNT), "anti"))
-        warehouse.replace(name, pages.select(*ACCOUNT, "page", "activities", "n_entries"))
-
-
-def with_activities(profiles: DataFrame, nested: DataFrame) -> DataFrame:
-    """Give each of the ``distinct_profiles`` its account's ``activities``, once per copy."""
-    copies = F.col("copies")
-    repeated = F.flatten(
-        F.transform("activities", lambda entry: F.array_repeat(entry, copies.cast("int")))
-    )
-    multiplied = {
-        "activities": F.when(copies == 1, F.col("activities")).otherwise(repeated),
-        "n_entries": F.col("n_entries") * copies,
-    }
-    joined = attach(profiles, never_broadcast(nested), ACCOUNT)
-    return with_idle_entry(joined.withColumns(multiplied))
-
-
-def with_idle_entry(joined: DataFrame) -> DataFrame:
-    """Give the rows that found no posts exactly one entry, of nulls."""
-    idle = F.expr(f"array(cast(struct(null, null, null, null, null) AS {ENTRY_TYPE}))")
-    activities = F.when(F.col("n_entries").isNull(), idle).otherwise(F.col("activities"))
-    return joined.withColumn("activities", activities).fillna({"n_entries": 0})
 
 
 def flat_entries(profiles: DataFrame, activity: DataFrame) -> DataFrame:
@@ -130,13 +144,9 @@ def flat_entries(profiles: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def _nest(posts: DataFrame, *within: str) -> DataFrame:
-    def stored_order(entry: Column) -> Column:
-        return F.struct(*(entry[field].alias(field) for field in POST_FIELDS))
-
-    entries = F.transform(F.sort_array(F.collect_list(F.struct(*ENTRY_ORDER))), stored_order)
     # Shuffling the bare rows first spares a partial aggregation that could not shrink them.
     return (
         posts.repartition(*ACCOUNT, *within)
         .groupBy(*ACCOUNT, *within)
-        .agg(entries.alias("activities"), F.count("*").alias("n_entries"))
+        .agg(F.expr(SORTED_ENTRIES).alias("activities"), F.count("*").alias("n_entries"))
     )

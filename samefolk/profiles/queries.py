@@ -2,29 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefolk.model import PLATFORMS, PROFILE
+from samefolk.model import PLATFORMS
 from samefolk.profiles import updates, views
-from samefolk.profiles.nesting import NestedPosts, distinct_profiles, flat_entries, with_activities
+from samefolk.profiles.nesting import flat_entries, hot_accounts, in_pages
 from samefolk.sources.inputs import read_table, read_tables
 from samefolk.sources.warehouse import Warehouse
 
 
 def platform_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each platform's profiles with all their posts nested, in its own vocabulary."""
-    nested = _whole_profiles(spark, sf_dir)
-    views.publish_platform_views(nested)
-    return nested.select(*PROFILE, "activities", views.field_names().alias("activity_fields"))
+    warehouse = Warehouse.for_job(spark, "platform_views")
+    nesting = _nesting_query(warehouse, sf_dir)
+    views.publish_platform_views(warehouse, nesting)
+    return warehouse.sql(nesting).withColumn("activity_fields", views.field_names())
 
 
 def unified_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the view over all platforms, with the one text that stands for each profile."""
-    return views.publish_combined_view(_whole_profiles(spark, sf_dir)).drop("activities")
+    warehouse = Warehouse.for_job(spark, "unified_profiles")
+    views.publish_combined_view(warehouse, _nesting_query(warehouse, sf_dir))
+    return warehouse.table(views.COMBINED_VIEW).drop("activities")
 
 
 def union_platforms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stack the five published views, whatever they call their fields, into one table."""
-    views.publish_platform_views(_whole_profiles(spark, sf_dir))
-    return views.stack_views({name: spark.table(views.view_name(name)) for name in PLATFORMS})
+    warehouse = Warehouse.for_job(spark, "union_platforms")
+    views.publish_platform_views(warehouse, _nesting_query(warehouse, sf_dir))
+    return views.stack_views({name: warehouse.table(views.view_name(name)) for name in PLATFORMS})
 
 
 def join_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def join_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def activity_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nest every account's posts in pages of bounded size, however many posts it has."""
-    return NestedPosts.of(read_table(spark, sf_dir, "activity")).paged()
+    return in_pages(read_table(spark, sf_dir, "activity").dropna(subset=["alias"]))
 
 
 def apply_profile_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,6 +56,7 @@ def profile_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Warehouse.for_job(spark, "profile_history").replace("profile_history", versions)
 
 
-def _whole_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    profiles, activity = read_tables(spark, sf_dir, "profiles", "activity")
-    return with_activities(distinct_profiles(profiles), NestedPosts.of(activity).whole())
+def _nesting_query(warehouse: Warehouse, sf_dir: str) -> str:
+    loaded = views.LoadedTables.linked(warehouse, sf_dir)
+    profiles, activity = loaded.read(warehouse)
+    return views.nesting_query(warehouse, loaded, hot_accounts(activity, profiles))

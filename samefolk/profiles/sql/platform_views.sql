@@ -1,4 +1,4 @@
--- Every profile with its posts nested in date order; without posts, one entry of nulls.
+-- Every profile with its posts nested in date order; without posts, an entry of nulls per row.
 SELECT platform, alias, bio, email, region, city,
     list(struct_pack(post, likes, shares, comments, date) ORDER BY date NULLS FIRST,
         post NULLS FIRST, likes NULLS FIRST, shares NULLS FIRST, comments NULLS FIRST
@@ -6,9 +6,5 @@ SELECT platform, alias, bio, email, region, city,
     CASE platform WHEN 'GitHub' THEN 'repository,stars,forks,issues,date'
                   WHEN 'Instagram' THEN 'caption,likes,saves,comments,date'
                   ELSE 'post,likes,shares,comments,date' END AS activity_fields
-FROM (
-    SELECT * FROM profiles JOIN activity USING (platform, alias)
-    UNION ALL BY NAME
-    SELECT DISTINCT platform, alias, bio, email, region, city
-    FROM profiles ANTI JOIN activity USING (platform, alias))
+FROM profiles LEFT JOIN activity USING (platform, alias)
 GROUP BY platform, alias, bio, email, region, city

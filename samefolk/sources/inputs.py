@@ -42,6 +42,9 @@ SCHEMAS = {
         "review_id bigint, record_a bigint, record_b bigint, is_match boolean, "
         "logged_at timestamp_ntz"
     ),
+    "lookup_vectors": (
+        "request_id bigint, embedding array<double>, top_k int, requested_at timestamp_ntz"
+    ),
     "model_tokens": "token string, weights array<double>",
 }
 

@@ -1,6 +1,10 @@
-"""The jobs' stored tables and models: Parquet under one folder, named in the Spark catalog."""
+"""The jobs' stored tables, models and views: files under one folder, named in the Spark catalog.
 
-from collections.abc import Sequence
+The folder also keeps what was declared in the catalog, for sessions without a lasting metastore.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -16,6 +20,8 @@ from samefolk.sources.versions import Versions
 WAREHOUSE_SETTING = "spark.samefolk.warehouse"
 OTHER = "other"
 REJECTED = "rejected"
+# Stands for the warehouse's own database in a query.
+DATABASE = "<database>"
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
@@ -40,6 +46,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self._files = Files(spark, root)
+        self._catalog = f"{self._files.root}/_catalog"
         location = self._files.root.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
@@ -48,6 +55,16 @@ class Warehouse:
         """The warehouse in a job's ``job_folder``, with the database ``samefolk_<job>``."""
         return cls(spark, job_folder(spark, job), f"samefolk_{job}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str = "samefolk") -> "Warehouse":
+        """The warehouse that earlier runs left in a folder, with all its tables and views named."""
+        warehouse, declared = cls(spark, root, database), {}
+        for number in warehouse._declarations():
+            declared |= json.loads(warehouse._files.read_text(f"{warehouse._catalog}/{number}"))
+        for name in sorted(declared, key=lambda name: "query" in declared[name]):
+            warehouse._create(name, declared[name])
+        return warehouse
+
     def versions(self, name: str) -> Versions:
         """Everything stored under a name, by this session or an earlier one."""
         return Versions(self.spark, f"{self._files.root}/{name}")
@@ -62,7 +79,20 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return the stored rows."""
-        return self._register(name, self.versions(name).write(rows), rows.schema)
+        self._declare({name: _table_at(self.versions(name).write(rows), rows.schema)})
+        return self.read(name)
+
+    def link(self, name: str, path: str, schema: str) -> None:
+        """Name Parquet data that lies elsewhere; it is neither copied nor ever changed."""
+        self._declare({name: _table_at(Files(self.spark, path).root, StructType.fromDDL(schema))})
+
+    def publish_views(self, queries: Mapping[str, str]) -> None:
+        """Publish, or replace, lasting views. Their queries name tables as in ``sql``."""
+        self._declare({name: {"query": query} for name, query in queries.items()})
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a query in which ``DATABASE`` stands for this warehouse's database."""
+        return self.spark.sql(query.replace(DATABASE, f"`{self.database}`"))
 
     def replace_model(self, name: str, **columns: Sequence) -> DataFrame:
         """Store the parameters of a fitted model as a table with the given columns."""
@@ -85,24 +115,49 @@ class Warehouse:
         routed = rows.withColumn("route", route(rejected))
         kept = dict.fromkeys(["platform", *columns, *reject_columns, "route"])
         folder = self.versions(kind).write(routed.select(*kept), partition_by=["route"])
-
-        def register(destination: str, declared: Sequence[str]) -> DataFrame:
-            schema = StructType([rows.schema[column] for column in dict.fromkeys(declared)])
-            return self._register(f"{destination}_{kind}", f"{folder}/route={destination}", schema)
-
+        layouts = {OTHER: ["platform", *columns]} | {name.lower(): columns for name in PLATFORMS}
         if rejected is not None:
-            register(REJECTED, reject_columns)
-        tables = [register(OTHER, ["platform", *columns])] + [
-            register(platform.lower(), columns).withColumn("platform", F.lit(platform))
+            layouts[REJECTED] = reject_columns
+        declared = {}
+        for destination, layout in layouts.items():
+            self._files.make_folder(f"{folder}/route={destination}")
+            schema = StructType([rows.schema[column] for column in dict.fromkeys(layout)])
+            declared[f"{destination}_{kind}"] = _table_at(f"{folder}/route={destination}", schema)
+        self._declare(declared)
+        tables = [self.table(f"{OTHER}_{kind}")] + [
+            self.table(f"{platform.lower()}_{kind}").withColumn("platform", F.lit(platform))
             for platform in PLATFORMS
         ]
         return reduce(DataFrame.unionByName, tables)
 
-    def _register(self, name: str, folder: str, schema: StructType) -> DataFrame:
+    def append_by_platform(self, kind: str, rows: DataFrame) -> None:
+        """Add rows to the tables that ``replace_by_platform`` made, in one pass."""
+        routed = rows.withColumn("route", route())
+        routed.write.mode("append").partitionBy("route").parquet(self.versions(kind).folder())
+        for destination in (OTHER, *map(str.lower, PLATFORMS)):
+            self.spark.catalog.refreshTable(self._qualified(f"{destination}_{kind}"))
+
+    def _declarations(self) -> list[int]:
+        return sorted(int(name) for name in self._files.names(self._catalog) if name.isdigit())
+
+    def _declare(self, definitions: Mapping[str, dict]) -> None:
+        for name, definition in definitions.items():
+            self._create(name, definition)
+        number = max(self._declarations(), default=-1) + 1
+        self._files.publish(self._catalog, str(number), json.dumps(definitions).encode())
+
+    def _create(self, name: str, definition: dict) -> None:
+        if "query" in definition:
+            self.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {definition['query']}")
+            return
         # The tables are external, so dropping one forgets its name and leaves its files.
-        self._files.make_folder(folder)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
-        return self.spark.catalog.createTable(self._qualified(name), folder, "parquet", schema)
+        schema = StructType.fromJson(definition["schema"])
+        self.spark.catalog.createTable(self._qualified(name), definition["path"], "parquet", schema)
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
+
+
+def _table_at(path: str, schema: StructType) -> dict:
+    return {"path": path, "schema": schema.jsonValue()}

@@ -37,6 +37,7 @@ def build() -> dict[str, list[tuple]]:
         "lookup_requests": _requests(profiles),
         "match_reviews": _reviews(chance, vectors),
         "model_tokens": _model(chance),
+        "lookup_vectors": _vector_requests(chance, vectors),
     }
 
 
@@ -261,6 +262,13 @@ def _requests(profiles: list[tuple]) -> list[tuple]:
     return [(number, *request, START) for number, request in enumerate(asked + asked[::4])]
 
 
+def _vector_requests(chance: random.Random, vectors: list[tuple]) -> list[tuple]:
+    strangers = np.random.default_rng(8).normal(size=(5, 64)).tolist()
+    depths = [None, -1, 0, 1, 5, 80, 2**31 - 1]
+    asked = [(vector, chance.choice(depths)) for vector in [row[7] for row in vectors] + strangers]
+    return [(number, *request, START) for number, request in enumerate(asked + asked[::4])]
+
+
 def _reviews(chance: random.Random, vectors: list[tuple]) -> list[tuple]:
     ids = [row[0] for row in vectors]
     neighbours = [(*pair, chance.choice([True, True, False, None])) for pair in zip(ids, ids[1:])]

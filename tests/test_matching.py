@@ -4,31 +4,40 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from samefolk.functions.identity import master_id
-from samefolk.limits import TILE_ROWS
+from samefolk.limits import TILE_ROWS, WAVE_COPIES
 from samefolk.matching import incremental, queries
-from samefolk.matching.index import VectorIndex
+from samefolk.matching.index import INDEX_TABLE, VectorIndex
 from samefolk.matching.records import read_records
+from samefolk.model import POST_FIELDS
 from samefolk.operators.neighbours import Search
-from tests.awkward_tables import START
+from samefolk.sources.warehouse import Warehouse
+from tests.awkward_tables import HOT, START
 from tests.brute_force import levenshtein
 from tests.support import (
     Records,
     assert_same_rows,
     by_sql,
+    duck,
+    is_usable,
     on_inputs,
     read_rows,
     settings,
     tuples,
+    unit_rows,
     write_tables,
 )
 
 every_input = on_inputs("sample", "awkward", "empty", "tight")
 
+POSTS_IN_ORDER = """FROM activity WHERE alias IS NOT NULL ORDER BY date NULLS FIRST,
+    post NULLS FIRST, likes NULLS FIRST, shares NULLS FIRST, comments NULLS FIRST"""
+
 # Made-up profiles whose vectors fan out over a quarter circle.
 FAN = [
     ("Facebook", "AdaL", 1, 0),
@@ -81,18 +90,17 @@ def test_master_record_of_nobody(spark, fan):
 
 
 @on_inputs("awkward", "tight")
-def test_stored_masters_keep_every_post_nested_or_in_pages(spark, folder):
-    queries.master_records(spark, folder)
-    table, paged = "samefolk_master_records.master_records", defaultdict(int)
-    masters = spark.table(table).collect()
-    if any(record.activities is None for row in masters for record in row.platform_records):
-        for page in spark.table(f"{table}_pages").collect():
-            paged[page.platform, page.alias] += len(page.activities)
-    authors = {(row["platform"], row["alias"]) for row in read_rows(folder, "activity")}
-    for master in masters:
-        active = [r for r in master.platform_records if r.alias and r[:2] in authors]
-        held = (paged[r[:2]] if r.activities is None else len(r.activities) for r in active)
-        assert sum(held) == master.post_count
+@pytest.mark.parametrize("name, search", [("master_records", ()), ("master_record", ("ticker",))])
+def test_stored_masters_nest_every_post_in_order(spark, folder, name, search):
+    posts = defaultdict(list)
+    for row in tuples(pa.table(duck(folder).sql(POSTS_IN_ORDER))):
+        posts[row[:2]].append(dict(zip(POST_FIELDS, row[2:])))
+    getattr(queries, name)(spark, folder, *search)
+    stored = spark.table(f"samefolk_{name}.{name}").select(F.inline("platform_records"))
+    winners = tuples(stored.select("platform", "alias", "activities"))
+    assert HOT in {winner[:2] for winner in winners}
+    for *account, activities in winners:
+        assert activities == posts.get(tuple(account), [dict.fromkeys(POST_FIELDS)])
 
 
 def test_merging_the_same_new_records_twice_changes_nothing(spark, awkward, warehouse):
@@ -173,3 +181,45 @@ def test_a_stored_index_finds_pairs_at_its_design_distance(spark, warehouse):
 def test_a_table_of_many_tiles_with_few_copies(spark, sample, name):
     with settings(spark, {TILE_ROWS.setting: 100}):
         assert_same_rows(getattr(queries, name)(spark, sample), by_sql(sample, name))
+
+
+@pytest.mark.parametrize("name", ["vector_search", "similar_pairs", "region_blocked_matches"])
+def test_tiles_in_waves_give_the_same_rows(spark, sample, name):
+    with settings(spark, {TILE_ROWS.setting: 100, WAVE_COPIES.setting: 2}):
+        assert_same_rows(getattr(queries, name)(spark, sample), by_sql(sample, name))
+
+
+@on_inputs("sample", "awkward", "empty")
+def test_outside_vectors_get_true_and_mostly_exact_answers(spark, folder):
+    records, answers, by_request = Records(folder), defaultdict(set), {}
+    for request_id, *answer in tuples(queries.approx_batch_lookup(spark, folder)):
+        answers[request_id].add(tuple(answer))
+    exact, found = set(), set()
+    for request in read_rows(folder, "lookup_vectors"):
+        number, vector = request["request_id"], request["embedding"]
+        top_k = 50 if request["top_k"] is None else request["top_k"]
+        if not is_usable(vector) or top_k < 1:
+            assert number not in answers
+            continue
+        assert by_request.setdefault((*vector, top_k), answers[number]) == answers[number]
+        assert 1 <= len({answer[0] for answer in answers[number]}) == len(answers[number]) <= top_k
+        apart = np.abs(np.round(1 - records.unit @ unit_rows([vector])[0], 9))
+        for platform, match_id, alias, distance in answers[number]:
+            at = records.at[match_id]
+            assert (platform, alias) == (records.platforms[at], records.rows[at]["alias"])
+            assert distance == pytest.approx(apart[at], abs=2e-9)
+            found.add((number, platform, apart[at]))
+        nearest = np.argsort(apart, kind="stable")[:top_k]
+        winners = {records.platforms[at]: apart[at] for at in reversed(nearest)}
+        exact |= {(number, *winner) for winner in winners.items()}
+    exact, found = ({row for row in rows if row[2] < 0.3} for rows in (exact, found))
+    assert len(exact & found) >= 0.9 * max(len(exact), len(found))
+
+
+def test_an_index_is_built_again_only_for_other_records(spark, sample, warehouse, tmp_path):
+    records = read_records(spark, sample).select("record_id", "embedding")
+    VectorIndex.stored_for(records, warehouse)
+    later = Warehouse(spark, str(tmp_path / "warehouse"), "later_run")
+    VectorIndex.stored_for(records.repartition(3), later)
+    assert later.versions(INDEX_TABLE).numbers() == [0]
+    assert VectorIndex.stored_for(records.limit(9), later).entries.count() == 9

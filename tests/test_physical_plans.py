@@ -1,16 +1,34 @@
 """Plans keep the shapes that large inputs depend on."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from samefolk.jobs import JOBS
+from samefolk.matching.echoes import within_reach
+from samefolk.matching.masters import store_masters
+from samefolk.matching.records import read_records
+from samefolk.operators.neighbours import Search
+from samefolk.sources.inputs import read_table
+from tests.support import settings, tuples
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_from_the_posts(plan: str) -> list[str]:
+    """The one scan of post texts in a plan, and every step that its rows then pass."""
+    lines = plan.splitlines()
+    (scan,) = (at for at, line in enumerate(lines) if re.search("FileScan.*post#", line))
+    steps, depth = [], len(plan)
+    for line in lines[scan::-1]:
+        if (indent := re.search(r"\w", line).start()) < depth:
+            steps, depth = [*steps, line], indent
+    return steps
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -59,3 +77,34 @@ def test_counting_a_load_reads_no_text(spark, sample):
 
 def test_nested_posts_are_never_broadcast(spark, sample):
     assert "Broadcast" not in plan_of(JOBS["platform_views"](spark, sample))
+
+
+def test_a_view_filters_the_posts_at_their_scan_and_shuffles_them_once(spark, sample):
+    JOBS["platform_views"](spark, sample)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        view = spark.table("samefolk_platform_views.github_user_view")
+        plan = plan_of(view.filter("alias = 'x'"))
+    scan, *above = steps_from_the_posts(plan)
+    assert "EqualTo(platform,GitHub)" in scan and "EqualTo(alias,x)" in scan
+    assert sum("Exchange" in step for step in above) == 1
+
+
+def test_master_records_shuffle_the_posts_twice(spark, sample):
+    unwritten = SimpleNamespace(replace=lambda _, rows: rows)
+    inputs = read_records(spark, sample), read_table(spark, sample, "activity")
+    steps = steps_from_the_posts(plan_of(store_masters(unwritten, *inputs)))
+    assert sum("Exchange" in step for step in steps) == 2
+
+
+def test_a_few_queries_leave_the_base_unshuffled(spark, sample):
+    records = read_records(spark, sample)
+    plan = plan_of(Search().run_few(records.filter("platform = 'GitHub'"), records))
+    assert "Exchange" not in plan.split("MapInArrow")[1]
+
+
+def test_a_late_posting_fetches_only_those_of_its_text_and_time(spark):
+    earlier = spark.range(15_000).selectExpr("string(id % 10) AS text", "id DIV 10 AS slot")
+    new = spark.sql("VALUES ('3', 5L), ('7', 1500L) AS new(text, slot)")
+    nearby = within_reach(earlier, new)
+    assert "Exchange hash" not in plan_of(nearby)
+    assert sorted(tuples(nearby)) == [("3", 4), ("3", 5), ("3", 6), ("7", 1_499)]

@@ -1,14 +1,30 @@
 """The end-to-end runs and the command line."""
 
+import hashlib
+from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from samefolk import cli
+from samefolk.embedding.job import EMBEDDING_TABLE, store_embeddings
+from samefolk.embedding.word_hashing import WordHashing
 from samefolk.jobs import JOBS
-from samefolk.plans import queries, refresh
+from samefolk.matching.masters import MASTER_TABLE
+from samefolk.plans import changes, queries, refresh
+from samefolk.profiles import updates, views
 from samefolk.sources.inputs import read_tables
-from tests.support import assert_same_rows, by_sql, on_inputs, tuples, write_tables
+from samefolk.sources.warehouse import WAREHOUSE_SETTING, Warehouse
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    on_inputs,
+    settings,
+    tuples,
+    unit_rows,
+    write_tables,
+)
 
 
 def as_loaded(folder: str, target) -> str:
@@ -18,6 +34,36 @@ def as_loaded(folder: str, target) -> str:
     return write_tables(target, {"profiles": profiles, "activity": activity})
 
 
+def as_merged(folder: str, target: Path) -> str:
+    """An input folder whose profiles are those after the change feed."""
+    (target / "activity.parquet").symlink_to(f"{folder}/activity.parquet")
+    merged = [row[:7] for row in tuples(by_sql(folder, "apply_profile_updates"))]
+    return write_tables(target, {"profiles": merged})
+
+
+def distances_by_master(folder: str, statement: str) -> dict[str, dict[tuple, float]]:
+    """For each master id, the distance from its nearest bearer to every embedded profile."""
+    rows = [row for row in tuples(by_sql(folder, statement)) if any(row[-1] or ())]
+    profiles, unit, bearers = [row[:6] for row in rows], unit_rows(r[-1] for r in rows), {}
+    for at, profile in enumerate(profiles):
+        bearers.setdefault(hashlib.md5("".join(profile[1:]).encode()).hexdigest(), []).append(at)
+    return {
+        master: dict(zip(profiles, np.abs(np.round(1 - unit[own] @ unit.T, 9)).min(axis=0)))
+        for master, own in bearers.items()
+    }
+
+
+def winners_of(apart: dict[tuple, float]) -> list[tuple]:
+    farthest_first = sorted(apart, key=lambda profile: (apart[profile], profile), reverse=True)
+    return sorted({profile[0]: profile for profile in farthest_first}.values())
+
+
+def grade_of(distances: list[float]) -> tuple:
+    count, mean = len(distances), float(np.mean(distances))
+    high, medium = count >= 3 and mean < 0.2, count >= 2 and mean < 0.3
+    return count, mean, "High" if high else "Medium" if medium else "Low"
+
+
 @on_inputs("sample", "empty", "tight")
 def test_full_refresh_equals_a_rebuild_of_the_ingested_rows(spark, folder, tmp_path):
     expected = by_sql(as_loaded(folder, tmp_path), "rebuild_master_tables")
@@ -45,6 +91,82 @@ def test_a_failed_stage_is_named_and_a_new_run_leaves_clean_tables(
     assert "ington" in single.master_alias and single.platform_records[0].activities[0].post
 
 
+@on_inputs("sample", "awkward", "empty")
+def test_an_indexed_rebuild_stores_true_and_mostly_nearest_winners(spark, folder):
+    apart, stored = distances_by_master(folder, "embed_with_model"), defaultdict(list)
+    posts = {row[:6]: row[6] for row in tuples(by_sql(folder, "unified_profiles"))}
+    for row in sorted(queries.configured_rebuild(spark, folder).collect()):
+        assert row.distance == pytest.approx(apart[row.master_id][row[1:7]], abs=2e-9)
+        assert row.post_count == posts[row[1:7]]
+        stored[row.master_id].append(row)
+    assert stored.keys() == apart.keys()
+    attained, same_grade = [], []
+    for master, rows in stored.items():
+        least = [apart[master][winner] for winner in winners_of(apart[master])]
+        (grade,), found = {row.confidence_score for row in rows}, [row.distance for row in rows]
+        assert grade == grade_of(found)[2]
+        paired = zip(found, least, strict=True)
+        attained += [got < best + 2e-9 for got, best in paired if best < 0.3]
+        same_grade.append(grade == grade_of(least)[2])
+    assert sum(attained) >= 0.95 * len(attained) and sum(same_grade) >= 0.85 * len(same_grade)
+
+
+@on_inputs("sample", "awkward", "empty")
+def test_changes_are_reported_as_two_full_searches_would_tell_them(spark, folder, tmp_path):
+    folders = folder, as_merged(folder, tmp_path)
+    before, after = (distances_by_master(inputs, "profile_embeddings") for inputs in folders)
+    expected = [(master, *[None] * 4, "removed") for master in before.keys() - after.keys()]
+    for master, apart in after.items():
+        winners = winners_of(apart)
+        earlier = winners_of(before.get(master, {}))
+        change = "new" if not earlier else "kept" if earlier == winners else "rematched"
+        grade = grade_of([apart[winner] for winner in winners])
+        expected.append((master, [winner[1] for winner in winners], *grade, change))
+    assert_same_rows(queries.refresh_from_changes(spark, folder), expected)
+
+
+def test_a_feed_that_stopped_half_way_ends_in_the_tables_of_a_rebuild(
+    spark, sample, warehouse, tmp_path, monkeypatch
+):
+    profiles, *inputs = read_tables(spark, sample, "profiles", "profile_updates", "activity")
+    store_embeddings(warehouse, updates.store_target(warehouse, profiles), inputs[1], WordHashing())
+    refresh.rebuild_masters(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(changes, "updated_masters", lambda *_: 1 / 0)
+        changes.take_in_changes(warehouse, *inputs, WordHashing())
+    queries.rebuild_master_tables(spark, as_merged(sample, tmp_path))
+    for _ in range(2):
+        changes.take_in_changes(warehouse, *inputs, WordHashing())
+        for name in (EMBEDDING_TABLE, MASTER_TABLE):
+            rebuilt = spark.table(f"samefolk_rebuild_master_tables.{name}")
+            assert warehouse.table(name).exceptAll(rebuilt).isEmpty()
+            assert warehouse.table(name).count() == rebuilt.count()
+
+
+def test_views_can_be_queried_from_the_folder_alone(spark, awkward, empty, tmp_path):
+    with settings(spark, {WAREHOUSE_SETTING: tmp_path}):
+        queries.publish_warehouse(spark, awkward)
+        JOBS["platform_views"](spark, empty)
+    later = Warehouse.open(spark.newSession(), f"{tmp_path}/publish_warehouse", "opened_later")
+    assert_same_rows(views.view_counts(later), by_sql(awkward, "publish_warehouse"))
+    assert not later.table("rejected_fact").isEmpty()
+
+
+def test_a_lookup_searches_what_a_rebuild_stored_without_its_inputs(spark, awkward, tmp_path):
+    with settings(spark, {WAREHOUSE_SETTING: tmp_path}):
+        queries.rebuild_master_tables(spark, awkward, search_text="ticker", search="index")
+        found = queries.stored_lookup(spark, str(tmp_path / "no such inputs"))
+    assert_same_rows(found, by_sql(awkward, "embed_and_look_up"))
+    single = spark.table("samefolk_rebuild_master_tables.master_record").first()
+    assert single.master_alias == "@ticker"
+
+
+@pytest.mark.parametrize("option", [{"search": "guess"}, {"model": "/folder/without/length"}])
+def test_an_unknown_option_is_refused_before_any_stage(spark, empty, option):
+    with pytest.raises(ValueError, match="must be"):
+        queries.full_refresh(spark, empty, **option)
+
+
 def test_command_line_and_documentation_list_every_job(capsys):
     cli.main(["list"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())

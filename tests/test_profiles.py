@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 
+import pytest
+
 from samefolk.limits import PAGE_BYTES
 from samefolk.model import ATTRIBUTES, PLATFORMS
-from samefolk.profiles import queries, updates, views
+from samefolk.profiles import nesting, queries, updates, views
 from samefolk.profiles.nesting import ENTRY_ORDER, ENTRY_OVERHEAD_BYTES
 from samefolk.sources.inputs import read_tables
 from tests.support import assert_same_rows, by_sql, on_inputs, read_rows, tuples
@@ -14,7 +16,7 @@ def test_views_use_each_platforms_words_and_replace_earlier_ones(spark, sample,
     queries.platform_views(spark, sample)
     rows = queries.platform_views(spark, awkward).collect()
     for platform in PLATFORMS:
-        view = spark.table(views.view_name(platform))
+        view = spark.table(f"samefolk_platform_views.{views.view_name(platform)}")
         fields = ",".join(view.schema["activities"].dataType.elementType.names)
         assert view.columns == [*ATTRIBUTES, "activities"]
         reported = [row.activity_fields for row in rows if row.platform == platform]
@@ -24,7 +26,8 @@ def test_views_use_each_platforms_words_and_replace_earlier_ones(spark, sample,
 def test_combined_view_carries_the_nested_posts(spark, awkward):
     queries.unified_profiles(spark, awkward)
     expected = by_sql(awkward, "platform_views").drop_columns("activity_fields")
-    assert_same_rows(spark.table(views.COMBINED_VIEW).select(expected.column_names), expected)
+    combined = spark.table(f"samefolk_unified_profiles.{views.COMBINED_VIEW}")
+    assert_same_rows(combined.select(expected.column_names), expected)
 
 
 @on_inputs("sample", "empty", "tight")
@@ -51,3 +54,20 @@ def test_applying_a_feed_twice_changes_nothing(spark, awkward, warehouse):
     assert_same_rows(updates.apply_feed(warehouse, feed), once)
     ignored = feed.filter("alias IS NULL OR change_type = 'UPSERT'").distinct()
     assert_same_rows(warehouse.table("ignored_updates"), ignored)
+
+
+@pytest.mark.parametrize("first", ["day(changed_at) > 5", "update_id % 2 = 0"])
+def test_feeds_give_the_same_profiles_in_any_order(spark, awkward, warehouse, first):
+    profiles, feed = read_tables(spark, awkward, "profiles", "profile_updates")
+    updates.store_target(warehouse, profiles)
+    for part in (first, f"NOT ({first})"):
+        updates.apply_feed(warehouse, feed.filter(part))
+    expected = by_sql(awkward, "apply_profile_updates")
+    assert_same_rows(warehouse.table(updates.CURRENT_VIEW), expected)
+
+
+def test_an_account_beyond_the_row_limit_is_named(spark, tight, monkeypatch):
+    profiles, activity = read_tables(spark, tight, "profiles", "activity")
+    monkeypatch.setattr(nesting, "MAX_ROW_BYTES", 15_000)
+    with pytest.raises(ValueError, match="@ticker on Twitter"):
+        nesting.NestedPosts.of(activity).joined_to(nesting.distinct_profiles(profiles))
