@@ -2,6 +2,7 @@
 
 The method is that of Cox, "Regular Expression Matching with a Trigram Index" (2012). The index
 holds lower-case trigrams, so one index serves patterns that heed case and those that do not.
+Trigrams with a space are so common that neither the index nor the queries use them.
 """
 
 import operator
@@ -14,7 +15,6 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.functions.text import shingles
 from samefolk.llm.frames import whole_text
 
 BLOCK_CHARS = 65_536
@@ -22,6 +22,7 @@ MAX_SPELLINGS = 64
 MAX_CLASS_CHARS = 8
 MAX_REPEATS = 8
 
+_TRIGRAM = "(?=([^ ][^ ][^ ]))[^ ]"
 # Syntax that Java and Python both accept but read differently: class intersection, nested
 # classes, \v, octal escapes, and the flags for Unicode case and comments.
 _AMBIGUOUS = re.compile(r"&&|(?<!\\)(\\\\)*\[(\\.|[^]\\])*\[|\\[v0]|\\\d\d|\(\?[a-zA-Z-]*[ux]")
@@ -64,7 +65,8 @@ def postings(docs: DataFrame) -> DataFrame:
     """
     overlapping = F.lit(f"(?s)(?=(.{{3,{BLOCK_CHARS + 2}}}+)).{{1,{BLOCK_CHARS}}}+")
     blocks = F.explode(F.regexp_extract_all(F.lower(whole_text()), overlapping, 1))
-    trigrams = F.array_distinct(shingles("block", 3))
+    words = F.array_join(F.array_distinct(F.split("block", " ")), " ")
+    trigrams = F.array_distinct(F.regexp_extract_all(words, F.lit(_TRIGRAM), 1))
     return docs.select("doc_id", blocks.alias("block")).select(
         F.explode(trigrams).alias("trigram"), "doc_id"
     )
@@ -98,7 +100,7 @@ def _any(terms: Iterable[Query | None]) -> Query | None:
 
 def _one_of(spellings: set[str]) -> Query | None:
     shortest = [s for s in sorted(spellings) if not any(t in s for t in spellings - {s})]
-    return _any(_all(s[i : i + 3] for i in range(len(s) - 2)) for s in shortest)
+    return _any(_all(re.findall(_TRIGRAM, spelling)) for spelling in shortest)
 
 
 def _required(sequence: Iterable[tuple]) -> Query | None:
