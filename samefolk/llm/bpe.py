@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from uuid import uuid4
 
 import pyarrow as pa
@@ -22,11 +23,12 @@ from samefolk.llm.vocabulary import (
     split_words,
 )
 from samefolk.sources.files import Files
-from samefolk.sources.scratch import new_folder
+from samefolk.sources.scratch import new_folder, spill
 
 # Large slices, because a word is encoded once per slice.
 SLICE_BYTES = 4 << 20
 LEXICON_WORD_BYTES = 64
+LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,7 @@ class Lexicon:
         on it. It is written to ``folder``, by default a new one in the shared scratch folder.
         """
         definition, spark = read_definition(tokenizer), docs.sparkSession
-        useful = word_counts(docs).filter(
-            (F.col("count") > 1) & (F.octet_length("word") <= LEXICON_WORD_BYTES)
-        )
-        top = useful.orderBy(F.desc("count"), "word").limit(words).toArrow()["word"]
+        top = frequent_words(docs, words).toArrow()["word"]
         ids = Vocabulary(definition).encode_words(top.combine_chunks())
         content = compile_lexicon(zip(top.to_pylist(), ids.to_pylist()))
         files, name = Files(spark, folder or new_folder(spark, "lexicon")), f"{uuid4().hex}.lexicon"
@@ -71,6 +70,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(docs: DataFrame, most: int) -> DataFrame:
+    """The ``most`` frequent of the short words that recur; the smaller word wins a tie."""
+    short = F.octet_length("word") <= LEXICON_WORD_BYTES
+    counts = spill(word_counts(docs).filter(short & (F.col("count") > 1)))
+    # A histogram of the counts tells where the list ends, so that few more words meet in its sort.
+    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    reached = zip(histogram, accumulate(size for _, size in histogram))
+    lowest = next((row[0] for row, total in reached if total >= most), 0)
+    return counts.filter(level >= lowest).orderBy(F.desc("count"), "word").limit(most)
+
+
 def encode(docs: DataFrame, lexicon: Lexicon, and_decode: bool = False) -> DataFrame:
     """Add ``ids``, as little-endian unsigned 32-bit integers, and their number ``n_tokens``.
 

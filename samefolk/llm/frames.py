@@ -26,6 +26,11 @@ def wide_hash(*columns: Column | str) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
 
 
+def hash_cut(rows: int, wanted: int) -> int:
+    """The value up to which about twice the ``wanted`` of so many 64-bit hashes lie."""
+    return min(2**64 - 1, 2**65 * wanted // max(rows, 1)) - 2**63
+
+
 def spare_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that clashes with none of the table's own."""
     taken, name = {column.lower() for column in rows.columns}, f"_{wanted}"

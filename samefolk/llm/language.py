@@ -5,13 +5,15 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from samefolk.limits import BROADCAST_BYTES
+from samefolk.limits import MODEL_BYTES
 from samefolk.llm.batches import Kernel, computed, slices
-from samefolk.llm.frames import spare_name, whole_text, with_fields
+from samefolk.llm.frames import hash_cut, spare_name, whole_text, with_fields
 from samefolk.llm.ngram_vectors import BUCKETS, Counter, Vectors
+from samefolk.sources.literals import literal_table
+from samefolk.sources.versions import Versions
 
 UNDETERMINED = "und"
 CLUSTER_STEPS = 8
@@ -35,6 +37,28 @@ class LanguageModel:
     centroids: np.ndarray
     usual: Mapping[str, np.ndarray] = field(default_factory=dict)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model last saved in a folder."""
+        idf, *rows = sorted(Versions(spark, folder).read().collect(), key=lambda row: row.place)
+        return cls(
+            np.frombuffer(idf.weights, "<f4"),
+            tuple(row.lang for row in rows),
+            np.array([np.frombuffer(row.weights, "<f4") for row in rows]),
+            {row.lang: np.array(row.usual) for row in rows if row.usual},
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as the folder's next version: the IDF, then a row per centroid."""
+        curves = {lang: curve.tolist() for lang, curve in self.usual.items()}
+        named = zip([None, *self.languages], [self.idf, *self.centroids])
+        rows = (
+            (place, lang, weights.astype("<f4").tobytes(), curves.get(lang))
+            for place, (lang, weights) in enumerate(named)
+        )
+        layout = "place int, lang string, weights binary, usual array<array<double>>"
+        Versions(spark, folder).write(literal_table(spark, rows, layout))
+
 
 def fit(docs: DataFrame, centroids: int = 4, max_examples: int = 1_000) -> LanguageModel:
     """Learn from the texts that have letters and a non-null ``lang``.
@@ -45,14 +69,15 @@ def fit(docs: DataFrame, centroids: int = 4, max_examples: int = 1_000) -> Langu
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw")
     )
-    most = BROADCAST_BYTES.of(docs) // (centroids * BUCKETS * 4)
-    sizes = dict(labelled.groupBy("lang").count().limit(most + 1).collect())
-    if len(sizes) > most:
-        raise ValueError(f"over {most} languages: raise {BROADCAST_BYTES.setting} for their model")
-    if not sizes:
+    most = MODEL_BYTES.of(docs) // (centroids * BUCKETS * 4)
+    languages = labelled.groupBy("lang").agg(F.count("*"), F.min("draw")).limit(most + 1).collect()
+    if len(languages) > most:
+        raise ValueError(f"over {most} languages: raise {MODEL_BYTES.setting} for their model")
+    if not languages:
         return LanguageModel(np.ones(BUCKETS, np.float32), (UNDETERMINED,), np.zeros((1, BUCKETS)))
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
-    model = LanguageModel(idf, *_centroids(labelled, sizes, idf, centroids, max_examples))
+    idf = _inverse_frequencies(labelled, sum(size for _, size, _ in languages))
+    cuts = {lang: max(least, hash_cut(size, max_examples)) for lang, size, least in languages}
+    model = LanguageModel(idf, *_centroids(labelled, cuts, idf, centroids, max_examples))
     return replace(model, usual=_usual_cosines(labelled, model))
 
 
@@ -112,7 +137,7 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
 
 
 def _centroids(
-    labelled: DataFrame, sizes: Mapping[str, int], idf: np.ndarray, count: int, max_examples: int
+    labelled: DataFrame, cuts: Mapping[str, int], idf: np.ndarray, count: int, max_examples: int
 ) -> tuple[tuple[str, ...], np.ndarray]:
     def make_kernel() -> Kernel:
         counter = Counter()
@@ -122,11 +147,9 @@ def _centroids(
         found = _spherical_k_means(Vectors.from_table(examples.sort_by("draw")), count)
         return pa.table({"lang": examples["lang"][:1], "centroids": [found.tobytes()]})
 
-    # About twice the examples needed leave the scan, and the window cuts them down to the bound.
-    odds = {lang: max(1, size // (2 * max_examples)) for lang, size in sizes.items()}
-    one_in = F.create_map(*(F.lit(item) for pair in odds.items() for item in pair))[F.col("lang")]
+    cut = F.create_map(*(F.lit(item) for pair in cuts.items() for item in pair))[F.col("lang")]
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.filter(F.col("draw") % one_in == 0).withColumn("turn", turn)
+    drawn = labelled.filter(F.col("draw") <= cut).withColumn("turn", turn)
     vector = computed(F.col("text"), make_kernel, "buckets array<int>, values array<float>")
     examples = with_fields(drawn.filter(F.col("turn") <= max_examples), vector).drop("text")
     clustered = examples.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary")

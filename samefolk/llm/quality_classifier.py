@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.llm.batches import computed
-from samefolk.llm.frames import whole_text
+from samefolk.llm.frames import hash_cut, whole_text
 from samefolk.llm.repetition import Words, count_bytes, measure
 from samefolk.llm.rule_ensemble import RuleEnsemble
 
@@ -48,7 +48,8 @@ def fit(measured: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> R
     votes = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id")
     verdicts = votes.agg((F.avg("quality") > 0.5).cast("int").alias("quality"))
     examples = measured.select("doc_id", "statistics").join(verdicts, "doc_id")
-    chosen = examples.orderBy(F.xxhash64("doc_id"), "statistics").limit(max_examples)
+    drawn = examples.filter(F.xxhash64("doc_id") <= hash_cut(examples.count(), max_examples))
+    chosen = drawn.orderBy(F.xxhash64("doc_id"), "statistics").limit(max_examples)
     sample = chosen.select("quality", "statistics.*").toArrow()
     features = {name: sample[name].to_numpy() for name in STATISTICS}
     return RuleEnsemble.fit(features, sample["quality"].to_numpy())

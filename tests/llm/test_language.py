@@ -13,9 +13,11 @@ TRAINING = [
 ]
 
 
-def test_known_languages_are_named_and_others_rejected(spark):
+def test_known_languages_are_named_and_others_rejected(spark, tmp_path):
     unlabelled = [(900, prose(0, 99, "αβγδεζ"), None), (901, None, "cc"), (902, "123", "cc")]
-    model = language.fit(documents(spark, TRAINING + unlabelled), max_examples=15)
+    fitted = language.fit(documents(spark, TRAINING + unlabelled), max_examples=15)
+    fitted.save(spark, str(tmp_path))
+    model = language.LanguageModel.load(spark, str(tmp_path))
     assert set(model.languages) == {"aa", "bb"} and len(model.languages) > 2
     texts = [prose(77, 60, letters) for _, letters in ALPHABETS]
     rows = odd_rows([*texts, texts[0].upper(), prose(77, 60, "αβγδεζ")])
@@ -34,6 +36,10 @@ def test_known_languages_are_named_and_others_rejected(spark):
     assert kept.filter("score = 'own'").count() == sum(not row.rejected for row in found)
 
 
+def test_a_language_of_one_much_repeated_row_is_learnt(spark):
+    assert language.fit(documents(spark, TRAINING[:1] * 500), max_examples=1).languages == ("aa",)
+
+
 def test_a_model_without_examples_rejects_only_texts_without_letters(spark):
     model = language.fit(documents(spark, []))
     assert language.identify(documents(spark, []), model).isEmpty()
