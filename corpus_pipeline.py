@@ -12,7 +12,7 @@ from samefolk.llm import language, packing, pii, quality_rules, simhash
 from samefolk.llm.corpus import held_out, read_documents
 from samefolk.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from samefolk.llm.vocabulary import tokenizer_file
-from samefolk.sources.scratch import spill
+from samefolk.sources.scratch import Rolling
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
-    docs = read_documents(spark, sf_dir)
+    docs, stored = read_documents(spark, sf_dir), Rolling()
     for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
+        docs = stored.keep(stage(spark, docs, sf_dir))
     return docs
