@@ -3,36 +3,37 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from samefolk.jobs import AREAS, JOBS, Job, jobs_of
+from samefolk.jobs import AREAS, Job, jobs_of
 from samefolk.session import build_session
 from samefolk.sources.warehouse import WAREHOUSE_SETTING
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, areas: Sequence[str] = AREAS) -> None:
+    """Run the command line for the jobs of some areas."""
+    jobs = {name: job for area in areas for name, job in jobs_of(area).items()}
+    options = vars(_parser(jobs).parse_args(arguments))
     name = options.pop("job")
     if name == "list":
-        _list_jobs()
+        _list_jobs(areas)
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("samefolk").setLevel(logging.INFO)
     folder, warehouse, output = (options.pop(key) for key in ("input", "warehouse", "output"))
     spark = build_session({WAREHOUSE_SETTING: warehouse} if warehouse else None)
-    result = JOBS[name](spark, folder, **options)
+    result = jobs[name](spark, folder, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="samefolk", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="list | JOB")
     commands.add_parser("list")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, description=_purpose(job))
         command.add_argument("input", help="folder with one <table>.parquet per input table")
         command.add_argument("--warehouse", help="folder in which stored tables are kept")
@@ -50,8 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs() -> None:
-    for area in AREAS:
+def _list_jobs(areas: Sequence[str]) -> None:
+    for area in areas:
         print(area)
         for name, job in jobs_of(area).items():
             print(f"  {name:31}{_purpose(job)}")

@@ -82,7 +82,7 @@ def test_a_crowd_in_which_all_choose_the_same_few_takes_few_steps(spark, tmp_pat
     spread = noise.uniform(0.01, 0.2, (500, 1)) * noise.normal(size=(500, 64))
     vectors = enumerate((noise.normal(size=64) + spread).tolist())
     rows = [(n, PLATFORMS[n % 5], *[None] * 5, vector, START) for n, vector in vectors]
-    folder = write_tables(tmp_path, {"profile_vectors": rows})
+    folder = write_tables(tmp_path, {"profile_vectors": rows, "profiles": []})
     monkeypatch.setattr(greedy, "_merge_next_band", lambda *given: steps.append(1) or band(*given))
     with settings(spark, {COMPONENT_ROWS.setting: 200, TASK_ROWS.setting: 4_000}):
         found = queries.one_per_platform_clusters(spark, folder)
