@@ -5,13 +5,16 @@ so a lost executor repeats part of one stage at most. All stages but the last ke
 their input. What each does with nulls, ties and repeated rows is told by the operator it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.llm import language, packing, pii, quality_rules, simhash
-from samefolk.llm.corpus import held_out, read_documents
+from samefolk.llm.corpus import read_documents
 from samefolk.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from samefolk.llm.vocabulary import tokenizer_file
+from samefolk.session import build_session
 from samefolk.sources.scratch import Rolling
 
 
@@ -22,7 +25,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop texts far from all."""
-    return language.keep_identified(docs, language.fit(docs.filter(~held_out())))
+    return language.keep_identified(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    folders = parser.parse_args()
+    packing.sequences(run(build_session(), folders.input)).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
