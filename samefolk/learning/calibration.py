@@ -1,13 +1,21 @@
 """Turning a distance into the probability that two records are one person."""
 
-from pyspark.ml.regression import IsotonicRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.vectors import cosine_distance
 from samefolk.learning.pairs import with_sides
+from samefolk.limits import MODEL_BYTES
 from samefolk.sources.scratch import checkpoint
 
+# Distances have nine decimals, so a task that pools one band gets at most 500,000 of them.
+BAND_WIDTH = 0.0005
+POOL_BYTES = 24
+
+_POOL = pa.schema({"distance": pa.float64(), "matches": pa.int64(), "reviews": pa.int64()})
+
 
 def calibrated(reviews: DataFrame, records: DataFrame) -> DataFrame:
     """Each decided review of two records with its ``distance`` and ``match_probability``.
@@ -18,19 +26,38 @@ def calibrated(reviews: DataFrame, records: DataFrame) -> DataFrame:
         with_sides(reviews.dropna(subset=["is_match"]), records, "embedding").select(
             "review_id",
             cosine_distance("a.embedding", "b.embedding").alias("distance"),
-            F.col("is_match").cast("double").alias("label"),
+            "is_match",
         )
     )
-    if observations.isEmpty():
-        return observations.withColumnRenamed("label", "match_probability")
-    # Pooling equal distances first keeps a much-repeated pair from filling one task.
     points = observations.groupBy("distance").agg(
-        F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")
+        F.count_if("is_match").alias("matches"), F.count("*").alias("reviews")
     )
-    curve = IsotonicRegression(
-        featuresCol="distance",
-        weightCol="weight",
-        predictionCol="match_probability",
-        isotonic=False,
-    ).fit(points)
-    return curve.transform(observations).drop("label")
+    bands = points.withColumn("band", F.floor(F.col("distance") / BAND_WIDTH)).groupBy("band")
+    pools = checkpoint(bands.applyInArrow(_pooled, points.schema.toNullable()))
+    MODEL_BYTES.require(pools, F.lit(POOL_BYTES))
+    curve = _pooled(pools.toArrow())
+    starts, shares = curve["distance"].to_numpy(), np.divide(curve["matches"], curve["reviews"])
+
+    @F.arrow_udf("double")
+    def probability(distances: pa.Array) -> pa.Array:
+        return pa.array(shares[np.searchsorted(starts, distances, "right") - 1])
+
+    return observations.withColumn("match_probability", probability("distance")).drop("is_match")
+
+
+def _pooled(points: pa.Table) -> pa.Table:
+    """Unite neighbours until the share of matches falls from each pool to the next.
+
+    Whatever a stretch of distances pools, all of them together pool too.
+    """
+    pools = []
+    for pool in points.select(_POOL.names).sort_by("distance").to_pylist():
+        while pools and _share(pools[-1]) <= _share(pool):
+            earlier = pools.pop()
+            pool = earlier | {name: earlier[name] + pool[name] for name in ("matches", "reviews")}
+        pools.append(pool)
+    return pa.Table.from_pylist(pools, _POOL)
+
+
+def _share(pool: dict) -> float:
+    return pool["matches"] / pool["reviews"]
