@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.identity import digest
 from samefolk.functions.times import from_microseconds, microseconds
+from samefolk.limits import TASK_ROWS
 from samefolk.matching.signals import ACCOUNT_PAIR
 from samefolk.model import ACCOUNT
-from samefolk.operators.skew import attach, broadcast_if_few
+from samefolk.operators.skew import attach, broadcast_if_few, hot_groups
 from samefolk.sources.scratch import checkpoint
 
 WINDOW_MICROSECONDS = 30 * 60 * 1_000_000
@@ -40,6 +41,7 @@ def echoes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     postings = new.withColumn("is_new", F.lit(True)).unionByName(
         earlier.withColumn("is_new", F.lit(False))
     )
+    postings = _in_pieces(postings)
     # Each posting also visits the next slot, where it meets the postings at home there.
     visits = postings.withColumn("away", F.explode(F.lit([False, True]))).withColumn(
         "slot", F.col("slot") + F.col("away").cast("int")
@@ -53,8 +55,9 @@ def echoes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     bursts = checkpoint(
         attach(visits, shared.drop("changed"), place, "inner")
         .withColumn("partner", F.explode(F.array_remove("platforms", F.col("platform"))))
-        .groupBy(*place, *ACCOUNT, "partner", "is_new", "away")
+        .groupBy(*place, *ACCOUNT, "partner", "is_new", "away", "piece")
         .agg(F.collect_list("time").alias("times"))
+        .drop("piece")
     )
     a = bursts.toDF(*place, "platform_a", "alias_a", "platform_b", "new_a", "away_a", "times_a")
     b = bursts.toDF(*place, "platform_b", "alias_b", "platform_a", "new_b", "away_b", "times_b")
@@ -77,6 +80,17 @@ def total_echoes(counts: DataFrame) -> DataFrame:
     )
 
 
+def _in_pieces(postings: DataFrame) -> DataFrame:
+    """Add ``piece``, which parts a burst that is too long for one row; echoes add up over them."""
+    burst, limit = ["text", "slot", *ACCOUNT], TASK_ROWS.of(postings)
+    long = hot_groups(postings, burst, limit)
+    if long is None:
+        return postings.withColumn("piece", F.lit(0))
+    pieces = F.coalesce(F.ceil(F.col("size") / limit), F.lit(1))
+    sized = postings.join(long, burst, "left")
+    return sized.withColumn("piece", F.pmod(F.xxhash64("time"), pieces)).drop("size")
+
+
 def _answered(own: str, other: str) -> Column:
     """The number of ``pairs`` within the window, and the ``first`` own time that is in one.
 

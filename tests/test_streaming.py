@@ -1,12 +1,15 @@
 """Streams give the batch result for any arrival order, across stops and repeated batches."""
 
 import random
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from samefolk.limits import TASK_ROWS
+from samefolk.matching.echoes import echoes, in_slots
 from samefolk.sources.inputs import read_stream
 from samefolk.sources.warehouse import WAREHOUSE_SETTING
 from samefolk.streaming import queries
@@ -120,3 +123,16 @@ def test_compacted_batches_read_the_same_from_fewer_folders(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
     for before in (2, 3, 5, 7):
         assert_same_rows(table.read(before), [(number,) for number in range(before)])
+
+
+def test_echoes_of_long_bursts_add_up_over_their_pieces(spark):
+    posts = spark.range(200).selectExpr(
+        "if(id % 2 = 0, 'GitHub', 'Twitter') AS platform",
+        "'a' AS alias",
+        "'same' AS post",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id * 20) AS date",
+    )
+    with settings(spark, {TASK_ROWS.setting: 10}):
+        (found,) = echoes(in_slots(posts), in_slots(posts.limit(0))).collect()
+    pairs = product(range(0, 200, 2), range(1, 200, 2))
+    assert found.n_echoes == sum(abs(one - other) * 20 <= 1_800 for one, other in pairs)
