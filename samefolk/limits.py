@@ -28,8 +28,9 @@ class Limit:
             raise ValueError(f"this input needs {self.setting} to be at least {total}")
 
 
-# Vectors on one side of a search tile.
+# Vectors on one side of a search tile, and their bytes.
 TILE_ROWS = Limit("spark.samefolk.tileRows", 65_536)
+TILE_BYTES = Limit("spark.samefolk.tileBytes", 64 << 20)
 
 # Copies of each vector that are shuffled at a time; a search that needs more runs in waves.
 WAVE_COPIES = Limit("spark.samefolk.waveCopies", 32)

@@ -26,13 +26,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samefolk.functions.matrices import to_unit_matrix
-from samefolk.limits import TILE_ROWS, WAVE_COPIES
+from samefolk.limits import TILE_BYTES, TILE_ROWS, WAVE_COPIES
 from samefolk.operators.skew import hot_groups
 from samefolk.sources.scratch import Pile, Rolling
 
 # Below this many pairs, starting another task costs more than it saves.
 MIN_TILE_PAIRS = 4_000_000
 MAX_TASKS = 200_000
+# So few vectors fit a task at any usual length, which is then not worth measuring.
+ALWAYS_FITTING_ROWS = 8_192
 OUTPUT_BATCH_ROWS = 50_000
 # A further copy of a query costs this many base rows, as it also brings candidates to merge.
 QUERY_COST = 5
@@ -217,9 +219,17 @@ def _worthwhile_tiles(rows: DataFrame, pairs: int) -> int:
     return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, pairs // MIN_TILE_PAIRS))
 
 
+def _part_rows(rows: DataFrame, count: int) -> int:
+    """The most of ``count`` rows that a part may hold: fewer where the vectors are long."""
+    sample = rows.select(F.size("embedding")).first() if count > ALWAYS_FITTING_ROWS else None
+    fitting = TILE_BYTES.of(rows) // (8 * sample[0]) if sample else math.inf
+    return max(1, min(TILE_ROWS.of(rows), fitting))
+
+
 def _grid(rows: DataFrame, query_rows: int, base_rows: int) -> tuple[int, int]:
     """The parts per side that fit, keep all cores busy, and shuffle least."""
-    limit, tiles = TILE_ROWS.of(rows), _worthwhile_tiles(rows, query_rows * base_rows)
+    limit = _part_rows(rows, max(query_rows, base_rows))
+    tiles = _worthwhile_tiles(rows, query_rows * base_rows)
     fewest_down, fewest_across = (max(1, math.ceil(n / limit)) for n in (query_rows, base_rows))
     grids = [
         (max(fewest_down, math.ceil(tiles / across)), across)
@@ -230,7 +240,7 @@ def _grid(rows: DataFrame, query_rows: int, base_rows: int) -> tuple[int, int]:
 
 def _triangle(rows: DataFrame, count: int) -> int:
     for_all_cores = math.isqrt(2 * _worthwhile_tiles(rows, count * count // 2))
-    return max(math.ceil(count / TILE_ROWS.of(rows)), for_all_cores)
+    return max(math.ceil(count / _part_rows(rows, count)), for_all_cores)
 
 
 @dataclass(frozen=True)
