@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samefolk.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -60,9 +61,15 @@ class Pile:
 
 
 def _written(rows: DataFrame, own_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(own_folder)
-    Files(rows.sparkSession, own_folder).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+    # Nothing reads this write's shuffles again, so their files need not wait for the collector.
+    spark, before = rows.sparkSession, rows.sparkSession.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.mode("append").parquet(own_folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    Files(spark, own_folder).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(own_folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -75,3 +75,14 @@ def test_failed_payloads_are_reported(spark, awkward, warehouse):
         judged = tuples(by_sql(awkward, statement).select(["payload_id", verdict]))
         failed = [row for row in judged if row[1] not in ("valid", "kept")]
         assert_same_rows(warehouse.table(table).select("payload_id", verdict), failed)
+
+
+def test_a_loop_keeps_only_its_latest_state_and_all_that_it_piles_up(spark):
+    state, pile = scratch.Rolling(), scratch.Pile(spark)
+    rows = state.keep(spark.range(1, 2))
+    first_files = rows.inputFiles()
+    for _ in range(2):
+        rows = state.keep(rows.repartition("id").selectExpr("id * 2 AS id"))
+        gathered = pile.add(rows)
+    assert_same_rows(gathered, [(2,), (4,)])
+    assert not any(Path(urlparse(file).path).exists() for file in first_files)
