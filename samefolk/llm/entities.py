@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from samefolk.llm.frames import let
 from samefolk.llm.names import ALL_GIVEN_NAMES, TITLES
 
-# Latin, Greek and Cyrillic letters.
-LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΆΈ-ώЀ-ӿ"
+# Latin, Greek and Cyrillic letters beyond ASCII. As a nested class they cost ASCII text nothing.
+_WIDE = "[À-ÖØ-öø-ɏΆΈ-ώЀ-ӿ]"
+_LETTER, _ALNUM = rf"[\p{{Alpha}}{_WIDE}]", rf"[\p{{Alnum}}{_WIDE}]"
 
 # A phone number is known by its last digits, which dialling prefixes leave unchanged.
 SUBSCRIBER_DIGITS = 9
 
-_START, _END = f"(?<![{LETTERS}0-9])", f"(?![{LETTERS}0-9])"
+_START, _END = f"(?<!{_ALNUM})", f"(?!{_ALNUM})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_CAPITALISED = rf"(?:[DO]')?(?=[{LETTERS}]{{2}})\p{{Lu}}\p{{Ll}}[{LETTERS}]{{0,30}}+"
+_CAPITALISED = rf"(?:[DO]')?(?={_LETTER}{{2}})\p{{Lu}}\p{{Ll}}{_LETTER}{{0,30}}+"
 
-# The formats of identifiers, in order of precedence. All repeats are bounded, so a scan is linear.
+# The formats of identifiers. All repeats are bounded, so a scan is linear.
 FORMATS = {
     "email": (
-        rf"[{LETTERS}0-9][{LETTERS}0-9._%+-]{{0,127}}+@"
-        rf"(?:[{LETTERS}0-9-]{{1,63}}+\.){{1,8}}[{LETTERS}]{{2,24}}"
+        rf"{_ALNUM}[\p{{Alnum}}[-._%+{_WIDE}]]{{0,127}}+@"
+        rf"(?:[-{_ALNUM}]{{1,63}}+\.){{1,8}}{_LETTER}{{2,24}}"
     ),
     "iban": r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": (
@@ -40,7 +41,12 @@ FORMATS = {
     ),
 }
 
-_IDENTIFIER = "|".join(FORMATS.values())
+# Only these kinds can start with a small letter, and none is without its sign. The search for all
+# others can pass over small letters and spaces, which are most of a text.
+_TELLTALES = {"email": "@", "ipv6": ":"}
+_NOT_SMALL = "(?![a-z ])"
+_OTHERS = "|".join(form for kind, form in FORMATS.items() if kind not in _TELLTALES)
+_IDENTIFIER = "|".join([*map(FORMATS.get, _TELLTALES), f"{_NOT_SMALL}(?:{_OTHERS})"])
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _GIVEN = "|".join(name.title() for name in ALL_GIVEN_NAMES)
 _PERSON = (
@@ -52,7 +58,10 @@ _PERSON = (
 
 def has_mentions(text: Column) -> Column:
     """Whether a text holds personal data; false for null."""
-    return F.coalesce(text.rlike(f"{_START}(?:{_IDENTIFIER}|{_PERSON}){_END}"), F.lit(False))
+    found = text.rlike(f"{_NOT_SMALL}{_START}(?:{_OTHERS}|{_PERSON}){_END}")
+    for kind, sign in _TELLTALES.items():
+        found |= text.contains(sign) & text.rlike(f"{_START}(?:{FORMATS[kind]}){_END}")
+    return F.coalesce(found, F.lit(False))
 
 
 def dissect(text: Column) -> Column:
@@ -67,7 +76,7 @@ def dissect(text: Column) -> Column:
         mentions = F.transform(F.regexp_extract_all(text, pattern, 0), _mention)
         return F.struct(mentions.alias("mentions"), F.split(text, pattern).alias("gaps"))
 
-    persons = F.regexp_extract_all(text, F.lit(f"{_START}{_PERSON}{_END}"), 0)
+    persons = F.regexp_extract_all(text, F.lit(f"{_NOT_SMALL}{_START}{_PERSON}{_END}"), 0)
     words = F.regexp_extract_all(F.array_join(persons, " "), F.lit(_CAPITALISED), 0)
     choices = F.concat_ws("|", F.lit(_IDENTIFIER), F.array_except(words, F.lit(TITLES)))
     return let(F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}")), parts)
