@@ -35,7 +35,7 @@ FORMATS = {
         rf"|(?=[A-Fa-f]{{0,3}}\d)[0-9A-Fa-f]{{4}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
     ),
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[\s\p{Punct}]{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+[1-9](?:\)?[ .-]?\(?\d){8,14}(?!\.\d)"
         r"|0[1-9](?:[ .]\d\d){4}|0[1-9]\d{1,3}[ -]\d{3,4}[ -]?\d{3,4}"
     ),
