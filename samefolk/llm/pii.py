@@ -59,13 +59,16 @@ def pseudonymise(
         .agg(F.sort_array(F.collect_list(entry))["replacement"].alias(new))
     )
 
-    rewritten = stored.join(never_broadcast(replacements), row, "left").withColumn(
-        "text", woven(F.col(parts)["gaps"], F.col(new)["surrogate"])
+    nothing = F.array().cast(_REPLACEMENTS)
+    rewritten = (
+        stored.join(never_broadcast(replacements), row, "left")
+        .withColumn(new, F.coalesce(new, nothing))
+        .withColumn("text", woven(F.col(parts)["gaps"], F.col(new)["surrogate"]))
     )
     if length:
         declared = docs.schema[length].dataType
         rewritten = rewritten.withColumn(length, F.length("text").cast(declared))
-    untouched = docs.filter(~affected).withColumn(new, F.array().cast(_REPLACEMENTS))
+    untouched = docs.filter(~affected).withColumn(new, nothing)
     result = untouched.unionByName(rewritten.drop(row, parts))
     return (result.withColumn(report, F.col(new)) if report else result).drop(new)
 

@@ -23,9 +23,12 @@ TEXTS = [
     "Hosts 192.0.2.17 and 2001:db8::8a2e:370, account DE89 3704 0044 0532 0130 00.",
     "😀 again jo.doe7@example.org",
     " ".join(CROWDED),
+]
+HARMLESS = [
+    "Dear Herr Prof, you have only titles.",
     "Version 1.2.3.4.5 of 2024-05-17 at 12:30:45 cost 3.1415926535897932. Mary had a Little Lamb.",
 ]
-ROWS = odd_rows(TEXTS) + [(None, TEXTS[6]), (6, TEXTS[6])]
+ROWS = odd_rows(TEXTS + HARMLESS) + [(None, TEXTS[6]), (6, TEXTS[6])]
 
 
 def shape(text):
@@ -55,7 +58,7 @@ def new(rewritten):
 def test_every_row_stays_and_only_personal_data_changes(rewritten):
     assert bag((row.doc_id, row.before) for row in rewritten) == bag(ROWS)
     for row in rewritten:
-        assert (row.text != row.before) == (row.before in TEXTS[:-1]) == bool(row.replacements)
+        assert (row.text != row.before) == (row.before in TEXTS) == bool(row.replacements)
         assert shape(row.text or "") == shape(row.before or "") and row["_row"] == "own"
     assert len({row.text for row in rewritten if row.before == TEXTS[6]}) == 1
 
