@@ -14,6 +14,10 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._system.makeQualified(self._path(root)).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the root."""
+        return self._system.exists(self._path(self.root))
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
         if not self._system.exists(self._path(folder)):

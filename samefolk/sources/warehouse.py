@@ -84,7 +84,10 @@ class Warehouse:
 
     def link(self, name: str, path: str, schema: str) -> None:
         """Name Parquet data that lies elsewhere; it is neither copied nor ever changed."""
-        self._declare({name: _table_at(Files(self.spark, path).root, StructType.fromDDL(schema))})
+        data = Files(self.spark, path)
+        if not data.exists():
+            raise FileNotFoundError(f"there is no table at {data.root}")
+        self._declare({name: _table_at(data.root, StructType.fromDDL(schema))})
 
     def publish_views(self, queries: Mapping[str, str]) -> None:
         """Publish, or replace, lasting views. Their queries name tables as in ``sql``."""

@@ -35,6 +35,8 @@ def test_a_failed_write_leaves_the_last_good_table(spark, warehouse):
 def test_reading_what_was_never_stored_says_so(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.read("nothing")
+    with pytest.raises(FileNotFoundError):
+        warehouse.link("nothing", "/no/such/table.parquet", "id int")
 
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
