@@ -83,4 +83,5 @@ def with_rank(rows: DataFrame, key: str, order: Sequence[str], name: str) -> Dat
     runs = stored.groupBy(run.alias("run")).agg(F.count("*").alias("n"), F.min(name).alias("first"))
     before = F.sum("n").over(Window.partitionBy("run.key").orderBy("run.task")) - F.col("n")
     shifts = lookup_table(runs.select("run", (before - F.col("first")).alias(shift)))
-    return with_lookup(stored, run, shifts).withColumn(name, F.col(name) + F.col(shift)).drop(shift)
+    shifted = with_lookup(stored, run, shifts).withColumn(name, F.col(name) + F.col(shift))
+    return shifted.drop(task, shift)

@@ -52,7 +52,8 @@ class ShardMap:
         """The first map for ``measured`` records; choose ``slots`` far above any later ``shards``.
 
         Texts that outweigh a shard are scattered. If the fullest shard is then still more than
-        ``tolerance`` above its share, so are all texts that weigh more than that excess.
+        ``tolerance`` above its share, so are all texts that weigh more than that excess. The
+        records are read up to four times, so store their narrow columns first if they are many.
         """
         share = (records.agg(F.sum("size")).first()[0] or 0) / shards
         texts = records.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
@@ -144,7 +145,7 @@ def _levelled(owners: Sequence[int], weights: Sequence[int], shards: int) -> tup
         elif weights[slot]:
             released.append(slot)
         else:
-            # Dealt round, so that records yet to come do not all land in today's lightest shard.
+            # Dealt in turn, so that later records do not all land in today's lightest shard.
             edited[slot] = slot % shards
     lightest = sorted((load, shard) for shard, load in enumerate(loads))
     for slot in released:

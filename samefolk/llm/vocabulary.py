@@ -191,6 +191,6 @@ class Vocabulary:
         return grid, ranks
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair's merge; a pair without one wraps round to the largest number."""
+        """The rank of each pair's merge; a pair without one wraps to the largest number."""
         found = self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
         return found.astype(np.uint32).reshape(left.shape)
