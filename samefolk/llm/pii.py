@@ -42,7 +42,8 @@ def pseudonymise(
 
     Texts without personal data, null and empty ones included, pass unchanged and are never
     shuffled. Ids play no part, so repeated rows are rewritten alike. The other texts rest in the
-    shared scratch folder, in their original form, until the application ends.
+    shared scratch folder, in their original form, until the application ends. Texts of any length
+    are rewritten whole, other columns pass whatever their names, and an empty table stays empty.
     """
     row, parts, new = (spare_name(docs, name) for name in ("row", "parts", "new"))
     affected = has_mentions(F.col("text"))
@@ -80,20 +81,22 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     with equal draws the smaller wins; the losers draw again. Given names are swapped among
     themselves, so they alone may become another real value. Fails if a format runs out of values.
     """
-    waiting = spill(entities.select("kind", "value").distinct())
+
+    def with_draw(rows: DataFrame, attempt: int) -> DataFrame:
+        drawn = draw(F.col("kind"), F.col("value"), key, attempt)
+        return spill(rows.withColumn("surrogate", drawn))
+
+    claim, settled = ["kind", "surrogate"], []
+    waiting = with_draw(entities.select("kind", "value").distinct(), 0)
     first_names = F.explode(F.split(F.lit(" ".join(ALL_GIVEN_NAMES)), " "))
     reserved = entities.sparkSession.range(0, 1, 1, 1).select(F.lit("family_name"), first_names)
-    taken = waiting.filter(F.col("kind") != "given_name").union(reserved).toDF("kind", "surrogate")
-    settled = []
-    for attempt in range(MAX_ATTEMPTS):
-        drawn = waiting.withColumn("surrogate", draw(F.col("kind"), F.col("value"), key, attempt))
-        claims = drawn.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
-        judged = claims.agg(
-            F.min("value").alias("value"), F.bool_and(F.col("value").isNotNull()).alias("free")
-        )
-        settled.append(spill(judged.filter("free").select("kind", "value", "surrogate")))
-        waiting = spill(waiting.join(settled[-1], ["kind", "value"], "anti"))
-        if waiting.count() == 0:
+    taken = waiting.filter("kind != 'given_name'").drop("surrogate").union(reserved).toDF(*claim)
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        # Narrowed to the values drawn, so that few losers cost a scan of the rest and no shuffle.
+        free = waiting.join(taken.join(waiting, claim, "semi"), claim, "anti")
+        settled.append(spill(free.groupBy(claim).agg(F.min("value").alias("value"))))
+        if settled[-1].count() == waiting.count():
             return reduce(DataFrame.union, settled)
-        taken = taken.union(settled[-1].select("kind", "surrogate"))
+        waiting = with_draw(waiting.join(settled[-1], ["kind", "value"], "anti"), attempt)
+        taken = taken.union(settled[-1].select(claim))
     raise RuntimeError(f"some entities found no free surrogate in {MAX_ATTEMPTS} draws")
