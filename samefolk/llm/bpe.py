@@ -88,6 +88,9 @@ def encode(docs: DataFrame, lexicon: Lexicon, and_decode: bool = False) -> DataF
     They are the ids that the ``tokenizers`` library gives without added special tokens, padding
     or truncation. Words of the lexicon are read from it, and all others are merged exactly. A
     null text has no tokens. ``and_decode`` adds the result of ``decode`` in the same pass.
+
+    Each row is encoded whole and by itself, so ids, repeats and an empty table need no care.
+    Columns with the names of the added ones are replaced.
     """
     definition, name = lexicon.definition, lexicon.file.rpartition("/")[2]
     docs.sparkSession.sparkContext.addFile(lexicon.file)

@@ -89,6 +89,9 @@ def identify(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5)
     ``min_closeness`` times the usual cosine at its size, since short texts are far from every
     centroid. A text that is null or has no letter is ``und``, scores 0 and is rejected. A model
     that has learnt nothing calls all texts ``und`` but rejects only those.
+
+    Each row is read whole and by itself, so ids, repeats and an empty table need no care.
+    Columns with the names of the added ones are replaced.
     """
     return with_fields(docs, _verdict(model, min_closeness))
 

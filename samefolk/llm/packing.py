@@ -49,7 +49,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
 
     Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned
     32-bit integers); other columns are dropped. All pieces but a document's first are full. A
-    null or empty text is one piece of just ``end_id``. A repeated row gives its pieces again.
+    null or empty text is one piece of just ``end_id``. A repeated row gives its pieces again, a
+    null id is carried like any other, and an empty table gives no pieces.
     """
     definition = read_definition(tokenizer)
 

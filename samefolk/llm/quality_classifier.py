@@ -56,7 +56,11 @@ def fit(measured: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> R
 
 
 def score(measured: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
-    """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``threshold``."""
+    """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``threshold``.
+
+    Every row is scored from its whole text alone, null and empty ones too, so ids, repeats and an
+    empty table need no care. Columns with the names of the added ones are replaced.
+    """
     scored = measured.withColumn("score", model.probability(F.col("statistics")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -42,6 +42,8 @@ def judge(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
 
     ``base_failed`` means too few words or too many repeated ones. A null or empty text has counts
     of zero and fails so. Each row is judged by its own text alone; a value on a bound passes.
+    Long texts are measured whole. Columns with the names of the added ones are replaced, and an
+    empty table stays empty.
     """
     measured = with_fields(docs, _counts())
     failures = _failures(F.struct(*COUNTS), thresholds)

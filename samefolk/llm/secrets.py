@@ -60,7 +60,8 @@ def scan(
     a stored index of these documents (``trigrams.write_index``); by default one is made on the way.
 
     A null or empty text has no secrets. Rows that share an id, or have none, share their postings
-    and are still verified each on its own text.
+    and are still verified each on its own text, however long. Other columns pass, except one named
+    ``secrets``, and an empty table stays empty.
     """
     queries = {rule: query for rule in rules if (query := trigrams.query_for(rule.pattern))}
     flags, text = spare_name(docs, "flags"), spare_name(docs, "text")

@@ -24,7 +24,9 @@ _MAP_SCHEMA = "virtual_slot int, shard int, bytes bigint, shards int, scattered
 def measured(docs: DataFrame) -> DataFrame:
     """Add what sharding goes by: ``size`` (the text's bytes plus 8) and ``text_hash``.
 
-    A null text counts as empty. A repeated row counts each time, and shares its twin's shard.
+    A null text counts as empty. A repeated row counts each time, and shares its twin's shard. A
+    very long text is never split, so its shard may be the fullest. A null id hashes like any other.
+    Columns with the names of added ones are replaced. No records give a map of even, empty shards.
     """
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("bigint") + RECORD_OVERHEAD

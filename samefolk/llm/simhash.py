@@ -61,6 +61,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     Fingerprints link if at most ``max_bits`` differ. ``component_id`` is the smallest id reachable
     by links, null only if all those are null, and ``kept`` marks the rows with that id. Null, empty
     and blank texts have the fingerprint zero and so form one group. Other columns are dropped.
+    Every shingle of a long text votes, a repeated row is listed again, and no rows give no rows.
     """
     rows = _grouped(docs, shingle_words, max_bits).withColumn("component_id", F.col("first.doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -71,7 +72,7 @@ def deduplicate(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     """Exactly one whole row of each group of ``near_duplicates``: the one with the smallest id.
 
     A null id comes last. Among equal ids a hash of the text decides, and of rows that are equal
-    in both, one stays.
+    in both, one stays. All columns pass unchanged, whatever their names.
     """
     rows = _grouped(docs, shingle_words, max_bits)
     verdicts = rows.groupBy("row").agg(
