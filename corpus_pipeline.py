@@ -2,7 +2,7 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read back,
 so a lost executor repeats part of one stage at most. All stages but the last keep the columns of
-their input. What each does with nulls, ties and repeated rows is told by the operator it calls.
+their input, whatever their names. Every stage reads long texts whole and accepts an empty table.
 """
 
 import argparse
@@ -19,28 +19,46 @@ from samefolk.sources.scratch import Rolling
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, repetitive or strewn with symbols."""
+    """Drop the texts that are null, empty, too short, repetitive or strewn with symbols.
+
+    Only the text counts, so repeated rows stay or go together. A value on a bound passes.
+    """
     return quality_rules.keep_good(docs)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop texts far from all."""
+    """Learn the languages that the documents are labelled with, and drop texts far from all.
+
+    Texts that are null or have no letter go. A row without a label teaches nothing but is judged
+    like the rest; if none has one, all texts with a letter stay. Repeated rows share one fate.
+    """
     return language.keep_identified(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are within two bits."""
+    """Keep the first document of each group whose fingerprints are within two bits.
+
+    The smallest id is first and a null id last. Of repeated rows one stays, and so does one of all
+    the null, empty and blank texts.
+    """
     return simhash.deduplicate(docs, shingle_words=3, max_bits=2)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and keep ``n_chars`` true to a rewritten text."""
+    """Put surrogates in place of personal data, and keep ``n_chars`` true to a rewritten text.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows are rewritten alike.
+    """
     length = "n_chars" if "n_chars" in docs.columns else None
     return pii.pseudonymise(docs, pii.session_key(spark), report=None, length=length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, a place in a sequence."""
+    """Tokenise the documents and give each piece, with its ids, a place in a sequence.
+
+    A null or empty text is just the closing id, and a repeated row is packed again. Pieces of
+    equal length are placed in the order of their ids, null first.
+    """
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
