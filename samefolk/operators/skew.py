@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from samefolk.limits import BROADCAST_ROWS
@@ -37,6 +37,14 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def gathered(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups whose rows are all collected into arrays, which no partial aggregation could shrink.
+
+    The bare rows are shuffled and sorted once, and a join on the same keys reuses both.
+    """
+    return rows.repartition(*keys).sortWithinPartitions(*keys).groupBy(*keys)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left equi-join whose hot keys adaptive execution is able to split.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from samefolk.limits import PAGE_BYTES, TASK_ROWS
 from samefolk.model import ACCOUNT, POST_FIELDS, PROFILE
 from samefolk.operators.ordered import OrderedGroups
-from samefolk.operators.skew import attach, attach_bulky, hot_keys, never_broadcast
+from samefolk.operators.skew import attach, attach_bulky, gathered, hot_keys, never_broadcast
 from samefolk.sources.scratch import spill
 
 ENTRY_TYPE = "struct<post:string,likes:bigint,shares:bigint,comments:bigint,date:timestamp_ntz>"
@@ -144,9 +144,5 @@ def flat_entries(profiles: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def _nest(posts: DataFrame, *within: str) -> DataFrame:
-    # Shuffling the bare rows first spares a partial aggregation that could not shrink them.
-    return (
-        posts.repartition(*ACCOUNT, *within)
-        .groupBy(*ACCOUNT, *within)
-        .agg(F.expr(SORTED_ENTRIES).alias("activities"), F.count("*").alias("n_entries"))
-    )
+    entries = F.expr(SORTED_ENTRIES).alias("activities")
+    return gathered(posts, *ACCOUNT, *within).agg(entries, F.count("*").alias("n_entries"))
