@@ -8,7 +8,6 @@ pairs of all passes are united into groups. The work is linear in the number of
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,13 @@ from samefolk.limits import COMPONENT_ROWS
 from samefolk.llm.batches import list_array, runs
 from samefolk.llm.frames import wide_hash, with_lookup, with_rank
 from samefolk.operators.components import connected_components, roots_of
-from samefolk.sources.scratch import spill
+from samefolk.sources.scratch import Pile, Rolling, spill
 
 KEY_BITS = 64
 STRIP_ROWS = 256
 
 # The vectors are shuffled once per pass, so this bounds the shuffle files in use at a time.
-PASSES_PER_WAVE = 3
+PASSES_PER_WAVE = 2
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ def near_duplicates(
     at least ``min_cosine``, in double precision. A vector that is null, empty or zero, or holds a
     null or non-finite number, links with nothing. ``component_id`` is the smallest id reachable,
     and ``kept`` marks the rows with that id. A repeated row is one more vector, and links with
-    its twin. Other columns are dropped.
+    its twin. A null id never names a group. Other columns are dropped; no rows give no rows.
 
     A window sees only part of a large group, so ``n_links`` is counted exactly inside each group
     afterwards. That is quadratic in a large loose group; without ``count`` the column is left out.
@@ -110,14 +109,16 @@ def _sort_keys(passes: Passes) -> Column:
 
 def _verified_links(points: DataFrame, min_cosine: float, passes: Passes) -> DataFrame:
     """Links that connect what the close pairs within a window of any pass connect."""
-    coded = spill(points.select("record_id", "stratum", "key", _sort_keys(passes).alias("codes")))
+    stored, codes = Rolling(), _sort_keys(passes).alias("codes")
+    coded = stored.keep(points.select("record_id", "stratum", "key", codes))
     entries = coded.select("*", F.posexplode("codes").alias("turn", "code")).drop("codes")
     # Vectors with equal bits are shuffled anew in each pass.
     entries = entries.withColumn("key", F.xxhash64("turn", "key"))
     ranked = with_rank(entries, "turn", ("stratum", "code", "key"), "rank")
     ranks = F.collect_list(F.struct("turn", "rank"))
     places = ranked.groupBy("record_id").agg(ranks.alias("places"))
-    placed = spill(points.select("record_id", "stratum", "embedding").join(places, "record_id"))
+    vectors = points.select("record_id", "stratum", "embedding")
+    placed = stored.keep(vectors.join(places, "record_id"))
 
     def link(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
@@ -130,13 +131,13 @@ def _verified_links(points: DataFrame, min_cosine: float, passes: Passes) -> Dat
     size = max(COMPONENT_ROWS.of(points), passes.window)
     own, previous = f"rank DIV {size}", f"(rank - {passes.window}) DIV {size}"
     blocks = F.expr(f"array_distinct(array({own}, greatest({previous}, 0)))")
-    waves = []
+    pile = Pile(points.sparkSession)
     for first in range(0, passes.count, PASSES_PER_WAVE):
         wave = placed.select("record_id", "stratum", "embedding", F.inline("places"))
         wave = wave.filter(F.col("turn").between(first, first + PASSES_PER_WAVE - 1))
         dealt = wave.withColumn("block", F.explode(blocks)).groupBy("turn", "block")
-        waves.append(spill(dealt.applyInArrow(link, "record_a bigint, record_b bigint")))
-    return reduce(DataFrame.union, waves).distinct()
+        links = pile.add(dealt.applyInArrow(link, "record_a bigint, record_b bigint"))
+    return links.distinct()
 
 
 def _close_in_window(block: pa.Table, min_cosine: float, window: int) -> Iterator[tuple]:
