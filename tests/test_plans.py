@@ -11,12 +11,13 @@ from samefolk import cli
 from samefolk.embedding.job import EMBEDDING_TABLE, store_embeddings
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.jobs import JOBS
-from samefolk.matching.masters import MASTER_TABLE
+from samefolk.matching.masters import MASTER_TABLE, SINGLE_MASTER_TABLE
 from samefolk.plans import changes, queries, refresh
 from samefolk.profiles import updates, views
 from samefolk.sources.inputs import read_tables
 from samefolk.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from tests.support import (
+    TIGHT_LIMITS,
     assert_same_rows,
     by_sql,
     on_inputs,
@@ -70,6 +71,18 @@ def test_full_refresh_equals_a_rebuild_of_the_ingested_rows(spark, folder, tmp_p
     assert_same_rows(queries.full_refresh(spark, folder), expected)
 
 
+@pytest.mark.parametrize("name", ["rebuild_master_tables", "full_refresh"])
+def test_the_stored_tables_do_not_depend_on_the_size_bounds(spark, awkward, name):
+    def stored(limits: dict) -> list:
+        with settings(spark, limits):
+            JOBS[name](spark, awkward, search_text="t")
+        tables = (EMBEDDING_TABLE, SINGLE_MASTER_TABLE, MASTER_TABLE)
+        return [tuples(spark.table(f"samefolk_{name}.{table}")) for table in tables]
+
+    for tight, usual in zip(stored(TIGHT_LIMITS), stored({})):
+        assert_same_rows(tight, usual)
+
+
 def test_a_failed_stage_is_named_and_a_new_run_leaves_clean_tables(
     spark, awkward, warehouse, tmp_path
 ):
