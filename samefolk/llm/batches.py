@@ -23,6 +23,8 @@ def slices(arrays: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.A
         weights = pc.binary_length(array).to_numpy().astype(np.int64) + ROW_BYTES
         for first, end in runs((np.cumsum(weights) - weights) // size):
             yield array.slice(first, end - first)
+    # The worker lives on between tasks, and would keep all that Arrow has set aside.
+    pa.default_memory_pool().release_unused()
 
 
 def computed(

@@ -142,19 +142,20 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
 def _centroids(
     labelled: DataFrame, cuts: Mapping[str, int], idf: np.ndarray, count: int, max_examples: int
 ) -> tuple[tuple[str, ...], np.ndarray]:
-    def make_kernel() -> Kernel:
-        counter = Counter()
-        return lambda texts: counter.count(texts).tf_idf(idf).columns()
-
-    def cluster(examples: pa.Table) -> pa.Table:
-        found = _spherical_k_means(Vectors.from_table(examples.sort_by("draw")), count)
-        return pa.table({"lang": examples["lang"][:1], "centroids": [found.tobytes()]})
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, vectors, draws = Counter(), [], []
+        for batch in batches:
+            lang, parts = batch["lang"][:1], slices([batch["text"]])
+            vectors += [pa.table(counter.count(texts).tf_idf(idf).columns()) for texts in parts]
+            draws += batch["draw"].to_pylist()
+        shuffled = Vectors.from_table(pa.concat_tables(vectors).take(np.argsort(draws)))
+        found = _spherical_k_means(shuffled, count)
+        yield pa.record_batch({"lang": lang, "centroids": [found.tobytes()]})
 
     cut = F.create_map(*(F.lit(item) for pair in cuts.items() for item in pair))[F.col("lang")]
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = labelled.filter(F.col("draw") <= cut).withColumn("turn", turn)
-    vector = computed(F.col("text"), make_kernel, "buckets array<int>, values array<float>")
-    examples = with_fields(drawn.filter(F.col("turn") <= max_examples), vector).drop("text")
+    examples = drawn.filter(F.col("turn") <= max_examples)
     clustered = examples.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary")
     named = [
         (lang, centroid)
