@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from samefolk.llm import (
     bpe,
+    credentials,
     embedding_dedup,
     language,
     packing,
     pii,
     quality_classifier,
     quality_rules,
-    secrets,
     sharding,
     simhash,
 )
@@ -36,8 +36,8 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    base = [rule.kind for rule in secrets.BASE_RULES]
-    return secrets.scan(read_documents(spark, sf_dir)).select(
+    base = [rule.kind for rule in credentials.BASE_RULES]
+    return credentials.scan(read_documents(spark, sf_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
