@@ -13,6 +13,9 @@ _LETTER, _ALNUM = rf"[\p{{Alpha}}{_WIDE}]", rf"[\p{{Alnum}}{_WIDE}]"
 # A phone number is known by its last digits, which dialling prefixes leave unchanged.
 SUBSCRIBER_DIGITS = 9
 
+# The leading letters by which a text's names branch in the pattern that searches for them.
+TRIE_DEPTH = 5
+
 _START, _END = f"(?<!{_ALNUM})", f"(?!{_ALNUM})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -78,7 +81,7 @@ def dissect(text: Column) -> Column:
 
     persons = F.regexp_extract_all(text, F.lit(f"{_NOT_SMALL}{_START}{_PERSON}{_END}"), 0)
     words = F.regexp_extract_all(F.array_join(persons, " "), F.lit(_CAPITALISED), 0)
-    choices = F.concat_ws("|", F.lit(_IDENTIFIER), F.array_except(words, F.lit(TITLES)))
+    choices = F.concat_ws("|", F.lit(_IDENTIFIER), _any_of(F.array_except(words, F.lit(TITLES))))
     return let(F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}")), parts)
 
 
@@ -87,6 +90,27 @@ def digits_of(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _any_of(words: Column) -> Column:
+    """A regex for any of some distinct words, or null for none.
+
+    It is nested like a trie. A flat list of choices would be tried in full at every word of the
+    text, which takes quadratic time in a register of names.
+    """
+
+    def trie(ordered: Column) -> Column:
+        def branch(word: Column, place: Column) -> Column:
+            previous, depths = F.get(ordered, place - 1), F.sequence(F.lit(1), F.lit(TRIE_DEPTH))
+            own = F.filter(depths, lambda n: ~F.left(word, n).eqNullSafe(F.left(previous, n)))
+            closed = F.when(place > 0, F.concat(F.repeat(F.lit(")"), F.size(own)), F.lit("|")))
+            opened = F.transform(own, lambda n: F.concat(F.substring(word, n, 1), F.lit("(?:")))
+            return F.concat_ws("", closed, opened, F.substr(word, F.lit(TRIE_DEPTH + 1)))
+
+        branches = F.concat_ws("", F.transform(ordered, branch), F.lit(")" * TRIE_DEPTH))
+        return F.when(F.size(ordered) > 0, branches)
+
+    return let(F.sort_array(words), trie)
+
+
 def _mention(written: Column) -> Column:
     def described(kind: Column) -> Column:
         value = (

@@ -3,12 +3,13 @@
 import hashlib
 import hmac
 import ipaddress
+import itertools
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from samefolk.llm import pii, queries, surrogates
+from samefolk.llm import entities, pii, queries, surrogates
 from samefolk.llm.names import ALL_GIVEN_NAMES, GIVEN_NAMES
 from tests.llm.support import bag, documents, odd_rows, runs_python, stored_rows
 
@@ -88,6 +89,15 @@ def test_names_keep_gender_script_and_reference(new):
     assert re.fullmatch("[А-я]+ова [А-я]+ов [Α-ω]+ου", " ".join(new[4][1::2]))
 
 
+def test_every_name_of_a_long_register_is_found(spark):
+    tails = (itertools.product("aklöu", repeat=length) for length in range(1, 7))
+    names = ["Z" + "".join(tail) for tail in itertools.chain(*tails)]
+    persons, others = names[::2], names[1::2]
+    text = ", ".join([*(f"Dr. {name}" for name in persons), *others, *persons])
+    found = documents(spark, [(0, text)]).select(entities.dissect(F.col("text"))).first()[0]
+    assert [mention.written for mention in found.mentions] == persons * 2
+
+
 def test_collisions_in_a_crowded_format_are_resolved(spark, new):
     first = surrogates.draw(F.lit("ipv4"), F.col("col"), "made-up key", 0)
     drawn = spark.range(1).select(F.explode(F.split(F.lit(TEXTS[7]), " "))).select(first).collect()
