@@ -72,7 +72,8 @@ def dissect(text: Column) -> Column:
 
     A mention has its ``kind``, the characters as ``written``, and a ``value`` that is equal for
     all spellings of one entity. A person is recognised by a title or a known given name before a
-    capitalised word. Each part of that name is then a mention wherever it stands in the text.
+    capitalised word. Each part of that name is then a mention wherever it stands in the text,
+    also in capitals.
     """
 
     def parts(pattern: Column) -> Column:
@@ -81,7 +82,9 @@ def dissect(text: Column) -> Column:
 
     persons = F.regexp_extract_all(text, F.lit(f"{_NOT_SMALL}{_START}{_PERSON}{_END}"), 0)
     words = F.regexp_extract_all(F.array_join(persons, " "), F.lit(_CAPITALISED), 0)
-    choices = F.concat_ws("|", F.lit(_IDENTIFIER), _any_of(F.array_except(words, F.lit(TITLES))))
+    names = F.array_except(words, F.lit(TITLES))
+    spellings = F.flatten(F.transform(names, lambda name: F.array(name, F.upper(name))))
+    choices = F.concat_ws("|", F.lit(_IDENTIFIER), _any_of(F.array_distinct(spellings)))
     return let(F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}")), parts)
 
 
@@ -122,5 +125,6 @@ def _mention(written: Column) -> Column:
         return F.struct(kind.alias("kind"), value.alias("value"), written.alias("written"))
 
     formats = (F.when(written.rlike(f"^(?:{form})$"), kind) for kind, form in FORMATS.items())
-    name = F.when(written.rlike(f"^(?:{_GIVEN})$"), "given_name").otherwise("family_name")
+    is_given = F.lower(written).rlike(f"^(?:{'|'.join(ALL_GIVEN_NAMES)})$")
+    name = F.when(is_given, "given_name").otherwise("family_name")
     return let(F.coalesce(*formats, name), described)

@@ -69,6 +69,7 @@ def written_like(kind: Column, written: Column, surrogate: Column) -> Column:
     return (
         F.when(kind.isin("phone", "card", "ssn"), number)
         .when(kind == "iban", woven(F.split(written, r"\S"), _characters(surrogate)))
+        .when(written == F.upper(written), F.upper(surrogate))
         .otherwise(F.array_join(cased, ""))
     )
 

@@ -24,6 +24,7 @@ TEXTS = [
     "Hosts 192.0.2.17 and 2001:db8::8a2e:370, account DE89 3704 0044 0532 0130 00.",
     "😀 again jo.doe7@example.org",
     " ".join(CROWDED),
+    "MARY QUILLBY\nA letter from Mary Quillby, not from VANTOR.",
 ]
 HARMLESS = [
     "Dear Herr Prof, you have only titles.",
@@ -34,7 +35,8 @@ ROWS = odd_rows(TEXTS + HARMLESS) + [(None, TEXTS[6]), (6, TEXTS[6])]
 
 def shape(text):
     """Digits, capitals and small letters as one sign each; a given name may change its length."""
-    text = re.sub(rf"\b({'|'.join(map(str.title, ALL_GIVEN_NAMES))})\b", "Name", text)
+    for cased in (str.title, str.upper):
+        text = re.sub(rf"\b({'|'.join(map(cased, ALL_GIVEN_NAMES))})\b", cased("name"), text)
     return [c.isdigit() or (c.isupper(), c.isalpha() or c) for c in text]
 
 
@@ -89,6 +91,11 @@ def test_names_keep_gender_script_and_reference(new):
     assert re.fullmatch("[А-я]+ова [А-я]+ов [Α-ω]+ου", " ".join(new[4][1::2]))
 
 
+def test_a_name_in_capitals_is_the_same_person(new):
+    mary, quillby = new[3][:2]
+    assert new[8] == [mary.upper(), quillby.upper(), mary, quillby]
+
+
 def test_every_name_of_a_long_register_is_found(spark):
     tails = (itertools.product("aklöu", repeat=length) for length in range(1, 7))
     names = ["Z" + "".join(tail) for tail in itertools.chain(*tails)]
