@@ -4,7 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from samefolk.llm.frames import let
-from samefolk.llm.names import ALL_GIVEN_NAMES, TITLES
+from samefolk.llm.names import (
+    ALL_GIVEN_NAMES,
+    STREET_ENDINGS,
+    STREET_FIRST,
+    STREET_LAST,
+    STREET_LINKS,
+    STREET_MIDDLE,
+    TITLES,
+)
 
 # Latin, Greek and Cyrillic letters beyond ASCII. As a nested class they cost ASCII text nothing.
 _WIDE = "[À-ÖØ-öø-ɏΆΈ-ώЀ-ӿ]"
@@ -20,6 +28,9 @@ _START, _END = f"(?<!{_ALNUM})", f"(?!{_ALNUM})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _CAPITALISED = rf"(?:[DO]')?(?={_LETTER}{{2}})\p{{Lu}}\p{{Ll}}{_LETTER}{{0,30}}+"
+_STREET_NAME = rf"(?:(?:{'|'.join(STREET_LINKS)}) ){{0,2}}{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}"
+# A number after a street is its house only if no longer number or email address starts with it.
+_HOUSE = r"[1-9]\d{0,3}[a-d]?(?![ .:-]?\(?\d|\S{0,128}@)"
 
 # The formats of identifiers. All repeats are bounded, so a scan is linear.
 FORMATS = {
@@ -42,6 +53,12 @@ FORMATS = {
         r"|\+[1-9](?:\)?[ .-]?\(?\d){8,14}(?!\.\d)"
         r"|0[1-9](?:[ .]\d\d){4}|0[1-9]\d{1,3}[ -]\d{3,4}[ -]?\d{3,4}"
     ),
+    "street": (
+        rf"[1-9]\d{{0,4}}[A-Da-d]?(?: {_STREET_NAME} (?:{'|'.join(STREET_LAST).title()})"
+        rf"|,? (?i:{'|'.join(STREET_MIDDLE)}) {_STREET_NAME})(?!\S{{0,128}}@)"
+        rf"|(?:{'|'.join(STREET_FIRST).title()}) {_STREET_NAME},? {_HOUSE}"
+        rf"|\p{{Lu}}\p{{Ll}}{{2,24}}(?:{'|'.join(STREET_ENDINGS)}) {_HOUSE}"
+    ),
 }
 
 # Only these kinds can start with a small letter, and none is without its sign. The search for all

@@ -1,4 +1,4 @@
-"""Word lists for finding and replacing personal names."""
+"""Word lists for finding and replacing the names of persons and streets."""
 
 # Common given names that are not also ordinary words, by script and usual gender.
 GIVEN_NAMES = {
@@ -24,3 +24,13 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 # Endings of family names that tell the bearer's gender.
 GENDERED_ENDINGS = """ov ova ová ev eva ski ska sky skaya ов ова ев ева ин ина ский ская
     ος ός ου ού ης η ας""".split()
+
+# Words for a kind of street: after its name, after the house number, before both, and as the end
+# of its name. Then the small words that may join them to the name.
+STREET_LAST = "street avenue ave road rd boulevard blvd lane terrace".split()
+STREET_MIDDLE = "rue avenue boulevard impasse".split()
+STREET_FIRST = "calle avenida paseo".split()
+STREET_ENDINGS = "straße strasse gasse allee".split()
+STREET_LINKS = "de des du del la".split()
+
+STREET_WORDS = STREET_LAST + STREET_MIDDLE + STREET_FIRST + STREET_LINKS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from samefolk.llm.entities import digits_of
 from samefolk.llm.frames import let
-from samefolk.llm.names import GENDERED_ENDINGS, GIVEN_NAMES
+from samefolk.llm.names import GENDERED_ENDINGS, GIVEN_NAMES, STREET_ENDINGS, STREET_WORDS
 
 # After this many collisions a format is taken to be crowded, and its surrogates may grow.
 PATIENCE = 4
@@ -32,7 +32,8 @@ def draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
 
     Letters keep their script, and vowels stay vowels. A given name becomes another of its script
     and gender, one to one, and a family name keeps a gendered ending. An address keeps its
-    top-level domain, a card its first digit and its Luhn remainder, and an IBAN its country.
+    top-level domain, a card its first digit and its Luhn remainder, an IBAN its country, and a
+    street the word for its kind.
     """
 
     def grown(text: Column) -> Column:
@@ -47,6 +48,7 @@ def draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
             F.when(kind == "given_name", _next_given_name(value, key))
             .when(kind == "family_name", around(f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$", seed))
             .when(kind == "email", around(r"\.[^.]+$", seed))
+            .when(kind == "street", _street(grown(value), seed))
             .when(kind == "card", _card(value, seed))
             .when(kind == "iban", _iban(value, seed))
             .when(kind == "ipv4", _ipv4(value, seed, keep_widths=attempt < PATIENCE))
@@ -114,6 +116,16 @@ def _next_given_name(name: Column, key: str) -> Column:
     return F.str_to_map(F.lit(",".join(successors)))[name]
 
 
+def _street(address: Column, seed: Column) -> Column:
+    generic = rf"(?<!\S)(?:{'|'.join(STREET_WORDS)})(?!\S)|(?:{'|'.join(STREET_ENDINGS)})(?= \d)"
+    classes = {"[1-9]": "123456789"} | _SPELLING
+    own = F.transform(
+        F.split(address, generic),
+        lambda part, place: _scrambled(part, F.concat_ws(":", seed, place), classes),
+    )
+    return woven(own, F.regexp_extract_all(address, F.lit(generic), 0))
+
+
 def _luhn_sum(number: Column) -> Column:
     def weighed(digit: Column, place: Column) -> Column:
         product = digit.cast("int") * (1 + place % 2)

@@ -25,9 +25,12 @@ TEXTS = [
     "😀 again jo.doe7@example.org",
     " ".join(CROWDED),
     "MARY QUILLBY\nA letter from Mary Quillby, not from VANTOR.",
+    "From 221B Old Quarrow Road to 7, rue de la Zorbe; Calle Vantora 40 or Zorkenstraße 12a.",
+    "Still at 221B Old Quarrow Road; Zorkenstraße 192.0.2.17 or 7 rue Zorbe Jo.Doe7@example.org",
 ]
 HARMLESS = [
     "Dear Herr Prof, you have only titles.",
+    "The 3 Little Pigs crossed Quarrow Street and the Zorkenstraße in 1999.",
     "Version 1.2.3.4.5 of 2024-05-17 at 12:30:45 cost 3.1415926535897932. Mary had a Little Lamb.",
 ]
 ROWS = odd_rows(TEXTS + HARMLESS) + [(None, TEXTS[6]), (6, TEXTS[6])]
@@ -96,6 +99,17 @@ def test_a_name_in_capitals_is_the_same_person(new):
     assert new[8] == [mary.upper(), quillby.upper(), mary, quillby]
 
 
+def test_a_street_keeps_only_its_kind(new):
+    forms = ["[1-9].+ Road", "[1-9], rue de la .+", "Calle .+ [1-9].", ".+straße [1-9].."]
+    assert all(re.fullmatch(form, street) for form, street in zip(forms, new[9], strict=True))
+    assert not re.search("221B|Quarrow|Zorbe|Vantora|Zorken", " ".join(new[9]))
+
+
+def test_a_street_does_not_swallow_the_identifier_after_it(new):
+    road, host, _, email = new[10]
+    assert (road, host, email) == (new[9][0], new[5][0], new[0][0])
+
+
 def test_every_name_of_a_long_register_is_found(spark):
     tails = (itertools.product("aklöu", repeat=length) for length in range(1, 7))
     names = ["Z" + "".join(tail) for tail in itertools.chain(*tails)]
