@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 64
 
+# A task holds several copies of each batch outside the JVM's heap, and Spark's own bound is 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
 Kernel = Callable[[pa.Array], dict]
 
 
@@ -31,6 +35,7 @@ def computed(
     values: Column, make_kernel: Callable[[], Kernel], schema: str, size: int = SLICE_BYTES
 ) -> Column:
     """A struct of the columns that a kernel, made once per task, gives for non-null values."""
+    _bound_batches(SparkSession.active())
     declared = StructType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 
@@ -43,6 +48,12 @@ def computed(
     return F.arrow_udf(compute, declared).asNondeterministic()(values)
 
 
+def mapped(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches of ``BATCH_BYTES``, for rows as bulky as whole texts."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and end of each stretch over which all the keys stay the same."""
     changes = 1 + np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0))
@@ -71,3 +82,9 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.LargeListArray:
     """Consecutive lists of the given lengths."""
     return pa.LargeListArray.from_arrays(offsets_of(lengths), values)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Set the session's bound on Arrow batches unless it has one; it is read when a plan runs."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -11,7 +11,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.llm.batches import Kernel, computed, slices
+from samefolk.llm.batches import Kernel, computed, mapped, slices
 from samefolk.llm.frames import whole_text, with_fields
 from samefolk.llm.transducer import Transducer, compile_lexicon
 from samefolk.llm.vocabulary import (
@@ -66,7 +66,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             words, counts = pc.value_counts(split_words(texts)[0]).flatten()
             yield pa.record_batch({"word": words.cast(pa.string()), "count": counts})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, count bigint")
+    partial = mapped(docs.select(whole_text().alias("text")), count, "word string, count bigint")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 

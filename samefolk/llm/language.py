@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samefolk.limits import MODEL_BYTES
-from samefolk.llm.batches import Kernel, computed, slices
+from samefolk.llm.batches import Kernel, computed, mapped, slices
 from samefolk.llm.frames import hash_cut, spare_name, whole_text, with_fields
 from samefolk.llm.ngram_vectors import BUCKETS, Counter, Vectors
 from samefolk.sources.literals import literal_table
@@ -132,7 +132,7 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
             texts += np.bincount(counter.count(part).buckets, minlength=BUCKETS)
         yield pa.record_batch({"bucket": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    tallies = labelled.select("text").mapInArrow(tally, "bucket bigint, texts bigint")
+    tallies = mapped(labelled.select("text"), tally, "bucket bigint, texts bigint")
     found = tallies.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.bincount(found["bucket"].to_numpy(), found["texts"].to_numpy(), BUCKETS)
     idf = np.log((1 + total) / (1 + frequencies)) + 1

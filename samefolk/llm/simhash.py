@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.limits import Limit
+from samefolk.llm.batches import mapped
 from samefolk.llm.frames import let, lookup_table, spare_name, whole_text, wide_hash, with_lookup
 from samefolk.operators.components import connected_components
 from samefolk.operators.skew import hot_keys, never_broadcast
@@ -52,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     plain = F.translate(whole_text(), _CAPITALS + "\t\n\v\f\r", _CAPITALS.lower() + " " * 5)
     shingled = let(F.array_remove(F.split(plain, " "), ""), hashes)
     hashed = docs.select("doc_id", _identity().alias("row"), shingled.alias("hashes"))
-    return hashed.mapInArrow(vote, hashed.drop("hashes").schema.add("fingerprint", "long"))
+    return mapped(hashed, vote, hashed.drop("hashes").schema.add("fingerprint", "long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
