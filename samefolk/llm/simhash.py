@@ -10,23 +10,28 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.limits import Limit
-from samefolk.llm.batches import mapped
-from samefolk.llm.frames import let, lookup_table, spare_name, whole_text, wide_hash, with_lookup
+from samefolk.llm.batches import bytes_of, list_array, mapped, offsets_of, slices
+from samefolk.llm.frames import lookup_table, spare_name, whole_text, wide_hash, with_lookup
+from samefolk.llm.span_hashes import xxh64
 from samefolk.operators.components import connected_components
 from samefolk.operators.skew import hot_keys, never_broadcast
 from samefolk.sources.scratch import spill
 
 BITS = 64
-VOTES_PER_STEP = 1 << 15
+SEED = 42
+
+# Few enough for the counters of a step to stay in the processor's cache.
+VOTES_PER_STEP = 1 << 12
 
 # Distinct fingerprints with one segment in common that a task compares without help.
 BUCKET_ROWS = Limit("spark.samefolk.simhashBucketRows", 256)
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SPACE = 0x20
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -37,23 +42,16 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     and one without words has the fingerprint zero.
     """
 
-    def hashes(words: Column) -> Column:
-        def shingle(first: Column) -> Column:
-            return F.concat_ws(" ", *(F.get(words, first + i) for i in range(shingle_words)))
-
-        firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        hashed = F.transform(firsts, lambda first: F.xxhash64(shingle(first)))
-        return F.when(F.size(words) > 0, hashed).otherwise(F.array(F.lit(0).cast("bigint")))
-
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            voted = _majority(batch["hashes"])
-            yield batch.drop_columns("hashes").append_column("fingerprint", voted)
+            hashed = (_shingle_hashes(texts, shingle_words) for texts in slices([batch["text"]]))
+            voted = pa.concat_arrays(list(map(_majority, hashed)))
+            yield batch.drop_columns("text").append_column("fingerprint", voted)
 
-    plain = F.translate(whole_text(), _CAPITALS + "\t\n\v\f\r", _CAPITALS.lower() + " " * 5)
-    shingled = let(F.array_remove(F.split(plain, " "), ""), hashes)
-    hashed = docs.select("doc_id", _identity().alias("row"), shingled.alias("hashes"))
-    return mapped(hashed, vote, hashed.drop("hashes").schema.add("fingerprint", "long"))
+    if shingle_words < 1:
+        raise ValueError("a shingle must have at least one word")
+    named = docs.select("doc_id", _identity().alias("row"), whole_text().alias("text"))
+    return mapped(named, vote, named.drop("text").schema.add("fingerprint", "long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -171,6 +169,31 @@ def _salted(signatures: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def _spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all lower-cased words with one space after each, and each text's first word."""
+    data, offsets = bytes_of(pc.ascii_lower(texts))
+    data = np.insert(data, offsets[1:], _SPACE)
+    blank = (data == _SPACE) | (data - 0x09 < 5)
+    ends_word = blank & np.append(False, ~blank[:-1])
+    firsts = np.searchsorted(np.flatnonzero(ends_word), offsets + np.arange(len(offsets)))
+    return np.where(blank, _SPACE, data)[ends_word | ~blank], firsts
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """Each text's XXH64 values, or one zero for a text without words.
+
+    Every shingle is a stretch of the spaced words, so none has to be put together.
+    """
+    spaced, firsts = _spaced_words(texts)
+    word_starts = np.append(0, np.flatnonzero(spaced == _SPACE) + 1)
+    widths = np.minimum(np.diff(firsts), shingle_words)
+    counts = np.diff(firsts) - widths + 1
+    leading = np.arange(counts.sum()) + np.repeat((firsts - offsets_of(counts))[:-1], counts)
+    starts = word_starts[leading]
+    lengths = np.maximum(word_starts[leading + np.repeat(widths, counts)] - starts - 1, 0)
+    return list_array(np.where(lengths > 0, xxh64(spaced, starts, lengths, SEED), 0), counts)
+
+
 def _majority(hashes: pa.Array) -> pa.Array:
     """The bitwise majority of each non-empty list of 64-bit numbers."""
     values, edges = hashes.flatten().to_numpy(), hashes.offsets.to_numpy()

@@ -18,9 +18,10 @@ ROWS = odd_rows(
 ) + [(None, ORIGINAL)]
 
 
-def fingerprint(text):
+def fingerprint(text, width=3):
     words = WORD.findall((text or "").encode().lower().decode())
-    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    firsts = range(max(len(words) - width + 1, 1)) if words else []
+    shingles = [" ".join(words[i : i + width]) for i in firsts]
     hashes = np.array([xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
@@ -39,6 +40,14 @@ def test_groups_of_copies_and_odd_rows(spark):
     assert len({value for _, value, first in expected if first == 0}) > 3
 
 
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_fingerprints_of_other_shingle_widths(spark, width):
+    rows = odd_rows([None, " \tleading and trailing\r\n", prose(2, 9_000, "абвгдежзик")])
+    found = simhash.fingerprints(documents(spark, rows), width).collect()
+    unsigned = ((row.doc_id, row.fingerprint % 2**64) for row in found)
+    assert bag(unsigned) == bag((doc_id, fingerprint(text, width)) for doc_id, text in rows)
+
+
 @pytest.mark.parametrize("max_bits, bucket_rows", [(1, 256), (2, 256), (2, 16), (4, 16)])
 def test_every_close_pair_is_found(spark, max_bits, bucket_rows):
     draw, values = random.Random(max_bits), set()
