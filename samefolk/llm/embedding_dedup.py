@@ -2,11 +2,13 @@
 
 Each pass sorts the vectors by a string of random-hyperplane bits, which tends to put close ones
 side by side, and checks every vector against its next neighbours in that order. The verified
-pairs of all passes are united into groups. The work is linear in the number of vectors.
+pairs of all passes are united into groups. Stretches of an order that are too dense for the window
+are united into crowds, and each crowd is compared exactly. Outside crowds and large loose groups,
+the work is linear in the number of vectors.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,11 @@ from samefolk.sources.scratch import Pile, Rolling, spill
 KEY_BITS = 64
 STRIP_ROWS = 256
 
+# Vectors that share so many leading bits in a pass are compared, however many of them there are.
+PREFIX_BITS = 24
+
+LINKS = "record_a bigint, record_b bigint"
+
 # The vectors are shuffled once per pass, so this bounds the shuffle files in use at a time.
 PASSES_PER_WAVE = 2
 
@@ -36,9 +43,12 @@ class Passes:
     window: int = 256
     seed: int = 0
 
-    def recall(self, cosine: float, rows: int) -> float:
-        """About the chance to find a pair of that cosine among so many vectors of one label."""
-        shared_bits = math.log2(max(rows / self.window, 1))
+    def recall(self, cosine: float, rows: float = math.inf) -> float:
+        """The least chance to find a pair of that cosine, whatever the other vectors are.
+
+        With ``rows``, an estimate that holds only for so many evenly spread vectors of one label.
+        """
+        shared_bits = min(math.log2(max(rows / self.window, 1)), PREFIX_BITS)
         return 1 - (1 - (1 - math.acos(cosine) / math.pi) ** shared_bits) ** self.count
 
 
@@ -53,8 +63,9 @@ def near_duplicates(
     and ``kept`` marks the rows with that id. A repeated row is one more vector, and links with
     its twin. A null id never names a group. Other columns are dropped; no rows give no rows.
 
-    A window sees only part of a large group, so ``n_links`` is counted exactly inside each group
-    afterwards. That is quadratic in a large loose group; without ``count`` the column is left out.
+    A window sees only part of a large group, so crowds are searched exactly for further links, and
+    ``n_links`` is counted exactly inside each group afterwards. Both are quadratic in a large loose
+    group. Without ``count`` the groups are the same, and the column is left out.
     """
     key = F.when(_usable(), wide_hash("label", "embedding")).alias("key")
     copies = vectors.select("vec_id", "label", "embedding", key).dropna(subset="key").groupBy("key")
@@ -65,8 +76,7 @@ def near_duplicates(
         F.min("vec_id").alias("first_id"),
     )
     points = spill(distinct.withColumn("record_id", F.monotonically_increasing_id()))
-    labels = connected_components(_verified_links(points, min_cosine, passes))
-    members = spill(points.join(labels, "record_id"))
+    members = spill(points.join(_groups(points, min_cosine, passes), "record_id"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("first_id"))
     named = with_lookup(members.select("key", "component"), F.col("component"), smallest)
     facts = points.select("key", "first_id", "weight").unionByName(named, allowMissingColumns=True)
@@ -107,15 +117,34 @@ def _sort_keys(passes: Passes) -> Column:
     return F.arrow_udf(keys, "array<bigint>")("embedding")
 
 
-def _verified_links(points: DataFrame, min_cosine: float, passes: Passes) -> DataFrame:
-    """Links that connect what the close pairs within a window of any pass connect."""
+def _groups(points: DataFrame, min_cosine: float, passes: Passes) -> DataFrame:
+    """Each linked ``record_id`` with its ``component``."""
+    links = _window_links(points, min_cosine, passes)
+    labels = connected_components(links.filter("verified").drop("verified").distinct())
+    if links.filter("NOT verified").isEmpty():
+        return labels
+    labels = spill(labels)
+    known = labels.filter("record_id != component").toDF("record_a", "record_b")
+    crowds = connected_components(known.union(links.filter("NOT verified").drop("verified")))
+    crowded = points.join(crowds, "record_id").join(
+        labels.withColumnRenamed("component", "group"), "record_id", "left"
+    )
+    return connected_components(known.union(_crowd_links(crowded, min_cosine)).distinct())
+
+
+def _window_links(points: DataFrame, min_cosine: float, passes: Passes) -> DataFrame:
+    """The ``verified`` links connect what the close pairs within a window of any pass connect.
+
+    The other links connect the vectors of each crowded stretch, whether they are close or not.
+    """
     stored, codes = Rolling(), _sort_keys(passes).alias("codes")
     coded = stored.keep(points.select("record_id", "stratum", "key", codes))
     entries = coded.select("*", F.posexplode("codes").alias("turn", "code")).drop("codes")
     # Vectors with equal bits are shuffled anew in each pass.
     entries = entries.withColumn("key", F.xxhash64("turn", "key"))
     ranked = with_rank(entries, "turn", ("stratum", "code", "key"), "rank")
-    ranks = F.collect_list(F.struct("turn", "rank"))
+    prefix = F.shiftright("code", KEY_BITS - PREFIX_BITS).cast("int").alias("prefix")
+    ranks = F.collect_list(F.struct("turn", "rank", prefix))
     places = ranked.groupBy("record_id").agg(ranks.alias("places"))
     vectors = points.select("record_id", "stratum", "embedding")
     placed = stored.keep(vectors.join(places, "record_id"))
@@ -123,9 +152,10 @@ def _verified_links(points: DataFrame, min_cosine: float, passes: Passes) -> Dat
     def link(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
         ids = block["record_id"].to_numpy()
-        roots = roots_of(len(ids), _close_in_window(block, min_cosine, passes.window))
-        linked = roots != np.arange(len(ids))
-        return pa.table({"record_a": ids[roots[linked]], "record_b": ids[linked]})
+        close = _forest(ids, _close_in_window(block, min_cosine, passes.window))
+        crowded = _forest(ids, _crowded_neighbours(block, min_cosine, passes.window))
+        verified = np.repeat([True, False], [len(close), len(crowded)])
+        return pa.concat_tables([close, crowded]).append_column("verified", pa.array(verified))
 
     # A block also gets the first window of the next one, so no window ends at a block's edge.
     size = max(COMPONENT_ROWS.of(points), passes.window)
@@ -136,8 +166,15 @@ def _verified_links(points: DataFrame, min_cosine: float, passes: Passes) -> Dat
         wave = placed.select("record_id", "stratum", "embedding", F.inline("places"))
         wave = wave.filter(F.col("turn").between(first, first + PASSES_PER_WAVE - 1))
         dealt = wave.withColumn("block", F.explode(blocks)).groupBy("turn", "block")
-        links = pile.add(dealt.applyInArrow(link, "record_a bigint, record_b bigint"))
-    return links.distinct()
+        links = pile.add(dealt.applyInArrow(link, f"{LINKS}, verified boolean"))
+    return links
+
+
+def _forest(ids: np.ndarray, pairs: Iterator[tuple]) -> pa.Table:
+    """At most one link per id, connecting what the pairs of positions connect."""
+    roots = roots_of(len(ids), pairs)
+    linked = roots != np.arange(len(ids))
+    return pa.table({"record_a": ids[roots[linked]], "record_b": ids[linked]})
 
 
 def _close_in_window(block: pa.Table, min_cosine: float, window: int) -> Iterator[tuple]:
@@ -149,6 +186,44 @@ def _close_in_window(block: pa.Table, min_cosine: float, window: int) -> Iterato
             yield left + first + top, right + first + top
 
 
+def _crowded_neighbours(block: pa.Table, min_cosine: float, window: int) -> Iterator[tuple]:
+    """Adjacent positions inside the windows that end before the likely partners do.
+
+    The two ends of such a window share their prefix, or are near enough to link with one vector.
+    """
+    near = math.cos(min(2 * math.acos(min_cosine), math.pi))
+    for first, end in runs(*(half.to_numpy() for half in block["stratum"].flatten())):
+        if end - first > window:
+            units, prefixes = _units(block["embedding"][first:end]), block["prefix"].to_numpy()
+            overfull = prefixes[first : end - window] == prefixes[first + window : end]
+            overfull |= np.vecdot(units[:-window], units[window:]) >= near
+            left = first + np.flatnonzero(np.convolve(overfull, np.ones(window)))
+            yield left, left + 1
+
+
+def _crowd_links(crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """Links that, with each known ``group``, connect what all close pairs of a crowd connect.
+
+    A crowd is a ``component``. Its largest group is connected already and need not meet itself,
+    so a tight crowd costs no comparisons.
+    """
+    group = F.coalesce("group", "record_id").alias("group")
+    members = spill(crowded.select("component", "key", "embedding", "record_id", group))
+    sizes = members.groupBy("component", "group").count()
+    largest = sizes.groupBy("component").agg(F.max(F.struct("count", "group")).alias("largest"))
+    members = with_lookup(members, F.col("component"), largest)
+    members = members.withColumn("central", F.col("group") == F.col("largest.group"))
+
+    def link(tiles: pa.Table) -> pa.Table:
+        pairs = (
+            np.add(np.nonzero(close), [[strip.start], [others.start]])
+            for strip, others, close in _close_in_tiles(tiles, min_cosine)
+        )
+        return _forest(tiles["record_id"].to_numpy(), pairs)
+
+    return _map_tiles(members.drop("group", "largest"), link, LINKS)
+
+
 def _reach(members: DataFrame, min_cosine: float) -> DataFrame:
     """Rows (``key``, ``reach``) that sum to the weight of a member and of those close to it.
 
@@ -160,30 +235,38 @@ def _reach(members: DataFrame, min_cosine: float) -> DataFrame:
     central = _cosine("embedding", "pivot").between(half, 1 + 1e-9).eqNullSafe(True)
     members = with_lookup(members, F.col("component"), pivots).withColumn("central", central)
     members = spill(members.select("component", "key", "embedding", "weight", "central"))
+    cores = members.filter("central").select("component", "key", "weight")
+    weights = cores.groupBy("component").agg(F.sum("weight").alias("reach"))
+    counted = with_lookup(cores, F.col("component"), weights).select("key", "reach")
+    schema = counted.schema.simpleString()
+    return counted.union(_map_tiles(members, lambda tiles: _tile_reach(tiles, min_cosine), schema))
+
+
+def _map_tiles(members: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    """Apply ``kernel`` to sorted bundles of tiles of bounded size.
+
+    Two members of a ``component`` face each other in one tile, unless both are ``central``.
+    """
     size = COMPONENT_ROWS.of(members)
     groups = members.groupBy("component").agg(
-        F.sum(F.when(F.col("central"), F.col("weight"))).alias("central_weight"),
         F.ceil(F.count_if("central") / size).alias("inner_parts"),
         F.ceil(F.count_if(~F.col("central")) / size).alias("outer_parts"),
         F.count("*").alias("rows"),
     )
     groups = spill(groups)
-    members = with_lookup(members, F.col("component"), groups)
-    counted = members.filter("central").selectExpr("key", "central_weight AS reach")
 
     # Outer members are dealt into parts from 0 up, central ones into parts below 0.
     inner, outer, draw = F.col("inner_parts"), F.col("outer_parts"), F.xxhash64("key")
     part = F.when(F.col("central"), -1 - F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.when(F.col("central"), 0).otherwise(-inner), outer - 1)
     copies = groups.filter(outer > 0).agg(F.sum(F.col("rows") * (inner + outer))).first()[0] or 0
-    tiled = members.filter(outer > 0).select(
-        "component", "key", "embedding", "weight", part.alias("part"), F.explode(partners)
-    )
+    sized = with_lookup(members, F.col("component"), groups).filter(outer > 0)
+    tiled = sized.select(*members.columns, part.alias("part"), F.explode(partners))
     tiled = tiled.withColumns({"low": F.least("part", "col"), "high": F.greatest("part", "col")})
     bundle = F.pmod(F.xxhash64("component", "low", "high"), F.lit(copies // STRIP_ROWS + 1))
     bundles = tiled.withColumn("bundle", bundle).groupBy("bundle")
-    compared = bundles.applyInArrow(lambda tiles: _tile_reach(tiles, min_cosine), counted.schema)
-    return counted.union(compared)
+    order = [(name, "ascending") for name in ("component", "low", "high", "part")]
+    return bundles.applyInArrow(lambda tiles: kernel(tiles.sort_by(order)), schema)
 
 
 def _cosine(one: str, other: str) -> Column:
@@ -194,22 +277,26 @@ def _cosine(one: str, other: str) -> Column:
     return F.try_divide(dot(one, other), F.sqrt(dot(one, one)) * F.sqrt(dot(other, other)))
 
 
-def _tile_reach(tiles: pa.Table, min_cosine: float) -> pa.Table:
-    tiles = tiles.sort_by([(name, "ascending") for name in ("component", "low", "high", "part")])
-    weights, parts = tiles["weight"].to_numpy(), tiles["part"].to_numpy()
-    reach = np.zeros(len(tiles), np.int64)
+def _close_in_tiles(tiles: pa.Table, min_cosine: float) -> Iterator[tuple]:
+    """Each strip of a tile's low part, the rows of its high part, and which of them are close."""
+    parts = tiles["part"].to_numpy()
     for first, end in runs(*(tiles[name].to_numpy() for name in ("component", "low", "high"))):
         units = _units(tiles["embedding"][first:end])
-        own, total = weights[first:end], reach[first:end]
         mirrored = tiles["low"][first] == tiles["high"][first]
         split = np.searchsorted(parts[first:end], tiles["low"][first].as_py(), "right")
-        others = slice(0 if mirrored else split, None)
+        facing = 0 if mirrored else split
         for top in range(0, split, STRIP_ROWS):
-            strip = slice(top, min(top + STRIP_ROWS, split))
-            close = units[strip] @ units[others].T >= min_cosine
+            bottom = min(top + STRIP_ROWS, split)
+            close = units[top:bottom] @ units[facing:].T >= min_cosine
             if mirrored:
                 np.fill_diagonal(close[:, top:], True)
-            else:
-                total[others] += own[strip] @ close
-            total[strip] += close @ own[others]
+            yield slice(first + top, first + bottom), slice(first + facing, end), close
+
+
+def _tile_reach(tiles: pa.Table, min_cosine: float) -> pa.Table:
+    weights, reach = tiles["weight"].to_numpy(), np.zeros(len(tiles), np.int64)
+    for strip, others, close in _close_in_tiles(tiles, min_cosine):
+        reach[strip] += close @ weights[others]
+        if strip.stop <= others.start:
+            reach[others] += weights[strip] @ close
     return pa.table({"key": tiles["key"], "reach": reach})

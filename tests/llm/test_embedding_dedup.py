@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from samefolk.limits import COMPONENT_ROWS
@@ -71,6 +72,46 @@ def test_narrow_windows_still_find_nine_pairs_in_ten(spark):
     assert Passes().recall(0.98, 10**9) >= 0.9
 
 
+def test_a_crowd_that_links_only_through_its_original_is_one_group(spark):
+    random, copies = np.random.default_rng(3), 20_000
+    axes = np.linalg.qr(random.normal(size=(64, 64)))[0]
+    aside = random.normal(size=(copies, 63)) @ axes[1:]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    group = np.vstack([axes[0], 0.981 * axes[0] + math.sqrt(1 - 0.981**2) * aside])
+    vectors = np.vstack([group, random.normal(size=(2 * copies, 64))])
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    found = near_duplicates(spark.createDataFrame(rows).withColumn("label", F.lit(0)))
+    found = sorted(map(tuple, found.collect()))
+    assert sum(row[2] != 0 for row in found[: len(group)]) == 0
+    reach = np.concatenate([(part @ group.T >= 0.98).sum(1) for part in np.array_split(group, 80)])
+    assert found[: len(group)] == [(i, n - 1, 0, i == 0) for i, n in enumerate(reach)]
+    assert found[len(group) :] == [(i, 0, i, True) for i in range(len(group), len(vectors))]
+
+
+def test_crowds_of_many_groups_match_all_pairs_across_blocks_and_tiles(spark):
+    random = np.random.default_rng(4)
+    centres = np.linalg.qr(random.normal(size=(32, 2)))[0].T
+    vectors = np.repeat(centres, 600, axis=0) + random.normal(size=(1_200, 32)) * 0.036
+    rows = [(i, vector, i % 2) for i, vector in enumerate(vectors.tolist())]
+    rows += rows[:20]
+    with settings(spark, {COMPONENT_ROWS.setting: "64"}):
+        found = near_duplicates(table(spark, rows), passes=Passes(window=4)).collect()
+    assert bag(found) == bag(by_all_pairs(rows))
+
+
+def test_a_crowd_too_wide_to_share_an_original_keeps_the_least_recall(spark):
+    random, pairs = np.random.default_rng(5), 3_000
+    first, aside = np.linalg.qr(random.normal(size=(pairs, 255, 2)))[0].transpose(2, 0, 1)
+    second = 0.81 * first + math.sqrt(1 - 0.81**2) * aside
+    # The common first number gives strangers a cosine of about 0.9, and each pair one of 0.981.
+    vectors = np.insert(np.vstack([first, second]), 0, 3.0, axis=1)
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    labelled, passes = spark.createDataFrame(rows).withColumn("label", F.lit(0)), Passes(window=2)
+    dropped = near_duplicates(labelled, passes=passes, count=False).filter("NOT kept").collect()
+    assert all(row.component_id == row.vec_id - pairs for row in dropped)
+    assert len(dropped) / pairs >= passes.recall(0.98) >= 0.93
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     found = near_duplicates(table(spark, []))
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"] and found.isEmpty()
