@@ -18,7 +18,8 @@ class Thresholds:
     """The bounds within which a text is kept; shares are of its characters.
 
     They let a short page pass that has the same line at its head and its foot. ``top_ngram`` and
-    ``dup_ngram`` go by the number of words in the n-gram.
+    ``dup_ngram`` go by the number of words in the n-gram. Short n-grams recur in any long prose, so
+    they reject only a text that consists of little else, such as one that stutters every word.
     """
 
     min_words: int = 20
@@ -26,7 +27,9 @@ class Thresholds:
     dup_lines: float = 0.3
     top_ngram: Mapping[int, float] = field(default_factory=lambda: {2: 0.4, 3: 0.45, 4: 0.5})
     dup_ngram: Mapping[int, float] = field(
-        default_factory=lambda: {5: 0.6, 6: 0.55, 7: 0.5, 8: 0.45, 9: 0.42, 10: 0.4}
+        default_factory=lambda: (
+            {2: 0.9, 3: 0.8, 4: 0.7, 5: 0.6, 6: 0.55, 7: 0.5, 8: 0.45, 9: 0.42, 10: 0.4}
+        )
     )
     symbols_per_word: float = 0.25
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from samefolk.llm.batches import bytes_of, offsets_of
 
 TOP_LENGTHS = (2, 3, 4)
-COVERED_LENGTHS = (5, 6, 7, 8, 9, 10)
+COVERED_LENGTHS = (2, 3, 4, 5, 6, 7, 8, 9, 10)
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
 
@@ -61,7 +61,6 @@ def measure(words: Words) -> dict[str, np.ndarray]:
             top = counts[f"top_{n}gram_chars"] = np.zeros(len(words.texts), np.int64)
             np.maximum.at(top, words.owners[starts], times * (before[starts + n] - before[starts]))
             np.minimum(top, counts["word_chars"], out=top)
-            continue
         # Each occurrence counts up to where the next begins, so that no word counts twice.
         ends = np.minimum(starts + n, np.append(starts[1:], len(words.codes)))
         counts[f"dup_{n}gram_chars"] = words.per_text(starts, before[ends] - before[starts])

@@ -43,8 +43,7 @@ def plain_counts(text):
         if n < 5:
             top = max((count * len("".join(gram)) for gram, count in times.items()), default=0)
             counts[f"top_{n}gram_chars"] = min(top, counts["word_chars"])
-        else:
-            counts[f"dup_{n}gram_chars"] = sum(len(words[i]) for i in inside)
+        counts[f"dup_{n}gram_chars"] = sum(len(words[i]) for i in inside)
         if n == 8:
             counts["n_repeat_words"] = len(inside)
     return counts
@@ -76,6 +75,20 @@ def test_each_kind_of_junk_breaks_its_rule_and_prose_breaks_none(spark):
     assert kept.filter("kept = 'own'").count() == sum(row.kept for row in found)
 
 
+def test_short_texts_that_stutter_every_word_are_rejected(spark):
+    # Stutter made up for the test: each word is written three, four or five times.
+    stutters = [
+        " ".join(f"word{n}" for n in range(40 // times) for _ in range(times))
+        for times in (3, 4, 5)
+    ]
+    framed = f"{prose(5, 4)}\n{prose(6, 20)}\n{prose(5, 4)}"
+    docs = documents(spark, [(n, text, None) for n, text in enumerate([*stutters, framed])])
+    found = {row.text: row for row in quality_rules.judge(docs).collect()}
+    assert [found[text].kept for text in stutters] == [False] * 3
+    assert all("dup_2gram" in found[text].failed_rules for text in stutters)
+    assert [row.text for row in quality_rules.keep_good(docs).collect()] == [framed]
+
+
 def test_the_rules_keep_the_good_documents_of_the_sample(spark, sample):
     found = {row.doc_id: row for row in queries.repetition_rules(spark, sample).collect()}
     for doc in stored_rows(sample, "documents"):
