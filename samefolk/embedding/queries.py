@@ -1,18 +1,27 @@
 """Embedding jobs, each over a folder of input tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.embedding.embedder import Embedder
 from samefolk.embedding.job import refresh_embeddings, store_embeddings, with_change
+from samefolk.embedding.models import WORD_VECTORS, named_embedder
 from samefolk.embedding.sentence_model import onnx_model
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.embedding.word_vectors import WordVectors
 from samefolk.functions.times import before
 from samefolk.model import PROFILE
+from samefolk.profiles.views import CONTENT
 from samefolk.sources.inputs import read_table, read_tables
 from samefolk.sources.warehouse import Warehouse
 
+MODEL_FOLDER_SETTING = "spark.samefolk.sentenceModelFolder"
+MODEL_DIMENSIONS_SETTING = "spark.samefolk.sentenceModelDimensions"
+
+log = logging.getLogger(__name__)
+
 
 def profile_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embed every profile by word hashing and store the vectors."""
@@ -29,14 +38,20 @@ def embed_with_model(
 
 
 def embed_with_neural_model(
-    spark: SparkSession, sf_dir: str, model_folder: str, dimensions: int, window: int = 256
+    spark: SparkSession, sf_dir: str, model_folder: str = "", dimensions: int = 0, window: int = 256
 ) -> DataFrame:
-    """Embed every profile with an ONNX sentence model, marking the rows that it fails on."""
-    model = onnx_model(spark, model_folder, dimensions, window)
+    """Embed every profile with an ONNX sentence model, marking the rows that it fails on.
+
+    The model's folder and dimensions default to the session's settings. Where no model is named,
+    the word vectors in ``model_tokens`` are used with a warning. ``n_tokens`` then counts the words
+    that they list, and a text without one has the status ``no_known_tokens``.
+    """
+    model = _configured_model(spark, sf_dir, model_folder, dimensions, window)
     status = (
         F.when(F.col("error").isNotNull(), "failed")
-        .when(F.col("embedding").isNull(), "no_text")
-        .otherwise("embedded")
+        .when(F.col("embedding").isNotNull(), "embedded")
+        .when(F.expr(CONTENT).isNull(), "no_text")
+        .otherwise("no_known_tokens")
     )
     stored = _embed(spark, sf_dir, "embed_with_neural_model", model)
     n_tokens = F.col("known_tokens").alias("n_tokens")
@@ -55,6 +70,19 @@ def incremental_embeddings(
     return with_change(current, earlier).select(*PROFILE, "embedding", "change")
 
 
+def _configured_model(
+    spark: SparkSession, sf_dir: str, folder: str, dimensions: int, window: int
+) -> Embedder:
+    folder = folder or spark.conf.get(MODEL_FOLDER_SETTING, "")
+    dimensions = dimensions or int(spark.conf.get(MODEL_DIMENSIONS_SETTING, "0"))
+    if not folder and not dimensions:
+        log.warning("%s is not set; using the word vectors instead", MODEL_FOLDER_SETTING)
+        return named_embedder(spark, sf_dir, WORD_VECTORS)
+    if dimensions < 1:
+        raise ValueError(f"the model in {folder} needs dimensions or {MODEL_DIMENSIONS_SETTING}")
+    return onnx_model(spark, folder, dimensions, window)
+
+
 def _embed(spark: SparkSession, sf_dir: str, job: str, embedder: Embedder) -> DataFrame:
     profiles, activity = read_tables(spark, sf_dir, "profiles", "activity")
     return store_embeddings(Warehouse.for_job(spark, job), profiles, activity, embedder)
