@@ -9,10 +9,14 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pyarrow.parquet as pq
+import pytest
 
+from samefolk import limits
 from samefolk.matching.masters import nested_masters
 from samefolk.model import DETAILS
-from tests.support import assert_same_rows
+from samefolk.operators.neighbours import Scope, Search
+from samefolk.operators.sweeps import tiles_among, tiles_between
+from tests.support import assert_same_rows, settings, tuples
 
 
 @contextmanager
@@ -34,6 +38,28 @@ def measured(spark):
     usage.rows = sum(stage.shuffleWriteRecords() for stage in usage.stages)
 
 
+def scattered(spark, size: int, dimensions: int = 64):
+    """Records in random directions on three platforms."""
+    number = "xxhash64(id, n) / pow(2, 63)"
+    return spark.range(0, size, 1, 2).selectExpr(
+        "id AS record_id",
+        "string(id % 3) AS platform",
+        *(f"md5(string(id)) AS {name}" for name in ("alias", *DETAILS)),
+        f"transform(sequence(1, {dimensions}), n -> {number}) AS embedding",
+    )
+
+
+def assert_shuffle_in_proportion(spark, job):
+    """Four times the records, all far more than a tile holds, shuffle under five times as much."""
+    usages = []
+    with settings(spark, {limits.TILE_ROWS.setting: 200}):
+        for size in (400, 1_600):
+            with measured(spark) as usage:
+                job(scattered(spark, size)).toArrow()
+            usages.append(usage.bytes)
+    assert usages[1] < 5 * usages[0]
+
+
 def test_a_prolific_winner_is_not_shuffled_once_per_master(spark):
     records = spark.range(201).selectExpr(
         "string(id) AS record_id",
@@ -67,3 +93,26 @@ def test_bulky_nested_rows_are_stored_a_few_to_a_row_group(spark, warehouse):
     (file,) = stored.inputFiles()
     layout = pq.read_metadata(Path(file.removeprefix("file://")))
     assert max(layout.row_group(at).num_rows for at in range(layout.num_row_groups)) <= 3
+
+
+@pytest.mark.parametrize("queries", [None, 5, 150])
+def test_a_sweep_holds_small_parts_and_every_pair_once(spark, queries):
+    def every_pair(tile):
+        for left, right in [(tile.left, tile.right)] if queries else tile.both_ways():
+            for one in left.values("record_id"):
+                size = [max(len(left), len(right))] * len(right)
+                yield {"a": [one] * len(right), "b": right.values("record_id"), "size": size}
+
+    rows = spark.range(150).toDF("record_id")
+    with settings(spark, {limits.TILE_ROWS.setting: 15}):
+        asking = rows.filter(f"record_id < {queries or 0}")
+        tiles = tiles_between(asking, rows) if queries else tiles_among(rows)
+    met = tuples(tiles.map(every_pair, "a long, b long, size long"))
+    expected = [(a, b) for a in range(queries or 150) for b in range(150)]
+    assert sorted(row[:2] for row in met) == expected
+    assert max(row[2] for row in met) < 30
+
+
+def test_a_search_for_changed_records_shuffles_in_proportion(spark):
+    search = Search(scope=Scope.EACH_PLATFORM)
+    assert_shuffle_in_proportion(spark, lambda rows: search.run(rows.filter("platform > 0"), rows))
