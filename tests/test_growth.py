@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from samefolk import limits
-from samefolk.matching.masters import nested_masters
+from samefolk.matching.masters import nested_masters, profile_candidates, settled
 from samefolk.model import DETAILS
 from samefolk.operators.neighbours import Scope, Search
 from samefolk.operators.sweeps import tiles_among, tiles_between
@@ -116,3 +116,7 @@ def test_a_sweep_holds_small_parts_and_every_pair_once(spark, queries):
 def test_a_search_for_changed_records_shuffles_in_proportion(spark):
     search = Search(scope=Scope.EACH_PLATFORM)
     assert_shuffle_in_proportion(spark, lambda rows: search.run(rows.filter("platform > 0"), rows))
+
+
+def test_the_search_for_all_masters_shuffles_in_proportion(spark):
+    assert_shuffle_in_proportion(spark, lambda rows: settled(profile_candidates(rows, rows)))
