@@ -12,9 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from samefolk import limits
+from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import nested_masters, profile_candidates, settled
+from samefolk.matching.vector_lookup import look_up_vectors
 from samefolk.model import DETAILS
-from samefolk.operators.neighbours import Scope, Search
+from samefolk.operators.neighbours import Scope, Search, keep_nearest
 from samefolk.operators.sweeps import tiles_among, tiles_between
 from tests.support import assert_same_rows, settings, tuples
 
@@ -120,3 +122,18 @@ def test_a_search_for_changed_records_shuffles_in_proportion(spark):
 
 def test_the_search_for_all_masters_shuffles_in_proportion(spark):
     assert_shuffle_in_proportion(spark, lambda rows: settled(profile_candidates(rows, rows)))
+
+
+def test_a_lookup_shuffles_only_the_candidates_that_decide_its_answers(spark):
+    rows = scattered(spark, 3_000, dimensions=8)
+    index = VectorIndex.build(rows.filter("record_id < 2000"), dimensions=8)
+    asked = rows.filter("record_id >= 2000").selectExpr(
+        "embedding", "stack(2, record_id, 3, record_id + 1000, 50) AS (record_id, top_k)"
+    )
+    found = index.search(asked, Search(k=50, keep=["top_k"], fetch=["platform", "alias"]))
+    expected = keep_nearest(found.filter("rank <= top_k"), ["record_id", "match_platform"])
+    with measured(spark) as shuffled:
+        answers = tuples(look_up_vectors(asked.withColumnRenamed("record_id", "request_id"), index))
+    columns = ("record_id", "match_platform", "match_id", "match_alias", "distance")
+    assert_same_rows(answers, expected.select(*columns))
+    assert shuffled.rows < index.hashing.tables * (3_000 + 1_000 * 15)
