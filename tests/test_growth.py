@@ -10,14 +10,18 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from samefolk import limits
+from samefolk.embedding.job import store_embeddings
+from samefolk.embedding.word_hashing import WordHashing
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import nested_masters, profile_candidates, settled
 from samefolk.matching.vector_lookup import look_up_vectors
 from samefolk.model import DETAILS
 from samefolk.operators.neighbours import Scope, Search, keep_nearest
 from samefolk.operators.sweeps import tiles_among, tiles_between
+from samefolk.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, settings, tuples
 
 
@@ -137,3 +141,28 @@ def test_a_lookup_shuffles_only_the_candidates_that_decide_its_answers(spark):
     columns = ("record_id", "match_platform", "match_id", "match_alias", "distance")
     assert_same_rows(answers, expected.select(*columns))
     assert shuffled.rows < index.hashing.tables * (3_000 + 1_000 * 15)
+
+
+def test_profiles_reach_the_embedder_in_small_batches(spark, tmp_path):
+    class Weighing(WordHashing):
+        def encode(self, texts, key):
+            @F.arrow_udf("bigint")
+            def weigh(batch: pa.Array) -> pa.Array:
+                return pa.array([batch.nbytes] * len(batch))
+
+            encoded = super().encode(texts.coalesce(1).withColumn("bytes", weigh("text")), key)
+            weighed = F.col("encoded").withField("tokens", F.col("bytes"))
+            return encoded.withColumn("encoded", weighed)
+
+    session = spark.newSession()
+    profiles = scattered(session, 300)
+    activity = profiles.selectExpr(
+        "platform",
+        "alias",
+        "repeat(alias, 2000) AS post",
+        *(f"0L AS {name}" for name in ("likes", "shares", "comments")),
+        "timestamp_ntz '2024-01-01' AS date",
+    )
+    warehouse = Warehouse(session, str(tmp_path), "weighed")
+    stored = store_embeddings(warehouse, profiles, activity, Weighing())
+    assert 0 < stored.agg(F.max("known_tokens")).first()[0] < 9_000_000
