@@ -13,7 +13,8 @@ from samefolk.matching.lookup import LOOKUP_NEIGHBOURS
 from samefolk.matching.masters import MASTER_NEIGHBOURS, grade_columns
 from samefolk.operators.neighbours import Scope, Search, close_in_tile
 from samefolk.operators.skew import attach
-from samefolk.operators.tiles import Tile, Tiling
+from samefolk.operators.sweeps import tiles_among
+from samefolk.operators.tiles import Tile
 
 SWEEP_STEPS = 10
 STEPS_PER_UNIT = 20
@@ -71,7 +72,7 @@ def sweep(records: DataFrame, steps: int = SWEEP_STEPS) -> DataFrame:
     all_true = labelled.groupBy("label").count().agg(_total(_pairs_of("count"))).scalar()
     zeros = records.sparkSession.range(1, steps + 1, 1, 1).selectExpr("int(id)", "0", "0")
     return (
-        Tiling.among(labelled)
+        tiles_among(labelled)
         .map(count_pairs, "step int, linked bigint, same bigint")
         .union(zeros)
         .groupBy("step", (F.col("step") / STEPS_PER_UNIT).alias("threshold"))

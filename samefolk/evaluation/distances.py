@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.matrices import TICKS, ticks_between
 from samefolk.operators.scoring import all_ticks
+from samefolk.operators.sweeps import tiles_among
 from samefolk.operators.tiles import Tile, Tiling
 from samefolk.sources.scratch import spill
 
@@ -42,7 +43,7 @@ def histogram(records: DataFrame) -> DataFrame:
         return names | {"bucket": range(size), "n_pairs": counts}
 
     return (
-        Tiling.among(records.select("record_id", "platform", "embedding"))
+        tiles_among(records.select("record_id", "platform", "embedding"))
         .map(count_pairs, "query_platform string, base_platform string, bucket int, n_pairs bigint")
         .filter("n_pairs > 0")
         .groupBy("query_platform", "base_platform", "bucket")

@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import nested_masters, profile_candidates, settled
 from samefolk.matching.vector_lookup import look_up_vectors
 from samefolk.model import DETAILS
-from samefolk.operators.neighbours import Scope, Search, keep_nearest
+from samefolk.operators.neighbours import Scope, Search, close_pairs, keep_nearest
 from samefolk.operators.sweeps import tiles_among, tiles_between
 from samefolk.sources.warehouse import Warehouse
+from samefolk.operators.tiles import joined_up
 from tests.support import assert_same_rows, settings, tuples
 
 
@@ -166,3 +168,13 @@ def test_profiles_reach_the_embedder_in_small_batches(spark, tmp_path):
     warehouse = Warehouse(session, str(tmp_path), "weighed")
     stored = store_embeddings(warehouse, profiles, activity, Weighing())
     assert 0 < stored.agg(F.max("known_tokens")).first()[0] < 9_000_000
+
+
+def test_close_pairs_shuffle_in_proportion(spark):
+    assert_shuffle_in_proportion(spark, lambda rows: close_pairs(rows, 0.3))
+
+
+def test_tiny_results_do_not_pile_up_in_a_task():
+    batches = list(joined_up(pa.table({"number": [number]}) for number in range(5_000)))
+    assert pa.Table.from_batches(batches)["number"].to_pylist() == list(range(5_000))
+    assert max(map(len, batches)) < 1_000
