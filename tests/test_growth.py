@@ -178,3 +178,11 @@ def test_tiny_results_do_not_pile_up_in_a_task():
     batches = list(joined_up(pa.table({"number": [number]}) for number in range(5_000)))
     assert pa.Table.from_batches(batches)["number"].to_pylist() == list(range(5_000))
     assert max(map(len, batches)) < 1_000
+
+
+def test_a_search_between_old_and_new_records_shuffles_in_proportion(spark):
+    def across(rows):
+        halves = rows.filter("record_id % 2 = 0"), rows.filter("record_id % 2 = 1")
+        return Search(scope=Scope.EACH_PLATFORM).across(*halves)
+
+    assert_shuffle_in_proportion(spark, across)
