@@ -186,3 +186,7 @@ def test_a_search_between_old_and_new_records_shuffles_in_proportion(spark):
         return Search(scope=Scope.EACH_PLATFORM).across(*halves)
 
     assert_shuffle_in_proportion(spark, across)
+
+
+def test_a_deep_search_shuffles_in_proportion(spark):
+    assert_shuffle_in_proportion(spark, Search(k=50, fetch=["platform"]).among)
