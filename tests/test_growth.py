@@ -17,7 +17,7 @@ from samefolk import limits
 from samefolk.embedding.job import store_embeddings
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.matching.index import VectorIndex
-from samefolk.matching.masters import nested_masters, profile_candidates, settled
+from samefolk.matching.masters import master_winners, nested_masters, profile_candidates, settled
 from samefolk.matching.vector_lookup import look_up_vectors
 from samefolk.model import DETAILS
 from samefolk.operators.neighbours import Scope, Search, close_pairs, keep_nearest
@@ -190,3 +190,7 @@ def test_a_search_between_old_and_new_records_shuffles_in_proportion(spark):
 
 def test_a_deep_search_shuffles_in_proportion(spark):
     assert_shuffle_in_proportion(spark, Search(k=50, fetch=["platform"]).among)
+
+
+def test_master_winners_shuffle_in_proportion(spark):
+    assert_shuffle_in_proportion(spark, master_winners)
