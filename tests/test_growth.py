@@ -22,6 +22,7 @@ from samefolk.matching.vector_lookup import look_up_vectors
 from samefolk.model import DETAILS
 from samefolk.operators.neighbours import Scope, Search, close_pairs, keep_nearest
 from samefolk.operators.sweeps import tiles_among, tiles_between
+from samefolk.resolution import persons
 from samefolk.sources.warehouse import Warehouse
 from samefolk.operators.tiles import joined_up
 from tests.support import assert_same_rows, settings, tuples
@@ -194,3 +195,7 @@ def test_a_deep_search_shuffles_in_proportion(spark):
 
 def test_master_winners_shuffle_in_proportion(spark):
     assert_shuffle_in_proportion(spark, master_winners)
+
+
+def test_resolving_persons_shuffles_in_proportion(spark):
+    assert_shuffle_in_proportion(spark, persons.resolve)
