@@ -18,6 +18,7 @@ from samefolk.embedding.job import store_embeddings
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import master_winners, nested_masters, profile_candidates, settled
+from samefolk.matching.variants import cutoff_grades
 from samefolk.matching.vector_lookup import look_up_vectors
 from samefolk.model import DETAILS
 from samefolk.operators.neighbours import Scope, Search, close_pairs, keep_nearest
@@ -199,3 +200,7 @@ def test_master_winners_shuffle_in_proportion(spark):
 
 def test_resolving_persons_shuffles_in_proportion(spark):
     assert_shuffle_in_proportion(spark, persons.resolve)
+
+
+def test_grades_with_a_cutoff_shuffle_in_proportion(spark):
+    assert_shuffle_in_proportion(spark, cutoff_grades)
