@@ -204,3 +204,11 @@ def test_resolving_persons_shuffles_in_proportion(spark):
 
 def test_grades_with_a_cutoff_shuffle_in_proportion(spark):
     assert_shuffle_in_proportion(spark, cutoff_grades)
+
+
+def test_extending_persons_shuffles_in_proportion(spark):
+    def extended(rows):
+        old = rows.filter("record_id % 2 = 0").selectExpr("*", "record_id AS person_id")
+        return persons.extend(old, rows.filter("record_id % 2 = 1")).select("person_id")
+
+    assert_shuffle_in_proportion(spark, extended)
