@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefolk import limits
-from samefolk.embedding.job import store_embeddings
+from samefolk.embedding.job import refresh_embeddings, store_embeddings
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import master_winners, nested_masters, profile_candidates, settled
@@ -212,3 +212,25 @@ def test_extending_persons_shuffles_in_proportion(spark):
         return persons.extend(old, rows.filter("record_id % 2 = 1")).select("person_id")
 
     assert_shuffle_in_proportion(spark, extended)
+
+
+def made_up_posts(spark, size: int, accounts: int):
+    """Posts of eight words that occur nowhere else, by the accounts of ``scattered``."""
+    return spark.range(0, size, 1, 2).selectExpr(
+        f"string(id % {accounts} % 3) AS platform",
+        f"md5(string(id % {accounts})) AS alias",
+        "array_join(transform(sequence(1, 8), n -> md5(concat(id, ' ', n))), ' ') AS post",
+        *(f"id AS {name}" for name in ("likes", "shares", "comments")),
+        "timestamp_ntz '2024-01-01' AS date",
+    )
+
+
+def test_many_changed_accounts_leave_the_other_posts_unshuffled(spark, warehouse):
+    profiles, activity = scattered(spark, 200), made_up_posts(spark, 20_000, 200)
+    store_embeddings(warehouse, profiles, activity, WordHashing())
+    beyond_few = {limits.BROADCAST_ROWS.setting: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, beyond_few), measured(spark) as shuffled:
+        changes = profiles.filter("record_id < 10")
+        stored = refresh_embeddings(warehouse, profiles, activity, changes, WordHashing())
+    assert stored.filter("n_entries = 100").count() == 200
+    assert shuffled.bytes < 20_000 * 8 * 32 / 4
