@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.text import tokens
-from samefolk.limits import TASK_ROWS
+from samefolk.limits import PAGE_BYTES, TASK_ROWS
 from samefolk.model import ACCOUNT, MATCH_DISTANCE
 from samefolk.operators.skew import attach, hot_groups
 from samefolk.operators.sparse import nearest_on_other_platforms
+from samefolk.operators.tiles import task_count
 from samefolk.sources.scratch import spill
 
 
@@ -54,7 +55,10 @@ def _token_counts(activity: DataFrame) -> DataFrame:
     # A prolific account repeats itself in every task, so its tokens are counted where they lie.
     posts = activity.select(*ACCOUNT, "post").dropna(subset=["alias"])
     prolific = hot_groups(posts, ACCOUNT, TASK_ROWS.of(posts))
+    # Counts take far more memory than their text, by which adaptive execution would size a task.
+    text_bytes = posts.agg(F.sum(F.octet_length("post"))).first()[0] or 0
+    tasks = task_count(posts, text_bytes // PAGE_BYTES.of(posts))
     if prolific is None:
-        return count(posts.repartition(*ACCOUNT))
-    ordinary = posts.join(prolific, list(ACCOUNT), "anti").repartition(*ACCOUNT)
+        return count(posts.repartition(tasks, *ACCOUNT))
+    ordinary = posts.join(prolific, list(ACCOUNT), "anti").repartition(tasks, *ACCOUNT)
     return count(ordinary).union(count(posts.join(prolific, list(ACCOUNT), "semi")))

@@ -20,6 +20,7 @@ from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import master_winners, nested_masters, profile_candidates, settled
 from samefolk.matching.variants import cutoff_grades
 from samefolk.matching.vector_lookup import look_up_vectors
+from samefolk.matching.vocabulary import weighted_bags
 from samefolk.model import DETAILS
 from samefolk.operators.neighbours import Scope, Search, close_pairs, keep_nearest
 from samefolk.operators.sweeps import tiles_among, tiles_between
@@ -234,3 +235,15 @@ def test_many_changed_accounts_leave_the_other_posts_unshuffled(spark, warehouse
         stored = refresh_embeddings(warehouse, profiles, activity, changes, WordHashing())
     assert stored.filter("n_entries = 100").count() == 200
     assert shuffled.bytes < 20_000 * 8 * 32 / 4
+
+
+def most_counts_per_task(usage) -> float:
+    """The mean rows of a task, in the stage that writes down every account's word counts."""
+    stage = max(usage.stages, key=lambda stage: (stage.outputRecords(), -stage.stageId()))
+    return stage.outputRecords() / stage.numTasks()
+
+
+def test_more_text_is_counted_by_more_tasks(spark):
+    with settings(spark, {limits.PAGE_BYTES.setting: 20_000}), measured(spark) as usage:
+        weighted_bags(made_up_posts(spark, 4_000, 1_000))
+    assert most_counts_per_task(usage) < 1_000
