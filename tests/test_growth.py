@@ -20,7 +20,7 @@ from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import master_winners, nested_masters, profile_candidates, settled
 from samefolk.matching.variants import cutoff_grades
 from samefolk.matching.vector_lookup import look_up_vectors
-from samefolk.matching.vocabulary import weighted_bags
+from samefolk.matching.vocabulary import similar_vocabulary, weighted_bags
 from samefolk.model import DETAILS
 from samefolk.operators.neighbours import Scope, Search, close_pairs, keep_nearest
 from samefolk.operators.sweeps import tiles_among, tiles_between
@@ -247,3 +247,12 @@ def test_more_text_is_counted_by_more_tasks(spark):
     with settings(spark, {limits.PAGE_BYTES.setting: 20_000}), measured(spark) as usage:
         weighted_bags(made_up_posts(spark, 4_000, 1_000))
     assert most_counts_per_task(usage) < 1_000
+
+
+def test_accounts_match_by_words_that_were_counted_in_small_tasks(spark):
+    posts = made_up_posts(spark, 2_000, 500).select("platform", "alias", "post")
+    both = posts.union(posts.selectExpr("'elsewhere'", "alias", "post"))
+    with settings(spark, {limits.PAGE_BYTES.setting: 20_000}), measured(spark) as usage:
+        found = similar_vocabulary(both).collect()
+    assert len(found) == 1_000 and all(row.alias == row.match_alias for row in found)
+    assert most_counts_per_task(usage) < 1_000
