@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from samefolk import limits
 from samefolk.embedding.job import refresh_embeddings, store_embeddings
 from samefolk.embedding.word_hashing import WordHashing
+from samefolk.evaluation.accuracy import retrieval
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import master_winners, nested_masters, profile_candidates, settled
 from samefolk.matching.variants import cutoff_grades
@@ -24,9 +25,9 @@ from samefolk.matching.vocabulary import similar_vocabulary, weighted_bags
 from samefolk.model import DETAILS
 from samefolk.operators.neighbours import Scope, Search, close_pairs, keep_nearest
 from samefolk.operators.sweeps import tiles_among, tiles_between
+from samefolk.operators.tiles import joined_up
 from samefolk.resolution import persons
 from samefolk.sources.warehouse import Warehouse
-from samefolk.operators.tiles import joined_up
 from tests.support import assert_same_rows, settings, tuples
 
 
@@ -185,8 +186,8 @@ def test_tiny_results_do_not_pile_up_in_a_task():
 
 def test_a_search_between_old_and_new_records_shuffles_in_proportion(spark):
     def across(rows):
-        halves = rows.filter("record_id % 2 = 0"), rows.filter("record_id % 2 = 1")
-        return Search(scope=Scope.EACH_PLATFORM).across(*halves)
+        new, old = rows.filter("record_id % 3 = 0"), rows.filter("record_id % 3 > 0")
+        return Search(scope=Scope.EACH_PLATFORM).across(new, old)
 
     assert_shuffle_in_proportion(spark, across)
 
@@ -256,3 +257,8 @@ def test_accounts_match_by_words_that_were_counted_in_small_tasks(spark):
         found = similar_vocabulary(both).collect()
     assert len(found) == 1_000 and all(row.alias == row.match_alias for row in found)
     assert most_counts_per_task(usage) < 1_000
+
+
+def test_measuring_retrieval_shuffles_in_proportion(spark):
+    label = "string(record_id DIV 4) AS label"
+    assert_shuffle_in_proportion(spark, lambda rows: retrieval(rows.selectExpr("*", label)))
