@@ -262,3 +262,51 @@ def test_accounts_match_by_words_that_were_counted_in_small_tasks(spark):
 def test_measuring_retrieval_shuffles_in_proportion(spark):
     label = "string(record_id DIV 4) AS label"
     assert_shuffle_in_proportion(spark, lambda rows: retrieval(rows.selectExpr("*", label)))
+
+
+def digest_named(spark, size: int, posts: int):
+    """Records with digests for ids, and for as many masters five winners among them."""
+    records = spark.range(0, size, 1, 2).selectExpr(
+        "sha2(string(id), 256) AS record_id",
+        "string(id % 5) AS platform",
+        *(f"string(id) AS {name}" for name in ("alias", *DETAILS)),
+        f"{posts}L AS n_entries",
+        f"array_repeat(struct('hello' AS post), {posts}) AS activities",
+    )
+    winners = spark.range(0, 5 * size, 1, 2).selectExpr(
+        "string(id DIV 5) AS master_id",
+        "string(id % 5) AS match_platform",
+        f"sha2(string(pmod(xxhash64(id), {size // 5}) * 5 + id % 5), 256) AS match_id",
+        "0.5D AS distance",
+        "1L AS rank",
+    )
+    return winners, records
+
+
+def assert_own_winners(masters, winners):
+    expected = tuples(winners.select("master_id", "match_id"))
+    aliases = masters.select("master_id", F.explode("platform_records.alias").alias("alias"))
+    assert_same_rows(masters.select("master_id", F.explode("winner_ids")), expected)
+    assert_same_rows(aliases.select("master_id", F.sha2("alias", 256)), expected)
+
+
+def test_long_ids_are_not_carried_through_every_shuffle_of_the_masters(spark, warehouse):
+    winners, records = digest_named(spark, 2_000, posts=1)
+    with measured(spark) as shuffled:
+        masters = warehouse.replace("masters", nested_masters(winners, records))
+    assert_own_winners(masters, winners)
+    assert shuffled.bytes < 10_000 * 4 * 64
+
+
+def test_ids_that_hash_alike_stay_apart_in_the_masters(spark, monkeypatch):
+    winners, records = digest_named(spark, 50, posts=1)
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns).cast("bigint") % 3)
+    assert_own_winners(nested_masters(winners, records), winners)
+
+
+def test_more_posts_are_nested_into_masters_by_more_tasks(spark):
+    winners, records = digest_named(spark, 100, posts=50)
+    with settings(spark, {"spark.samefolk.taskBytes": 100_000}):
+        masters = nested_masters(winners, records)
+    assert masters.rdd.getNumPartitions() >= 30
+    assert_own_winners(masters, winners)
