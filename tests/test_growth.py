@@ -17,6 +17,7 @@ from samefolk import limits
 from samefolk.embedding.job import refresh_embeddings, store_embeddings
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.evaluation.accuracy import retrieval
+from samefolk.matching import incremental
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import master_winners, nested_masters, profile_candidates, settled
 from samefolk.matching.variants import cutoff_grades
@@ -310,3 +311,20 @@ def test_more_posts_are_nested_into_masters_by_more_tasks(spark):
         masters = nested_masters(winners, records)
     assert masters.rdd.getNumPartitions() >= 30
     assert_own_winners(masters, winners)
+
+
+def test_no_task_holds_all_of_many_new_records(spark, monkeypatch):
+    class InSmallParts(Search):
+        def _contests(self, queries, base):
+            if max(len(queries), len(base)) > 1_200:
+                raise MemoryError("a task holds too many vectors")
+            return super()._contests(queries, base)
+
+    rows = scattered(spark, 6_000, dimensions=8)
+    old, new = rows.filter("record_id < 3000"), rows.filter("record_id >= 3000")
+    stored, expected = (incremental.initial_masters(some, "record_id") for some in (old, rows))
+    monkeypatch.setattr(incremental, "Search", InSmallParts)
+    with settings(spark, {limits.TILE_ROWS.setting: 8_192}):
+        changed = incremental.changed_masters(stored, old, new, "record_id")
+    columns = ("record_id", "winner_ids")
+    assert_same_rows(changed.select(*columns), expected.subtract(stored).select(*columns))
