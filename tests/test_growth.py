@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from samefolk import limits
 from samefolk.embedding.job import refresh_embeddings, store_embeddings
 from samefolk.embedding.word_hashing import WordHashing
 from samefolk.evaluation.accuracy import retrieval
+from samefolk.functions import matrices
 from samefolk.matching import incremental
 from samefolk.matching.index import VectorIndex
 from samefolk.matching.masters import master_winners, nested_masters, profile_candidates, settled
@@ -24,9 +26,10 @@ from samefolk.matching.variants import cutoff_grades
 from samefolk.matching.vector_lookup import look_up_vectors
 from samefolk.matching.vocabulary import similar_vocabulary, weighted_bags
 from samefolk.model import DETAILS
+from samefolk.operators import scoring
 from samefolk.operators.neighbours import Scope, Search, close_pairs, keep_nearest
 from samefolk.operators.sweeps import tiles_among, tiles_between
-from samefolk.operators.tiles import joined_up
+from samefolk.operators.tiles import Part, Tile, joined_up
 from samefolk.resolution import persons
 from samefolk.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, settings, tuples
@@ -328,3 +331,41 @@ def test_no_task_holds_all_of_many_new_records(spark, monkeypatch):
         changed = incremental.changed_masters(stored, old, new, "record_id")
     columns = ("record_id", "winner_ids")
     assert_same_rows(changed.select(*columns), expected.subtract(stored).select(*columns))
+
+
+def swept(search, vectors, queries: int, parts: int) -> pa.Table:
+    """What one task finds for the first ``queries`` vectors, while all pass it in ``parts``."""
+
+    def part(ids):
+        columns = {"record_id": ids, "embedding": matrices.to_vectors(vectors[ids])}
+        return Part(pa.table(columns | {"platform": ids % 3}))
+
+    held, ids = part(np.arange(queries)), np.arange(len(vectors))
+    tiles = (Tile(held, part(ids[at::parts]), None) for at in reversed(range(parts)))
+    return pa.concat_tables(map(pa.table, search._running_winners(tiles)))
+
+
+@pytest.mark.parametrize("k", [1, 50, 700])
+@pytest.mark.parametrize("spread", [0, 1e-5, 1e-3, 1])
+def test_passing_parts_give_the_neighbours_of_a_full_sort(spread, k):
+    noise = np.random.default_rng(3)
+    vectors = noise.choice(noise.normal(size=(3, 16)), 3_001)
+    vectors += spread * noise.normal(size=vectors.shape)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    ticks, found = matrices.ticks_between(unit[:600], unit), swept(Search(k=k), vectors, 600, 5)
+    assert np.array_equal(found["match_id"], np.argsort(ticks, kind="stable")[:, :k].ravel())
+    assert np.array_equal(found["distance"], np.sort(ticks)[:, :k].ravel() / matrices.TICKS)
+
+
+def test_a_deep_search_scores_few_pairs_twice(monkeypatch):
+    scored, to_ticks = [], matrices.to_ticks
+
+    def counted(distances):
+        scored.append(np.size(distances))
+        return to_ticks(distances)
+
+    for module in (matrices, scoring):
+        monkeypatch.setattr(module, "to_ticks", counted, raising=False)
+    vectors = np.random.default_rng(4).normal(size=(40_000, 16))
+    assert len(swept(Search(k=50), vectors, 100, 10)) == 100 * 50
+    assert sum(scored) < 100 * 50 * 10
