@@ -3,6 +3,8 @@
 All profiles, posts and vectors here are made up for the tests.
 """
 
+import gc
+import tracemalloc
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -369,3 +371,35 @@ def test_a_deep_search_scores_few_pairs_twice(monkeypatch):
     vectors = np.random.default_rng(4).normal(size=(40_000, 16))
     assert len(swept(Search(k=50), vectors, 100, 10)) == 100 * 50
     assert sum(scored) < 100 * 50 * 10
+
+
+def test_winners_on_each_platform_take_no_more_memory_as_more_parts_pass():
+    def part(number, vector):
+        columns = {"record_id": np.arange(3) + 3 * number, "platform": np.arange(3)}
+        return Part(pa.table(columns | {"embedding": [vector] * 3}))
+
+    def peak(parts):
+        held = part(0, [1.0, 0.0])
+        tiles = (Tile(held, part(at, [1.0, float(at)]), None) for at in range(parts))
+        tracemalloc.start()
+        try:
+            found = list(Search(scope=Scope.EACH_PLATFORM)._running_winners(tiles))
+            assert [won["match_id"].to_pylist() for won in found] == [[0] * 3, [1] * 3, [2] * 3]
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(1)
+    assert peak(1_000) < 2 * peak(100)
+
+    # Arrow's own memory is not traced, so the tables that anything refers to are counted too.
+    def tables():
+        return sum(type(thing) is pa.Table for thing in gc.get_referents(*gc.get_objects()))
+
+    def passing(held):
+        gc.collect()
+        before = tables()
+        yield from (Tile(held, part(at, [1.0, float(at)]), None) for at in range(300))
+        assert tables() - before < 100
+
+    list(Search(scope=Scope.EACH_PLATFORM)._running_winners(passing(part(0, [1.0, 0.0]))))
