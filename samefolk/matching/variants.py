@@ -43,7 +43,8 @@ def neighbourhood_grades(records: DataFrame, top_k: int = MASTER_NEIGHBOURS) ->
 
 def cutoff_grades(records: DataFrame, below: float = MATCH_DISTANCE) -> DataFrame:
     """Each record's grade from only its close matches on other platforms."""
-    found = Search(scope=Scope.EACH_PLATFORM, keep=["platform"]).among(records)
+    close = Search(scope=Scope.EACH_PLATFORM, keep=["platform"], within=below).among(records)
+    found = close.unionByName(records.select("record_id"), allowMissingColumns=True)
     accepted = (F.col("match_platform") != F.col("platform")) & (F.col("distance") < below)
     distance = F.when(accepted, F.col("distance"))
     platforms = F.count(distance) + 1

@@ -403,3 +403,18 @@ def test_winners_on_each_platform_take_no_more_memory_as_more_parts_pass():
         assert tables() - before < 100
 
     list(Search(scope=Scope.EACH_PLATFORM)._running_winners(passing(part(0, [1.0, 0.0]))))
+
+
+def test_a_task_keeps_no_strangers_beyond_the_cutoff():
+    vectors = np.random.default_rng(5).normal(size=(900, 64))
+    found = swept(Search(scope=Scope.EACH_PLATFORM, within=0.3), vectors, 100, 4)
+    assert sorted(found["match_id"].to_pylist()) == list(range(100))
+
+
+@pytest.mark.parametrize("below", [0.0, 0.15])
+def test_grades_with_a_cutoff_are_the_same_from_small_parts(spark, below):
+    rows = scattered(spark, 600, dimensions=8)
+    with settings(spark, {limits.TILE_ROWS.setting: 200}):
+        graded = tuples(cutoff_grades(rows, below))
+    assert len(graded) == 600
+    assert_same_rows(graded, cutoff_grades(rows, below))
