@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from samefolk.functions.text import tokens
 from samefolk.limits import PAGE_BYTES, TASK_ROWS
 from samefolk.model import ACCOUNT, MATCH_DISTANCE
-from samefolk.operators.skew import attach, hot_groups
+from samefolk.operators.skew import attach, gathered, hot_groups
 from samefolk.operators.sparse import nearest_on_other_platforms
 from samefolk.operators.tiles import task_count
 from samefolk.sources.scratch import spill
 
+# What an account's weight for one token usually takes while it is sorted.
+WEIGHT_BYTES = 128
+
 
 def weighted_bags(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each account's TF-IDF vector, and the vocabulary: ``token``, its ``term`` number and ``idf``.
@@ -28,11 +31,15 @@ def weighted_bags(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
             (F.count("*") > 1).alias("shared"),
         )
     ).filter("idf > 0")
-    entry = F.when(F.col("shared"), F.struct("term", "weight"))
+    weights = attach(counts, vocabulary, ["token"], "inner")
+    listed = weights.filter("shared").selectExpr(*ACCOUNT, "term", "count * idf AS weight")
+    remainder = F.expr("sqrt(sum(pow(count * idf, 2))) AS weight")
+    unlisted = weights.filter("NOT shared").groupBy(*ACCOUNT).agg(remainder)
+    entries = listed.unionByName(unlisted, allowMissingColumns=True)
+    entry = F.when(F.isnotnull("term"), F.struct("term", "weight"))
+    # Stored counts are so compact that a task which scans them could not also sort them.
     bags = (
-        attach(counts, vocabulary, ["token"], "inner")
-        .select(*ACCOUNT, "term", "shared", F.expr("count * idf AS weight"))
-        .groupBy(*ACCOUNT)
+        gathered(entries, *ACCOUNT, size=counts.count() * WEIGHT_BYTES)
         .agg(F.collect_list(entry).alias("bag"), F.expr("sqrt(sum(weight * weight)) AS length"))
         .selectExpr(*ACCOUNT, "bag.term terms", "transform(bag.weight, w -> w / length) weights")
     )

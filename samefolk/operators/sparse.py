@@ -27,6 +27,8 @@ ROUNDING_MARGIN = 1e-6
 VECTORS_PER_BLOCK = 16
 # A sparse vector spreads over far more columns than a dense one, so fewer fit a tile.
 WIDTH_FACTOR = 64
+# A term with its weight.
+TERM_BYTES = 16
 
 
 def nearest_on_other_platforms(vectors: DataFrame, below: float) -> DataFrame:
@@ -56,11 +58,13 @@ def nearest_on_other_platforms(vectors: DataFrame, below: float) -> DataFrame:
                 }
 
     headed = checkpoint(vectors.withColumn("head", _head(below)))
-    blocks = headed.count() // VECTORS_PER_BLOCK + 1
+    copied_terms = F.sum(F.size("head").cast("bigint") * F.size("terms"))
+    count, terms = headed.agg(F.count("*"), copied_terms).first()
+    blocks = count // VECTORS_PER_BLOCK + 1
     own_blocks = F.array_distinct(F.transform("head", lambda term: F.pmod(term, F.lit(blocks))))
     rows = headed.withColumn("block", F.explode(own_blocks)).drop("head")
     key, part_rows = id_type(vectors), math.ceil(TILE_ROWS.of(vectors) / WIDTH_FACTOR)
-    found = Tiling.among_in_blocks(rows, "block", part_rows).map(
+    found = Tiling.among_in_blocks(rows, "block", part_rows, (terms or 0) * TERM_BYTES).map(
         kernel,
         f"platform string, record_id {key}, match_platform string, match_id {key}, distance double",
     )

@@ -418,3 +418,15 @@ def test_grades_with_a_cutoff_are_the_same_from_small_parts(spark, below):
         graded = tuples(cutoff_grades(rows, below))
     assert len(graded) == 600
     assert_same_rows(graded, cutoff_grades(rows, below))
+
+
+def test_more_words_are_bagged_and_compared_by_more_tasks(spark):
+    posts = made_up_posts(spark, 1_000, 500).select("platform", "alias", "post")
+    both = posts.union(posts.selectExpr("'elsewhere'", "alias", "post"))
+    with settings(spark, {"spark.samefolk.taskBytes": 100_000}):
+        assert weighted_bags(both)[0].rdd.getNumPartitions() >= 20
+        matches = similar_vocabulary(both)
+    with measured(spark) as usage:
+        found = matches.collect()
+    assert len(found) == 1_000 and all(row.alias == row.match_alias for row in found)
+    assert max(stage.numTasks() for stage in usage.stages) >= 30
