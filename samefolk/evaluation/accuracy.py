@@ -15,6 +15,7 @@ from samefolk.operators.neighbours import Scope, Search, close_in_tile
 from samefolk.operators.skew import attach
 from samefolk.operators.sweeps import tiles_among
 from samefolk.operators.tiles import Tile
+from samefolk.sources.scratch import spill
 
 SWEEP_STEPS = 10
 STEPS_PER_UNIT = 20
@@ -85,26 +86,25 @@ def sweep(records: DataFrame, steps: int = SWEEP_STEPS) -> DataFrame:
 
 def retrieval(records: DataFrame) -> DataFrame:
     """Per platform, the share of a person's other records among a record's 5 and 50 nearest."""
-    mates = records.groupBy("label").agg((F.count("*") - 1).alias("mates")).filter("mates > 0")
-    search = Search(k=LOOKUP_NEIGHBOURS, keep=["platform", "label"], fetch=["label"])
+    # A search reads each side several times, and would repeat the joins behind it each time.
+    rows = spill(records.select("record_id", "platform", "label", "embedding"))
+    mates = rows.groupBy("label").agg((F.count("*") - 1).alias("mates")).filter("mates > 0")
+    search = Search(k=LOOKUP_NEIGHBOURS, keep=["platform", "label", "mates"], fetch=["label"])
     is_mate = F.expr("match_label = label AND match_id != record_id")
     found = (
-        search.run(records.dropna(subset=["label"]), records)
-        .groupBy("record_id", "platform", "label")
+        search.run(spill(attach(rows, mates, ["label"], "inner")), rows)
+        .filter(is_mate | (F.col("rank") == 1))
+        .groupBy("record_id", "platform", "label", "mates")
         .agg(
             F.count_if(is_mate & (F.col("rank") <= MASTER_NEIGHBOURS)).alias("near"),
             F.count_if(is_mate).alias("found"),
         )
     )
-    return (
-        attach(found, mates, ["label"], "inner")
-        .groupBy("platform")
-        .agg(
-            F.count("*").alias("n_queries"),
-            F.avg(F.expr("near / mates")).alias(f"recall_at_{MASTER_NEIGHBOURS}"),
-            F.avg(F.expr("found / mates")).alias(f"recall_at_{LOOKUP_NEIGHBOURS}"),
-            F.count_if(F.col("found") == 0).alias("n_lost"),
-        )
+    return found.groupBy("platform").agg(
+        F.count("*").alias("n_queries"),
+        F.avg(F.expr("near / mates")).alias(f"recall_at_{MASTER_NEIGHBOURS}"),
+        F.avg(F.expr("found / mates")).alias(f"recall_at_{LOOKUP_NEIGHBOURS}"),
+        F.count_if(F.col("found") == 0).alias("n_lost"),
     )
 
 

@@ -430,3 +430,22 @@ def test_more_words_are_bagged_and_compared_by_more_tasks(spark):
         found = matches.collect()
     assert len(found) == 1_000 and all(row.alias == row.match_alias for row in found)
     assert max(stage.numTasks() for stage in usage.stages) >= 30
+
+
+def test_retrieval_reads_its_records_once_and_asks_only_for_those_with_mates(spark, monkeypatch):
+    reads, sizes, run = spark.sparkContext.accumulator(0), [], Search.run
+
+    @F.udf("string")
+    def label(number):
+        reads.add(1)
+        return str(number // 2 if number < 20 else number)
+
+    def watched(search, queries, base):
+        sizes.append((queries.count(), base.count()))
+        return run(search, queries, base)
+
+    monkeypatch.setattr(Search, "run", watched)
+    found = retrieval(scattered(spark, 50).withColumn("label", label("record_id"))).collect()
+    assert sum(row.n_queries for row in found) == 20
+    assert all(row.recall_at_50 == 1 for row in found)
+    assert sizes == [(20, 50)] and reads.value == 50
